@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 from salesweave.schema import MONEY_TOTAL
 
 
+def is_paid_sale() -> Column:
+    """Whether a silver row sold something for money: no return, free goods or unpriced order."""
+    return (F.col("quantity") > 0) & (F.col("unit_price_inr") > 0)
+
+
 def sum_money(amount: Column | str) -> Column:
     """The exact sum of an amount, 0 if none is present."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL)

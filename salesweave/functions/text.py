@@ -15,7 +15,10 @@ WHITE_SPACE = (
 
 def strip(text: Column) -> Column:
     """``text`` without leading and trailing white space of any kind."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming decodes the whole text. Most texts start and end in visible ASCII and can skip it.
+    first, last = (F.substring(text.cast("binary"), place, 1) for place in (1, -1))
+    bare = first.between(b"!", b"~") & last.between(b"!", b"~")
+    return F.when(bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def markers_to_null(text: Column, markers: Sequence[str] = ("",)) -> Column:

@@ -3,6 +3,9 @@
 Cleaning is one projection and one filter. It needs no shuffle and works on streams as well.
 """
 
+from collections.abc import Mapping
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,13 +53,13 @@ def tag_source(rows: DataFrame, feed: Feed, rank: int = 0) -> DataFrame:
     return rows.withColumns({"source_company": F.lit(feed.company), "source_rank": F.lit(rank)})
 
 
-def translate_by_table(rows: DataFrame, label: Column, vocabulary: DataFrame, name: str) -> DataFrame:
-    """Add as ``name`` the ``unified_label`` that ``vocabulary`` has for exactly ``label``."""
+def translate_by_table(rows: DataFrame, name: str, vocabulary: DataFrame) -> DataFrame:
+    """Replace the label column ``name`` by its ``unified_label`` in ``vocabulary``, or a stand-in."""
     entries = drop_missing(vocabulary, "source_label").select(
-        "source_label", F.col("unified_label").alias(name)
+        F.col("source_label").alias(name), "unified_label"
     )
-    labelled = rows.withColumn("source_label", label)
-    return lookup_join(labelled, entries, ["source_label"]).drop("source_label")
+    translated = fill_missing(F.col("unified_label"), STAND_INS[name])
+    return lookup_join(rows, entries, [name]).withColumn(name, translated).drop("unified_label")
 
 
 def conform(raw: DataFrame, feed: Feed, rank: int = 0) -> DataFrame:
@@ -65,31 +68,37 @@ def conform(raw: DataFrame, feed: Feed, rank: int = 0) -> DataFrame:
     Nothing is dropped: what cannot be read is null. ``missing_region`` and ``unmapped_category``
     tell which labels were filled in. Spark computes only the columns that a job goes on to use.
     """
-    rows = tag_source(rename_fields(raw, feed), feed, rank)
-    texts = {name: markers_to_null(F.col(f"raw_{name}"), feed.missing_markers) for name in TEXT_FIELDS}
-    texts.update({name: strip(texts[name]) for name in feed.stripped})
-    missing_region = texts["region"].isNull()
-
+    rows = tag_source(rename_fields(raw, feed), feed, rank).withColumns(_shared_columns(feed))
     for name, vocabulary in feed.vocabularies.items():
         if isinstance(vocabulary, DataFrame):
-            rows = translate_by_table(rows, texts[name], vocabulary, name)
-            translated = F.col(name)
-        else:
-            translated = translate(texts[name], vocabulary)
-        texts[name] = fill_missing(translated, STAND_INS[name])
-
-    unmapped = F.lit("category" in feed.vocabularies) & (texts["category"] == UNMAPPED_CATEGORY)
-    return rows.withColumns(
-        {
-            **texts,
-            "region": fill_missing(texts["region"], UNKNOWN_REGION),
-            "order_date": parse_date(F.col("raw_order_date"), feed.date_layout),
-            "quantity": parse_quantity(F.col("raw_quantity")),
-            "unit_price_inr": price_in_inr(F.col("raw_unit_price_inr"), feed.inr_per_unit),
-            "missing_region": missing_region,
-            "unmapped_category": unmapped,
-        }
-    )
+            rows = translate_by_table(rows, name, vocabulary)
+    translated = "category" in feed.vocabularies
+    unmapped = F.col("category") == UNMAPPED_CATEGORY if translated else F.lit(False)
+    return rows.withColumn("unmapped_category", unmapped)
+
+
+@lru_cache(maxsize=32)
+def _shared_columns(feed: Feed) -> dict[str, Column]:
+    """A feed's cleaning rules. They are kept, since a job may apply them to batch after batch."""
+    texts = {name: _text_column(feed, name) for name in TEXT_FIELDS}
+    return texts | {
+        "region": fill_missing(texts["region"], UNKNOWN_REGION),
+        "order_date": parse_date(F.col("raw_order_date"), feed.date_layout),
+        "quantity": parse_quantity(F.col("raw_quantity")),
+        "unit_price_inr": price_in_inr(F.col("raw_unit_price_inr"), feed.inr_per_unit),
+        "missing_region": markers_to_null(F.col("raw_region"), feed.missing_markers).isNull(),
+    }
+
+
+def _text_column(feed: Feed, name: str) -> Column:
+    raw = F.col(f"raw_{name}")
+    text = strip(raw) if name in feed.stripped else raw
+    if feed.missing_markers:
+        text = F.when(~raw.isin(*feed.missing_markers), text)
+    vocabulary = feed.vocabularies.get(name)
+    if isinstance(vocabulary, Mapping):
+        text = fill_missing(translate(text, vocabulary), STAND_INS[name])
+    return text
 
 
 def conform_all(feeds: RawFeeds) -> DataFrame:

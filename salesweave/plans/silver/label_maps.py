@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesweave.feeds import COMPANY_B, COMPANY_C, LABEL_FIELDS, MERGED_FEEDS, Feed
-from salesweave.functions.text import fill_missing
-from salesweave.plans.silver.clean import STAND_INS, translate_by_table
+from salesweave.plans.silver.clean import translate_by_table
 from salesweave.plans.silver.consolidate import consolidate
 from salesweave.plans.silver.unify import conformed_rows, kept_rows
 from salesweave.sources.lake import Lake
@@ -32,15 +31,13 @@ def remap_labels(kept: DataFrame, label_maps: DataFrame, company: str) -> DataFr
     """A company's orders with their present category and region, and those of the mapping table."""
     rows = kept.where(F.col("source_company") == company).select(
         "order_id",
-        "raw_category",
-        "raw_region",
+        F.col("raw_category").alias("category"),
+        F.col("raw_region").alias("region"),
         F.col("category").alias("old_category"),
         F.col("region").alias("old_region"),
     )
     for name in ("category", "region"):
-        vocabulary = current_vocabulary(label_maps, company, name)
-        rows = translate_by_table(rows, F.col(f"raw_{name}"), vocabulary, name)
-        rows = rows.withColumn(name, fill_missing(F.col(name), STAND_INS[name]))
+        rows = translate_by_table(rows, name, current_vocabulary(label_maps, company, name))
     same = F.col("category").eqNullSafe(F.col("old_category")) & (F.col("region") == F.col("old_region"))
     return rows.select(
         "order_id", "old_category", "category", "old_region", "region", (~same).alias("changed")

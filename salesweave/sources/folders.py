@@ -40,6 +40,12 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         reader.close()
 
 
+def make(spark: SparkSession, folder: str) -> None:
+    """Make a folder unless it exists."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
 def make_temporary(spark: SparkSession, folder: str) -> None:
     """Make a new folder that lasts until the application ends. An existing path is refused."""
     system, location = _locate(spark, folder)

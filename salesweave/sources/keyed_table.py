@@ -51,14 +51,24 @@ class KeyedTable:
         """The names of the batches that were merged to the end."""
         return folders.list_names(self.spark, f"{self.folder}/merged")
 
+    def create(self, like: DataFrame) -> None:
+        """Make the table, empty and with the columns of ``like``, unless it exists."""
+        if self._layout():
+            return
+        keyed = self._keyed(like)
+        columns = [f"{field.name} {field.dataType.simpleString()}" for field in keyed.schema]
+        columns += ["inserted_batch string", "updated_batch string"]
+        columns += [f"replaced {keyed.drop(_KEY).schema.simpleString()}"]
+        layout = {"columns": ", ".join(columns), "buckets": self._buckets}
+        folders.write_note(self.spark, f"{self.folder}/layout.json", json.dumps(layout))
+
     def merge(self, rows: DataFrame, batch: str) -> None:
         """Insert the new keys of ``rows``, and replace the stored rows that they beat."""
         marker = f"{self.folder}/merged/{batch}"
         if folders.exists(self.spark, marker):
             return
-        values = [name for name in rows.columns if name not in self.keys]
-        keyed = rows.select(F.struct(*self.keys).alias(_KEY), *values)
-        layout = self._layout() or self._save_layout(keyed)
+        self.create(rows)
+        keyed, layout = self._keyed(rows), self._layout()
         log = self._log(rows.sparkSession, layout)
         values = log.schema["replaced"].dataType.fieldNames()
 
@@ -90,6 +100,10 @@ class KeyedTable:
         theirs = F.struct(*(held[name].alias(name) for name in self.precedence))
         return ours > theirs if self.highest_wins else ours < theirs
 
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        """The keys as one struct, in which nulls are equal and which joins use as it is bucketed."""
+        return rows.select(F.struct(*self.keys).alias(_KEY), "*").drop(*self.keys)
+
     def _unkeyed(self, rows: DataFrame) -> DataFrame:
         return rows.select(f"{_KEY}.*", "*").drop(_KEY)
 
@@ -104,6 +118,7 @@ class KeyedTable:
         if spark.catalog.tableExists(self._name):
             spark.catalog.refreshTable(self._name)
         else:
+            folders.make(spark, f"{self.folder}/rows")
             spark.sql(
                 f"CREATE TABLE {self._name} ({layout['columns']}) USING parquet"
                 f" CLUSTERED BY ({_KEY}) INTO {layout['buckets']} BUCKETS"
@@ -114,11 +129,3 @@ class KeyedTable:
     def _layout(self) -> dict | None:
         note = folders.read_note(self.spark, f"{self.folder}/layout.json")
         return json.loads(note) if note else None
-
-    def _save_layout(self, keyed: DataFrame) -> dict:
-        columns = [f"{field.name} {field.dataType.simpleString()}" for field in keyed.schema]
-        columns += ["inserted_batch string", "updated_batch string"]
-        columns += [f"replaced {keyed.drop(_KEY).schema.simpleString()}"]
-        layout = {"columns": ", ".join(columns), "buckets": self._buckets}
-        folders.write_note(self.spark, f"{self.folder}/layout.json", json.dumps(layout))
-        return layout

@@ -22,11 +22,24 @@ def stage(rows: DataFrame) -> DataFrame:
     Use it where a result is read several times, or to cut the lineage of a loop. Unlike a cache,
     the table survives lost executors, prunes columns and tells the optimizer its true size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "stage")
-    folders.make_temporary(spark, folder)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = _write_temporary(rows)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def stage_apart(rows: DataFrame, column: str) -> dict[str, DataFrame]:
+    """``stage`` with a table for each of the few plain values of ``column``, in ascending order."""
+    spark, prefix = rows.sparkSession, f"{column}="
+    folder = _write_temporary(rows, column)
+    reader = spark.read.schema(rows.drop(column).schema)
+    parts = [name for name in folders.list_names(spark, folder) if name.startswith(prefix)]
+    return {name.removeprefix(prefix): reader.parquet(f"{folder}/{name}") for name in parts}
+
+
+def _write_temporary(rows: DataFrame, *partition_by: str) -> str:
+    folder = scratch_folder(rows.sparkSession, "stage")
+    folders.make_temporary(rows.sparkSession, folder)
+    rows.write.parquet(folder, mode="append", partitionBy=list(partition_by))
+    return folder
 
 
 def _shared_folder(spark: SparkSession) -> str:
