@@ -11,6 +11,11 @@ def is_paid_sale() -> Column:
     return (F.col("quantity") > 0) & (F.col("unit_price_inr") > 0)
 
 
+def of_company(company: str, column: str) -> Column:
+    """``column`` on the company's rows and null on all others."""
+    return F.when(F.col("source_company") == company, F.col(column))
+
+
 def sum_money(amount: Column | str) -> Column:
     """The exact sum of an amount, 0 if none is present."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL)

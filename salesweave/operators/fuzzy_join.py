@@ -38,15 +38,16 @@ _PROBE_CUTS = [
 def close_pairs(
     probes: DataFrame, known: DataFrame, keys: Sequence[str], crowd: int = 64
 ) -> DataFrame:
-    """``keys``, ``text``, ``match`` and ``distance`` for each probe and known text within reach.
+    """Each probe beside every known row whose ``match`` is within two edits of its ``text``.
 
-    Both inputs hold distinct rows of ``keys`` and a non-null ``text``. Only texts with equal keys
-    are paired. The distance counts inserted, deleted and substituted code points. ``crowd`` is
-    the number of known texts from which a signature is split further; it affects only the speed.
+    Both inputs hold distinct rows, and share no column but ``keys``, which must be equal in a pair.
+    ``distance`` counts inserted, deleted and substituted code points. ``crowd`` is the number of
+    known texts from which a signature is split further; it affects only the speed.
     """
-    start = [F.xxhash64(F.lit(0), *keys).alias("signature"), F.col("text").alias("rest")]
-    probes = probes.select(*keys, "text", *start)
-    known = known.select(*keys, F.col("text").alias("match"), *start)
+    columns = [*probes.columns, *known.drop(*keys).columns]
+    signature = F.xxhash64(F.lit(0), *keys)
+    probes = probes.withColumns({"signature": signature, "rest": F.col("text")})
+    known = known.withColumns({"signature": signature, "rest": F.col("match")})
 
     candidates = []
     while True:
@@ -63,7 +64,7 @@ def close_pairs(
         probes = stage(lookup_join(probes, crowded, ["signature"], "semi").distinct())
 
     distance = F.levenshtein("text", "match", MAX_EDITS)
-    measured = union_all(candidates).select(*keys, "text", "match", distance.alias("distance"))
+    measured = union_all(candidates).select(*columns, distance.alias("distance"))
     return measured.where(F.col("distance") >= 0).distinct()
 
 

@@ -1,24 +1,19 @@
 """Where the two companies' businesses overlap."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesweave.feeds import MERGED_FEEDS, Feed
-from salesweave.functions.measures import sum_money
+from salesweave.functions.measures import of_company, sum_money
 from salesweave.functions.numbers import percentage
 from salesweave.operators.aggregates import summarize
 from salesweave.plans.silver.unify import silver_rows
 
 
-def of_company(feed: Feed, column: str) -> Column:
-    """``column`` on the company's rows and null on all others."""
-    return F.when(F.col("source_company") == feed.company, F.col(column))
-
-
 def compare_by_category(sales: DataFrame, pair: tuple[Feed, Feed] = MERGED_FEEDS) -> DataFrame:
     """Both companies' orders and revenue per category and region, and the second one's share."""
-    orders = [F.count(of_company(feed, "order_id")).alias(f"{feed.name}_orders") for feed in pair]
-    revenues = [sum_money(of_company(feed, "line_total_inr")).alias(f"{feed.name}_revenue_inr") for feed in pair]
+    orders = [F.count(of_company(feed.company, "order_id")).alias(f"{feed.name}_orders") for feed in pair]
+    revenues = [sum_money(of_company(feed.company, "line_total_inr")).alias(f"{feed.name}_revenue_inr") for feed in pair]
     first, second = (F.col(f"{feed.name}_revenue_inr") for feed in pair)
     markets = summarize(sales, ["category", "region"], *orders, *revenues)
     return markets.withColumn(f"{pair[1].name}_share_pct", percentage(second, first + second))

@@ -3,7 +3,7 @@
 Cleaning is one projection and one filter. It needs no shuffle and works on streams as well.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,11 +28,12 @@ RAW_FIELDS = tuple(f"raw_{column}" for column in FEED_FIELDS)
 STAND_INS = {"category": UNMAPPED_CATEGORY, "region": UNKNOWN_REGION, "payment_mode": None}
 
 
-def rename_fields(raw: DataFrame, feed: Feed) -> DataFrame:
+def rename_fields(raw: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
     """The feed's untouched fields as ``raw_<shared column>``, with each row's origin.
 
     A loaded record has a ``row_no`` and no ``file_id``. A record of a delivered file has both: its
-    ``record_no`` becomes the ``row_no``. ``landed_at`` is null where it is not known.
+    ``record_no`` becomes the ``row_no``. ``landed_at`` is null where it is not known. Any other
+    column is dropped unless it is in ``keep``.
     """
     place = "record_no" if "record_no" in raw.columns else "row_no"
     feed.require_columns(raw, place)
@@ -45,6 +46,7 @@ def rename_fields(raw: DataFrame, feed: Feed) -> DataFrame:
         F.col(place).cast("long").alias("row_no"),
         optional("landed_at", "timestamp_ntz"),
         *(F.col(f"`{source}`").alias(name) for source, name in zip(feed.raw_columns, RAW_FIELDS)),
+        *keep,
     )
 
 
@@ -62,13 +64,13 @@ def translate_by_table(rows: DataFrame, name: str, vocabulary: DataFrame) -> Dat
     return lookup_join(rows, entries, [name]).withColumn(name, translated).drop("unified_label")
 
 
-def conform(raw: DataFrame, feed: Feed, rank: int = 0) -> DataFrame:
+def conform(raw: DataFrame, feed: Feed, rank: int = 0, keep: Sequence[str] = ()) -> DataFrame:
     """Every raw row with its typed, shared columns beside its origin and its raw fields.
 
     Nothing is dropped: what cannot be read is null. ``missing_region`` and ``unmapped_category``
     tell which labels were filled in. Spark computes only the columns that a job goes on to use.
     """
-    rows = tag_source(rename_fields(raw, feed), feed, rank).withColumns(_shared_columns(feed))
+    rows = tag_source(rename_fields(raw, feed, keep), feed, rank).withColumns(_shared_columns(feed))
     for name, vocabulary in feed.vocabularies.items():
         if isinstance(vocabulary, DataFrame):
             rows = translate_by_table(rows, name, vocabulary)

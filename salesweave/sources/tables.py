@@ -38,6 +38,11 @@ def read_files(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return read_table(spark, data_dir, f"{feed.name}_files")
 
 
+def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the companies list for sale, with barcodes and replacements."""
+    return read_table(spark, data_dir, "product_catalog")
+
+
 def read_feeds(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = MERGED_FEEDS) -> RawFeeds:
     """The loaded records of several feeds."""
     return {feed: read_sales(spark, data_dir, feed) for feed in feeds}
