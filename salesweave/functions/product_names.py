@@ -22,20 +22,20 @@ PACK_UNITS = {
 _PACK = rf" (\d{{1,6}}(?:\.\d{{1,3}})?) ?({'|'.join(PACK_UNITS)})\z"
 
 
-def compose_accents(text: Column) -> Column:
-    """``text`` in Unicode's composed form NFC, for which Spark has no function of its own."""
-
-    @F.pandas_udf(T.StringType())
-    def composed(texts: pd.Series) -> pd.Series:
-        return texts.str.normalize("NFC")
+def fold_name(name: Column) -> Column:
+    """A name in NFC and lower case with single spaces between its words; null if it is blank.
 
-    return composed(text)
+    Spark has no Unicode normalization, so this runs in Arrow batches. Apply it to distinct names.
+    """
+    blanks = f"[{WHITE_SPACE}]+"
 
+    @F.pandas_udf(T.StringType())
+    def folded(names: pd.Series) -> pd.Series:
+        lowered = names.str.normalize("NFC").str.lower()
+        spaced = lowered.str.replace(blanks, " ", regex=True).str.strip(" ")
+        return spaced.where(spaced != "", None)
 
-def fold_name(name: Column) -> Column:
-    """A name in NFC and lower case with single spaces between its words; null if it is blank."""
-    spaced = F.regexp_replace(F.lower(compose_accents(name)), f"[{WHITE_SPACE}]+", " ")
-    return markers_to_null(F.trim(spaced))
+    return folded(name)
 
 
 def split_pack(folded: Column) -> dict[str, Column]:

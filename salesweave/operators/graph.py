@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesweave.operators.joins import fits_broadcast, join_on, lookup_join, salted_join
+from salesweave.operators.joins import lookup_join, size_in_memory
 from salesweave.sources.scratch import stage
 
 
@@ -17,19 +17,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     constant share each time, and no step gathers a node's neighbours in one place. The label is
     one of the component's nodes, the same in every run.
     """
-    edges = _distinct_links(edges)
     merges = []
     for seed in count():
-        merged = stage(_lowest_neighbour(edges, seed))
-        small = fits_broadcast(merged)
-        merges.append((merged, small))
-        edges = _distinct_links(_relabel(_relabel(edges, "a", merged, small), "b", merged, small))
-        if edges.isEmpty():
+        edges = _distinct_links(edges)
+        # There are at most two nodes for each edge, and a node's row is as wide as an edge's.
+        size = 2 * size_in_memory(edges)
+        if merges and not size:
             break
+        merged = stage(_lowest_neighbour(edges, seed))
+        merges.append((merged, size))
+        edges = _relabel(_relabel(edges, "a", merged, size), "b", merged, size)
 
-    labels, small = merges.pop()
-    for earlier, earlier_is_small in reversed(merges):
-        labels, small = _relabel(earlier, "component", labels, small), earlier_is_small
+    labels, size = merges.pop()
+    for earlier, earlier_size in reversed(merges):
+        labels, size = _relabel(earlier, "component", labels, size), earlier_size
     return labels
 
 
@@ -37,8 +38,8 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
     """For each ``node``, the ``end`` reached by following ``next``, and the ``hops`` to it.
 
     A walk ends at a node whose ``next`` is null or names no node. Both results are null for a
-    walk that runs into a loop. Every pass doubles the stride of the unfinished walks, so a pass
-    that finishes none leaves only loops.
+    walk that runs into a loop. Every pass doubles the stride of the unfinished walks. Once no
+    finished walk needed the whole stride, there can be no longer one, and only loops are left.
     """
     linked = pointers.where(F.col("next").isNotNull())
     targets = pointers.select(F.col("node").alias("next"))
@@ -51,11 +52,11 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
     walks = steps.select(
         "node", F.col("next").alias("end"), one.alias("hops"), F.lit(False).alias("done")
     )
-    small = fits_broadcast(walks)
-    before, finished = -1, 0
-    while finished > before:
-        walks = stage(_double_stride(walks, small))
-        before, finished = finished, walks.where("done").count()
+    size = 2 * size_in_memory(walks)
+    reach = longest = 0
+    while longest == reach:
+        walks, reach = stage(_double_stride(walks, size)), 2 * reach + 1
+        longest = walks.where("done").agg(F.max("hops")).first()[0]
 
     done = F.col("done")
     moving = walks.select(
@@ -75,27 +76,20 @@ def _lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("lower")["id"].alias("component"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame, small: bool) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, size: int) -> DataFrame:
     """``rows`` with the nodes in ``column`` replaced by their label, where they have one."""
     lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    joined = _look_up(rows, lookup, column, small)
+    joined = lookup_join(rows, lookup, [column], size=size)
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _double_stride(walks: DataFrame, small: bool) -> DataFrame:
+def _double_stride(walks: DataFrame, size: int) -> DataFrame:
     """Extend each unfinished walk by the walk that starts where it stands, if there is one."""
     onward = walks.select(F.col("node").alias("end"), F.struct("end", "hops", "done").alias("onward"))
-    extended = _look_up(walks.where(~F.col("done")), onward, "end", small).select(
+    extended = lookup_join(walks.where(~F.col("done")), onward, ["end"], size=size).select(
         "node",
         F.coalesce("onward.end", "end").alias("end"),
         (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
         F.coalesce("onward.done", F.lit(True)).alias("done"),
     )
     return walks.where("done").unionByName(extended).hint("rebalance")
-
-
-def _look_up(rows: DataFrame, lookup: DataFrame, key: str, small: bool) -> DataFrame:
-    """``lookup_join`` for a lookup whose size has been measured already."""
-    if small:
-        return join_on(rows, F.broadcast(lookup), [key], "left")
-    return salted_join(rows, lookup, [key], "left")

@@ -1,6 +1,5 @@
 """Many-to-one joins that hold when one key has a large share of the rows."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +8,10 @@ from pyspark.sql import types as T
 
 from salesweave.sources.scratch import stage
 
+# The most that a lookup may take in memory and still be sent to every executor.
+BROADCAST_BYTES_SETTING = "spark.salesweave.broadcastBytes"
+_BROADCAST_BYTES = 64 * 1024**2
+
 # A key with fewer rows than this is no burden for one task, whatever its share of the table.
 HOT_KEY_ROWS_SETTING = "spark.salesweave.hotKeyRows"
 _HOT_KEY_ROWS = 50_000
@@ -22,13 +25,16 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", size: int | None = None
+) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with few rows per key, where nulls equal each other.
 
-    A lookup that is measured to be small is broadcast. Otherwise both sides are shuffled, and the
-    hot keys of ``rows`` are salted. Either side may be read twice, so stage a costly one first.
+    A lookup that is small is broadcast. It is measured, unless the caller knows a bound for its
+    ``size`` in bytes. Otherwise both sides are shuffled, and the hot keys of ``rows`` are salted.
+    Either side may be read twice, so stage a costly one first.
     """
-    if fits_broadcast(lookup):
+    if _may_broadcast(rows.sparkSession, size_in_memory(lookup) if size is None else size):
         return join_on(rows, F.broadcast(lookup), keys, how)
     return salted_join(rows, lookup, keys, how)
 
@@ -75,21 +81,18 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return None if hot.isEmpty() else F.broadcast(hot)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows``, counted in full and uncompressed, is within Spark's broadcast threshold."""
-    limit = _broadcast_threshold(rows.sparkSession)
-    if limit <= 0:
-        return False
+def size_in_memory(rows: DataFrame) -> int:
+    """The bytes that ``rows`` take uncompressed, measured over all of them; 0 if there are none."""
     width = F.lit(8 + 16 * len(rows.columns))
     for field in rows.schema:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
             width += F.coalesce(F.octet_length(field.name), F.lit(0))
         elif not isinstance(field.dataType, T.AtomicType):
             width += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
-    return (rows.agg(F.sum(width)).first()[0] or 0) <= limit
+    return rows.agg(F.sum(width)).first()[0] or 0
 
 
-def _broadcast_threshold(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+def _may_broadcast(spark: SparkSession, size: int) -> bool:
+    switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    limit = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+    return not switched_off and size <= limit

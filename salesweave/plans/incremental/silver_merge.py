@@ -1,5 +1,7 @@
 """Merge batches and delivered files into a stored silver table, with the result of a full run."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,9 @@ MERGED_SILVER_TABLE = "silver/merged_sales"
 _RECORD = ("source_company", "file_id", "row_no")
 
 
-def merged_silver(lake: Lake, name: str = MERGED_SILVER_TABLE) -> KeyedTable:
+def merged_silver(lake: Lake, name: str = MERGED_SILVER_TABLE, recall: Sequence[str] = ()) -> KeyedTable:
     """A silver table that is kept by merging. A row is replaced only by one that precedes it."""
-    return KeyedTable(lake.spark, lake.path(name), ["order_id"], PRECEDENCE)
+    return KeyedTable(lake.spark, lake.path(name), ["order_id"], PRECEDENCE, recall=recall)
 
 
 def candidates(conformed: DataFrame, *also: Column) -> DataFrame:

@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesweave.functions.measures import rolled_up_totals, sum_money
 from salesweave.operators.aggregates import summarize
 from salesweave.plans.gold.tables import with_month
 from salesweave.plans.incremental.silver_merge import candidates, merged_silver
+from salesweave.plans.silver.clean import PRECEDENCE
 from salesweave.plans.silver.unify import conformed_rows
-from salesweave.schema import MONEY_TOTAL, RANKED_PRODUCT, SILVER_COLUMNS
+from salesweave.schema import MONEY_TOTAL, RANKED_PRODUCT
 from salesweave.sources.lake import Lake
 from salesweave.sources.running_table import RunningTable
 
@@ -19,17 +20,23 @@ from salesweave.sources.running_table import RunningTable
 class LiveTotals:
     """Orders, units and revenue per ``keys``, kept equal to a full rebuild batch after batch.
 
-    The totals have a silver table of their own under ``name``, so no merge can pass them by.
+    The totals keep the orders that they count under ``name`` as well, with just the columns that
+    they need, so that no merge can pass them by. A key is a silver column or ``month``.
     """
 
     def __init__(self, lake: Lake, name: str, keys: Sequence[str]) -> None:
         self.keys = list(keys)
-        self.silver = merged_silver(lake, f"{name}/orders")
+        self._counted = [*keys, "quantity", "line_total_inr"]
+        self.orders = merged_silver(lake, f"{name}/orders", recall=self._counted)
         self.totals = RunningTable(lake, f"{name}/totals")
 
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Candidates for silver with only the columns that ``apply`` takes."""
+        return with_month(rows).select("order_id", *PRECEDENCE, *self._counted)
+
     def apply(self, rows: DataFrame, batch: str) -> None:
-        """Merge a batch of candidates and add its effect. Neither step happens twice."""
-        self.silver.merge(rows, batch)
+        """Merge a batch of narrowed candidates and add its effect. Neither step happens twice."""
+        self.orders.merge(rows, batch)
         self.totals.add(self.effect(batch), batch, self._add_up)
 
     def read(self) -> DataFrame:
@@ -38,12 +45,13 @@ class LiveTotals:
 
     def effect(self, batch: str) -> DataFrame:
         """What a merged batch added to each group, less what its replaced rows had held."""
-        changes = self.silver.changes(batch)
-        taken_back = F.when(F.col("replaced").isNotNull(), _signed("replaced.", -1))
-        entries = changes.select("order_id", F.inline(F.array(_signed("", 1), taken_back)))
+        added = F.struct(F.lit(1).alias("sign"), *self._counted)
+        before = (F.col("replaced")[name].alias(name) for name in self._counted)
+        taken_back = F.when(F.col("replaced").isNotNull(), F.struct(F.lit(-1).alias("sign"), *before))
+        entries = self.orders.changes(batch).select("order_id", F.inline(F.array(added, taken_back)))
         sign = F.col("sign")
         return summarize(
-            with_month(entries.where(sign.isNotNull())),
+            entries.where(sign.isNotNull()),
             self.keys,
             F.sum(sign).alias("sales_rows"),
             F.sum(F.when(F.col("order_id").isNull(), 0).otherwise(sign)).alias("total_orders"),
@@ -56,11 +64,6 @@ class LiveTotals:
         return totals.where(F.col("sales_rows") > 0)
 
 
-def _signed(prefix: str, sign: int) -> Column:
-    values = [F.col(prefix + name).alias(name) for name in SILVER_COLUMNS if name != "order_id"]
-    return F.struct(F.lit(sign).alias("sign"), *values)
-
-
 def split_at(rows: DataFrame, day: date) -> dict[str, DataFrame]:
     """Two named batches: the rows landed before ``day`` began, and the rest."""
     earlier = F.col("landed_at") < F.lit(day).cast("timestamp_ntz")
@@ -74,7 +77,7 @@ def run_incremental_gold_refresh(
     products = LiveTotals(Lake(spark, lake_dir), "gold/product_totals", RANKED_PRODUCT)
     batches = split_at(conformed_rows(spark, data_dir), since)
     for batch, rows in batches.items():
-        products.apply(candidates(rows), batch)
+        products.apply(products.narrow(candidates(rows)), batch)
 
     _, refresh = batches
     changes = products.effect(refresh).select(*RANKED_PRODUCT, F.col("total_revenue_inr").alias("change"))

@@ -6,9 +6,10 @@ and applied by joins, so neither the vocabulary nor the number of labels has to
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salesweave.functions.product_names import fold_name
 from salesweave.operators.joins import lookup_join
 from salesweave.plans.silver.unify import silver_rows
 from salesweave.schema import UNMAPPED_CATEGORY
@@ -40,26 +41,33 @@ def known_categories(sales: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame) -> NameModel:
-    """Fit the model to rows of ``product_name`` and ``category``."""
+    """Fit the model to rows of a folded name, ``text``, and its ``category``."""
     with_terms = examples.withColumn("terms", _terms())
     uses = with_terms.select("category", F.explode("terms").alias("term")).groupBy("category", "term").count()
-    terms = stage(uses.select("term", "category", _points(1 + F.col("count") / _SMOOTHING).alias("evidence")))
+    evidence = _points(1 + F.col("count") / _SMOOTHING).alias("evidence")
+    # One row of each term is marked, so that terms can be counted without a distinct count.
+    is_first = F.row_number().over(Window.partitionBy("term").orderBy("category")) == 1
+    terms = stage(uses.select("term", "category", evidence, is_first.alias("is_first")))
 
-    vocabulary = terms.agg(F.count_distinct("term") + 1).scalar()
+    vocabulary = terms.agg(F.count_if("is_first") + 1).scalar()
     sizes = with_terms.groupBy("category").agg(F.count("*").alias("names"), F.sum(F.size("terms")).alias("uses"))
     cost = _points((F.col("uses") + vocabulary * _SMOOTHING) / _SMOOTHING)
     return NameModel(stage(sizes.select("category", _points(F.col("names")).alias("prior"), cost.alias("cost"))), terms)
 
 
 def predict(names: DataFrame, model: NameModel) -> DataFrame:
-    """Add ``predicted_category`` to rows with distinct names; the most common one if no term is known."""
+    """Add ``predicted_category`` to rows of a distinct ``product_name`` and its folded ``text``.
+
+    A name with no known term gets the most common category.
+    """
     terms = names.select("product_name", F.explode(_terms()).alias("term"))
-    clues = lookup_join(terms, model.terms, ["term"], "inner").repartition("product_name")
-    known_terms = clues.groupBy("product_name").agg(F.count_distinct("term").alias("known_terms"))
-    support = clues.groupBy("product_name", "category").agg(F.sum("evidence").alias("evidence"))
+    support = lookup_join(terms, model.terms, ["term"], "inner").groupBy("product_name", "category").agg(
+        F.sum("evidence").alias("evidence"), F.count_if("is_first").alias("first_terms")
+    )
+    counted = support.withColumn("known_terms", F.sum("first_terms").over(Window.partitionBy("product_name")))
     score = F.col("prior") + F.col("evidence") - F.col("known_terms") * F.col("cost")
-    scored = lookup_join(support.join(known_terms, "product_name"), model.categories, ["category"])
-    best = scored.withColumn("score", score).groupBy("product_name").agg(_best("score", F.col("category")).alias("best"))
+    scored = lookup_join(counted, model.categories, ["category"]).withColumn("score", score)
+    best = scored.groupBy("product_name").agg(_best("score", F.col("category")).alias("best"))
 
     most_common = model.categories.agg(_best("prior", F.col("category"))).scalar()
     predicted = F.coalesce("best", most_common).alias("predicted_category")
@@ -68,15 +76,14 @@ def predict(names: DataFrame, model: NameModel) -> DataFrame:
 
 def predict_unmapped_categories(sales: DataFrame) -> DataFrame:
     """Every product name with its known category, its split, and what the train rows predict."""
-    names = stage(known_categories(sales))
+    names = stage(known_categories(sales).withColumn("text", fold_name(F.col("product_name"))))
     examples = names.where(F.col("split") == "train").withColumnRenamed("known_category", "category")
-    return predict(names, train(examples))
+    return predict(names, train(examples)).drop("text")
 
 
 def _terms() -> Column:
-    """The distinct words and word pairs of ``product_name``. Digits only tell pack sizes apart."""
-    name, word = F.lower("product_name"), r"[\p{L}\p{M}]++"
-    words = F.regexp_extract_all(name, F.lit(word), 0)
+    """The distinct words and word pairs of ``text``. Digits only tell pack sizes apart."""
+    words = F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}]++"), 0)
     pairs = F.regexp_extract_all(F.array_join(words, " "), F.lit(r"(?<!\S)(?=(\S++ \S++))"), 1)
     return F.array_union(words, pairs)
 

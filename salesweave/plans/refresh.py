@@ -1,5 +1,7 @@
 """The whole platform from one entry point: consolidate, aggregate, publish."""
 
+from collections.abc import Callable
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,25 +17,26 @@ from salesweave.plans.silver.consolidate import consolidate
 from salesweave.plans.silver.from_files import followed_by
 from salesweave.sources import folders
 from salesweave.sources.lake import Lake
-from salesweave.sources.tables import read_feeds
+from salesweave.sources.tables import RawFeeds, read_feeds
 from salesweave.sources.warehouse import Warehouse
 
 STAGES = ("consolidate", "aggregate", "publish")
 
 
 def refresh(
-    data_dir: str, lake: Lake, warehouse: Warehouse, run_id: str, stop_after: str | None = None
+    load: Callable[[], RawFeeds], lake: Lake, warehouse: Warehouse, run_id: str, stop_after: str | None = None
 ) -> list[str]:
     """Run the stages that ``run_id`` has not finished yet, and return their names.
 
     A stage reads only what the one before it stored, replaces its whole output, and is recorded
     once that is written. So a run that was stopped goes on where it was when it is started again
-    under the same id, and a new id rebuilds everything.
+    under the same id, and a new id rebuilds everything. ``load`` supplies the raw feeds, and is
+    called only if they are still to be consolidated.
     """
     if stop_after not in (None, *STAGES):
         raise ParameterError(f"there is no stage {stop_after!r}; choose from {', '.join(STAGES)}")
     actions = {
-        "consolidate": lambda: consolidate_everything(data_dir, lake),
+        "consolidate": lambda: consolidate(load(), lake),
         "aggregate": lambda: build_gold(lake),
         "publish": lambda: publish(lake, warehouse),
     }
@@ -47,10 +50,9 @@ def refresh(
     return due
 
 
-def consolidate_everything(data_dir: str, lake: Lake) -> DataFrame:
-    """Build silver from both companies' loaded records, each followed by its delivered files."""
-    loaded = read_feeds(lake.spark, data_dir)
-    return consolidate(followed_by(loaded, ingest_deliveries(data_dir, lake)), lake)
+def load_everything(data_dir: str, lake: Lake) -> RawFeeds:
+    """Both companies' loaded records, each followed by its delivered files, taken into bronze."""
+    return followed_by(read_feeds(lake.spark, data_dir), ingest_deliveries(data_dir, lake))
 
 
 def describe_warehouse(warehouse: Warehouse) -> DataFrame:
@@ -71,7 +73,7 @@ def run_full_refresh(spark: SparkSession, data_dir: str, lake_dir: str | None =
     """Refresh everything in two sittings, with a stop after silver, and describe the warehouse."""
     lake = Lake(spark, lake_dir)
     warehouse = Warehouse.of(lake)
-    run_id = uuid4().hex
-    refresh(data_dir, lake, warehouse, run_id, stop_after="consolidate")
-    refresh(data_dir, lake, warehouse, run_id)
+    load, run_id = partial(load_everything, data_dir, lake), uuid4().hex
+    refresh(load, lake, warehouse, run_id, stop_after="consolidate")
+    refresh(load, lake, warehouse, run_id)
     return describe_warehouse(warehouse)

@@ -18,13 +18,14 @@ class KeyedTable:
     """Upserts on a bucketed Parquet table, without rewriting or shuffling what is stored.
 
     A merge shuffles only the batch, meets the stored rows bucket by bucket, and appends the rows
-    that win, each with the row that it replaces. An equal row never wins, so a merge that was cut
+    that win, each with a note of the row it replaces. An equal row never wins, so a merge that was cut
     short can simply be run again: it appends what is still missing.
 
     Args:
         keys: The columns that identify a row. Nulls equal each other.
         precedence: The columns that decide between the rows of a key. The lowest wins.
         highest_wins: Let the highest win instead.
+        recall: Further columns of a replaced row to note. Merges read no other stored columns.
         buckets: How many tasks can work on the table. It is fixed by the first merge, and is the
             session's number of shuffle partitions by default.
     """
@@ -37,6 +38,7 @@ class KeyedTable:
         precedence: Sequence[str],
         *,
         highest_wins: bool = False,
+        recall: Sequence[str] = (),
         buckets: int | None = None,
     ) -> None:
         self.spark = spark
@@ -44,6 +46,7 @@ class KeyedTable:
         self.keys = list(keys)
         self.precedence = list(precedence)
         self.highest_wins = highest_wins
+        self._noted = [*precedence, *recall]
         self._buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._name = f"default.{catalog_name(folder)}"
 
@@ -58,7 +61,7 @@ class KeyedTable:
         keyed = self._keyed(like)
         columns = [f"{field.name} {field.dataType.simpleString()}" for field in keyed.schema]
         columns += ["inserted_batch string", "updated_batch string"]
-        columns += [f"replaced {keyed.drop(_KEY).schema.simpleString()}"]
+        columns += [f"replaced {keyed.select(*self._noted).schema.simpleString()}"]
         layout = {"columns": ", ".join(columns), "buckets": self._buckets}
         folders.write_note(self.spark, f"{self.folder}/layout.json", json.dumps(layout))
 
@@ -70,10 +73,10 @@ class KeyedTable:
         self.create(rows)
         keyed, layout = self._keyed(rows), self._layout()
         log = self._log(rows.sparkSession, layout)
-        values = log.schema["replaced"].dataType.fieldNames()
+        noted = log.schema["replaced"].dataType.fieldNames()
 
         offered = self._best(keyed).repartition(layout["buckets"], _KEY)
-        held = self._best(log).select(_KEY, "inserted_batch", F.struct(*values).alias("replaced"))
+        held = self._best(log).select(_KEY, "inserted_batch", F.struct(*noted).alias("replaced"))
         winners = (
             offered.join(held.hint("merge"), _KEY, "left")
             .where(F.col("replaced").isNull() | self._beats(F.col("replaced")))
@@ -88,7 +91,7 @@ class KeyedTable:
         return self._unkeyed(self._best(self._stored()).drop("replaced"))
 
     def changes(self, batch: str) -> DataFrame:
-        """The rows that ``batch`` stored. ``replaced`` holds the row before, null for an insert."""
+        """The rows that ``batch`` stored. ``replaced`` notes the row before, if there was one."""
         return self._unkeyed(self._stored().where(F.col("updated_batch") == batch))
 
     def _best(self, rows: DataFrame) -> DataFrame:

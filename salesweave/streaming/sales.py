@@ -68,7 +68,7 @@ def _start_gold(
         totals.apply(rows, batch)
         lake.write(name, finish(totals.read()))
 
-    return start_batches(candidates(conform_all(feeds)), lake, name, apply, every)
+    return start_batches(totals.narrow(candidates(conform_all(feeds))), lake, name, apply, every)
 
 
 def run_stream_unified_sales(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
