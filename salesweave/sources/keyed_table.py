@@ -71,28 +71,30 @@ class KeyedTable:
         if folders.exists(self.spark, marker):
             return
         self.create(rows)
-        keyed, layout = self._keyed(rows), self._layout()
-        log = self._log(rows.sparkSession, layout)
-        noted = log.schema["replaced"].dataType.fieldNames()
+        self.winners(rows, batch).write.insertInto(self._name)
+        folders.write_note(self.spark, marker)
 
-        offered = self._best(keyed).repartition(layout["buckets"], _KEY)
-        held = self._best(log).select(_KEY, "inserted_batch", F.struct(*noted).alias("replaced"))
-        winners = (
+    def winners(self, rows: DataFrame, batch: str) -> DataFrame:
+        """What merging ``rows`` would append, as it would be stored. Nothing is written."""
+        log = self._log(rows.sparkSession)
+        offered = self._best(self._keyed(rows)).repartition(self._layout()["buckets"], _KEY)
+        noted = F.struct(*log.schema["replaced"].dataType.fieldNames())
+        held = self._best(log).select(_KEY, "inserted_batch", noted.alias("replaced"))
+        batches = {"inserted_batch": F.coalesce("inserted_batch", F.lit(batch)), "updated_batch": F.lit(batch)}
+        return (
             offered.join(held.hint("merge"), _KEY, "left")
             .where(F.col("replaced").isNull() | self._beats(F.col("replaced")))
-            .withColumn("inserted_batch", F.coalesce("inserted_batch", F.lit(batch)))
-            .withColumn("updated_batch", F.lit(batch))
+            .withColumns(batches)
+            .select(*log.columns)
         )
-        winners.select(*log.columns).write.insertInto(self._name)
-        folders.write_note(self.spark, marker)
 
     def read(self) -> DataFrame:
         """The current rows, with the batches that first stored the key and that brought the row."""
-        return self._unkeyed(self._best(self._stored()).drop("replaced"))
+        return self._unkeyed(self._best(self._log(self.spark)).drop("replaced"))
 
     def changes(self, batch: str) -> DataFrame:
         """The rows that ``batch`` stored. ``replaced`` notes the row before, if there was one."""
-        return self._unkeyed(self._stored().where(F.col("updated_batch") == batch))
+        return self._unkeyed(self._log(self.spark).where(F.col("updated_batch") == batch))
 
     def _best(self, rows: DataFrame) -> DataFrame:
         direction = F.desc if self.highest_wins else F.asc
@@ -110,14 +112,11 @@ class KeyedTable:
     def _unkeyed(self, rows: DataFrame) -> DataFrame:
         return rows.select(f"{_KEY}.*", "*").drop(_KEY)
 
-    def _stored(self) -> DataFrame:
+    def _log(self, spark: SparkSession) -> DataFrame:
+        """Every row ever stored. Spark knows of buckets only through its catalog."""
         layout = self._layout()
         if layout is None:
             raise MissingInputError(f"nothing has been merged into the table at {self.folder}")
-        return self._log(self.spark, layout)
-
-    def _log(self, spark: SparkSession, layout: dict) -> DataFrame:
-        """Every row ever stored. Spark knows of buckets only through its catalog."""
         if spark.catalog.tableExists(self._name):
             spark.catalog.refreshTable(self._name)
         else:
