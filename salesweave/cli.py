@@ -83,11 +83,16 @@ def _load(options: argparse.Namespace, lake: Lake) -> RawFeeds:
         return load_everything(options.data, lake)
     if len(options.exports) != len(MERGED_FEEDS):
         raise ParameterError("--exports takes one path for each company")
-    return {feed: read_bulk_export(lake.spark, path, feed) for feed, path in zip(MERGED_FEEDS, options.exports)}
+    return {
+        feed: read_bulk_export(lake.spark, path, feed)
+        for feed, path in zip(MERGED_FEEDS, options.exports)
+    }
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="salesweave", description="Consolidate sales feeds and report on them.")
+    parser = argparse.ArgumentParser(
+        prog="salesweave", description="Consolidate sales feeds and report on them."
+    )
     parser.add_argument("--lake", required=True, help="the folder of the stored tables")
     parser.add_argument("--database", help="the catalog database that tables are published in")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -104,12 +109,16 @@ def _parser() -> argparse.ArgumentParser:
     for reader in (everything, silver):
         source = reader.add_mutually_exclusive_group(required=True)
         source.add_argument("--data", help="a folder of raw Parquet tables")
-        source.add_argument("--exports", nargs="+", metavar="PATH", help="Company A's CSV, then Company B's JSON")
+        source.add_argument(
+            "--exports", nargs="+", metavar="PATH", help="Company A's CSV, then Company B's JSON"
+        )
     command("aggregate", _aggregate, "build the gold tables from the stored silver table")
     command("publish", _publish, "publish the stored silver and gold tables")
     command("export", _export, "export the stored silver table as CSV in date order")
 
-    reports = command("report", _report, "print a report").add_subparsers(dest="report", required=True)
+    reports = (
+        command("report", _report, "print a report").add_subparsers(dest="report", required=True)
+    )
     for name in REPORT_NAMES:
         one = reports.add_parser(name)
         one.add_argument("--rows", type=int, default=1000, help="the most rows to print")

@@ -47,7 +47,10 @@ def split_pack(folded: Column) -> dict[str, Column]:
         *(
             entry
             for label, (unit, factor) in PACK_UNITS.items()
-            for entry in (F.lit(label), F.struct(F.lit(unit).alias("to"), F.lit(factor).alias("by")))
+            for entry in (
+                F.lit(label),
+                F.struct(F.lit(unit).alias("to"), F.lit(factor).alias("by")),
+            )
         )
     )
     amount = markers_to_null(F.regexp_extract(folded, _PACK, 1)).cast(PACK_SIZE)

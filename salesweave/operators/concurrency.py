@@ -16,5 +16,7 @@ def side_by_side(
 ) -> dict[Item, Result]:
     """``action`` of each item, submitted together under the caller's job group and tags."""
     with ThreadPoolExecutor(max_workers=8) as pool:
-        started = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        started = {
+            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+        }
     return {item: outcome.result() for item, outcome in started.items()}

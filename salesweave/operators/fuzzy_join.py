@@ -73,8 +73,10 @@ def _meet(probes: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame
 
 
 def _sign(texts: DataFrame, cuts: Sequence[tuple[int, int, int, int]]) -> DataFrame:
-    """One row per text and cut. What is kept of ``rest`` goes into ``signature``; the rest stays."""
-    listed = ", ".join(f"struct({i}, {j}, {first}, {first + second})" for i, j, first, second in cuts)
+    """One row per text and cut. Kept segments go into ``signature``, the others into ``rest``."""
+    listed = ", ".join(
+        f"struct({i}, {j}, {first}, {first + second})" for i, j, first, second in cuts
+    )
     rest, i, j, shift, growth = map(F.col, ("rest", "i", "j", "shift", "growth"))
     size = F.col("known_length")
 

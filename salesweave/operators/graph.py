@@ -67,11 +67,15 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
 
 def _distinct_links(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("a") != F.col("b"))
-    return stage(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return stage(
+        links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    )
 
 
 def _lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in "ab"]
+    ranked = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in "ab"
+    ]
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("lower"))
     return ends.groupBy("node").agg(F.min("lower")["id"].alias("component"))
 
@@ -85,7 +89,9 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame, size: int) -> Data
 
 def _double_stride(walks: DataFrame, size: int) -> DataFrame:
     """Extend each unfinished walk by the walk that starts where it stands, if there is one."""
-    onward = walks.select(F.col("node").alias("end"), F.struct("end", "hops", "done").alias("onward"))
+    onward = walks.select(
+        F.col("node").alias("end"), F.struct("end", "hops", "done").alias("onward")
+    )
     extended = lookup_join(walks.where(~F.col("done")), onward, ["end"], size=size).select(
         "node",
         F.coalesce("onward.end", "end").alias("end"),

@@ -18,7 +18,9 @@ _HOT_KEY_ROWS = 50_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An inner, left, semi or anti join on ``keys``, in which nulls equal each other."""
     renamed = {key: f"_right_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
@@ -26,7 +28,11 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", size: int | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    size: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with few rows per key, where nulls equal each other.
 
@@ -39,7 +45,9 @@ def lookup_join(
     return salted_join(rows, lookup, keys, how)
 
 
-def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """``join_on`` with each hot key of ``rows`` dealt over as many tasks as its size asks for.
 
     The salt is a hash of the whole row, so a task that is run again deals its rows the same way.

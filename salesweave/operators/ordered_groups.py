@@ -79,6 +79,6 @@ def with_neighbour(
 
 
 def _slice(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Range boundaries come from a sample, so the slices are stored before anyone relies on them."""
+    """Range boundaries come from a sample, so the slices are stored before they are used."""
     ranged = rows.repartitionByRange(*keys, *order)
     return stage(ranged.withColumn(_SLICE, F.spark_partition_id()))

@@ -29,7 +29,7 @@ def top_k_per_key(rows: DataFrame, keys: Sequence[str], order: Order, k: int) ->
 
 
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
-    """The first ``k`` rows with their ``position``. Each task keeps ``k`` rows; nothing is sorted."""
+    """The first ``k`` rows with their ``position``. Each task keeps only its best ``k``."""
     require_positive("limit", k)
     position = F.row_number().over(Window.orderBy(*order)).cast("long")
     return rows.orderBy(*order).limit(k).select(position.alias("position"), "*")

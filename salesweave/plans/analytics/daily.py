@@ -16,7 +16,7 @@ from salesweave.schema import MONEY_TOTAL, PRODUCT
 
 
 def rolling_revenue(sales: DataFrame) -> DataFrame:
-    """Each product's selling days, with revenue over the last 7 and 28 days and the pause before."""
+    """Each product's selling days, with its revenue over 7 and 28 days and the pause before."""
     days = summarize(
         sales,
         [*PRODUCT, "order_date"],
@@ -30,17 +30,25 @@ def rolling_revenue(sales: DataFrame) -> DataFrame:
         return total.cast(MONEY_TOTAL).alias(f"revenue_{length}d_inr")
 
     pause = (F.col("day") - F.lag("day").over(by_day)).alias("days_since_previous")
-    return days.withColumn("day", F.unix_date("order_date")).select(*days.columns, trailing(7), trailing(28), pause)
+    return days.withColumn("day", F.unix_date("order_date")).select(
+        *days.columns, trailing(7), trailing(28), pause
+    )
 
 
-def revenue_anomalies(sales: DataFrame, weeks: int = 8, min_weeks: int = 4, factor: int = 2) -> DataFrame:
+def revenue_anomalies(
+    sales: DataFrame, weeks: int = 8, min_weeks: int = 4, factor: int = 2
+) -> DataFrame:
     """Days on which a region took more than ``factor`` times its baseline, or less than that part.
 
     The baseline is the median of the same weekday over the last ``weeks``, which one freak day
     cannot move. A day needs ``min_weeks`` such days and a positive baseline to be judged.
     """
-    days = summarize(sales, ["region", "order_date"], sum_money("line_total_inr").alias("revenue_inr"))
-    same_weekday = Window.partitionBy("region", F.weekday("order_date")).orderBy(F.unix_date("order_date"))
+    days = summarize(
+        sales, ["region", "order_date"], sum_money("line_total_inr").alias("revenue_inr")
+    )
+    same_weekday = (
+        Window.partitionBy("region", F.weekday("order_date")).orderBy(F.unix_date("order_date"))
+    )
     earlier = F.collect_list("revenue_inr").over(same_weekday.rangeBetween(-7 * weeks, -7))
     revenue, baseline = F.col("revenue_inr"), F.col("baseline_inr")
     direction = F.when(revenue > baseline * factor, "high").when(revenue * factor < baseline, "low")

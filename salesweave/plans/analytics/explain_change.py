@@ -18,12 +18,14 @@ from salesweave.sources.scratch import stage
 DIMENSIONS = ("source_company", "category", "region", "payment_mode", "product_name")
 EVERYTHING_ELSE = "everything else"
 
-# What a segment's score is multiplied by for each condition, so that simpler segments are preferred.
+# Each condition multiplies a segment's score by this, so that simpler segments are preferred.
 _SIMPLICITY = 0.85
 _ANY_VALUE = (1 << len(DIMENSIONS)) - 1
 
 
-def explain_revenue_change(sales: DataFrame, month: str, segments: int = 5, conditions: int = 3) -> DataFrame:
+def explain_revenue_change(
+    sales: DataFrame, month: str, segments: int = 5, conditions: int = 3
+) -> DataFrame:
     """Up to ``segments`` segments that moved unlike the rest since the month before, and the rest.
 
     A segment fixes at most ``conditions`` of the dimensions; the others are null in its row, and
@@ -45,7 +47,8 @@ def explain_revenue_change(sales: DataFrame, month: str, segments: int = 5, cond
 
     labels = [F.when(_holds(fixed), _label(place, fixed)) for place, fixed in enumerate(chosen, 1)]
     parts = cells.groupBy(F.coalesce(*labels, _label(len(chosen) + 1, {})).alias("label")).agg(
-        sum_money("previous").alias("previous_revenue_inr"), sum_money("current").alias("revenue_inr")
+        sum_money("previous").alias("previous_revenue_inr"),
+        sum_money("current").alias("revenue_inr"),
     )
     change = (F.col("revenue_inr") - F.col("previous_revenue_inr")).cast(MONEY_TOTAL)
     whole_change = F.sum(change).over(Window.partitionBy()).cast(MONEY_TOTAL)
@@ -63,21 +66,31 @@ def _monthly_cells(sales: DataFrame, month: str) -> DataFrame:
     start, sold_in = F.lit(first_day(month)), F.trunc("order_date", "month")
     periods = {"previous": sold_in == F.add_months(start, -1), "current": sold_in == start}
     return sales.where(periods["previous"] | periods["current"]).groupBy(*DIMENSIONS).agg(
-        *(sum_money(F.when(within, F.col("line_total_inr"))).alias(name) for name, within in periods.items())
+        *(
+            sum_money(F.when(within, F.col("line_total_inr"))).alias(name)
+            for name, within in periods.items()
+        )
     )
 
 
 def _most_unusual(cells: DataFrame, conditions: int) -> dict[str, str | None] | None:
     """The fixed values of the segment with the highest score; None if all move together."""
-    sets = [list(fixed) for size in range(1, conditions + 1) for fixed in combinations(DIMENSIONS, size)]
+    sets = [
+        list(fixed) for size in range(1, conditions + 1) for fixed in combinations(DIMENSIONS, size)
+    ]
     sums = [F.sum(name).cast("double").alias(name) for name in ("previous", "current")]
     candidates = cells.groupingSets(sets, *DIMENSIONS).agg(F.grouping_id().alias("free"), *sums)
     candidates = candidates.select("*", cells.agg(F.struct(*sums)).scalar().alias("all"))
 
     previous, current = F.col("previous"), F.col("current")
     other_previous, other_current = F.col("all.previous") - previous, F.col("all.current") - current
-    size, other_size = F.abs(previous) + F.abs(current), F.abs(other_previous) + F.abs(other_current)
-    contrast = F.try_divide(F.pow(current * other_previous - previous * other_current, 2), size * other_size)
+    size, other_size = (
+        F.abs(previous) + F.abs(current),
+        F.abs(other_previous) + F.abs(other_current),
+    )
+    contrast = F.try_divide(
+        F.pow(current * other_previous - previous * other_current, 2), size * other_size
+    )
     # With nothing to compare with in one of the months, the largest movers explain the most.
     one_sided = (F.col("all.previous") == 0) | (F.col("all.current") == 0)
     score = F.when(one_sided, F.abs(current - previous)).otherwise(contrast)
@@ -98,7 +111,10 @@ def _holds(fixed: dict[str, str | None]) -> Column:
 
 
 def _label(position: int, fixed: dict[str, str | None]) -> Column:
-    spelled = [f"{name} is missing" if value is None else f"{name} = {value}" for name, value in fixed.items()]
+    spelled = [
+        f"{name} is missing" if value is None else f"{name} = {value}"
+        for name, value in fixed.items()
+    ]
     return F.struct(
         F.lit(position).alias("position"),
         F.lit(" and ".join(spelled) or EVERYTHING_ELSE).alias("segment"),
@@ -106,6 +122,8 @@ def _label(position: int, fixed: dict[str, str | None]) -> Column:
     )
 
 
-def run_explain_revenue_change(spark: SparkSession, data_dir: str, month: str = "2024-06") -> DataFrame:
+def run_explain_revenue_change(
+    spark: SparkSession, data_dir: str, month: str = "2024-06"
+) -> DataFrame:
     """What moved both companies' revenue in ``month``."""
     return explain_revenue_change(silver_rows(spark, data_dir), month)

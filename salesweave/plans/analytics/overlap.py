@@ -12,8 +12,13 @@ from salesweave.plans.silver.unify import silver_rows
 
 def compare_by_category(sales: DataFrame, pair: tuple[Feed, Feed] = MERGED_FEEDS) -> DataFrame:
     """Both companies' orders and revenue per category and region, and the second one's share."""
-    orders = [F.count(of_company(feed.company, "order_id")).alias(f"{feed.name}_orders") for feed in pair]
-    revenues = [sum_money(of_company(feed.company, "line_total_inr")).alias(f"{feed.name}_revenue_inr") for feed in pair]
+    orders = [
+        F.count(of_company(feed.company, "order_id")).alias(f"{feed.name}_orders") for feed in pair
+    ]
+    revenues = [
+        sum_money(of_company(feed.company, "line_total_inr")).alias(f"{feed.name}_revenue_inr")
+        for feed in pair
+    ]
     first, second = (F.col(f"{feed.name}_revenue_inr") for feed in pair)
     markets = summarize(sales, ["category", "region"], *orders, *revenues)
     return markets.withColumn(f"{pair[1].name}_share_pct", percentage(second, first + second))

@@ -23,7 +23,9 @@ def abc_classes(sales: DataFrame, a_pct: int = 80, b_pct: int = 95) -> DataFrame
     """
     revenue = F.col("total_revenue_inr")
     products = product_totals(sales).where(revenue > 0).drop("total_units_sold")
-    ranked = with_running_sums(products, TOP_PRODUCTS.order(), {"position": F.lit(1), "running": revenue})
+    ranked = with_running_sums(
+        products, TOP_PRODUCTS.order(), {"position": F.lit(1), "running": revenue}
+    )
     running, whole = F.col("running").cast(MONEY_TOTAL), F.col("running_in_all").cast(MONEY_TOTAL)
     before = (running - revenue) * 100
     return ranked.select(
@@ -31,7 +33,10 @@ def abc_classes(sales: DataFrame, a_pct: int = 80, b_pct: int = 95) -> DataFrame
         revenue,
         "position",
         running.alias("cumulative_revenue_inr"),
-        F.when(before < whole * a_pct, "A").when(before < whole * b_pct, "B").otherwise("C").alias("abc_class"),
+        F.when(before < whole * a_pct, "A")
+        .when(before < whole * b_pct, "B")
+        .otherwise("C")
+        .alias("abc_class"),
     )
 
 

@@ -38,7 +38,7 @@ def product_sketches(sales: DataFrame) -> DataFrame:
 
 
 def distinct_products(sketches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Sales and estimated distinct products of any selection of sketches, grouped ``by`` their keys."""
+    """Sales and estimated distinct products of any of the sketches, grouped ``by`` their keys."""
     return sketches.groupBy(*by).agg(
         sum_count("sales_rows").alias("sales_rows"),
         F.hll_sketch_estimate(F.hll_union_agg("products")).alias("distinct_products"),
@@ -51,8 +51,13 @@ def order_value_quantiles(sales: DataFrame, percentiles: Sequence[int] = (50, 90
     The KLL sketch holds whole paise, so every answer is a total that really occurs.
     """
     paise = (F.col("line_total_inr") * 100).cast("long")
-    groups = drop_missing(sales, "category", "line_total_inr").groupBy("source_company", "category").agg(
-        F.count("*").alias("priced_orders"), F.kll_sketch_agg_bigint(paise, _KLL_SIZE).alias("sketch")
+    groups = (
+        drop_missing(sales, "category", "line_total_inr")
+        .groupBy("source_company", "category")
+        .agg(
+            F.count("*").alias("priced_orders"),
+            F.kll_sketch_agg_bigint(paise, _KLL_SIZE).alias("sketch"),
+        )
     )
     values = F.kll_sketch_get_quantile_bigint("sketch", F.lit([part / 100 for part in percentiles]))
     answers = F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), values.alias("paise"))
@@ -74,7 +79,7 @@ def frequent_products(sales: DataFrame, share: float = 0.01, tolerance: float =
         raise ParameterError("the tolerance must be positive and below the share")
     error = tolerance / 2
     listed, tracked = math.ceil(1 / (share - tolerance)), math.ceil(_FREQUENT_ITEMS_ERROR / error)
-    # The sketch counts plain texts. A company's name holds no tab, so the first one splits them again.
+    # The sketch counts plain texts. A company's name holds no tab, so the first tab splits them.
     product = F.concat_ws("\t", *PRODUCT)
     regions = drop_missing(sales, "product_name").groupBy("region").agg(
         F.count("*").alias("region_rows"),
@@ -93,10 +98,16 @@ def frequent_products(sales: DataFrame, share: float = 0.01, tolerance: float =
     )
 
 
-def run_approx_distinct_products(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def run_approx_distinct_products(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Store the sketches, and answer from them per region and month, per region, and overall."""
-    stored = Lake(spark, lake_dir).write(PRODUCT_SKETCH_TABLE, product_sketches(silver_rows(spark, data_dir)))
-    return union_all([distinct_products(stored, by) for by in (["region", "month"], ["region"], [])])
+    stored = Lake(spark, lake_dir).write(
+        PRODUCT_SKETCH_TABLE, product_sketches(silver_rows(spark, data_dir))
+    )
+    return union_all(
+        [distinct_products(stored, by) for by in (["region", "month"], ["region"], [])]
+    )
 
 
 def run_approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,7 @@ def _with_month_start(sales: DataFrame) -> DataFrame:
 
 
 def _months_back(value: Column, calendar: WindowSpec, months: int) -> Column:
-    """``value`` exactly that many calendar months earlier. ``lag`` would jump over absent months."""
+    """``value`` exactly that many calendar months earlier. ``lag`` would skip absent months."""
     return F.max(value).over(calendar.rangeBetween(-months, -months))
 
 

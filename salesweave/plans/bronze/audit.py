@@ -21,7 +21,9 @@ def audit_files(deliveries: dict[Feed, DataFrame]) -> DataFrame:
     Contents are compared by their SHA-256 digest, so no file's text is ever shuffled.
     """
     files = stage(union_all([_describe(files, feed) for feed, files in deliveries.items()]))
-    repeated = summarize(files, _SAME_CONTENT, F.min("file_id").alias("original"), F.count("*").alias("copies"))
+    repeated = summarize(
+        files, _SAME_CONTENT, F.min("file_id").alias("original"), F.count("*").alias("copies")
+    )
     with_original = lookup_join(files, repeated.where(F.col("copies") > 1), _SAME_CONTENT)
     copy_of = F.when(F.col("original") < F.col("file_id"), F.col("original"))
     return with_original.select(*files.drop("digest").columns, copy_of.alias("copy_of"))

@@ -28,17 +28,19 @@ def outcome() -> Column:
 
 
 def ingest_files(files: DataFrame, feed: Feed, lake: Lake) -> Ingested:
-    """Parse a table of delivered files, once and without a shuffle, into the feed's bronze table."""
+    """Parse delivered files, once and without a shuffle, into the feed's bronze table."""
     parsed = explode_records(files, feed).select("*", outcome())
     stored = lake.write(f"bronze/{feed.name}", parsed, partition_by=[OUTCOME])
     return Ingested(
-        stored.where(F.col(OUTCOME) == "accepted").select("file_id", "record_no", *feed.raw_columns),
+        stored.where(F.col(OUTCOME) == "accepted").select(
+            "file_id", "record_no", *feed.raw_columns
+        ),
         stored.where(F.col(OUTCOME) == "rejected").select(*REJECTED_FILE_COLUMNS),
     )
 
 
 def ingest_folder(folder: str, feed: Feed, lake: Lake, first_file_id: int = 1) -> Ingested:
-    """``ingest_files`` for the files in a folder, which are numbered in the order of their paths."""
+    """``ingest_files`` for the files in a folder, numbered in the order of their paths."""
     return ingest_files(read_delivery_folder(lake.spark, folder, first_file_id), feed, lake)
 
 
@@ -51,13 +53,17 @@ def ingest_deliveries(data_dir: str, lake: Lake) -> RawFeeds:
     return side_by_side(lake.spark, ingest, MERGED_FEEDS)
 
 
-def run_ingest_csv_exports(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def run_ingest_csv_exports(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Company A's CSV files as bronze rows, with columns bound by name."""
     files = read_files(spark, data_dir, COMPANY_A)
     return ingest_files(files, COMPANY_A, Lake(spark, lake_dir)).records
 
 
-def run_ingest_json_pulls(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def run_ingest_json_pulls(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Company B's JSON arrays as bronze rows, with numbers kept as they were written."""
     files = read_files(spark, data_dir, COMPANY_B)
     return ingest_files(files, COMPANY_B, Lake(spark, lake_dir)).records

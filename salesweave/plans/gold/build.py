@@ -70,27 +70,37 @@ def run_build_gold(spark: SparkSession, data_dir: str, lake_dir: str | None = No
     return describe_gold(build_gold(lake_with_silver(spark, data_dir, lake_dir)))
 
 
-def run_monthly_revenue(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def run_monthly_revenue(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Orders, revenue and average order value per month."""
     return build_table(tables.MONTHLY_REVENUE, lake_with_silver(spark, data_dir, lake_dir))
 
 
-def run_category_performance(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def run_category_performance(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Units, revenue, orders and average order value per category."""
     return build_table(tables.CATEGORY_PERFORMANCE, lake_with_silver(spark, data_dir, lake_dir))
 
 
-def run_region_performance(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def run_region_performance(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Orders and revenue per region."""
     return build_table(tables.REGION_PERFORMANCE, lake_with_silver(spark, data_dir, lake_dir))
 
 
-def run_company_comparison(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def run_company_comparison(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """The companies side by side. A shared id counts for the company whose row was kept."""
     return build_table(tables.COMPANY_COMPARISON, lake_with_silver(spark, data_dir, lake_dir))
 
 
-def run_payment_mode_summary(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def run_payment_mode_summary(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Orders, revenue and share of revenue per payment mode."""
     return build_table(tables.PAYMENT_MODE_SUMMARY, lake_with_silver(spark, data_dir, lake_dir))
 

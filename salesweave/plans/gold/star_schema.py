@@ -42,7 +42,9 @@ def write_star(sales: DataFrame, lake: Lake) -> Star:
         F.dayname("order_date").alias("weekday"),
     )
     planned = {"star/fact_sales": facts, "star/dim_date": dates}
-    facts, dates = side_by_side(lake.spark, lambda name: lake.write(name, planned[name]), planned).values()
+    facts, dates = (
+        side_by_side(lake.spark, lambda name: lake.write(name, planned[name]), planned).values()
+    )
     star = Star(facts, products, dates)
     check_star(star)
     return star
@@ -51,7 +53,9 @@ def write_star(sales: DataFrame, lake: Lake) -> Star:
 def check_star(star: Star) -> None:
     """Fail unless every key in the facts has exactly one row in its dimension."""
     uses = [
-        rows.select(F.lit(key).alias("key"), F.col(key).alias("value"), F.lit(is_fact).alias("is_fact"))
+        rows.select(
+            F.lit(key).alias("key"), F.col(key).alias("value"), F.lit(is_fact).alias("is_fact")
+        )
         for key, dimension in (("product_key", star.products), ("date_key", star.dates))
         for rows, is_fact in ((star.facts, True), (dimension, False))
     ]
@@ -88,10 +92,15 @@ def _product_key(seed: int) -> Column:
 
 def _date_key() -> Column:
     day = F.col("order_date")
-    return F.coalesce(F.year(day) * 10_000 + F.month(day) * 100 + F.day(day), F.lit(0)).alias("date_key")
+    return (
+        F.coalesce(F.year(day) * 10_000 + F.month(day) * 100 + F.day(day), F.lit(0))
+        .alias("date_key")
+    )
 
 
-def run_star_schema_export(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def run_star_schema_export(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Write the star of both companies' sales, and return it joined back together."""
     lake = lake_with_silver(spark, data_dir, lake_dir)
     return join_star(write_star(read_silver(lake), lake))

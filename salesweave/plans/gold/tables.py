@@ -58,7 +58,9 @@ class GoldTable:
     def finish(self, totals: DataFrame) -> DataFrame:
         """The table from one row of totals per key: derive the other measures, and cut."""
         average = average_amount(F.col("total_revenue_inr"), F.col("total_orders"))
-        rows = totals.withColumns({"num_orders": F.col("total_orders"), "avg_order_value_inr": average})
+        rows = totals.withColumns(
+            {"num_orders": F.col("total_orders"), "avg_order_value_inr": average}
+        )
         if "pct_of_total_revenue" in self.measures:
             rows = with_share_of_total(rows, "total_revenue_inr", "pct_of_total_revenue")
         if self.limit is not None:

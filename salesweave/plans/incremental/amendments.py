@@ -28,7 +28,9 @@ def order_states(conformed: DataFrame) -> DataFrame:
 
 def latest_orders(lake: Lake) -> KeyedTable:
     """The table of each order's latest state, into which ``order_states`` are merged."""
-    return KeyedTable(lake.spark, lake.path("silver/latest_orders"), _ORDER, _ARRIVAL, highest_wins=True)
+    return KeyedTable(
+        lake.spark, lake.path("silver/latest_orders"), _ORDER, _ARRIVAL, highest_wins=True
+    )
 
 
 def order_versions(conformed: DataFrame) -> DataFrame:
@@ -47,7 +49,9 @@ def run_upsert_latest_orders(
     return table.read().select(*_STATE_COLUMNS)
 
 
-def run_order_version_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def run_order_version_history(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Write and return the history of both companies' orders."""
     history = order_versions(conformed_rows(spark, data_dir))
     return Lake(spark, lake_dir).write("silver/order_history", history)

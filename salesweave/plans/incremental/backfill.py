@@ -41,10 +41,13 @@ def backfill_month(lake: Lake, raw: DataFrame, feed: Feed, month: str, rate: Dec
     first_day(month)
     in_month = conform(raw, feed).where(month_key("order_date") == month)
     prices = kept_rows(in_month).select(
-        F.col("order_id").alias("priced_id"), price_in_inr(F.col("raw_unit_price_inr"), rate).alias("price")
+        F.col("order_id").alias("priced_id"),
+        price_in_inr(F.col("raw_unit_price_inr"), rate).alias("price"),
     )
     stored = read_by_month(lake).where(F.col("month") == month)
-    same_order = F.col("order_id").eqNullSafe(F.col("priced_id")) & (F.col("source_company") == feed.company)
+    same_order = (
+        F.col("order_id").eqNullSafe(F.col("priced_id")) & (F.col("source_company") == feed.company)
+    )
     repriced = stored.join(prices, same_order, "left").withColumn(
         "unit_price_inr", F.coalesce("price", "unit_price_inr")
     )

@@ -21,7 +21,11 @@ def revenue_restatement(conformed: DataFrame) -> DataFrame:
     """
     rows = with_line_total(usable(conformed)).withColumn("landed", month_number("landed_at"))
     contenders = keep_first(rows, ["order_id", "landed"], PRECEDENCE)
-    preceding = Window.partitionBy("order_id").orderBy(*PRECEDENCE).rowsBetween(Window.unboundedPreceding, -1)
+    preceding = (
+        Window.partitionBy("order_id")
+        .orderBy(*PRECEDENCE)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     placed = contenders.withColumn("displaced", F.min("landed").over(preceding))
 
     dated = month_number("order_date")

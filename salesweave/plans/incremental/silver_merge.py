@@ -18,7 +18,9 @@ MERGED_SILVER_TABLE = "silver/merged_sales"
 _RECORD = ("source_company", "file_id", "row_no")
 
 
-def merged_silver(lake: Lake, name: str = MERGED_SILVER_TABLE, recall: Sequence[str] = ()) -> KeyedTable:
+def merged_silver(
+    lake: Lake, name: str = MERGED_SILVER_TABLE, recall: Sequence[str] = ()
+) -> KeyedTable:
     """A silver table that is kept by merging. A row is replaced only by one that precedes it."""
     return KeyedTable(lake.spark, lake.path(name), ["order_id"], PRECEDENCE, recall=recall)
 
@@ -50,14 +52,22 @@ def merge_files(conformed: DataFrame, silver: KeyedTable, batch: str) -> DataFra
     silver.merge(candidates(conformed), batch)
     how = F.when(F.col("replaced").isNull(), "inserted").otherwise("replaced")
     stored = silver.changes(batch).select(*_RECORD, how.alias("stored"))
-    action = F.when(F.col("quantity").isNull(), "dropped").otherwise(F.coalesce("stored", F.lit("ignored")))
+    action = F.when(F.col("quantity").isNull(), "dropped").otherwise(
+        F.coalesce("stored", F.lit("ignored"))
+    )
     return conformed.join(stored, list(_RECORD), "left").select(
-        "source_company", "file_id", F.col("row_no").alias("record_no"), "order_id", action.alias("action")
+        "source_company",
+        "file_id",
+        F.col("row_no").alias("record_no"),
+        "order_id",
+        action.alias("action"),
     )
 
 
-def run_incremental_silver_merge(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Build silver month by month. Each row tells which batch first stored its id, and brought it."""
+def run_incremental_silver_merge(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Build silver month by month. Rows name the batch that stored their id, and their own."""
     silver = merged_silver(Lake(spark, lake_dir))
     merge_monthly_batches(conformed_rows(spark, data_dir), silver)
     return silver.read().select(*SILVER_COLUMNS, "inserted_batch", "updated_batch")

@@ -47,8 +47,12 @@ class LiveTotals:
         """What a merged batch added to each group, less what its replaced rows had held."""
         added = F.struct(F.lit(1).alias("sign"), *self._counted)
         before = (F.col("replaced")[name].alias(name) for name in self._counted)
-        taken_back = F.when(F.col("replaced").isNotNull(), F.struct(F.lit(-1).alias("sign"), *before))
-        entries = self.orders.changes(batch).select("order_id", F.inline(F.array(added, taken_back)))
+        taken_back = F.when(
+            F.col("replaced").isNotNull(), F.struct(F.lit(-1).alias("sign"), *before)
+        )
+        entries = self.orders.changes(batch).select(
+            "order_id", F.inline(F.array(added, taken_back))
+        )
         sign = F.col("sign")
         return summarize(
             entries.where(sign.isNotNull()),
@@ -60,7 +64,9 @@ class LiveTotals:
         )
 
     def _add_up(self, parts: DataFrame) -> DataFrame:
-        totals = parts.groupBy(*self.keys).agg(F.sum("sales_rows").alias("sales_rows"), *rolled_up_totals())
+        totals = parts.groupBy(*self.keys).agg(
+            F.sum("sales_rows").alias("sales_rows"), *rolled_up_totals()
+        )
         return totals.where(F.col("sales_rows") > 0)
 
 
@@ -73,14 +79,16 @@ def split_at(rows: DataFrame, day: date) -> dict[str, DataFrame]:
 def run_incremental_gold_refresh(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, since: date = date(2024, 4, 1)
 ) -> DataFrame:
-    """Store product totals as of ``since``, refresh them from the later rows, and show the change."""
+    """Store product totals as of ``since``, refresh them from later rows, and show the change."""
     products = LiveTotals(Lake(spark, lake_dir), "gold/product_totals", RANKED_PRODUCT)
     batches = split_at(conformed_rows(spark, data_dir), since)
     for batch, rows in batches.items():
         products.apply(products.narrow(candidates(rows)), batch)
 
     _, refresh = batches
-    changes = products.effect(refresh).select(*RANKED_PRODUCT, F.col("total_revenue_inr").alias("change"))
+    changes = products.effect(refresh).select(
+        *RANKED_PRODUCT, F.col("total_revenue_inr").alias("change")
+    )
     change = F.coalesce("change", F.lit(0)).cast(MONEY_TOTAL).alias("revenue_change_inr")
     refreshed = products.read().join(changes, list(RANKED_PRODUCT), "left")
     return refreshed.select(*RANKED_PRODUCT, "total_units_sold", "total_revenue_inr", change)

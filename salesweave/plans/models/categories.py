@@ -20,7 +20,7 @@ _HELD_OUT_EVERY = 5
 
 
 class NameModel(NamedTuple):
-    """Per category its ``prior`` and the ``cost`` of a term; per term and category its ``evidence``."""
+    """Each category's ``prior`` and ``cost`` per term, and each term's ``evidence`` for it."""
 
     categories: DataFrame
     terms: DataFrame
@@ -33,7 +33,11 @@ def known_categories(sales: DataFrame) -> DataFrame:
     held out as ``test``, which keeps a name's spellings in other cases on the same side.
     """
     category = F.when(~F.col("category").isin("", UNMAPPED_CATEGORY), F.col("category"))
-    votes = sales.where(F.col("product_name") != "").groupBy("product_name", category.alias("category")).count()
+    votes = (
+        sales.where(F.col("product_name") != "")
+        .groupBy("product_name", category.alias("category"))
+        .count()
+    )
     known = _best("count", F.col("category"))
     held_out = F.length("product_name") % _HELD_OUT_EVERY == 0
     split = F.when(known.isNull(), "predict").when(held_out, "test").otherwise("train")
@@ -43,16 +47,25 @@ def known_categories(sales: DataFrame) -> DataFrame:
 def train(examples: DataFrame) -> NameModel:
     """Fit the model to rows of a folded name, ``text``, and its ``category``."""
     with_terms = examples.withColumn("terms", _terms())
-    uses = with_terms.select("category", F.explode("terms").alias("term")).groupBy("category", "term").count()
+    uses = (
+        with_terms.select("category", F.explode("terms").alias("term"))
+        .groupBy("category", "term")
+        .count()
+    )
     evidence = _points(1 + F.col("count") / _SMOOTHING).alias("evidence")
     # One row of each term is marked, so that terms can be counted without a distinct count.
     is_first = F.row_number().over(Window.partitionBy("term").orderBy("category")) == 1
     terms = stage(uses.select("term", "category", evidence, is_first.alias("is_first")))
 
     vocabulary = terms.agg(F.count_if("is_first") + 1).scalar()
-    sizes = with_terms.groupBy("category").agg(F.count("*").alias("names"), F.sum(F.size("terms")).alias("uses"))
+    sizes = with_terms.groupBy("category").agg(
+        F.count("*").alias("names"), F.sum(F.size("terms")).alias("uses")
+    )
     cost = _points((F.col("uses") + vocabulary * _SMOOTHING) / _SMOOTHING)
-    return NameModel(stage(sizes.select("category", _points(F.col("names")).alias("prior"), cost.alias("cost"))), terms)
+    return NameModel(
+        stage(sizes.select("category", _points(F.col("names")).alias("prior"), cost.alias("cost"))),
+        terms,
+    )
 
 
 def predict(names: DataFrame, model: NameModel) -> DataFrame:
@@ -61,10 +74,14 @@ def predict(names: DataFrame, model: NameModel) -> DataFrame:
     A name with no known term gets the most common category.
     """
     terms = names.select("product_name", F.explode(_terms()).alias("term"))
-    support = lookup_join(terms, model.terms, ["term"], "inner").groupBy("product_name", "category").agg(
-        F.sum("evidence").alias("evidence"), F.count_if("is_first").alias("first_terms")
+    support = (
+        lookup_join(terms, model.terms, ["term"], "inner")
+        .groupBy("product_name", "category")
+        .agg(F.sum("evidence").alias("evidence"), F.count_if("is_first").alias("first_terms"))
+    )
+    counted = support.withColumn(
+        "known_terms", F.sum("first_terms").over(Window.partitionBy("product_name"))
     )
-    counted = support.withColumn("known_terms", F.sum("first_terms").over(Window.partitionBy("product_name")))
     score = F.col("prior") + F.col("evidence") - F.col("known_terms") * F.col("cost")
     scored = lookup_join(counted, model.categories, ["category"]).withColumn("score", score)
     best = scored.groupBy("product_name").agg(_best("score", F.col("category")).alias("best"))
@@ -77,7 +94,9 @@ def predict(names: DataFrame, model: NameModel) -> DataFrame:
 def predict_unmapped_categories(sales: DataFrame) -> DataFrame:
     """Every product name with its known category, its split, and what the train rows predict."""
     names = stage(known_categories(sales).withColumn("text", fold_name(F.col("product_name"))))
-    examples = names.where(F.col("split") == "train").withColumnRenamed("known_category", "category")
+    examples = (
+        names.where(F.col("split") == "train").withColumnRenamed("known_category", "category")
+    )
     return predict(names, train(examples)).drop("text")
 
 

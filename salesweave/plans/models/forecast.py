@@ -38,13 +38,16 @@ def forecast_units(sales: DataFrame, first: date, last: date, horizon: int = 28)
     )
     entry, is_past = F.struct("day", "units", "orders"), F.col("day") <= 0
     series = days.groupBy("category").agg(
-        F.collect_list(F.when(is_past, entry)).alias("past"), F.collect_list(F.when(~is_past, entry)).alias("future")
+        F.collect_list(F.when(is_past, entry)).alias("past"),
+        F.collect_list(F.when(~is_past, entry)).alias("future"),
     )
 
     ahead = F.col("ahead")
     level_days = min(_LEVEL_DAYS, history)
     level = _total(_between("past", 1 - level_days, 0), "units") / level_days
-    forecast = F.greatest(level, F.lit(0.0)) * _weekday_factor(ahead, history) * _season_factor(ahead, history)
+    forecast = F.greatest(level, F.lit(0.0)) * _weekday_factor(ahead, history) * _season_factor(
+        ahead, history
+    )
     return (
         series.where(F.size("past") > 0)
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
@@ -73,7 +76,7 @@ def _season_factor(ahead: Column, history: int) -> Column:
 
 
 def _trusted(units: Column, base: Column) -> Column:
-    """``units`` relative to those of the entries ``base``, as far as the orders there bear it out."""
+    """``units`` relative to those of the entries ``base``, as far as their orders bear it out."""
     base_units, orders = _total(base, "units"), _total(base, "orders")
     ratio = F.when(base_units > 0, F.greatest(units, F.lit(0)) / base_units).otherwise(1.0)
     return 1 + (ratio - 1) * orders / (orders + _HALF_TRUST_ORDERS)

@@ -33,7 +33,9 @@ def price_index(sales: DataFrame) -> DataFrame:
         .toArrow()
         .sort_by("month")
     )
-    numbers, observations, excess = (months[name].to_numpy() for name in ("month", "rows", "excess"))
+    numbers, observations, excess = (
+        months[name].to_numpy() for name in ("month", "rows", "excess")
+    )
 
     links = _month_links(products).toArrow()
     weights = np.zeros((len(numbers), len(numbers)))
@@ -42,22 +44,37 @@ def price_index(sales: DataFrame) -> DataFrame:
     effects = _month_effects(weights + weights.T, excess, observations)
 
     rows = [
-        (f"{number // 12:04}-{number % 12 + 1:02}", int(count), None if np.isnan(effect) else 100 * np.exp(effect))
+        (
+            f"{number // 12:04}-{number % 12 + 1:02}",
+            int(count),
+            None if np.isnan(effect) else 100 * np.exp(effect),
+        )
         for number, count, effect in zip(numbers, observations, effects)
     ]
-    return short_table(sales.sparkSession, rows, "month string, observations long, price_index double")
+    return short_table(
+        sales.sparkSession, rows, "month string, observations long, price_index double"
+    )
 
 
 def _product_months(sales: DataFrame) -> DataFrame:
     """Per product, its ``cells``: each month's rows, and their log prices' excess over its mean."""
-    priced = sales.where(F.col("unit_price_inr") > 0).withColumn("month", month_number("order_date"))
+    priced = sales.where(F.col("unit_price_inr") > 0).withColumn(
+        "month", month_number("order_date")
+    )
     cells = summarize(
-        priced, [*PRODUCT, "month"], F.count("*").alias("rows"), F.sum(F.log("unit_price_inr")).alias("logs")
+        priced,
+        [*PRODUCT, "month"],
+        F.count("*").alias("rows"),
+        F.sum(F.log("unit_price_inr")).alias("logs"),
     )
     product = Window.partitionBy(*PRODUCT)
     mean = F.sum("logs").over(product) / F.sum("rows").over(product)
     centred = cells.withColumn("excess", F.col("logs") - F.col("rows") * mean)
-    return centred.groupBy(*PRODUCT).agg(F.collect_list(F.struct("month", "rows", "excess")).alias("cells")).select("cells")
+    return (
+        centred.groupBy(*PRODUCT)
+        .agg(F.collect_list(F.struct("month", "rows", "excess")).alias("cells"))
+        .select("cells")
+    )
 
 
 def _month_links(products: DataFrame) -> DataFrame:
@@ -68,13 +85,17 @@ def _month_links(products: DataFrame) -> DataFrame:
 
     def links_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            months, columns = np.unique(np.concatenate(batch["month"].tolist()), return_inverse=True)
+            months, columns = np.unique(
+                np.concatenate(batch["month"].tolist()), return_inverse=True
+            )
             lines = np.repeat(np.arange(len(batch)), batch["month"].map(len))
             counts = np.zeros((len(batch), len(months)))
             counts[lines, columns] = np.concatenate(batch["rows"].tolist())
             weights = np.triu(counts.T @ (counts / counts.sum(axis=1, keepdims=True)), 1)
             first, second = weights.nonzero()
-            yield pd.DataFrame({"month": months[first], "other": months[second], "weight": weights[first, second]})
+            yield pd.DataFrame(
+                {"month": months[first], "other": months[second], "weight": weights[first, second]}
+            )
 
     shared = products.where(F.size("cells") > 1).select("cells.month", "cells.rows")
     partial = shared.mapInPandas(links_of, "month int, other int, weight double")

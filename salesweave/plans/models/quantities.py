@@ -25,12 +25,16 @@ def estimate_quantities(conformed: DataFrame) -> DataFrame:
     their error. Returns and empty orders say nothing about an order's size and are not learned.
     """
     quantity = F.col("quantity")
-    split = F.when(quantity.isNull(), "predict").when(F.col("row_no") % _HELD_OUT_EVERY == 0, "test")
+    split = F.when(quantity.isNull(), "predict").when(
+        F.col("row_no") % _HELD_OUT_EVERY == 0, "test"
+    )
     rows = conformed.select(*PRODUCT, "category", "row_no", split.alias("split"), quantity)
 
     training = rows.where(F.col("split").isNull() & (quantity > 0))
     cells = stage(
-        training.groupBy(*PRODUCT, "category").agg(F.count("*").alias("orders"), F.sum(F.log(quantity)).alias("logs"))
+        training.groupBy(*PRODUCT, "category").agg(
+            F.count("*").alias("orders"), F.sum(F.log(quantity)).alias("logs")
+        )
     )
     sums = F.struct(F.sum("orders").alias("orders"), F.sum("logs").alias("logs"))
     asked = rows.where(F.col("split").isNotNull())
@@ -39,11 +43,19 @@ def estimate_quantities(conformed: DataFrame) -> DataFrame:
 
     overall = cells.agg(F.coalesce(F.sum("logs") / F.sum("orders"), F.lit(0.0))).scalar()
     estimate = F.exp(_leaning_on(_leaning_on(overall, F.col("of_category")), F.col("of_product")))
-    return asked.select("source_company", "row_no", "split", quantity, F.round(estimate, 4).alias("estimated_quantity"))
+    return asked.select(
+        "source_company",
+        "row_no",
+        "split",
+        quantity,
+        F.round(estimate, 4).alias("estimated_quantity"),
+    )
 
 
 def _leaning_on(wider: Column, group: Column) -> Column:
-    return F.coalesce((group["logs"] + wider * _PRIOR_ORDERS) / (group["orders"] + _PRIOR_ORDERS), wider)
+    return F.coalesce(
+        (group["logs"] + wider * _PRIOR_ORDERS) / (group["orders"] + _PRIOR_ORDERS), wider
+    )
 
 
 def run_estimate_missing_quantities(spark: SparkSession, data_dir: str) -> DataFrame:

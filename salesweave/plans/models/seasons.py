@@ -23,7 +23,10 @@ def season_profiles(sales: DataFrame, min_rows: int = 30) -> DataFrame:
     month = F.month("order_date")
     shares = F.array(*(F.count_if(month == number) / F.count("*") for number in range(1, 13)))
     products = summarize(
-        drop_missing(sales, "order_date"), PRODUCT, F.count("*").alias("sales_rows"), shares.alias("profile")
+        drop_missing(sales, "order_date"),
+        PRODUCT,
+        F.count("*").alias("sales_rows"),
+        shares.alias("profile"),
     )
     return products.where(F.col("sales_rows") >= min_rows)
 
@@ -44,11 +47,18 @@ def season_segments(sales: DataFrame, segments: int = 5, min_rows: int = 30) ->
 
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=100, tol=1e-4, predictionCol="segment").fit(points)
+        return (
+            KMeans(k=segments, seed=seed, maxIter=100, tol=1e-4, predictionCol="segment")
+            .fit(points)
+        )
 
     for first_seed in count(step=_STARTS):
         models = side_by_side(points.sparkSession, fit, range(first_seed, first_seed + _STARTS))
-        complete = [model for model in models.values() if sum(map(bool, model.summary.clusterSizes)) == segments]
+        complete = [
+            model
+            for model in models.values()
+            if sum(map(bool, model.summary.clusterSizes)) == segments
+        ]
         if complete:
             return min(complete, key=lambda model: model.summary.trainingCost)
 

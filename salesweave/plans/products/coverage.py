@@ -17,7 +17,9 @@ def listed_and_sold(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     Both sides are summed up together instead of joined, so a name listed twice cannot double its
     sales and a best seller cannot overload a task.
     """
-    listed = catalog.select("source_company", strip(F.col("product_name")).alias("product_name"), "listing_id")
+    listed = catalog.select(
+        "source_company", strip(F.col("product_name")).alias("product_name"), "listing_id"
+    )
     named = union_all([listed, sales]).where(F.col("product_name") != "")
     return named.groupBy(*PRODUCT).agg(
         F.min("listing_id").alias("listing_id"),
@@ -30,7 +32,11 @@ def listed_and_sold(sales: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def catalog_coverage(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each product name with its ``status``: ``selling``, ``unsold`` or ``unlisted``."""
-    status = F.when(F.col("listings") == 0, "unlisted").when(F.col("sales_rows") == 0, "unsold").otherwise("selling")
+    status = (
+        F.when(F.col("listings") == 0, "unlisted")
+        .when(F.col("sales_rows") == 0, "unsold")
+        .otherwise("selling")
+    )
     return listed_and_sold(sales, catalog).drop("listing_id").withColumn("status", status)
 
 

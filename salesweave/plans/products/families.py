@@ -35,7 +35,9 @@ def _links(catalog: DataFrame) -> DataFrame:
     """Edges between listings. Those that share a barcode link to the lowest, not to each other."""
     coded = catalog.where(has_barcode()).select(F.col("listing_id").alias("a"), "barcode")
     lowest = coded.groupBy("barcode").agg(F.min("a").alias("b"))
-    replaced = drop_missing(catalog, "replaced_by").select("listing_id", "replaced_by").toDF("a", "b")
+    replaced = (
+        drop_missing(catalog, "replaced_by").select("listing_id", "replaced_by").toDF("a", "b")
+    )
     existing = catalog.select(F.col("listing_id").alias("b"))
     by_barcode = lookup_join(coded, lowest, ["barcode"]).drop("barcode")
     return by_barcode.unionByName(lookup_join(replaced, existing, ["b"], "semi"))

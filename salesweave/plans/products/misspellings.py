@@ -20,13 +20,19 @@ def resolve_misspellings(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     folded = fold_name(F.col("product_name"))
     coverage = catalog_coverage(sales, catalog)
-    unlisted = stage(coverage.where(F.col("status") == "unlisted").select(*PRODUCT, folded.alias("text")))
+    unlisted = stage(
+        coverage.where(F.col("status") == "unlisted").select(*PRODUCT, folded.alias("text"))
+    )
     listed = summarize(
-        catalog.withColumn("match", folded), ["source_company", "match"], F.min("listing_id").alias("listing_id")
+        catalog.withColumn("match", folded),
+        ["source_company", "match"],
+        F.min("listing_id").alias("listing_id"),
     )
     pairs = close_pairs(unlisted, listed, ["source_company"])
     nearest = pairs.groupBy(*PRODUCT).agg(F.min(F.struct("distance", "listing_id")).alias("best"))
-    return unlisted.join(nearest, list(PRODUCT), "left").select(*PRODUCT, "best.listing_id", "best.distance")
+    return unlisted.join(nearest, list(PRODUCT), "left").select(
+        *PRODUCT, "best.listing_id", "best.distance"
+    )
 
 
 def run_resolve_misspelled_products(spark: SparkSession, data_dir: str) -> DataFrame:

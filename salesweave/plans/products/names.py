@@ -32,10 +32,14 @@ def price_gaps(sales: DataFrame, pair: tuple[Feed, Feed] = MERGED_FEEDS) -> Data
 
     units = {f"{feed.name}_units": F.sum(of_company(feed.company, "units")) for feed in pair}
     prices = {
-        f"{feed.name}_price_inr": average_amount(sum_money(of_company(feed.company, "revenue")), sold)
+        f"{feed.name}_price_inr": average_amount(
+            sum_money(of_company(feed.company, "revenue")), sold
+        )
         for feed, sold in zip(pair, units.values())
     }
-    products = names.groupBy(*STANDARD_NAME).agg(*(value.alias(name) for name, value in (units | prices).items()))
+    products = names.groupBy(*STANDARD_NAME).agg(
+        *(value.alias(name) for name, value in (units | prices).items())
+    )
     first, second = map(F.col, prices)
     return drop_missing(products, *units).withColumn("price_gap_inr", (second - first).cast(MONEY))
 

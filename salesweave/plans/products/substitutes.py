@@ -31,7 +31,7 @@ _SHELF = ("need", "pack_unit", "pack_class")
 
 
 def listing_needs(catalog: DataFrame) -> DataFrame:
-    """Each named listing with the ``need`` that it fills, in the most common wording, and its pack."""
+    """Each named listing with its pack and the ``need`` it fills, in the most common wording."""
     listings = stage(drop_missing(with_standard_name(catalog), "base_name"))
     worded = stage(
         listings.join(_wordings(listings), "listing_id", "left").withColumn(
@@ -60,7 +60,9 @@ def substitute_groups(sales: DataFrame, catalog: DataFrame) -> DataFrame:
         sum_money("total_revenue_inr").alias("group_revenue"),
     )
     sold = F.col("sales_rows") > 0
-    best_sellers = keep_first(products.where(sold), _SHELF, highest_first("total_revenue_inr", "listing_id"))
+    best_sellers = keep_first(
+        products.where(sold), _SHELF, highest_first("total_revenue_inr", "listing_id")
+    )
     leaders = best_sellers.select(*_SHELF, F.col("listing_id").alias("leader"))
 
     leads = F.col("leader") == F.col("listing_id")
@@ -83,11 +85,15 @@ def substitute_groups(sales: DataFrame, catalog: DataFrame) -> DataFrame:
 def _wordings(listings: DataFrame) -> DataFrame:
     """Per listing, the words after its brand that are tied to categories, in their order."""
     words = listings.select(
-        "listing_id", "source_company", "category_label", F.posexplode(F.split("base_name", " ")).alias("place", "word")
+        "listing_id",
+        "source_company",
+        "category_label",
+        F.posexplode(F.split("base_name", " ")).alias("place", "word"),
     ).where(F.col("place") > 0)
     usual = _concentration(words, []).select("concentration").scalar()
     telling = _concentration(words, ["word"]).select("*", usual.alias("usual")).where(
-        F.coalesce("concentration", F.lit(1.0)) >= F.least(F.col("usual") * 2, (F.col("usual") + 1) / 2)
+        F.coalesce("concentration", F.lit(1.0))
+        >= F.least(F.col("usual") * 2, (F.col("usual") + 1) / 2)
     )
     kept = lookup_join(words, stage(telling.select("word")), ["word"], "semi")
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
@@ -96,12 +102,18 @@ def _wordings(listings: DataFrame) -> DataFrame:
 
 def _concentration(words: DataFrame, keys: list[str]) -> DataFrame:
     """The chance that two uses within one company are in the same category; null with no two."""
-    uses = drop_missing(words, "category_label").groupBy(*keys, "source_company", "category_label").count()
+    uses = (
+        drop_missing(words, "category_label")
+        .groupBy(*keys, "source_company", "category_label")
+        .count()
+    )
     count = F.col("count").cast("double")
     pairs = uses.groupBy(*keys, "source_company").agg(
         F.sum(count * (count - 1)).alias("alike"), (F.sum(count) * (F.sum(count) - 1)).alias("all")
     )
-    return pairs.groupBy(*keys).agg(F.try_divide(F.sum("alike"), F.sum("all")).alias("concentration"))
+    return pairs.groupBy(*keys).agg(
+        F.try_divide(F.sum("alike"), F.sum("all")).alias("concentration")
+    )
 
 
 def _synonyms(worded: DataFrame) -> DataFrame:
@@ -112,7 +124,8 @@ def _synonyms(worded: DataFrame) -> DataFrame:
     coded = worded.where(has_barcode()).select("listing_id", "barcode", "wording")
     ranked = lookup_join(coded, worded.groupBy("wording").count(), ["wording"])
     barcodes = ranked.groupBy("barcode").agg(
-        F.max_by("wording", F.struct("count", "wording")).alias("synonym"), F.count("*").alias("listings")
+        F.max_by("wording", F.struct("count", "wording")).alias("synonym"),
+        F.count("*").alias("listings"),
     )
     votes = lookup_join(coded, barcodes.where(F.col("listings") > 1), ["barcode"], "inner")
     tally = votes.groupBy("wording", "synonym").count()

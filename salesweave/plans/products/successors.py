@@ -30,7 +30,9 @@ def successor_revenue(sales: DataFrame, catalog: DataFrame) -> DataFrame:
             F.coalesce("total_revenue_inr", F.lit(0)).cast(MONEY_TOTAL).alias("own_revenue_inr"),
         )
     )
-    lineages = summarize(listings, ["current_listing_id"], sum_money("own_revenue_inr").alias("lineage_revenue_inr"))
+    lineages = summarize(
+        listings, ["current_listing_id"], sum_money("own_revenue_inr").alias("lineage_revenue_inr")
+    )
     return lookup_join(listings, lineages, ["current_listing_id"])
 
 

@@ -16,11 +16,12 @@ ID_PREFIXES = {COMPANY_A.company: "A-", COMPANY_B.company: "B-"}
 
 
 def order_id_gaps(conformed: DataFrame, prefixes: Mapping[str, str] = ID_PREFIXES) -> DataFrame:
-    """Each run of numbers missing from a company's own series. Ids of any other form are ignored."""
+    """Each run of numbers missing from a company's own series. Ids of other forms are ignored."""
     order_id = F.col("raw_order_id")
     numbers = [
         F.when(
-            (F.col("source_company") == company) & order_id.rlike(rf"\A{re.escape(prefix)}\d{{1,18}}\z"),
+            (F.col("source_company") == company)
+            & order_id.rlike(rf"\A{re.escape(prefix)}\d{{1,18}}\z"),
             F.substring(order_id, len(prefix) + 1, 18).cast("long"),
         )
         for company, prefix in prefixes.items()

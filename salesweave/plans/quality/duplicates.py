@@ -31,7 +31,9 @@ def order_conflicts(conformed: DataFrame) -> DataFrame:
     versions = usable(conformed).groupBy("order_id", *ORDER_VALUES).agg(
         F.count("*").alias("rows"),
         F.min(origin).alias("first"),
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("source_rank"))).alias("feeds"),
+        F.bit_or(
+            F.call_function("shiftleft", F.lit(1).cast("long"), F.col("source_rank"))
+        ).alias("feeds"),
     )
     kept = F.min(F.struct("first", F.coalesce(line_total(), F.lit(0)).alias("revenue")))
     dropped_revenue = sum_money(line_total() * F.col("rows")) - kept["revenue"]

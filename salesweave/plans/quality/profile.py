@@ -25,7 +25,9 @@ def profile_columns(spark: SparkSession, feeds: RawFeeds) -> DataFrame:
 
     # A count of nothing for each column keeps the columns of an empty feed in the result.
     every_column = [(feed.company, name, 0) for feed in feeds for name in feed.raw_columns]
-    nothing = short_table(spark, every_column, "source_company string, column_name string, count long")
+    nothing = short_table(
+        spark, every_column, "source_company string, column_name string, count long"
+    )
 
     value, count = F.col("value"), F.col("count")
     top = F.min(F.when(value.isNotNull(), F.struct((-count).alias("rarity"), value)))

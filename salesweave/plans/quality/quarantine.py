@@ -10,7 +10,15 @@ from salesweave.sources.lake import Lake
 from salesweave.sources.scratch import stage
 
 QUARANTINE_TABLE = "quality/quarantine"
-_SUMMARY = ("source_company", "row_no", "order_id", "raw_quantity", "reason", "kept_company", "kept_row_no")
+_SUMMARY = (
+    "source_company",
+    "row_no",
+    "order_id",
+    "raw_quantity",
+    "reason",
+    "kept_company",
+    "kept_row_no",
+)
 
 
 def dropped_rows(conformed: DataFrame) -> DataFrame:
@@ -30,7 +38,9 @@ def dropped_rows(conformed: DataFrame) -> DataFrame:
     rows = conformed.select(
         "source_company", *PRECEDENCE, "landed_at", "order_id", *RAW_FIELDS, reason.alias("reason")
     )
-    dropped = lookup_join(rows, contested, ["order_id"], "inner").where(~origin.eqNullSafe(F.col("kept")))
+    dropped = lookup_join(rows, contested, ["order_id"], "inner").where(
+        ~origin.eqNullSafe(F.col("kept"))
+    )
     return dropped.select(
         *rows.drop("source_rank").columns,
         F.col("kept.source_company").alias("kept_company"),
@@ -39,7 +49,9 @@ def dropped_rows(conformed: DataFrame) -> DataFrame:
     )
 
 
-def run_quarantine_dropped_rows(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def run_quarantine_dropped_rows(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Write both companies' dropped rows to the quarantine table, and list them."""
     dropped = dropped_rows(conformed_rows(spark, data_dir))
     return Lake(spark, lake_dir).write(QUARANTINE_TABLE, dropped).select(*_SUMMARY)

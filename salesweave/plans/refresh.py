@@ -24,7 +24,11 @@ STAGES = ("consolidate", "aggregate", "publish")
 
 
 def refresh(
-    load: Callable[[], RawFeeds], lake: Lake, warehouse: Warehouse, run_id: str, stop_after: str | None = None
+    load: Callable[[], RawFeeds],
+    lake: Lake,
+    warehouse: Warehouse,
+    run_id: str,
+    stop_after: str | None = None,
 ) -> list[str]:
     """Run the stages that ``run_id`` has not finished yet, and return their names.
 

@@ -28,7 +28,9 @@ def _with_top_products(spark: SparkSession, data_dir: str) -> Warehouse:
 def _with_summaries(spark: SparkSession, data_dir: str, *tables: GoldTable) -> Warehouse:
     warehouse = Warehouse.of(Lake(spark))
     totals = stage(dimension_totals(silver_rows(spark, data_dir)))
-    side_by_side(spark, lambda table: warehouse.publish(table.name, table.from_totals(totals)), tables)
+    side_by_side(
+        spark, lambda table: warehouse.publish(table.name, table.from_totals(totals)), tables
+    )
     return warehouse
 
 
@@ -76,7 +78,9 @@ def run_report_payment_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _listing(spark, data_dir, "payment-modes")
 
 
-def run_report_single_month(spark: SparkSession, data_dir: str, month: str = "2023-06") -> DataFrame:
+def run_report_single_month(
+    spark: SparkSession, data_dir: str, month: str = "2023-06"
+) -> DataFrame:
     """One month's orders and revenue."""
     return reports.monthly_revenue(_with_summaries(spark, data_dir, MONTHLY_REVENUE), month)
 

@@ -19,10 +19,14 @@ logger = logging.getLogger(__name__)
 PUBLISHED_SILVER = "unified_sales"
 
 # Each published table, with the table of the lake that it is a copy of.
-PUBLISHED_TABLES = {PUBLISHED_SILVER: SILVER_TABLE} | {table.name: table.stored_as for table in GOLD_TABLES}
+PUBLISHED_TABLES = (
+    {PUBLISHED_SILVER: SILVER_TABLE} | {table.name: table.stored_as for table in GOLD_TABLES}
+)
 
 
-def publish(lake: Lake, warehouse: Warehouse, inputs: Mapping[str, str] = PUBLISHED_TABLES) -> DataFrame:
+def publish(
+    lake: Lake, warehouse: Warehouse, inputs: Mapping[str, str] = PUBLISHED_TABLES
+) -> DataFrame:
     """Replace the named tables, and return each one's ``status`` and ``row_count`` afterwards.
 
     A missing input is skipped with a warning, and its earlier table is withdrawn so that no report
@@ -48,7 +52,9 @@ def lake_with_gold(spark: SparkSession, data_dir: str, lake_dir: str | None = No
     return lake
 
 
-def run_publish_tables(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def run_publish_tables(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Build and publish all seven tables."""
     lake = lake_with_gold(spark, data_dir, lake_dir)
     return publish(lake, Warehouse.of(lake))

@@ -56,7 +56,7 @@ def tag_source(rows: DataFrame, feed: Feed, rank: int = 0) -> DataFrame:
 
 
 def translate_by_table(rows: DataFrame, name: str, vocabulary: DataFrame) -> DataFrame:
-    """Replace the label column ``name`` by its ``unified_label`` in ``vocabulary``, or a stand-in."""
+    """Replace the label in ``name`` by its ``unified_label`` in ``vocabulary``, or a stand-in."""
     entries = drop_missing(vocabulary, "source_label").select(
         F.col("source_label").alias(name), "unified_label"
     )

@@ -38,14 +38,18 @@ def read_silver_export(lake: Lake) -> DataFrame:
             F.monotonically_increasing_id().alias("serial"),
         )
     )
-    files = records.groupBy("file").agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
+    files = records.groupBy("file").agg(
+        F.count("*").alias("size"), F.max("serial").alias("last_serial")
+    )
     ends = with_running_sums(files, ["file"], {"last_position": F.col("size")})
     offsets = ends.select("file", (F.col("last_position") - F.col("last_serial")).alias("offset"))
     position = (F.col("serial") + F.col("offset")).alias("position")
     return lookup_join(records, stage(offsets), ["file"]).select(position, *SILVER_COLUMNS)
 
 
-def run_export_silver_csv(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def run_export_silver_csv(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Export both companies' silver rows, and return what the files hold."""
     lake = Lake(spark, lake_dir)
     lake.write(SILVER_TABLE, silver_rows(spark, data_dir))

@@ -15,7 +15,9 @@ from salesweave.sources.tables import read_feeds, read_table
 
 def current_vocabulary(label_maps: DataFrame, company: str, field: str) -> DataFrame:
     """The newest entry for each of a company's labels. A null in it withdraws the translation."""
-    entries = label_maps.where((F.col("source_company") == company) & (F.col("field_name") == field))
+    entries = label_maps.where(
+        (F.col("source_company") == company) & (F.col("field_name") == field)
+    )
     return entries.groupBy("source_label").agg(
         F.max_by("unified_label", "entry_id").alias("unified_label")
     )
@@ -23,7 +25,9 @@ def current_vocabulary(label_maps: DataFrame, company: str, field: str) -> DataF
 
 def with_maintained_labels(feed: Feed, label_maps: DataFrame) -> Feed:
     """The description of ``feed`` with all its labels translated by the mapping table."""
-    vocabularies = {name: current_vocabulary(label_maps, feed.company, name) for name in LABEL_FIELDS}
+    vocabularies = {
+        name: current_vocabulary(label_maps, feed.company, name) for name in LABEL_FIELDS
+    }
     return replace(feed, vocabularies=vocabularies)
 
 
@@ -38,7 +42,10 @@ def remap_labels(kept: DataFrame, label_maps: DataFrame, company: str) -> DataFr
     )
     for name in ("category", "region"):
         rows = translate_by_table(rows, name, current_vocabulary(label_maps, company, name))
-    same = F.col("category").eqNullSafe(F.col("old_category")) & (F.col("region") == F.col("old_region"))
+    same = (
+        F.col("category").eqNullSafe(F.col("old_category"))
+        & (F.col("region") == F.col("old_region"))
+    )
     return rows.select(
         "order_id", "old_category", "category", "old_region", "region", (~same).alias("changed")
     )
@@ -55,4 +62,6 @@ def run_onboard_third_company(
 ) -> DataFrame:
     """Consolidate one more feed. It ranks last, so the first two companies' rows do not change."""
     newcomer = with_maintained_labels(feed, read_table(spark, data_dir, "label_maps"))
-    return consolidate(read_feeds(spark, data_dir, [*MERGED_FEEDS, newcomer]), Lake(spark, lake_dir))
+    return consolidate(
+        read_feeds(spark, data_dir, [*MERGED_FEEDS, newcomer]), Lake(spark, lake_dir)
+    )

@@ -18,8 +18,10 @@ from salesweave.sources.tables import read_sales
 _ROW = ("source_company", "row_no")
 
 
-def trace_rule(raw: DataFrame, feed: Feed, column: str, rule: Callable[[Column], Column] | None = None) -> DataFrame:
-    """Each row's raw text for ``column``, beside what ``rule`` or else the feed's cleaning gives."""
+def trace_rule(
+    raw: DataFrame, feed: Feed, column: str, rule: Callable[[Column], Column] | None = None
+) -> DataFrame:
+    """Each row's raw text for ``column``, beside what ``rule`` or else cleaning makes of it."""
     text = F.col(f"raw_{column}")
     return conform(raw, feed).select("row_no", text, rule(text).alias(column) if rule else column)
 
@@ -29,8 +31,11 @@ def _trace(spark: SparkSession, data_dir: str, feed: Feed, column: str, rule=Non
 
 
 def run_conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The acquired company's fields, untouched, in the order and under the names of the shared ones."""
-    return rename_fields(read_sales(spark, data_dir, COMPANY_B), COMPANY_B).select("row_no", *RAW_FIELDS)
+    """The acquired company's fields, untouched, named and ordered like the shared columns."""
+    return (
+        rename_fields(read_sales(spark, data_dir, COMPANY_B), COMPANY_B)
+        .select("row_no", *RAW_FIELDS)
+    )
 
 
 def run_tag_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,17 +45,31 @@ def run_tag_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_parse_date_iso(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates written year first. What is no real date becomes null."""
-    return _trace(spark, data_dir, COMPANY_A, "order_date", lambda text: parse_date(text, COMPANY_A.date_layout))
+    return _trace(
+        spark,
+        data_dir,
+        COMPANY_A,
+        "order_date",
+        lambda text: parse_date(text, COMPANY_A.date_layout),
+    )
 
 
 def run_parse_date_day_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates written day first. What is no real date becomes null."""
-    return _trace(spark, data_dir, COMPANY_B, "order_date", lambda text: parse_date(text, COMPANY_B.date_layout))
+    return _trace(
+        spark,
+        data_dir,
+        COMPANY_B,
+        "order_date",
+        lambda text: parse_date(text, COMPANY_B.date_layout),
+    )
 
 
 def run_coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantities as decimals. What is no number becomes null."""
-    return _trace(spark, data_dir, COMPANY_A, "quantity", lambda text: parse_number(text, places=10))
+    return _trace(
+        spark, data_dir, COMPANY_A, "quantity", lambda text: parse_number(text, places=10)
+    )
 
 
 def run_truncate_to_int(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +89,9 @@ def run_blank_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions with a stand-in for the missing ones, so that their rows still count."""
-    return _trace(spark, data_dir, COMPANY_B, "region", lambda text: fill_missing(text, UNKNOWN_REGION))
+    return _trace(
+        spark, data_dir, COMPANY_B, "region", lambda text: fill_missing(text, UNKNOWN_REGION)
+    )
 
 
 def run_map_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +116,9 @@ def run_convert_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_month_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month that each row counts in."""
-    return conformed_rows(spark, data_dir).select(*_ROW, "order_date", month_key("order_date").alias("month"))
+    return conformed_rows(spark, data_dir).select(
+        *_ROW, "order_date", month_key("order_date").alias("month")
+    )
 
 
 def run_drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,17 +29,24 @@ def run_scan_silver(spark: SparkSession, data_dir: str, lake_dir: str | None = N
 
 def run_sink_csv(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Export every product's totals as CSV, best first, and return what the files hold."""
-    totals, folder = product_totals(silver_rows(spark, data_dir)), Lake(spark, lake_dir).path("export/products")
+    totals, folder = (
+        product_totals(silver_rows(spark, data_dir)),
+        Lake(spark, lake_dir).path("export/products"),
+    )
     write_csv(totals, folder, TOP_PRODUCTS.order())
     return read_csv(spark, folder, totals.schema)
 
 
-def run_filter_equals(spark: SparkSession, data_dir: str, column: str = "category", value: str = "Snacks") -> DataFrame:
+def run_filter_equals(
+    spark: SparkSession, data_dir: str, column: str = "category", value: str = "Snacks"
+) -> DataFrame:
     """The orders whose ``column`` is exactly ``value``, case included."""
     return silver_rows(spark, data_dir).where(F.col(column) == value)
 
 
-def run_group_aggregate(spark: SparkSession, data_dir: str, keys: Sequence[str] = ("category", "region")) -> DataFrame:
+def run_group_aggregate(
+    spark: SparkSession, data_dir: str, keys: Sequence[str] = ("category", "region")
+) -> DataFrame:
     """Orders, units and revenue by any ``keys``, without the rows that lack one."""
     return summarize(silver_rows(spark, data_dir), keys, *sales_totals())
 
@@ -56,14 +63,18 @@ def run_count_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_distinct_values(spark: SparkSession, data_dir: str, column: str = "category") -> DataFrame:
     """The values that occur in ``column``, in order."""
-    return drop_missing(silver_rows(spark, data_dir), column).select(column).distinct().orderBy(column)
+    return (
+        drop_missing(silver_rows(spark, data_dir), column).select(column).distinct().orderBy(column)
+    )
 
 
 def run_avg_order_value(
     spark: SparkSession, data_dir: str, keys: tuple[str, ...] = ("source_company", "region")
 ) -> DataFrame:
-    """Revenue per order by any ``keys``. Orders without a price count, so it is no plain average."""
-    return GoldTable("order_values", keys, MONTHLY_REVENUE.measures).from_sales(silver_rows(spark, data_dir))
+    """Revenue per order by any ``keys``. Unpriced orders count, so it is no plain average."""
+    return GoldTable("order_values", keys, MONTHLY_REVENUE.measures).from_sales(
+        silver_rows(spark, data_dir)
+    )
 
 
 def run_share_of_total(spark: SparkSession, data_dir: str, column: str = "region") -> DataFrame:
@@ -79,7 +90,9 @@ def run_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the raw rows become the final ones: cleaned, less duplicates."""
-    return transform_report(conformed_rows(spark, data_dir)).where(F.col("metric").isin(*_ROW_COUNTS))
+    return transform_report(conformed_rows(spark, data_dir)).where(
+        F.col("metric").isin(*_ROW_COUNTS)
+    )
 
 
 def run_sort_chronological(spark: SparkSession, data_dir: str) -> DataFrame:

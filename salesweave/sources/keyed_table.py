@@ -18,8 +18,8 @@ class KeyedTable:
     """Upserts on a bucketed Parquet table, without rewriting or shuffling what is stored.
 
     A merge shuffles only the batch, meets the stored rows bucket by bucket, and appends the rows
-    that win, each with a note of the row it replaces. An equal row never wins, so a merge that was cut
-    short can simply be run again: it appends what is still missing.
+    that win, each with a note of the row it replaces. An equal row never wins, so a merge that was
+    cut short can simply be run again: it appends what is still missing.
 
     Args:
         keys: The columns that identify a row. Nulls equal each other.
@@ -80,7 +80,10 @@ class KeyedTable:
         offered = self._best(self._keyed(rows)).repartition(self._layout()["buckets"], _KEY)
         noted = F.struct(*log.schema["replaced"].dataType.fieldNames())
         held = self._best(log).select(_KEY, "inserted_batch", noted.alias("replaced"))
-        batches = {"inserted_batch": F.coalesce("inserted_batch", F.lit(batch)), "updated_batch": F.lit(batch)}
+        batches = {
+            "inserted_batch": F.coalesce("inserted_batch", F.lit(batch)),
+            "updated_batch": F.lit(batch),
+        }
         return (
             offered.join(held.hint("merge"), _KEY, "left")
             .where(F.col("replaced").isNull() | self._beats(F.col("replaced")))
@@ -106,7 +109,7 @@ class KeyedTable:
         return ours > theirs if self.highest_wins else ours < theirs
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
-        """The keys as one struct, in which nulls are equal and which joins use as it is bucketed."""
+        """The keys as one struct, so that nulls are equal in a join that can use the buckets."""
         return rows.select(F.struct(*self.keys).alias(_KEY), "*").drop(*self.keys)
 
     def _unkeyed(self, rows: DataFrame) -> DataFrame:

@@ -43,7 +43,9 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "product_catalog")
 
 
-def read_feeds(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = MERGED_FEEDS) -> RawFeeds:
+def read_feeds(
+    spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = MERGED_FEEDS
+) -> RawFeeds:
     """The loaded records of several feeds."""
     return {feed: read_sales(spark, data_dir, feed) for feed in feeds}
 

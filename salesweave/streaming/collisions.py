@@ -26,7 +26,7 @@ _SEEN_TABLE = "live/id_collisions_state"
 def start_id_collisions(
     feeds: RawFeeds, lake: Lake, every: str | None = None, within: timedelta = timedelta(hours=168)
 ) -> StreamingQuery:
-    """Append an alert for each pair of rows of two feeds with one id that land ``within`` each other.
+    """Append an alert wherever both feeds' rows share an id and land ``within`` each other.
 
     Each batch has its own folder in both tables, so one that is tried again replaces itself.
     """
@@ -52,13 +52,22 @@ def read_alerts(lake: Lake) -> DataFrame:
 
 
 def _pairs(new: DataFrame, partners: DataFrame, within: timedelta) -> DataFrame:
-    """Rows of ``new`` with the other feed's ``partners``. Their reach spans at most two stretches."""
+    """Rows of ``new`` with the other feed's ``partners``. A row reaches into two stretches."""
     reach = within.days + 1
     day = F.unix_date(F.col("landed_at").cast("date"))
-    stretches = F.sequence(F.floor((day - reach) / (2 * reach)), F.floor((day + reach) / (2 * reach)))
+    stretches = F.sequence(
+        F.floor((day - reach) / (2 * reach)), F.floor((day + reach) / (2 * reach))
+    )
     row = F.struct("row_no", "landed_at", "line_total_inr")
-    seeking = new.select("order_id", (~F.col("is_a")).alias("is_a"), F.explode(stretches).alias("stretch"), row.alias("new"))
-    sought = partners.select("order_id", "is_a", F.floor(day / (2 * reach)).alias("stretch"), row.alias("partner"))
+    seeking = new.select(
+        "order_id",
+        (~F.col("is_a")).alias("is_a"),
+        F.explode(stretches).alias("stretch"),
+        row.alias("new"),
+    )
+    sought = partners.select(
+        "order_id", "is_a", F.floor(day / (2 * reach)).alias("stretch"), row.alias("partner")
+    )
 
     close = F.abs(F.col("new.landed_at") - F.col("partner.landed_at")) <= within
     a = F.when(F.col("is_a"), F.col("partner")).otherwise(F.col("new"))
@@ -73,7 +82,9 @@ def _pairs(new: DataFrame, partners: DataFrame, within: timedelta) -> DataFrame:
     )
 
 
-def run_stream_id_collisions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def run_stream_id_collisions(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Stream both companies' feeds, and return the alerts."""
     lake = Lake(spark, lake_dir)
     start_id_collisions(stream_feeds(data_dir, lake), lake).awaitTermination()

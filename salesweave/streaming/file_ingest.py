@@ -28,7 +28,9 @@ _SCHEMA = StructType(
 )
 
 
-def start_file_ingest(deliveries: dict[Feed, DataFrame], lake: Lake, every: str | None = None) -> StreamingQuery:
+def start_file_ingest(
+    deliveries: dict[Feed, DataFrame], lake: Lake, every: str | None = None
+) -> StreamingQuery:
     """Parse and clean streams of delivered files, without state or a shuffle.
 
     Spark's file sink logs what it has written, so readers never see a record twice.
@@ -52,7 +54,9 @@ def read_ingested(lake: Lake) -> Ingested:
     )
 
 
-def run_stream_file_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def run_stream_file_ingest(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Stream both companies' delivered files, and return their cleaned records."""
     lake = Lake(spark, lake_dir)
     deliveries = {feed: stream_table(data_dir, f"{feed.name}_files", lake) for feed in MERGED_FEEDS}

@@ -24,12 +24,16 @@ def start_feed_quality(feeds: RawFeeds, lake: Lake, every: str | None = None) ->
 
     A row is counted once, into its 6 hours, and only those counts are spread over four windows.
     """
-    panes = conform_all(feeds).groupBy("source_company", F.window("landed_at", "6 hours").alias("pane"))
+    panes = conform_all(feeds).groupBy(
+        "source_company", F.window("landed_at", "6 hours").alias("pane")
+    )
 
     def slide(counts: DataFrame) -> DataFrame:
         start = F.window("pane.start", "24 hours", "6 hours")["start"].alias("window_start")
         metrics = counts.drop("source_company", "pane").columns
-        return counts.groupBy("source_company", start).agg(*(F.sum(name).alias(name) for name in metrics))
+        return counts.groupBy("source_company", start).agg(
+            *(F.sum(name).alias(name) for name in metrics)
+        )
 
     return start_aggregate(panes.agg(*quality_counts()), lake, FEED_QUALITY_TABLE, slide, every)
 
@@ -59,7 +63,9 @@ def start_delivery_sessions(
     def join_up(counted: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("source_company").orderBy("first")
         opens = F.col("first") > F.lag("last").over(in_order) + silence
-        numbered = counted.withColumn("opens", opens).withColumn("session", F.count_if("opens").over(in_order))
+        numbered = counted.withColumn("opens", opens).withColumn(
+            "session", F.count_if("opens").over(in_order)
+        )
         sessions = numbered.groupBy("source_company", "session").agg(
             F.min("first").alias("first_landed_at"),
             F.max("last").alias("last_landed_at"),
@@ -71,14 +77,18 @@ def start_delivery_sessions(
     return start_aggregate(slots, lake, DELIVERY_SESSIONS_TABLE, join_up, every)
 
 
-def run_stream_feed_quality(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def run_stream_feed_quality(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Stream both companies' feeds, and return the quality counts of every window."""
     lake = Lake(spark, lake_dir)
     start_feed_quality(stream_feeds(data_dir, lake), lake).awaitTermination()
     return lake.read(FEED_QUALITY_TABLE)
 
 
-def run_stream_delivery_sessions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def run_stream_delivery_sessions(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Stream both companies' feeds, and return their runs of deliveries."""
     lake = Lake(spark, lake_dir)
     start_delivery_sessions(stream_feeds(data_dir, lake), lake).awaitTermination()

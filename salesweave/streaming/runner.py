@@ -40,19 +40,30 @@ def stream_feeds(data_dir: str, lake: Lake) -> RawFeeds:
 def resumable(stream: DataFrame, lake: Lake, name: str, every: str | None) -> DataStreamWriter:
     """A writer whose checkpoint lies in the lake, with the tables that it keeps."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", lake.path(f"checkpoints/{name}")).trigger(**trigger)
+    return (
+        stream.writeStream.option("checkpointLocation", lake.path(f"checkpoints/{name}"))
+        .trigger(**trigger)
+    )
 
 
 def start_batches(
-    stream: DataFrame, lake: Lake, name: str, apply: Callable[[DataFrame, str], None], every: str | None
+    stream: DataFrame,
+    lake: Lake,
+    name: str,
+    apply: Callable[[DataFrame, str], None],
+    every: str | None,
 ) -> StreamingQuery:
-    """Hand each batch to ``apply`` under a name, which stays the same when the batch is tried again."""
+    """Hand each batch to ``apply`` under a name that stays the same when it is tried again."""
     writer = resumable(stream, lake, name, every)
     return writer.foreachBatch(lambda rows, number: apply(rows, f"stream-{number:010}")).start()
 
 
 def start_aggregate(
-    aggregate: DataFrame, lake: Lake, name: str, finish: Callable[[DataFrame], DataFrame], every: str | None
+    aggregate: DataFrame,
+    lake: Lake,
+    name: str,
+    finish: Callable[[DataFrame], DataFrame],
+    every: str | None,
 ) -> StreamingQuery:
     """After each batch, replace the table ``name`` by ``finish`` of a small streaming aggregate."""
     writer = resumable(aggregate, lake, name, every).outputMode("complete")

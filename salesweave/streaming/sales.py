@@ -30,7 +30,9 @@ _COMPANY_MONTHS = GoldTable("company_months", ("month", "source_company"), MONTH
 def start_unified_sales(feeds: RawFeeds, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Upsert the feeds into the live silver table."""
     silver = merged_silver(lake, LIVE_SILVER_TABLE)
-    return start_batches(candidates(conform_all(feeds)), lake, LIVE_SILVER_TABLE, silver.merge, every)
+    return start_batches(
+        candidates(conform_all(feeds)), lake, LIVE_SILVER_TABLE, silver.merge, every
+    )
 
 
 def read_unified_sales(lake: Lake) -> DataFrame:
@@ -40,10 +42,14 @@ def read_unified_sales(lake: Lake) -> DataFrame:
 
 def start_monthly_revenue(feeds: RawFeeds, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep each company's monthly revenue, correcting earlier months as late rows arrive."""
-    return _start_gold(feeds, lake, LIVE_REVENUE_TABLE, _COMPANY_MONTHS.keys, _COMPANY_MONTHS.finish, every)
+    return _start_gold(
+        feeds, lake, LIVE_REVENUE_TABLE, _COMPANY_MONTHS.keys, _COMPANY_MONTHS.finish, every
+    )
 
 
-def start_top_products(feeds: RawFeeds, lake: Lake, every: str | None = None, limit: int = 15) -> StreamingQuery:
+def start_top_products(
+    feeds: RawFeeds, lake: Lake, every: str | None = None, limit: int = 15
+) -> StreamingQuery:
     """Keep each month's best products. All totals are kept, since a product can fall and return."""
 
     def leaderboard(totals: DataFrame) -> DataFrame:
@@ -51,7 +57,9 @@ def start_top_products(feeds: RawFeeds, lake: Lake, every: str | None = None, li
         leaders = top_k_per_key(dated, ["month"], TOP_PRODUCTS.order(), limit)
         return leaders.select("month", "position", *RANKED_PRODUCT, *TOP_PRODUCTS.measures)
 
-    return _start_gold(feeds, lake, LEADERBOARD_TABLE, ["month", *RANKED_PRODUCT], leaderboard, every)
+    return _start_gold(
+        feeds, lake, LEADERBOARD_TABLE, ["month", *RANKED_PRODUCT], leaderboard, every
+    )
 
 
 def _start_gold(
@@ -71,21 +79,27 @@ def _start_gold(
     return start_batches(totals.narrow(candidates(conform_all(feeds))), lake, name, apply, every)
 
 
-def run_stream_unified_sales(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def run_stream_unified_sales(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Stream both companies' feeds, and return the silver table that results."""
     lake = Lake(spark, lake_dir)
     start_unified_sales(stream_feeds(data_dir, lake), lake).awaitTermination()
     return read_unified_sales(lake)
 
 
-def run_stream_monthly_revenue(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def run_stream_monthly_revenue(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Stream both companies' feeds, and return their revenue per month."""
     lake = Lake(spark, lake_dir)
     start_monthly_revenue(stream_feeds(data_dir, lake), lake).awaitTermination()
     return lake.read(LIVE_REVENUE_TABLE)
 
 
-def run_stream_top_products(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def run_stream_top_products(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Stream both companies' feeds, and return each month's leaderboard."""
     lake = Lake(spark, lake_dir)
     start_top_products(stream_feeds(data_dir, lake), lake).awaitTermination()

@@ -10,7 +10,9 @@ from salesweave.feeds import Feed
 
 
 def number(text: str | None) -> Fraction | None:
-    if text is None or not re.fullmatch(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *", text):
+    if text is None or not re.fullmatch(
+        r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *", text
+    ):
         return None
     value = Fraction(Decimal(text))
     return value if abs(value) < 10**7 else None
@@ -22,7 +24,10 @@ def rounded(value: Fraction | None, places: int) -> Decimal | None:
 
 def calendar_date(text: str | None, order: str, separator: str) -> date | None:
     parts = dict(zip(order, (text or "").split(separator, 2)))
-    if not all(re.fullmatch("[0-9]{4}" if key == "y" else "[0-9]{1,2}", parts.get(key, "")) for key in "ymd"):
+    if not all(
+        re.fullmatch("[0-9]{4}" if key == "y" else "[0-9]{1,2}", parts.get(key, ""))
+        for key in "ymd"
+    ):
         return None
     try:
         day = date(*(int(parts[key]) for key in "ymd"))
@@ -42,7 +47,10 @@ def _csv_records(text: str, fields: list[str]):
     if not rows or not set(fields) <= set(rows[0]) or max(map(len, rows)) > len(rows[0]):
         return None
     header, *records = (row + [""] * (len(rows[0]) - len(row)) for row in rows)
-    return [tuple(record[header.index(name)] or None for name in fields) for record in records], set(header)
+    return (
+        [tuple(record[header.index(name)] or None for name in fields) for record in records],
+        set(header),
+    )
 
 
 def _csv_rows(text: str) -> list[list[str]] | None:

@@ -22,7 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.driver.memory": "3g",
             # Tiny tables gain nothing from large memory pages or from compiling code again.
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m",
             "spark.buffer.pageSize": "1m",
             "spark.sql.codegen.cache.maxEntries": "2000",
         }
@@ -41,7 +41,9 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def odd_dir(data_root, tmp_path_factory) -> str:
     """The smallest sample tables, with rows added that are made to be awkward."""
-    return support.write_tables(tmp_path_factory.mktemp("odd"), data_root / "sf0.001", **odd_rows.tables())
+    return support.write_tables(
+        tmp_path_factory.mktemp("odd"), data_root / "sf0.001", **odd_rows.tables()
+    )
 
 
 @pytest.fixture(scope="session")

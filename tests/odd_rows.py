@@ -11,7 +11,21 @@ from decimal import Decimal
 QUANTITIES = [
     *("1", "2", "7", "12", "50") * 6,
     *("0", "-3", "3.7", "-3.7", " 4 ", "+5", "1e1", "2.5E1", ".5", "6.", "007", "9999"),
-    *("10000000", "1e7", "1,200", "3d", "NaN", "Infinity", "0x10", "१२", "4\n", "\t4", "", " ", None),
+    *(
+        "10000000",
+        "1e7",
+        "1,200",
+        "3d",
+        "NaN",
+        "Infinity",
+        "0x10",
+        "१२",
+        "4\n",
+        "\t4",
+        "",
+        " ",
+        None,
+    ),
 ]
 PRICES = [
     *("1.50", "2.25", "10.00", "10.01", "99.99") * 6,
@@ -22,8 +36,25 @@ NAMES = [
     *("Zed Lite Tea 1.5L", "ZED Lite Tea 1500 ML", "Zed  Lite\tTea 1.5 Litre", "Zed Lite Tae 1.5L"),
     *("Añejo Rum 1kg", "An\N{COMBINING TILDE}ejo Rum 1000 GM", "Anejo Rum 1kg", "Rum 1234567g"),
     *(" Padded\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}Padded", "\N{ZERO WIDTH SPACE}Padded"),
-    *('Say "cheese", twice', "two\r\nlines", "two\nlines", "lone\rreturn", "back\\slash\\", "#hash"),
-    *("\N{GRINNING FACE} 5g", "\N{FULLWIDTH TILDE} 5g", "5g", "x", "long " * 700, "NA", " ", "", None),
+    *(
+        'Say "cheese", twice',
+        "two\r\nlines",
+        "two\nlines",
+        "lone\rreturn",
+        "back\\slash\\",
+        "#hash",
+    ),
+    *(
+        "\N{GRINNING FACE} 5g",
+        "\N{FULLWIDTH TILDE} 5g",
+        "5g",
+        "x",
+        "long " * 700,
+        "NA",
+        " ",
+        "",
+        None,
+    ),
 ]
 CATEGORIES = [
     *("Snacks", "Beverages", "Household", "Cooking Oils", "SNACK") * 3,
@@ -31,7 +62,18 @@ CATEGORIES = [
 ]
 REGIONS = [*("North", "North Zone", "T-E") * 3, "Central", "north", "Unknown", "N/A", " ", "", None]
 PAYMENT_MODES = [*("Cash", "UPI", "CSH") * 3, "cash", " Cash", "None", "", None]
-ODD_IDS = ["A-007", "a-7", " A-7", "A-7\n", "A-999999999999999999", "B-4194304", "A-", "NA", "", None]
+ODD_IDS = [
+    "A-007",
+    "a-7",
+    " A-7",
+    "A-7\n",
+    "A-999999999999999999",
+    "B-4194304",
+    "A-",
+    "NA",
+    "",
+    None,
+]
 DAYS = [
     *((2023, 6, 1), (2023, 6, 30), (2023, 5, 31), (2024, 2, 29), (2024, 5, 9), (2024, 6, 2)) * 4,
     *((2023, 2, 29), (2023, 13, 1), (2023, 0, 10), (1970, 1, 1), (9999, 12, 31)),
@@ -42,7 +84,11 @@ LANDINGS = [
     start + offset
     for start in (datetime(2023, 7, 1), datetime(2024, 4, 1), datetime(2024, 8, 20))
     for hours in (0, 2, 6, 168)
-    for offset in (timedelta(hours=hours) - _TICK, timedelta(hours=hours), timedelta(hours=hours) + _TICK)
+    for offset in (
+        timedelta(hours=hours) - _TICK,
+        timedelta(hours=hours),
+        timedelta(hours=hours) + _TICK,
+    )
 ]
 
 
@@ -67,10 +113,19 @@ def tables() -> dict[str, list[tuple]]:
 
 def _sales(chance: random.Random, layout: str, count: int) -> list[tuple]:
     def order_id() -> str | None:
-        return chance.choice(["A-00000", "A-00000", chance.choice(ODD_IDS), *(f"A-{chance.randrange(9000, 9600)}",) * 3])
+        return chance.choice(
+            [
+                "A-00000",
+                "A-00000",
+                chance.choice(ODD_IDS),
+                *(f"A-{chance.randrange(9000, 9600)}",) * 3,
+            ]
+        )
 
     def day() -> str | None:
-        text = layout.format(*(f"{part:0{chance.choice((1, 2, 2))}}" for part in chance.choice(DAYS)))
+        text = layout.format(
+            *(f"{part:0{chance.choice((1, 2, 2))}}" for part in chance.choice(DAYS))
+        )
         return chance.choice([text] * 20 + [f" {text}", f"{text}\n", f"{text} 10:00", "", None])
 
     def name() -> str | None:
@@ -78,14 +133,18 @@ def _sales(chance: random.Random, layout: str, count: int) -> list[tuple]:
 
     choices = (CATEGORIES, QUANTITIES, PRICES, REGIONS, PAYMENT_MODES, LANDINGS)
     row_numbers = chance.sample([*range(-count, 0), *range(10**12, 10**12 + count)], count)
-    return [(row_no, order_id(), day(), name(), *map(chance.choice, choices)) for row_no in row_numbers]
+    return [
+        (row_no, order_id(), day(), name(), *map(chance.choice, choices)) for row_no in row_numbers
+    ]
 
 
 def _listings(chance: random.Random) -> list[tuple]:
     ids = chance.sample(range(10**6, 10**6 + 500), 90)
     chain, loop = ids[:40], ids[40:45]
     successors = dict(zip(chain, chain[1:])) | dict(zip(loop, [*loop[1:], loop[0]]))
-    successors |= {ids[45]: loop[0], ids[46]: ids[46], ids[47]: -1} | dict.fromkeys(ids[48:60], chain[20])
+    successors |= (
+        {ids[45]: loop[0], ids[46]: ids[46], ids[47]: -1} | dict.fromkeys(ids[48:60], chain[20])
+    )
     barcodes = [*["2900000000001"] * 2, "0000000000000", "00", "", None, None]
     return [
         (

@@ -19,11 +19,15 @@ from salesweave.sql import statement
 LANDED = datetime(2023, 6, 1, 12)
 
 _TIME = pa.timestamp("us")
-_FILES = pa.schema({"file_id": pa.int64(), "file_name": pa.string(), "landed_at": _TIME, "content": pa.string()})
+_FILES = pa.schema(
+    {"file_id": pa.int64(), "file_name": pa.string(), "landed_at": _TIME, "content": pa.string()}
+)
 
 
 def _sales_schema(feed: Feed) -> pa.Schema:
-    return pa.schema({"row_no": pa.int64(), **dict.fromkeys(feed.raw_columns, pa.string()), "landed_at": _TIME})
+    return pa.schema(
+        {"row_no": pa.int64(), **dict.fromkeys(feed.raw_columns, pa.string()), "landed_at": _TIME}
+    )
 
 
 RAW_SCHEMAS = {
@@ -35,18 +39,27 @@ RAW_SCHEMAS = {
     "product_catalog": pa.schema(
         {
             "listing_id": pa.int64(),
-            **dict.fromkeys(("source_company", "product_name", "category_label", "barcode"), pa.string()),
+            **dict.fromkeys(
+                ("source_company", "product_name", "category_label", "barcode"), pa.string()
+            ),
             "replaced_by": pa.int64(),
         }
     ),
     "label_maps": pa.schema(
         {
             "entry_id": pa.int64(),
-            **dict.fromkeys(("source_company", "field_name", "source_label", "unified_label"), pa.string()),
+            **dict.fromkeys(
+                ("source_company", "field_name", "source_label", "unified_label"), pa.string()
+            ),
         }
     ),
     "fx_rates": pa.schema(
-        {"rate_date": pa.date32(), "currency": pa.string(), "inr_per_unit": pa.decimal128(12, 4), "published_at": _TIME}
+        {
+            "rate_date": pa.date32(),
+            "currency": pa.string(),
+            "inr_per_unit": pa.decimal128(12, 4),
+            "published_at": _TIME,
+        }
     ),
 }
 
@@ -65,11 +78,15 @@ def raw_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def a_row(row_no, order_id, day="2023-05-05", name="Tea", quantity="1", price="10.00", landed=LANDED):
+def a_row(
+    row_no, order_id, day="2023-05-05", name="Tea", quantity="1", price="10.00", landed=LANDED
+):
     return (row_no, order_id, day, name, "Beverages", quantity, price, "North Zone", "Cash", landed)
 
 
-def b_row(row_no, order_id, day="05-04-2023", name="Oil", quantity="1", price="1.00", landed=LANDED):
+def b_row(
+    row_no, order_id, day="05-04-2023", name="Oil", quantity="1", price="1.00", landed=LANDED
+):
     return (row_no, order_id, day, name, "Cooking Oils", quantity, price, "South", "UPI", landed)
 
 

@@ -10,7 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesweave.plans.analytics import sketches
-from salesweave.plans.analytics.explain_change import EVERYTHING_ELSE, explain_revenue_change, run_explain_revenue_change
+from salesweave.plans.analytics.explain_change import (
+    EVERYTHING_ELSE,
+    explain_revenue_change,
+    run_explain_revenue_change,
+)
 from salesweave.plans.products.substitutes import listing_needs, substitute_groups
 from salesweave.sources.tables import read_catalog
 from tests.support import raw_rows, rows_of, silver, sql_records, write_tables
@@ -35,7 +39,9 @@ def test_quantiles_are_totals_of_nearly_the_right_rank(spark, odd_dir):
         if row["category"] is not None and row["line_total_inr"] is not None:
             totals[row["source_company"], row["category"]].append(row["line_total_inr"])
     result = sketches.run_approx_order_value_quantiles(spark, odd_dir).collect()
-    assert sorted(row[:3] for row in result) == sorted((*key, part) for key in totals for part in (50, 90, 99))
+    assert sorted(row[:3] for row in result) == sorted(
+        (*key, part) for key in totals for part in (50, 90, 99)
+    )
     for *key, percentile, size, value in result:
         values = sorted(totals[tuple(key)])
         assert size == len(values) and value in values
@@ -44,7 +50,9 @@ def test_quantiles_are_totals_of_nearly_the_right_rank(spark, odd_dir):
 
 
 def test_frequent_products_are_all_found(spark, odd_dir):
-    named = [row for row in sql_records(odd_dir, "unified_sales") if row["product_name"] is not None]
+    named = [
+        row for row in sql_records(odd_dir, "unified_sales") if row["product_name"] is not None
+    ]
     regions = Counter(row["region"] for row in named)
     counts = Counter((row["region"], row["source_company"], row["product_name"]) for row in named)
     found = {row[:3]: row for row in sketches.run_frequent_products(spark, odd_dir).collect()}
@@ -56,7 +64,11 @@ def test_frequent_products_are_all_found(spark, odd_dir):
 
 def test_sketches_keep_their_bounds_when_they_overflow(spark):
     size, number = 300_000, F.col("id")
-    name = F.when(number % 100 == 0, "common").when(number % 125 == 1, "nearly").otherwise(number.cast("string"))
+    name = (
+        F.when(number % 100 == 0, "common")
+        .when(number % 125 == 1, "nearly")
+        .otherwise(number.cast("string"))
+    )
     sales = spark.range(size).withColumns(
         {
             **dict.fromkeys(("source_company", "category", "region"), F.lit("all")),
@@ -66,8 +78,13 @@ def test_sketches_keep_their_bounds_when_they_overflow(spark):
         }
     )
     (frequent,) = sketches.frequent_products(sales).collect()
-    assert frequent.product_name == "common" and abs(frequent.estimated_rows - size / 100) <= size / 1000
-    distinct = sketches.distinct_products(sketches.product_sketches(sales)).first().distinct_products
+    assert (
+        frequent.product_name == "common"
+        and abs(frequent.estimated_rows - size / 100) <= size / 1000
+    )
+    distinct = (
+        sketches.distinct_products(sketches.product_sketches(sales)).first().distinct_products
+    )
     assert distinct == pytest.approx(size * (1 - 1 / 100 - 1 / 125), rel=0.05)
     for row in sketches.order_value_quantiles(sales).collect():
         rank = row.order_value_inr - Decimal("8000000000000000.01")
@@ -76,10 +93,20 @@ def test_sketches_keep_their_bounds_when_they_overflow(spark):
 
 def test_planted_causes_explain_the_change(spark):
     orders = []
-    for category, region, mode in product(("Snacks", "Staples", None), ("East", "West", "North"), ("Cash", "UPI")):
-        cell = {"category": category, "region": region, "payment_mode": mode, "product_name": f"{category} {mode}"}
+    for category, region, mode in product(
+        ("Snacks", "Staples", None), ("East", "West", "North"), ("Cash", "UPI")
+    ):
+        cell = {
+            "category": category,
+            "region": region,
+            "payment_mode": mode,
+            "product_name": f"{category} {mode}",
+        }
         units = 500 if (category, region) == ("Snacks", "West") else 60 if category is None else 110
-        orders += [{**cell, "order_date": date(2023, 12, 9), "quantity": 100}, {**cell, "order_date": date(2024, 1, 9), "quantity": units}]
+        orders += [
+            {**cell, "order_date": date(2023, 12, 9), "quantity": 100},
+            {**cell, "order_date": date(2024, 1, 9), "quantity": units},
+        ]
     result = explain_revenue_change(silver(spark, [*orders, {"order_date": None}]), "2024-01")
     assert rows_of(result.select("position", "segment", "change_inr")) == [
         (1, "category = Snacks and region = West", 8000),
@@ -89,7 +116,9 @@ def test_planted_causes_explain_the_change(spark):
 
 
 def test_the_segments_add_up_to_the_change(spark, odd_dir):
-    revenue = {row["month"]: row["total_revenue_inr"] for row in sql_records(odd_dir, "monthly_revenue")}
+    revenue = {
+        row["month"]: row["total_revenue_inr"] for row in sql_records(odd_dir, "monthly_revenue")
+    }
     result = run_explain_revenue_change(spark, odd_dir).collect()
     assert [row.position for row in result] == [1, 2, 3, 4, 5, 6]
     assert sum(row.revenue_inr for row in result) == revenue["2024-06"]
@@ -97,27 +126,61 @@ def test_the_segments_add_up_to_the_change(spark, odd_dir):
 
 
 def test_substitutes_are_grouped_across_brands_and_wording(spark, tmp_path):
-    kinds = [("Red Lentils", "Split Lentils", "Staples"), ("Tooth Gel", "Tooth Gel", "Care"), ("Tea", "Tea", "Drinks"), ("Chips", "Chips", "Snacks")]
+    kinds = [
+        ("Red Lentils", "Split Lentils", "Staples"),
+        ("Tooth Gel", "Tooth Gel", "Care"),
+        ("Tea", "Tea", "Drinks"),
+        ("Chips", "Chips", "Snacks"),
+    ]
     listings = []
-    for (wording, other_wording, category), brand, style in product(kinds, ("Acme", "Zed", "Orb"), ("Classic", "Bold")):
+    for (wording, other_wording, category), brand, style in product(
+        kinds, ("Acme", "Zed", "Orb"), ("Classic", "Bold")
+    ):
         barcode = f"29{len(listings)}" if brand == "Acme" else None
-        listings.append((len(listings), "Company A", f"{brand} {style} {wording} 1kg", category, barcode, None))
-        listings.append((len(listings), "Company B", f"{brand.upper()} {style} {other_wording} 1000 GM", f"B {category}", barcode, None))
-    listings += [(100, "Company A", None, None, "", None), (101, "Company A", "Orb Bold Red Lentils 50g", None, "0", None)]
+        listings.append(
+            (len(listings), "Company A", f"{brand} {style} {wording} 1kg", category, barcode, None)
+        )
+        listings.append(
+            (
+                len(listings),
+                "Company B",
+                f"{brand.upper()} {style} {other_wording} 1000 GM",
+                f"B {category}",
+                barcode,
+                None,
+            )
+        )
+    listings += [
+        (100, "Company A", None, None, "", None),
+        (101, "Company A", "Orb Bold Red Lentils 50g", None, "0", None),
+    ]
     catalog = read_catalog(spark, write_tables(tmp_path, product_catalog=listings))
     sales = silver(
         spark,
         [
             {"product_name": "Acme Classic Red Lentils 1kg", "quantity": 2},
-            {"product_name": "ACME Bold Split Lentils 1000 GM", "source_company": "Company B", "quantity": 7},
+            {
+                "product_name": "ACME Bold Split Lentils 1000 GM",
+                "source_company": "Company B",
+                "quantity": 7,
+            },
             {"product_name": "Orb Bold Red Lentils 50g"},
         ],
     )
 
     result = {row.listing_id: row for row in substitute_groups(sales, catalog).collect()}
     assert Counter(row.group_id for row in result.values()) == {0: 13, 12: 12, 24: 12, 36: 12}
-    advice = {number: (result[number].advice, result[number].keep_instead) for number in (0, 1, 3, 12, 101)}
-    assert advice == {0: ("review", 3), 1: ("delist", 3), 3: ("keep", None), 12: ("delist", None), 101: ("keep", None)}
+    advice = {
+        number: (result[number].advice, result[number].keep_instead)
+        for number in (0, 1, 3, 12, 101)
+    }
+    assert advice == {
+        0: ("review", 3),
+        1: ("delist", 3),
+        3: ("keep", None),
+        12: ("delist", None),
+        101: ("keep", None),
+    }
     assert (result[3].share_of_group_pct, result[3].group_companies) == (70, 2)
 
 
@@ -127,7 +190,9 @@ def test_listings_with_a_hidden_barcode_still_meet_in_one_need(spark, data_root)
     for listing in raw_rows(data_dir, "product_catalog"):
         if (listing["barcode"] or "").endswith(("1", "2", "3")):
             hidden[listing["barcode"]].append(listing["listing_id"])
-    catalog = read_catalog(spark, data_dir).withColumn("barcode", F.when(~F.col("barcode").rlike("[123]$"), F.col("barcode")))
+    catalog = read_catalog(spark, data_dir).withColumn(
+        "barcode", F.when(~F.col("barcode").rlike("[123]$"), F.col("barcode"))
+    )
 
     needs = {row.listing_id: row.need for row in listing_needs(catalog).collect()}
     twins = [ids for ids in hidden.values() if len(ids) > 1 and set(ids) <= needs.keys()]

@@ -13,7 +13,12 @@ from salesweave.feeds import COMPANY_A, COMPANY_B, COMPANY_C
 from salesweave.plans.gold import build, star_schema, tables
 from salesweave.plans.gold.reconciliation import reconcile_gold
 from salesweave.plans.quality.quarantine import QUARANTINE_TABLE, run_quarantine_dropped_rows
-from salesweave.plans.silver.consolidate import SILVER_TABLE, consolidate, read_silver, run_unified_sales
+from salesweave.plans.silver.consolidate import (
+    SILVER_TABLE,
+    consolidate,
+    read_silver,
+    run_unified_sales,
+)
 from salesweave.plans.silver.export import SILVER_EXPORT, export_silver
 from salesweave.plans.silver.label_maps import run_onboard_third_company
 from salesweave.plans.silver.report import REPORT_TABLE
@@ -36,7 +41,9 @@ def built(spark, example_dir, tmp_path_factory) -> Lake:
 
 def exported(lake: Lake, name: str) -> list[str]:
     """The lines of an export as another tool reads them, with one header."""
-    files = [path.read_text("utf-8").splitlines() for path in sorted(Path(lake.path(name)).glob("*.csv"))]
+    files = [
+        path.read_text("utf-8").splitlines() for path in sorted(Path(lake.path(name)).glob("*.csv"))
+    ]
     return files[0][:1] + [line for lines in files for line in lines[1:]]
 
 
@@ -58,7 +65,11 @@ def test_the_report_lies_beside_silver(built):
     report = {(stage, metric): value for stage, metric, value in built.read(REPORT_TABLE).collect()}
     flagged_once = ("unparseable_dates", "missing_quantity", "missing_region")
     assert report == {
-        **{(company, metric): 1 for company in ("Company A", "Company B") for metric in flagged_once},
+        **{
+            (company, metric): 1
+            for company in ("Company A", "Company B")
+            for metric in flagged_once
+        },
         ("Company A", "raw_rows"): 6,
         ("Company A", "cleaned_rows"): 5,
         ("Company B", "raw_rows"): 5,
@@ -102,14 +113,19 @@ def test_an_export_of_many_files_is_ordered_by_their_names(spark, odd_dir, lake,
 
 
 def test_the_physical_order_of_rows_does_not_matter(spark, odd_dir):
-    feeds = {feed: raw.repartition(5).sortWithinPartitions(F.desc("row_no")) for feed, raw in read_feeds(spark, odd_dir).items()}
+    feeds = {
+        feed: raw.repartition(5).sortWithinPartitions(F.desc("row_no"))
+        for feed, raw in read_feeds(spark, odd_dir).items()
+    }
     assert_matches_sql(unify(feeds), odd_dir, "unified_sales")
 
 
 def test_the_largest_amounts_add_up_exactly(spark, tmp_path):
     largest = {"quantity": "9999999", "price": "9999999.99"}
     data_dir = write_tables(
-        tmp_path, company_a_sales=[a_row(1, "A-1", **largest)], company_b_sales=[b_row(n, f"B-{n}", **largest) for n in range(50)]
+        tmp_path,
+        company_a_sales=[a_row(1, "A-1", **largest)],
+        company_b_sales=[b_row(n, f"B-{n}", **largest) for n in range(50)],
     )
     one_a, one_b = 9999999 * Decimal("9999999.99"), 9999999 * Decimal("829999999.17")
     assert sorted(rows_of(build.run_company_comparison(spark, data_dir))) == [
@@ -128,13 +144,20 @@ def test_reconciliation_notices_a_stale_gold_table(spark, lake):
     lake.write(SILVER_TABLE, silver(spark, [{}, {"payment_mode": None}]))
     build.build_gold(lake, export=False)
     lake.write(SILVER_TABLE, silver(spark, [{}, {"payment_mode": None, "quantity": 2}]))
-    assert [row.table_name for row in reconcile_gold(lake).where("balanced").collect()] == ["payment_mode_summary"]
+    assert (
+        [row.table_name for row in reconcile_gold(lake).where("balanced").collect()]
+        == ["payment_mode_summary"]
+    )
 
 
 def test_quarantine_keeps_the_raw_fields(spark, example_dir, lake):
     run_quarantine_dropped_rows(spark, example_dir, lake.root)
     row = lake.read(QUARANTINE_TABLE).where(F.col("order_id") == "B-5").first()
-    assert (row.raw_order_date, row.raw_category, row.raw_quantity) == ("2023-01-09", "Pet Care", "abc")
+    assert (row.raw_order_date, row.raw_category, row.raw_quantity) == (
+        "2023-01-09",
+        "Pet Care",
+        "abc",
+    )
 
 
 def test_the_star_joins_back_to_silver(spark, odd_dir):
@@ -143,11 +166,15 @@ def test_the_star_joins_back_to_silver(spark, odd_dir):
     rows = joined.collect()
     keyed = {(row.product_key, row.source_company, row.product_name, row.category) for row in rows}
     assert len(keyed) == len({key[0] for key in keyed}) == len({key[1:] for key in keyed})
-    assert all(row.date_key == (int(f"{row.order_date:%Y%m%d}") if row.order_date else 0) for row in rows)
+    assert all(
+        row.date_key == (int(f"{row.order_date:%Y%m%d}") if row.order_date else 0) for row in rows
+    )
 
 
 def test_a_star_with_a_missing_or_doubled_dimension_row_is_refused(spark, lake):
-    star = star_schema.write_star(silver(spark, [{}, {"product_name": None, "category": "Tea"}]), lake)
+    star = star_schema.write_star(
+        silver(spark, [{}, {"product_name": None, "category": "Tea"}]), lake
+    )
     with pytest.raises(IntegrityError, match="has 2"):
         star_schema.check_star(star._replace(dates=star.dates.union(star.dates)))
     with pytest.raises(IntegrityError, match="has 0"):
@@ -172,7 +199,12 @@ def test_absent_inputs_are_named(spark, example_dir, tmp_path, lake):
 
 @pytest.mark.parametrize(
     "change",
-    [{"fields": {"order_id": "id"}}, {"inr_per_unit": 83.0}, {"vocabularies": {"quantity": {}}}, {"stripped": ("order_date",)}],
+    [
+        {"fields": {"order_id": "id"}},
+        {"inr_per_unit": 83.0},
+        {"vocabularies": {"quantity": {}}},
+        {"stripped": ("order_date",)},
+    ],
 )
 def test_an_unsound_description_is_refused(change):
     with pytest.raises(FeedError):

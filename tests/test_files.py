@@ -1,4 +1,4 @@
-"""Delivered files, bulk exports and CSV exports. All file contents here are made up for the tests."""
+"""Delivered files, bulk exports and CSV exports. All their contents are made up for the tests."""
 
 import json
 import random
@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from salesweave.errors import FeedError, MissingInputError
 from salesweave.feeds import COMPANY_A, COMPANY_B, MERGED_FEEDS
 from salesweave.plans.bronze.audit import run_raw_file_audit
-from salesweave.plans.bronze.ingest import ingest_files, ingest_folder, run_ingest_csv_exports, run_ingest_json_pulls
+from salesweave.plans.bronze.ingest import (
+    ingest_files,
+    ingest_folder,
+    run_ingest_csv_exports,
+    run_ingest_json_pulls,
+)
 from salesweave.plans.silver.unify import unify
 from salesweave.sources.csv_export import read_csv, write_csv
 from salesweave.sources.feed_files import read_bulk_export
@@ -25,7 +30,9 @@ RECORD = "A-1,2023-01-05,Tea,Beverages,2,10.00,North Zone,Cash"
 
 def delivered(spark, contents):
     rows = [(number, f"file-{number}", LANDED, text) for number, text in enumerate(contents, 1)]
-    return short_table(spark, rows, "file_id long, file_name string, landed_at timestamp_ntz, content string")
+    return short_table(
+        spark, rows, "file_id long, file_name string, landed_at timestamp_ntz, content string"
+    )
 
 
 def records_by_hand(files: dict[int, str | None], feed) -> list[tuple]:
@@ -38,17 +45,25 @@ def records_by_hand(files: dict[int, str | None], feed) -> list[tuple]:
 
 def test_randomly_broken_csv_files_are_read_as_by_hand(spark, lake):
     chance = random.Random(7)
-    headers = [HEADER, f"\N{BYTE ORDER MARK}\r\n{HEADER}", f'x,"{HEADER.replace(",", chr(34) + "," + chr(34))}",region']
+    headers = [
+        HEADER,
+        f"\N{BYTE ORDER MARK}\r\n{HEADER}",
+        f'x,"{HEADER.replace(",", chr(34) + "," + chr(34))}",region',
+    ]
     headers += [",".join(reversed(COMPANY_A.source_fields)), HEADER.upper()]
     pieces = [*"aab,,,", '"', '"', '""', "\n", "\r\n", "\r", " ", "\\", "é", "\N{LINE SEPARATOR}"]
     contents = [
-        chance.choice(headers) + chance.choice(["\n", "\r\n"]) + "".join(chance.choices(pieces, k=chance.randrange(30)))
+        chance.choice(headers)
+        + chance.choice(["\n", "\r\n"])
+        + "".join(chance.choices(pieces, k=chance.randrange(30)))
         for _ in range(3000)
     ]
     files = dict(enumerate([*contents, None, "", "\n\n", "\N{BYTE ORDER MARK}", HEADER], 1))
     records, rejected = ingest_files(delivered(spark, files.values()), COMPANY_A, lake)
     assert_same_rows(rows_of(records), records_by_hand(files, COMPANY_A))
-    broken = [file_id for file_id, text in files.items() if by_hand.file_records(text, COMPANY_A) is None]
+    broken = [
+        file_id for file_id, text in files.items() if by_hand.file_records(text, COMPANY_A) is None
+    ]
     assert sorted(row.file_id for row in rejected.collect()) == broken
 
 
@@ -61,13 +76,19 @@ def test_each_rejected_csv_file_has_its_reason(spark, lake):
     }
     records, rejected = ingest_files(delivered(spark, contents), COMPANY_A, lake)
     assert records.isEmpty()
-    assert [row.rejection for row in rejected.orderBy("file_id").collect()] == list(contents.values())
+    assert (
+        [row.rejection for row in rejected.orderBy("file_id").collect()] == list(contents.values())
+    )
 
 
 def test_a_large_csv_file_with_a_huge_quoted_field(spark, lake):
     note = 'say ""hi"",\n' * 20_000
     content = "\n".join([HEADER, *[RECORD] * 20_000, f'A-2,,"{note}"'])
-    last = ingest_files(delivered(spark, [content]), COMPANY_A, lake).records.orderBy(F.desc("record_no")).first()
+    last = (
+        ingest_files(delivered(spark, [content]), COMPANY_A, lake)
+        .records.orderBy(F.desc("record_no"))
+        .first()
+    )
     assert (last.record_no, last.product_name) == (20_001, note.replace('""', '"'))
 
 
@@ -75,27 +96,58 @@ def test_json_values_keep_their_text(spark, lake):
     escaped_key = "\\" + "u0071tySold"
     half_a_character = "\\" + "ud83d"
     content = (
-        f'[{{"transactionId": "first", "transactionId": "last", "{escaped_key}": 1e1, "unitPriceUsd": 1.50,'
-        f' "itemName": " a\\n{half_a_character}", "department": {{"n": [1.10, "x", null]}}, "txnDate": "",'
+        f'[{{"transactionId": "first", "transactionId": "last", "{escaped_key}": 1e1,'
+        f' "unitPriceUsd": 1.50, "itemName": " a\\n{half_a_character}",'
+        ' "department": {"n": [1.10, "x", null]}, "txnDate": "",'
         ' "salesregion": "wrong case", "paymentType": true}, {}]'
     )
     records = ingest_files(delivered(spark, [content, " [ ] "]), COMPANY_B, lake)
     assert rows_of(records.records.orderBy("record_no")) == [
-        (1, 1, "last", "", " a\n\N{REPLACEMENT CHARACTER}", '{"n":[1.10,"x",null]}', "1e1", "1.50", None, "true"),
+        (
+            1,
+            1,
+            "last",
+            "",
+            " a\n\N{REPLACEMENT CHARACTER}",
+            '{"n":[1.10,"x",null]}',
+            "1e1",
+            "1.50",
+            None,
+            "true",
+        ),
         (1, 2, *[None] * 8),
     ]
     assert records.rejected_files.isEmpty()
 
 
 def test_anything_but_one_array_of_objects_is_rejected(spark, lake):
-    contents = [None, "", "{}", "[{}", "[{}, 1]", "[null]", "[[{}]]", "[{}] x", "[{}][{}]", "[{},]", "<html>"]
-    contents += ['[{"qtySold": NaN}]', "[{'qtySold': 1}]", '[{"qtySold": 01}]', '[{"itemName":' + "[" * 100_000]
+    contents = [
+        None,
+        "",
+        "{}",
+        "[{}",
+        "[{}, 1]",
+        "[null]",
+        "[[{}]]",
+        "[{}] x",
+        "[{}][{}]",
+        "[{},]",
+        "<html>",
+    ]
+    contents += [
+        '[{"qtySold": NaN}]',
+        "[{'qtySold': 1}]",
+        '[{"qtySold": 01}]',
+        '[{"itemName":' + "[" * 100_000,
+    ]
     records, rejected = ingest_files(delivered(spark, contents), COMPANY_B, lake)
     assert records.isEmpty()
     assert rejected.where(F.col("rejection") != "").count() == len(contents)
 
 
-@pytest.mark.parametrize("job, feed", [(run_ingest_csv_exports, COMPANY_A), (run_ingest_json_pulls, COMPANY_B)])
+@pytest.mark.parametrize(
+    "job, feed", [(run_ingest_csv_exports, COMPANY_A), (run_ingest_json_pulls, COMPANY_B)]
+)
 def test_sample_deliveries_are_read_as_by_hand(spark, data_root, job, feed):
     data_dir = str(data_root / "sf0.01")
     files = {row["file_id"]: row["content"] for row in raw_rows(data_dir, f"{feed.name}_files")}
@@ -106,13 +158,17 @@ def test_audit_counts_records_new_fields_and_copies(spark, data_root):
     data_dir, expected = str(data_root / "sf0.01"), []
     for feed in MERGED_FEEDS:
         originals = {}
-        for file in sorted(raw_rows(data_dir, f"{feed.name}_files"), key=lambda row: row["file_id"]):
+        for file in sorted(
+            raw_rows(data_dir, f"{feed.name}_files"), key=lambda row: row["file_id"]
+        ):
             read = by_hand.file_records(file["content"], feed)
             records, names = read or ([], set())
             usable = sum(by_hand.number(record[4]) is not None for record in records)
             extra = ",".join(sorted(names - set(feed.source_fields)))
             copy_of = None if file["content"] is None else originals.get(file["content"])
-            expected.append((feed.company, file["file_id"], bool(read), len(records), usable, extra, copy_of))
+            expected.append(
+                (feed.company, file["file_id"], bool(read), len(records), usable, extra, copy_of)
+            )
             originals.setdefault(file["content"], file["file_id"])
     assert any(row[-1] for row in expected) and any(row[-2] for row in expected)
     assert_same_rows(rows_of(run_raw_file_audit(spark, data_dir)), expected)
@@ -125,27 +181,56 @@ def test_a_folder_of_deliveries_is_numbered_by_path(lake, tmp_path):
     (folder / "a first.csv").write_text(f"\N{BYTE ORDER MARK}{HEADER}\n{RECORD}", "utf-8")
     (folder / "c.csv").write_bytes(b"\xff\xfe not text")
     records, rejected = ingest_folder(str(folder), COMPANY_A, lake, first_file_id=10)
-    assert sorted(rows_of(records.select("file_id", "record_no", "order_id"))) == [(10, 1, "A-1"), (11, 1, "A-2"), (11, 2, "A-3")]
+    assert sorted(rows_of(records.select("file_id", "record_no", "order_id"))) == [
+        (10, 1, "A-1"),
+        (11, 1, "A-2"),
+        (11, 2, "A-3"),
+    ]
     assert rows_of(rejected.select("file_id", "file_name")) == [(12, "c.csv")]
 
 
 def test_bulk_exports_bind_by_name_and_consolidate(spark, tmp_path):
-    reordered = "\n".join(",".join(reversed(line.split(","))) for line in (HEADER, RECORD, RECORD.replace("Tea", "Late")))
+    reordered = "\n".join(
+        ",".join(reversed(line.split(",")))
+        for line in (HEADER, RECORD, RECORD.replace("Tea", "Late"))
+    )
     (tmp_path / "a.csv").write_text(reordered.replace("Tea", '"Tea, ""fine""\nloose"'))
-    pull = [{"transactionId": "B-1", "qtySold": 3, "unitPriceUsd": 1.5, "txnDate": "05-01-2023"}, {"transactionId": "A-1", "qtySold": 1}]
-    (tmp_path / "b.json").write_text(json.dumps(pull, indent=2))
-    feeds = {feed: read_bulk_export(spark, str(tmp_path / name), feed) for feed, name in zip(MERGED_FEEDS, ("a.csv", "b.json"))}
-    assert sorted(rows_of(unify(feeds).select("order_id", "order_date", "product_name", "line_total_inr"))) == [
-        ("A-1", date(2023, 1, 5), 'Tea, "fine"\nloose', Decimal("20.00")),
-        ("B-1", date(2023, 1, 5), None, Decimal("373.50")),
+    pull = [
+        {"transactionId": "B-1", "qtySold": 3, "unitPriceUsd": 1.5, "txnDate": "05-01-2023"},
+        {"transactionId": "A-1", "qtySold": 1},
     ]
+    (tmp_path / "b.json").write_text(json.dumps(pull, indent=2))
+    feeds = {
+        feed: read_bulk_export(spark, str(tmp_path / name), feed)
+        for feed, name in zip(MERGED_FEEDS, ("a.csv", "b.json"))
+    }
+    assert (
+        sorted(
+            rows_of(unify(feeds).select("order_id", "order_date", "product_name", "line_total_inr"))
+        )
+        == [
+            ("A-1", date(2023, 1, 5), 'Tea, "fine"\nloose', Decimal("20.00")),
+            ("B-1", date(2023, 1, 5), None, Decimal("373.50")),
+        ]
+    )
 
 
 def test_a_split_export_keeps_the_order_of_its_records(spark, tmp_path):
-    for name, numbers in (("1.csv", range(100)), ("2.csv", range(100, 1500)), ("3.csv", range(1500, 2000))):
-        (tmp_path / name).write_text("\n".join([HEADER, *(RECORD.replace("A-1", str(n)) for n in numbers)]))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.files.openCostInBytes": "1"}):
-        rows = read_bulk_export(spark, str(tmp_path), COMPANY_A, multiline=False).orderBy("file_id", "row_no")
+    for name, numbers in (
+        ("1.csv", range(100)),
+        ("2.csv", range(100, 1500)),
+        ("3.csv", range(1500, 2000)),
+    ):
+        (tmp_path / name).write_text(
+            "\n".join([HEADER, *(RECORD.replace("A-1", str(n)) for n in numbers)])
+        )
+    with settings(
+        spark, {"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.files.openCostInBytes": "1"}
+    ):
+        rows = (
+            read_bulk_export(spark, str(tmp_path), COMPANY_A, multiline=False)
+            .orderBy("file_id", "row_no")
+        )
         assert [int(row.order_id) for row in rows.collect()] == list(range(2000))
 
 
@@ -168,8 +253,14 @@ def test_any_text_survives_the_csv_export(spark, tmp_path):
         return "".join(chance.choices(pieces, k=chance.randrange(5)))
 
     rows = [(text(), number, text()) for number in range(3000)]
-    table, folder = short_table(spark, rows, "first string, number int, last string"), str(tmp_path / "export")
+    table, folder = (
+        short_table(spark, rows, "first string, number int, last string"),
+        str(tmp_path / "export"),
+    )
     write_csv(table, folder, [F.col("number")])
-    assert_same_rows(rows_of(read_csv(spark, folder, table.schema)), [(a or None, n, b or None) for a, n, b in rows])
+    assert_same_rows(
+        rows_of(read_csv(spark, folder, table.schema)),
+        [(a or None, n, b or None) for a, n, b in rows],
+    )
     with pytest.raises(Exception, match="header does not conform"):
         read_csv(spark, folder, table.withColumnRenamed("last", "other").schema).collect()

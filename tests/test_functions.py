@@ -35,7 +35,9 @@ def number_texts() -> list[str | None]:
 
 def test_quantities_are_cut_toward_zero(spark, number_texts):
     numbers = map(by_hand.number, number_texts)
-    assert apply(spark, parse_quantity, number_texts) == [None if n is None else int(n) for n in numbers]
+    assert apply(spark, parse_quantity, number_texts) == [
+        None if n is None else int(n) for n in numbers
+    ]
 
 
 @pytest.mark.parametrize("rate", ["1", "83", "82.25", "0.0125", "1E+2"])
@@ -53,14 +55,32 @@ def test_absurd_exponents_neither_stall_nor_fail(spark):
     assert apply(spark, parse_quantity, texts) == [0, 0, None, 0]
 
 
-@pytest.mark.parametrize("layout", [dates.YEAR_FIRST, dates.DAY_FIRST, dates.MONTH_FIRST, dates.DateLayout("dmy", ".")])
+@pytest.mark.parametrize(
+    "layout", [dates.YEAR_FIRST, dates.DAY_FIRST, dates.MONTH_FIRST, dates.DateLayout("dmy", ".")]
+)
 def test_dates_are_read_strictly(spark, layout):
-    parts = [(str(year), "2", "29") for year in range(1660, 2280)] + [(str(year), "12", "31") for year in range(1660, 2280)]
-    parts += [("2023", month, day) for month in ("0", "04", "4", "004", "13", "") for day in ("0", "5", "05", "31")]
+    parts = (
+        [(str(year), "2", "29") for year in range(1660, 2280)]
+        + [(str(year), "12", "31") for year in range(1660, 2280)]
+    )
+    parts += [
+        ("2023", month, day)
+        for month in ("0", "04", "4", "004", "13", "")
+        for day in ("0", "5", "05", "31")
+    ]
     parts += [("23", "1", "1"), ("02023", "1", "1"), ("+2023", "1", "1"), ("२०२३", "1", "1")]
-    texts = [layout.separator.join(dict(zip("ymd", part))[key] for key in layout.order) for part in parts]
+    texts = [
+        layout.separator.join(dict(zip("ymd", part))[key] for key in layout.order) for part in parts
+    ]
     valid = texts[364]
-    texts += [f" {valid}", f"{valid}\n", f"{valid}T00:00", valid.replace(layout.separator, "x"), "", None]
+    texts += [
+        f" {valid}",
+        f"{valid}\n",
+        f"{valid}T00:00",
+        valid.replace(layout.separator, "x"),
+        "",
+        None,
+    ]
     expected = [by_hand.calendar_date(text, layout.order, layout.separator) for text in texts]
     assert apply(spark, lambda text: dates.parse_date(text, layout), texts) == expected
 
@@ -74,9 +94,15 @@ def test_malformed_layouts_and_months_are_refused():
 
 def test_division_rounds_the_exact_quotient(spark):
     chance = random.Random(2)
-    pairs = [(Decimal(chance.randint(-500, 500)) / 100, Decimal(chance.randint(-8, 8))) for _ in range(500)]
+    pairs = [
+        (Decimal(chance.randint(-500, 500)) / 100, Decimal(chance.randint(-8, 8)))
+        for _ in range(500)
+    ]
     # Just beside a tie, further out than Spark's own quotient reaches.
-    pairs += [(Decimal("2500000000000000.01"), Decimal(10**17)), (Decimal("50000000000000.01"), Decimal(10**17))]
+    pairs += [
+        (Decimal("2500000000000000.01"), Decimal(10**17)),
+        (Decimal("50000000000000.01"), Decimal(10**17)),
+    ]
     a, b = F.col("a"), F.col("b")
     table = short_table(spark, pairs, "a decimal(28, 2), b decimal(28, 2)")
     quotients = [Fraction(x) / Fraction(y) if y else None for x, y in pairs]
@@ -88,13 +114,18 @@ def test_division_rounds_the_exact_quotient(spark):
 def test_strip_removes_all_white_space_and_nothing_else(spark):
     spaces = {chr(code) for code in range(0x3100) if chr(code).isspace()} - set("\x1c\x1d\x1e\x1f")
     assert set(WHITE_SPACE) == spaces
-    texts = [f"{space}a b{space * 2}" for space in WHITE_SPACE] + ["é ", " é", "\x00a", *odd_rows.NAMES]
+    texts = (
+        [f"{space}a b{space * 2}" for space in WHITE_SPACE] + ["é ", " é", "\x00a", *odd_rows.NAMES]
+    )
     assert apply(spark, strip, texts) == [text and text.strip(WHITE_SPACE) for text in texts]
 
 
 def test_labels_are_translated_by_exact_match(spark):
     labels = ["North", "north", "North ", None]
-    assert apply(spark, lambda label: translate(label, {"North": "N"}), labels) == ["N", None, None, None]
+    assert (
+        apply(spark, lambda label: translate(label, {"North": "N"}), labels)
+        == ["N", None, None, None]
+    )
     assert apply(spark, lambda label: translate(label, {}), labels) == [None] * 4
 
 

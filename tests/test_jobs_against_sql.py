@@ -71,8 +71,17 @@ def test_job_matches_its_sql_on_empty_tables(spark, empty_dir, name):
     assert_matches_sql(JOBS[name](spark, empty_dir), empty_dir, name)
 
 
-@pytest.mark.parametrize("name", ["monthly_revenue_restatement", "feed_quality_gate", "stream_feed_quality"])
+@pytest.mark.parametrize(
+    "name", ["monthly_revenue_restatement", "feed_quality_gate", "stream_feed_quality"]
+)
 def test_results_do_not_depend_on_time_zone_or_ansi_mode(spark, odd_dir, name):
     other = spark.newSession()
-    with settings(other, {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.ansi.enabled": "false"}):
+    with settings(
+        other, {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.ansi.enabled": "false"}
+    ):
         assert_matches_sql(JOBS[name](other, odd_dir), odd_dir, name)
+
+
+def test_every_job_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in documented] == []

@@ -1,7 +1,6 @@
 """Models and estimates, against exact answers or held-out accuracy."""
 
 import math
-import random
 import statistics
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -24,12 +23,26 @@ def test_price_index_is_the_least_squares_fit(spark, odd_dir):
     rows = [
         row
         for row in sql_records(odd_dir, "kept_rows")
-        if row["order_date"] and row["product_name"] is not None and (row["unit_price_inr"] or 0) > 0
+        if row["order_date"]
+        and row["product_name"] is not None
+        and (row["unit_price_inr"] or 0) > 0
     ]
     counts = Counter(row["month"] for row in rows)
     terms = [*counts, *{(row["source_company"], row["product_name"]) for row in rows}]
-    design = np.array([[term in (row["month"], (row["source_company"], row["product_name"])) for term in terms] for row in rows])
-    fit = dict(zip(terms, np.linalg.lstsq(design.astype(float), [math.log(row["unit_price_inr"]) for row in rows])[0]))
+    design = np.array(
+        [
+            [term in (row["month"], (row["source_company"], row["product_name"])) for term in terms]
+            for row in rows
+        ]
+    )
+    fit = dict(
+        zip(
+            terms,
+            np.linalg.lstsq(
+                design.astype(float), [math.log(row["unit_price_inr"]) for row in rows]
+            )[0],
+        )
+    )
     base = min(counts, key=lambda month: (-counts[month], month))
 
     result = price_index.run_monthly_price_index(spark, odd_dir).collect()
@@ -40,8 +53,21 @@ def test_price_index_is_the_least_squares_fit(spark, odd_dir):
 
 
 def test_price_index_follows_chains_of_products_and_no_further(spark):
-    prices = [("tea", 1, 10), ("tea", 2, 20), ("oil", 2, 100), ("oil", 3, 150), ("rice", 4, 7), ("tea", 5, 0)]
-    sales = silver(spark, [{"product_name": n, "order_date": date(2023, m, 1), "unit_price_inr": p} for n, m, p in prices])
+    prices = [
+        ("tea", 1, 10),
+        ("tea", 2, 20),
+        ("oil", 2, 100),
+        ("oil", 3, 150),
+        ("rice", 4, 7),
+        ("tea", 5, 0),
+    ]
+    sales = silver(
+        spark,
+        [
+            {"product_name": n, "order_date": date(2023, m, 1), "unit_price_inr": p}
+            for n, m, p in prices
+        ],
+    )
     index = {row.month: row.price_index for row in price_index.price_index(sales).collect()}
     assert index == pytest.approx({"2023-01": 50, "2023-02": 100, "2023-03": 150, "2023-04": None})
     assert price_index.price_index(sales.limit(0)).isEmpty()
@@ -49,9 +75,16 @@ def test_price_index_follows_chains_of_products_and_no_further(spark):
 
 def test_elasticity_ignores_price_differences_between_products(spark):
     points = [("tea", 10, 400), ("tea", 20, 100), ("oil", 1000, 4000), ("oil", 2000, 1000)]
-    orders = [{"product_name": name, "unit_price_inr": price, "quantity": units} for name, price, units in points]
-    orders += [{"product_name": "soap", "category": "Home Care", "quantity": units} for units in (1, 9)]
-    slopes = {row.category: row.elasticity for row in price_elasticity(silver(spark, orders)).collect()}
+    orders = [
+        {"product_name": name, "unit_price_inr": price, "quantity": units}
+        for name, price, units in points
+    ]
+    orders += [
+        {"product_name": "soap", "category": "Home Care", "quantity": units} for units in (1, 9)
+    ]
+    slopes = {
+        row.category: row.elasticity for row in price_elasticity(silver(spark, orders)).collect()
+    }
     assert slopes == pytest.approx({"Beverages": -2, "Home Care": None})
 
 
@@ -60,35 +93,77 @@ def test_categories_of_held_out_names_are_predicted(spark, data_dir):
     for row in sql_records(data_dir, "unified_sales"):
         if row["product_name"]:
             votes[row["product_name"]].update({row["category"]} - {None, "", "Unmapped"})
-    known = {name: min(vote, key=lambda label: (-vote[label], label), default=None) for name, vote in votes.items()}
+    known = {
+        name: min(vote, key=lambda label: (-vote[label], label), default=None)
+        for name, vote in votes.items()
+    }
 
     result = categories.run_predict_unmapped_category(spark, data_dir).collect()
-    assert {row.product_name: row.known_category for row in result} == known and len(result) == len(known)
+    assert (
+        {row.product_name: row.known_category for row in result} == known
+        and len(result) == len(known)
+    )
     for row in result:
         held_out = "test" if len(row.product_name) % 5 == 0 else "train"
         assert row.split == (held_out if row.known_category else "predict")
-    assert {row.predicted_category for row in result} <= {row.known_category for row in result if row.split == "train"}
-    assert statistics.mean(row.predicted_category == row.known_category for row in result if row.split == "test") > 0.9
-    assert len({(row.product_name.lower(), row.predicted_category) for row in result}) == len({name.lower() for name in known})
+    assert {row.predicted_category for row in result} <= {
+        row.known_category for row in result if row.split == "train"
+    }
+    assert (
+        statistics.mean(
+            row.predicted_category == row.known_category for row in result if row.split == "test"
+        )
+        > 0.9
+    )
+    assert len({(row.product_name.lower(), row.predicted_category) for row in result}) == len(
+        {name.lower() for name in known}
+    )
 
 
 def test_only_train_names_teach_the_classifier(spark):
     def predictions(labelled: dict) -> dict:
-        sales = silver(spark, [{"product_name": name, "category": label} for name, label in labelled.items()])
-        return {row.product_name: row.predicted_category for row in categories.predict_unmapped_categories(sales).collect()}
+        sales = silver(
+            spark, [{"product_name": name, "category": label} for name, label in labelled.items()]
+        )
+        return {
+            row.product_name: row.predicted_category
+            for row in categories.predict_unmapped_categories(sales).collect()
+        }
 
     assert predictions({"chips": "Snacks", "tea": "Unmapped"}) == {"chips": None, "tea": None}
-    taught = predictions({"chips": "Snacks", "red tea": "Beverages", "green tea": "Beverages", "soap": "Home Care", "SOAP 2": None, "42": ""})
-    assert (taught["chips"], taught["SOAP 2"], taught["42"]) == ("Beverages", "Home Care", "Beverages")
+    taught = predictions(
+        {
+            "chips": "Snacks",
+            "red tea": "Beverages",
+            "green tea": "Beverages",
+            "soap": "Home Care",
+            "SOAP 2": None,
+            "42": "",
+        }
+    )
+    assert (taught["chips"], taught["SOAP 2"], taught["42"]) == (
+        "Beverages",
+        "Home Care",
+        "Beverages",
+    )
 
 
 def test_quantity_estimates_beat_the_median(spark, data_dir):
     rows = sql_records(data_dir, "conformed_rows")
-    asked = {(r["source_company"], r["row_no"], r["quantity"]) for r in rows if r["quantity"] is None or r["row_no"] % 10 == 0}
-    median = statistics.median(r["quantity"] for r in rows if r["quantity"] is not None and r["row_no"] % 10)
+    asked = {
+        (r["source_company"], r["row_no"], r["quantity"])
+        for r in rows
+        if r["quantity"] is None or r["row_no"] % 10 == 0
+    }
+    median = statistics.median(
+        r["quantity"] for r in rows if r["quantity"] is not None and r["row_no"] % 10
+    )
 
     result = quantities.run_estimate_missing_quantities(spark, data_dir).collect()
-    assert {(row.source_company, row.row_no, row.quantity) for row in result} == asked and len(result) == len(asked)
+    assert (
+        {(row.source_company, row.row_no, row.quantity) for row in result} == asked
+        and len(result) == len(asked)
+    )
     assert all(math.isfinite(row.estimated_quantity) for row in result)
     held_out = [row for row in result if row.split == "test"]
     error = sum(abs(row.estimated_quantity - row.quantity) for row in held_out)
@@ -96,11 +171,20 @@ def test_quantity_estimates_beat_the_median(spark, data_dir):
 
 
 def test_held_out_quantities_are_not_learned(spark, tmp_path):
-    asked = [a_row(10, "A-1", quantity="5000"), a_row(11, None, name=None, quantity="x", price=None)]
-    for name, training, estimate in (("none", [], 1), ("some", [a_row(1, "A-2", quantity="4"), a_row(2, "A-3", quantity="-1")], 4)):
+    asked = [
+        a_row(10, "A-1", quantity="5000"),
+        a_row(11, None, name=None, quantity="x", price=None),
+    ]
+    for name, training, estimate in (
+        ("none", [], 1),
+        ("some", [a_row(1, "A-2", quantity="4"), a_row(2, "A-3", quantity="-1")], 4),
+    ):
         data_dir = write_tables(tmp_path / name, company_a_sales=asked + training)
         result = quantities.run_estimate_missing_quantities(spark, data_dir)
-        assert sorted(rows_of(result.select("split", "estimated_quantity"))) == [("predict", estimate), ("test", estimate)]
+        assert sorted(rows_of(result.select("split", "estimated_quantity"))) == [
+            ("predict", estimate),
+            ("test", estimate),
+        ]
 
 
 def test_forecast_beats_the_mean(spark, data_root):
@@ -113,11 +197,15 @@ def test_forecast_beats_the_mean(spark, data_root):
 
     result = forecast.run_forecast_category_units(spark, data_dir).collect()
     days = [last + timedelta(ahead) for ahead in range(1, 29)]
-    assert sorted(row[:3] for row in result) == [(c, day, sold[c, day]) for c in sorted(history) for day in days]
+    assert sorted(row[:3] for row in result) == [
+        (c, day, sold[c, day]) for c in sorted(history) for day in days
+    ]
     assert all(0 <= row.forecast_units < math.inf for row in result)
     error = sum(abs(row.forecast_units - row.actual_units) for row in result)
     length = (last - first).days + 1
-    assert error < 0.6 * sum(abs(history[row.category] / length - row.actual_units) for row in result)
+    assert error < 0.6 * sum(
+        abs(history[row.category] / length - row.actual_units) for row in result
+    )
 
 
 def daily_units(data_dir: str) -> list[tuple]:
@@ -132,9 +220,15 @@ def test_forecast_sees_only_the_history(spark):
     first, last = date(2024, 1, 1), date(2024, 2, 25)
     past = [{"order_date": first + timedelta(n), "quantity": 10} for n in range(56)]
     past += [{"order_date": last, "category": "Returns", "quantity": -5}, {"order_date": None}]
-    later = [{"order_date": last + timedelta(1), "quantity": 999, "category": name} for name in ("Beverages", "New")]
+    later = [
+        {"order_date": last + timedelta(1), "quantity": 999, "category": name}
+        for name in ("Beverages", "New")
+    ]
     result = forecast.forecast_units(silver(spark, past + later), first, last, horizon=1)
-    assert sorted(rows_of(result.drop("forecast_date"))) == [("Beverages", 999, 10.0), ("Returns", 0, 0.0)]
+    assert sorted(rows_of(result.drop("forecast_date"))) == [
+        ("Beverages", 999, 10.0),
+        ("Returns", 0, 0.0),
+    ]
 
 
 def test_season_segments_are_tight_and_settled(spark, data_dir):
@@ -144,18 +238,32 @@ def test_season_segments_are_tight_and_settled(spark, data_dir):
             counts[row["source_company"], row["product_name"]][row["order_date"].month - 1] += 1
 
     result = seasons.run_product_season_segments(spark, data_dir).collect()
-    assert {row[:2]: row.sales_rows for row in result} == {key: n.sum() for key, n in counts.items() if n.sum() >= 30}
+    assert {row[:2]: row.sales_rows for row in result} == {
+        key: n.sum() for key, n in counts.items() if n.sum() >= 30
+    }
     profiles = np.array([counts[row[:2]] / row.sales_rows for row in result])
     segments = np.array([row.segment for row in result])
     assert set(segments) == set(range(5))
     centres = np.array([profiles[segments == segment].mean(axis=0) for segment in range(5)])
     distances = ((profiles[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == segments).mean() >= 0.98
-    assert ((profiles - centres[segments]) ** 2).sum() <= 0.6 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
+    assert (
+        ((profiles - centres[segments]) ** 2).sum()
+        <= 0.6 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
+    )
 
 
 @pytest.mark.parametrize("patterns", [0, 1, 3, 5])
 def test_each_distinct_profile_gets_a_segment_while_there_are_enough(spark, patterns):
     months = [*range(1, patterns + 1), *[1] * (20 if patterns else 0)]
-    sales = silver(spark, [{"product_name": f"p{n}", "order_date": date(2023, month, 1)} for n, month in enumerate(months)])
-    assert {row.segment for row in seasons.season_segments(sales, min_rows=1).collect()} == set(range(patterns))
+    sales = silver(
+        spark,
+        [
+            {"product_name": f"p{n}", "order_date": date(2023, month, 1)}
+            for n, month in enumerate(months)
+        ],
+    )
+    assert (
+        {row.segment for row in seasons.season_segments(sales, min_rows=1).collect()}
+        == set(range(patterns))
+    )

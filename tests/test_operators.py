@@ -22,7 +22,10 @@ from tests.support import assert_same_rows, rows_of, settings
 def skewed() -> list[tuple]:
     """Rows of key, id and amount in key order, of which a third have one key and a third none."""
     chance = random.Random(3)
-    rows = [(chance.choice(["hot", None, f"k{chance.randrange(40)}"]), n, chance.randint(-9, 9)) for n in range(900)]
+    rows = [
+        (chance.choice(["hot", None, f"k{chance.randrange(40)}"]), n, chance.randint(-9, 9))
+        for n in range(900)
+    ]
     return sorted(rows, key=lambda row: (str(row[0]), row[1]))
 
 
@@ -51,7 +54,9 @@ def test_salted_lookup_loses_and_doubles_nothing(spark, skewed, skewed_table, ho
 def test_hot_keys_are_found_and_spread_over_tasks(spark, skewed_table):
     assert {row.key for row in find_hot_keys(skewed_table, ["key"]).collect()} == {"hot", None}
     assert find_hot_keys(skewed_table, ["id"]) is None
-    joined = lookup_join(skewed_table, short_table(spark, [("hot", 1)], "key string, value int"), ["key"])
+    joined = lookup_join(
+        skewed_table, short_table(spark, [("hot", 1)], "key string, value int"), ["key"]
+    )
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("value").alias("rows")).collect()
     assert max(task.rows for task in per_task) < sum(task.rows for task in per_task) / 2
 
@@ -72,7 +77,10 @@ def test_running_sums_carry_over_the_slices(skewed, skewed_table):
         for group in groups_of(skewed)
         for row, total in zip(group, accumulate(member[2] for member in group))
     ]
-    assert_same_rows(rows_of(with_running_sums(skewed_table, ["id"], {"sum": F.col("amount")}, ["key"])), expected)
+    assert_same_rows(
+        rows_of(with_running_sums(skewed_table, ["id"], {"sum": F.col("amount")}, ["key"])),
+        expected,
+    )
 
 
 @pytest.mark.parametrize("step", [-1, 1])
@@ -82,14 +90,17 @@ def test_neighbours_are_found_across_the_slices(skewed, skewed_table, step):
         for group in groups_of(skewed)
         for place, row in enumerate(group)
     ]
-    assert_same_rows(rows_of(with_neighbour(skewed_table, ["key"], ["id"], "amount", "other", step)), expected)
+    assert_same_rows(
+        rows_of(with_neighbour(skewed_table, ["key"], ["id"], "amount", "other", step)), expected
+    )
 
 
 @pytest.mark.parametrize("column", ["id", "amount"])
 def test_medians_are_exact(skewed, skewed_table, column):
     place = skewed_table.columns.index(column)
     expected = [
-        (group[0][0], len(group), Decimal(statistics.median(row[place] for row in group))) for group in groups_of(skewed)
+        (group[0][0], len(group), Decimal(statistics.median(row[place] for row in group)))
+        for group in groups_of(skewed)
     ]
     assert set(rows_of(exact_median(skewed_table, ["key"], column))) == set(expected)
 
@@ -103,15 +114,27 @@ def test_gaps_are_found_within_and_between_blocks(spark):
         "sparse": [chance.randrange(10**18) for _ in range(50)],
         "single": [5, 5],
     }
-    table = short_table(spark, [(key, n) for key, numbers in series.items() for n in numbers], "key string, n long")
-    expected = [(key, a + 1, b - 1) for key, numbers in series.items() for a, b in pairwise(sorted(numbers)) if b > a + 1]
+    table = short_table(
+        spark, [(key, n) for key, numbers in series.items() for n in numbers], "key string, n long"
+    )
+    expected = [
+        (key, a + 1, b - 1)
+        for key, numbers in series.items()
+        for a, b in pairwise(sorted(numbers))
+        if b > a + 1
+    ]
     assert_same_rows(rows_of(find_gaps(table, ["key"], "n")), expected)
 
 
 def test_components_of_a_long_path_a_hub_and_a_loop(spark, as_if_large):
     nodes = random.Random(5).sample(range(-500, 500), 150)
     path, star, loop = nodes[:60], nodes[60:140], nodes[140:149]
-    edges = [*pairwise(path), *((star[0], leaf) for leaf in star), *pairwise([*loop, loop[0]]), (nodes[149],) * 2]
+    edges = [
+        *pairwise(path),
+        *((star[0], leaf) for leaf in star),
+        *pairwise([*loop, loop[0]]),
+        (nodes[149],) * 2,
+    ]
     labelled = connected_components(short_table(spark, edges * 2, "a long, b long"))
     found = labelled.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(members for _, members in found) == sorted(map(sorted, (path, star, loop)))
@@ -124,7 +147,9 @@ def test_chains_are_followed_to_their_end_and_loops_to_none(spark, length):
     others = [(100, 101), (101, 100), (102, 100), (103, 103), (104, None)]
     expected = [(node, length, length - node) for node, _ in chain]
     expected += [*((node, None, None) for node in range(100, 104)), (104, 104, 0)]
-    assert_same_rows(rows_of(chain_ends(short_table(spark, chain + others, "node long, next long"))), expected)
+    assert_same_rows(
+        rows_of(chain_ends(short_table(spark, chain + others, "node long, next long"))), expected
+    )
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -132,7 +157,9 @@ def edit_distance(one: str, other: str) -> int:
     for line, letter in enumerate(one, 1):
         above, costs = costs, [line]
         for place, other_letter in enumerate(other):
-            costs.append(min(above[place + 1] + 1, costs[-1] + 1, above[place] + (letter != other_letter)))
+            costs.append(
+                min(above[place + 1] + 1, costs[-1] + 1, above[place] + (letter != other_letter))
+            )
     return costs[-1]
 
 
@@ -144,17 +171,23 @@ def test_no_pair_within_two_edits_is_missed(spark, crowd):
     def mistype(text: str) -> str:
         for _ in range(chance.randint(0, 3)):
             place = chance.randint(0, len(text))
-            text = text[:place] + chance.choice(["", *letters]) + text[place + chance.randint(0, 1) :]
+            text = (
+                text[:place] + chance.choice(["", *letters]) + text[place + chance.randint(0, 1) :]
+            )
         return text
 
     known = {"".join(chance.choices(letters, k=chance.randint(1, 24))) for _ in range(70)}
     known |= {"".join(chance.choices(letters, k=5)) + " the same long tail" for _ in range(40)}
     probes = {mistype(text) for text in sorted(known) * 3}
     pairs = close_pairs(
-        short_table(spark, [(key, text) for text in probes for key in (1, 2)], "key int, text string"),
+        short_table(
+            spark, [(key, text) for text in probes for key in (1, 2)], "key int, text string"
+        ),
         short_table(spark, [(1, text) for text in known], "key int, match string"),
         ["key"],
         crowd,
     )
-    near = [(1, a, b, edit_distance(a, b)) for a in probes for b in known if abs(len(a) - len(b)) <= 2]
+    near = [
+        (1, a, b, edit_distance(a, b)) for a in probes for b in known if abs(len(a) - len(b)) <= 2
+    ]
     assert_same_rows(rows_of(pairs), [pair for pair in near if pair[3] <= 2])

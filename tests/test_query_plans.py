@@ -44,7 +44,10 @@ def test_a_summary_reads_and_cleans_only_the_columns_it_needs(spark, odd_dir):
 
 def test_rankings_are_cut_before_they_are_gathered(spark, odd_dir):
     assert "TakeOrderedAndProject" in plan_of(TOP_PRODUCTS.from_sales(silver_rows(spark, odd_dir)))
-    assert re.search(r"WindowGroupLimit \[category.*5, Partial", plan_of(run_top_products_per_category(spark, odd_dir)))
+    assert re.search(
+        r"WindowGroupLimit \[category.*5, Partial",
+        plan_of(run_top_products_per_category(spark, odd_dir)),
+    )
 
 
 def test_daily_rates_are_joined_by_equality(spark, odd_dir):
@@ -54,12 +57,18 @@ def test_daily_rates_are_joined_by_equality(spark, odd_dir):
 
 def test_a_csv_file_is_split_into_records_once(spark, odd_dir):
     plan = plan_of(explode_records(read_files(spark, odd_dir, COMPANY_A), COMPANY_A))
-    assert plan.count("regexp_extract_all(content") == 1 and shuffles(plan) == 0 and "Python" not in plan
+    assert (
+        plan.count("regexp_extract_all(content") == 1
+        and shuffles(plan) == 0
+        and "Python" not in plan
+    )
 
 
 def test_a_merge_shuffles_only_the_batch(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], ["version"])
-    rows = spark.range(100).select((F.col("id") % 50).alias("id"), F.col("id").alias("version"), F.lit("x").alias("note"))
+    rows = spark.range(100).select(
+        (F.col("id") % 50).alias("id"), F.col("id").alias("version"), F.lit("x").alias("note")
+    )
     table.merge(rows, "first")
     assert shuffles(plan_of(table.read())) == 0
     plan = plan_of(table.winners(rows, "second"))
@@ -69,4 +78,7 @@ def test_a_merge_shuffles_only_the_batch(spark, tmp_path):
 
 def test_one_month_is_read_without_the_others(spark, example_dir, lake):
     store_by_month(silver_rows(spark, example_dir), lake)
-    assert re.search(r"PartitionFilters: \[.*2023-02", plan_of(read_by_month(lake).where(F.col("month") == "2023-02")))
+    assert re.search(
+        r"PartitionFilters: \[.*2023-02",
+        plan_of(read_by_month(lake).where(F.col("month") == "2023-02")),
+    )

@@ -48,7 +48,10 @@ def test_a_half_written_merge_is_completed_without_doubles(spark, tmp_path, stop
     with pytest.raises(MissingInputError):
         table.read()
     table.merge(spark.range(40).withColumn("version", F.lit(1)), "first")
-    before, second = set(tmp_path.glob("rows/*.parquet")), spark.range(20, 60).withColumn("version", F.lit(2))
+    before, second = (
+        set(tmp_path.glob("rows/*.parquet")),
+        spark.range(20, 60).withColumn("version", F.lit(2)),
+    )
 
     stop_before_marker("merged/second")
     with pytest.raises(Stopped):
@@ -57,7 +60,9 @@ def test_a_half_written_merge_is_completed_without_doubles(spark, tmp_path, stop
     assert table.merged_batches() == ["first"]
 
     table.merge(second, "second")
-    assert sorted(rows_of(table.read().select("id", "version"))) == [(n, 1 + (n >= 20)) for n in range(60)]
+    assert sorted(rows_of(table.read().select("id", "version"))) == [
+        (n, 1 + (n >= 20)) for n in range(60)
+    ]
     changes = table.changes("second").select("id", "replaced.version")
     assert sorted(rows_of(changes)) == [(n, 1 if n < 40 else None) for n in range(20, 60)]
 
@@ -82,7 +87,11 @@ def test_monthly_merges_resume_after_a_stop(spark, tmp_path, lake, stop_before_m
     june, july, august = (LANDED.replace(month=month) for month in (6, 7, 8))
     data_dir = write_tables(
         tmp_path / "raw",
-        company_a_sales=[a_row(9, "X", landed=july), a_row(3, "X", landed=august), a_row(4, None, landed=july)],
+        company_a_sales=[
+            a_row(9, "X", landed=july),
+            a_row(3, "X", landed=august),
+            a_row(4, None, landed=july),
+        ],
         company_b_sales=[b_row(1, "X", landed=june), b_row(2, None, landed=august)],
     )
     stop_before_marker("merged/2023-07")
@@ -90,15 +99,25 @@ def test_monthly_merges_resume_after_a_stop(spark, tmp_path, lake, stop_before_m
         run_incremental_silver_merge(spark, data_dir, lake.root)
     assert merged_silver(lake).merged_batches() == ["2023-06"]
     for _ in range(2):
-        assert_matches_sql(run_incremental_silver_merge(spark, data_dir, lake.root), data_dir, "incremental_silver_merge")
+        assert_matches_sql(
+            run_incremental_silver_merge(spark, data_dir, lake.root),
+            data_dir,
+            "incremental_silver_merge",
+        )
 
 
-def test_a_stopped_or_repeated_refresh_counts_nothing_twice(spark, odd_dir, lake, stop_before_marker):
+def test_a_stopped_or_repeated_refresh_counts_nothing_twice(
+    spark, odd_dir, lake, stop_before_marker
+):
     stop_before_marker("applied/from")
     with pytest.raises(Stopped):
         run_incremental_gold_refresh(spark, odd_dir, lake.root)
     for _ in range(2):
-        assert_matches_sql(run_incremental_gold_refresh(spark, odd_dir, lake.root), odd_dir, "incremental_gold_refresh")
+        assert_matches_sql(
+            run_incremental_gold_refresh(spark, odd_dir, lake.root),
+            odd_dir,
+            "incremental_gold_refresh",
+        )
 
 
 def test_a_backfill_rewrites_only_its_month(spark, odd_dir, lake):
@@ -115,13 +134,23 @@ def test_a_backfill_rewrites_only_its_month(spark, odd_dir, lake):
     "start, read, statement",
     [
         (sales.start_unified_sales, sales.read_unified_sales, "unified_sales"),
-        (sales.start_top_products, lambda lake: lake.read(sales.LEADERBOARD_TABLE), "stream_top_products"),
-        (monitoring.start_delivery_sessions, lambda lake: lake.read(monitoring.DELIVERY_SESSIONS_TABLE), "stream_delivery_sessions"),
+        (
+            sales.start_top_products,
+            lambda lake: lake.read(sales.LEADERBOARD_TABLE),
+            "stream_top_products",
+        ),
+        (
+            monitoring.start_delivery_sessions,
+            lambda lake: lake.read(monitoring.DELIVERY_SESSIONS_TABLE),
+            "stream_delivery_sessions",
+        ),
         (collisions.start_id_collisions, collisions.read_alerts, "stream_id_collisions"),
     ],
     ids=["silver", "leaderboard", "sessions", "collisions"],
 )
-def test_a_stream_that_lost_its_last_commit_resumes_exactly(spark, odd_dir, lake, tmp_path, start, read, statement):
+def test_a_stream_that_lost_its_last_commit_resumes_exactly(
+    spark, odd_dir, lake, tmp_path, start, read, statement
+):
     def deliver_and_run(half: int) -> None:
         feeds = {}
         for feed in MERGED_FEEDS:
@@ -139,14 +168,22 @@ def test_a_stream_that_lost_its_last_commit_resumes_exactly(spark, odd_dir, lake
     assert_matches_sql(read(lake), odd_dir, statement)
 
 
-def test_a_stream_stopped_between_its_two_tables_resumes_exactly(spark, odd_dir, lake, stop_before_marker):
+def test_a_stream_stopped_between_its_two_tables_resumes_exactly(
+    spark, odd_dir, lake, stop_before_marker
+):
     stop_before_marker("applied/stream-0000000001")
     with pytest.raises(StreamingQueryException):
         sales.run_stream_monthly_revenue(spark, odd_dir, lake.root)
-    assert_matches_sql(sales.run_stream_monthly_revenue(spark, odd_dir, lake.root), odd_dir, "stream_monthly_revenue")
+    assert_matches_sql(
+        sales.run_stream_monthly_revenue(spark, odd_dir, lake.root),
+        odd_dir,
+        "stream_monthly_revenue",
+    )
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
-    assert all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in stage(spark.range(3)).inputFiles())
+    assert all(
+        spark.conf.get(SHARED_FOLDER_SETTING) in path for path in stage(spark.range(3)).inputFiles()
+    )
     with pytest.raises(FileExistsError):
         folders.make_temporary(spark, str(tmp_path))

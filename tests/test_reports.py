@@ -32,7 +32,10 @@ def test_overview(warehouse):
     "name, labels",
     [
         ("monthly-revenue", ["2023-01", "2023-02", "2023-03", "NaT"]),
-        ("category-performance", ["Edible Oils", "Beverages", "Home Care", "Staples", "Unmapped", "Snacks"]),
+        (
+            "category-performance",
+            ["Edible Oils", "Beverages", "Home Care", "Staples", "Unmapped", "Snacks"],
+        ),
         ("region-performance", ["North Zone", "Unknown", "Central", "West Zone"]),
         ("company-comparison", ["Company A", "Company B"]),
         ("payment-modes", ["UPI", "Cash", "Card", "Credit"]),
@@ -42,14 +45,18 @@ def test_listings_come_in_their_order(warehouse, name, labels):
     assert [row[0] for row in report(warehouse, name).collect()] == labels
 
 
-@pytest.mark.parametrize("month, rows", [("2023-02", 1), ("2023-2", 0), ("x' OR '1'='1", 0), ("", 4), (None, 4)])
+@pytest.mark.parametrize(
+    "month, rows", [("2023-02", 1), ("2023-2", 0), ("x' OR '1'='1", 0), ("", 4), (None, 4)]
+)
 def test_a_month_is_only_ever_a_value(warehouse, month, rows):
     assert report(warehouse, "monthly-revenue", month=month).count() == rows
 
 
 def test_top_products_by_limit_and_category(warehouse, caplog):
     def names(**options):
-        return rows_of(report(warehouse, "top-products", **options).select("position", "product_name"))
+        return rows_of(
+            report(warehouse, "top-products", **options).select("position", "product_name")
+        )
 
     assert names(limit=2) == names(limit=2, category="") == [(1, "Oil"), (2, "Tea")]
     assert len(names(limit=99)) == 6
@@ -76,7 +83,10 @@ def test_a_skipped_table_is_absent_and_others_are_untouched(spark, built, tmp_pa
     regions = {"region_performance": PUBLISHED_TABLES["region_performance"]}
     warehouse.publish("notes", spark.range(3))
     publish(built, warehouse, regions)
-    assert spark.sql("SELECT * FROM shop.region_performance").schema == built.read(*regions.values()).schema
+    assert (
+        spark.sql("SELECT * FROM shop.region_performance").schema
+        == built.read(*regions.values()).schema
+    )
 
     skipped = publish(built, warehouse, {"region_performance": "gold/lost"})
     assert rows_of(skipped) == [("region_performance", "skipped", None)]
@@ -100,7 +110,9 @@ def test_the_command_line_takes_two_exports_to_a_report(spark, tmp_path, capsys)
         "order_id,order_date,product_name,category,quantity,unit_price_inr,region,payment_mode\n"
         "A-1,2023-06-05,Tea,Beverages,2,10.00,,Cash\n"
     )
-    (tmp_path / "b.json").write_text('[{"transactionId": "B-1", "txnDate": "07-06-2023", "qtySold": 1, "unitPriceUsd": 2}]')
+    (tmp_path / "b.json").write_text(
+        '[{"transactionId": "B-1", "txnDate": "07-06-2023", "qtySold": 1, "unitPriceUsd": 2}]'
+    )
 
     def run(*arguments) -> tuple[int, str]:
         code = main(["--lake", str(tmp_path / "lake"), *map(str, arguments)])
