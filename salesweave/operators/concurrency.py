@@ -1,11 +1,11 @@
-"""Independent Spark actions side by side, so that small ones do not leave the cluster idle."""
+"""Keeping the cluster busy with work that would otherwise fill only a few of its cores."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -20,3 +20,15 @@ def side_by_side(
             item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
         }
     return {item: outcome.result() for item, outcome in started.items()}
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Stored ``rows`` dealt over all cores by a distinct ``key``, if they lie in fewer files.
+
+    Use it before work that costs far more than moving its input, such as parsing. A large table
+    has files enough and is left where it is, and so is a stream.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or len(rows.inputFiles()) >= cores:
+        return rows
+    return rows.repartition(cores, key)

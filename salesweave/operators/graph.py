@@ -1,21 +1,27 @@
 """Components and chains of any length, in a number of passes that grows with its logarithm."""
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesweave.operators.joins import lookup_join, size_in_memory
 from salesweave.sources.scratch import stage
 
+# A task links up this many Arrow batches at a time, which is a million edges by default.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label for each ``node`` that the edges ``a`` to ``b`` link to another node.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node
-    merges into the lowest of itself and its neighbours under a fresh hash. The graph shrinks by a
-    constant share each time, and no step gathers a node's neighbours in one place. The label is
-    one of the component's nodes, the same in every run.
+    merges into the lowest node, under a fresh hash, that the edges within any one task tie it to.
+    The graph shrinks at least by a constant share each time, and no step gathers a node's
+    neighbours in one place. The label is one of the component's nodes.
     """
     merges = []
     for seed in count():
@@ -24,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         size = 2 * size_in_memory(edges)
         if merges and not size:
             break
-        merged = stage(_lowest_neighbour(edges, seed))
+        merged = stage(_lowest_in_reach(edges, seed))
         merges.append((merged, size))
         edges = _relabel(_relabel(edges, "a", merged, size), "b", merged, size)
 
@@ -67,17 +73,34 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
 
 def _distinct_links(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("a") != F.col("b"))
-    return stage(
-        links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    )
-
-
-def _lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in "ab"
-    ]
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("lower"))
-    return ends.groupBy("node").agg(F.min("lower")["id"].alias("component"))
+    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return stage(ordered.distinct())
+
+
+def _lowest_in_reach(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the lowest node that some task's share of the edges links it to."""
+
+    def link_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while share := list(islice(batches, _BATCHES_AT_ONCE)):
+            links = pd.concat(share)
+            ends = np.concatenate([links["a"], links["b"]])
+            ranks = np.concatenate([links["a_rank"], links["b_rank"]])
+            nodes = pd.Index(ends[ranks.argsort()]).unique()
+            a, b = nodes.get_indexer(ends).reshape(2, -1)
+            root = np.arange(len(nodes))
+            while (a != b).any():
+                np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+                while (root != root[root]).any():
+                    root = root[root]
+                a, b = root[a], root[b]
+            yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    ranked = edges.withColumns({"a_rank": rank("a"), "b_rank": rank("b")})
+    reached = ranked.mapInPandas(link_up, edges.toDF("node", "component").schema)
+    return reached.groupBy("node").agg(F.min_by("component", rank("component")).alias("component"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, size: int) -> DataFrame:

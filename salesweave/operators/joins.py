@@ -1,4 +1,4 @@
-"""Many-to-one joins that hold when one key has a large share of the rows."""
+"""Joins that hold when one key has a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -66,15 +66,55 @@ def salted_join(
     return join_on(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def grid_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], block: int = 2000
+) -> DataFrame:
+    """An inner join in which a key may have very many rows on both sides. Nulls match nothing.
+
+    Few rows can make very many pairs, so splitting tasks by the bytes they read is not enough. Each
+    side of a key is cut into blocks of about ``block`` rows, and each pair of blocks is joined on
+    its own. Keys that only one side has are left behind before the shuffle. Both sides are read
+    twice.
+    """
+    # Keys whose hashes collide share a grid, which does no harm.
+    digest = F.xxhash64(*keys).alias("_digest")
+    is_left = F.col("_is_left")
+    sides = left.select(digest, F.lit(True).alias("_is_left")).union(
+        right.select(digest, F.lit(False))
+    )
+    grids = stage(
+        sides.groupBy("_digest")
+        .agg(
+            F.ceil(F.count_if(is_left) / block).alias("_down"),
+            F.ceil(F.count_if(~is_left) / block).alias("_across"),
+        )
+        .where(F.least("_down", "_across") > 0)
+    )
+    size = size_in_memory(grids)
+    cell = [*keys, "_down", "_across"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = lookup_join(rows.select("*", digest), grids, ["_digest"], "inner", size).select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), own).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
+        )
+        return placed.repartition(_shuffle_tasks(rows.sparkSession), *cell)
+
+    pairs = dealt(left, "_down", "_across").join(
+        dealt(right, "_across", "_down").hint("merge"), cell
+    )
+    return pairs.drop("_down", "_across")
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that would fill more than one task, with ``shards``; None if there is none.
 
     They are estimated from a sample, which decides how work is dealt but never a result. Fewer
     keys than there are tasks can each exceed one task's share, so the result is broadcast.
     """
-    settings = rows.sparkSession.conf
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
-    least_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
+    tasks = _shuffle_tasks(rows.sparkSession)
+    least_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
 
     counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
@@ -100,6 +140,10 @@ def size_in_memory(rows: DataFrame) -> int:
     return rows.agg(F.sum(width)).first()[0] or 0
 
 
+def _shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _may_broadcast(spark: SparkSession, size: int) -> bool:
     switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     limit = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))

@@ -18,6 +18,18 @@ from salesweave.sources.scratch import stage
 _SLICE = "_slice"
 
 
+def cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """``rows`` with the number of their slice, unless they have one.
+
+    The functions below do this themselves. Call it first where several of them share an order.
+    The boundaries come from a sample, so the slices are stored before they are used.
+    """
+    if _SLICE in rows.columns:
+        return rows
+    ranged = rows.repartitionByRange(*keys, *order)
+    return stage(ranged.withColumn(_SLICE, F.spark_partition_id()))
+
+
 def with_running_sums(
     rows: DataFrame, order: Order, amounts: Mapping[str, Column], keys: Sequence[str] = ()
 ) -> DataFrame:
@@ -26,7 +38,7 @@ def with_running_sums(
     ``<name>`` runs up to and including the row, and ``<name>_in_all`` covers the whole group.
     Without ``keys`` the table is one group. ``order`` must tell all rows of a group apart.
     """
-    sliced = _slice(rows, keys, order)
+    sliced = cut_into_slices(rows, keys, order)
     part = [*keys, _SLICE]
 
     group = Window.partitionBy(*keys)
@@ -63,7 +75,7 @@ def with_neighbour(
 
     ``value`` must never be null, so that null can stand for the end of the group.
     """
-    sliced = _slice(rows, keys, order)
+    sliced = cut_into_slices(rows, keys, order)
     part = [*keys, _SLICE]
     nearest = F.min_by if step > 0 else F.max_by
     across = F.lead("_edge", step).over(Window.partitionBy(*keys).orderBy(_SLICE))
@@ -76,9 +88,3 @@ def with_neighbour(
     within = F.lead(value, step).over(Window.partitionBy(*part).orderBy(*order))
     joined = join_on(sliced, F.broadcast(seams), part, "left")
     return joined.select(*rows.columns, F.coalesce(within, "_across").alias(name))
-
-
-def _slice(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Range boundaries come from a sample, so the slices are stored before they are used."""
-    ranged = rows.repartitionByRange(*keys, *order)
-    return stage(ranged.withColumn(_SLICE, F.spark_partition_id()))

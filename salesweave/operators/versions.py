@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesweave.operators.joins import find_hot_keys, join_on
-from salesweave.operators.ordered_groups import with_neighbour, with_position
+from salesweave.operators.ordered_groups import cut_into_slices, with_neighbour, with_position
+from salesweave.sources.scratch import stage
 
 
 def version_history(
@@ -39,9 +40,11 @@ def _in_windows(states: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def _in_slices(states: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    starts = _changes(with_neighbour(states, keys, order, "state", "before", step=-1))
+    sliced = cut_into_slices(states, keys, order)
+    starts = stage(_changes(with_neighbour(sliced, keys, order, "state", "before", step=-1)))
     numbered = with_position(starts, order, keys).withColumnRenamed("position", "version_no")
-    return with_neighbour(numbered, keys, order, order[0], "valid_to", step=1)
+    ended = with_neighbour(numbered, keys, order, order[0], "valid_to", step=1)
+    return ended.select(*states.columns, "version_no", "valid_to")
 
 
 def _changes(states: DataFrame) -> DataFrame:

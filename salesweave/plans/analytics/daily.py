@@ -23,7 +23,7 @@ def rolling_revenue(sales: DataFrame) -> DataFrame:
         F.sum("quantity").alias("units_sold"),
         sum_money("line_total_inr").alias("revenue_inr"),
     )
-    by_day = Window.partitionBy(*PRODUCT).orderBy("day")
+    by_day = Window.partitionBy("product_name", "source_company").orderBy("day")
 
     def trailing(length: int) -> Column:
         total = F.sum("revenue_inr").over(by_day.rangeBetween(1 - length, 0))
@@ -46,9 +46,8 @@ def revenue_anomalies(
     days = summarize(
         sales, ["region", "order_date"], sum_money("line_total_inr").alias("revenue_inr")
     )
-    same_weekday = (
-        Window.partitionBy("region", F.weekday("order_date")).orderBy(F.unix_date("order_date"))
-    )
+    weekday, day = F.weekday("order_date"), F.unix_date("order_date")
+    same_weekday = Window.partitionBy("region", weekday).orderBy(day)
     earlier = F.collect_list("revenue_inr").over(same_weekday.rangeBetween(-7 * weeks, -7))
     revenue, baseline = F.col("revenue_inr"), F.col("baseline_inr")
     direction = F.when(revenue > baseline * factor, "high").when(revenue * factor < baseline, "low")

@@ -16,7 +16,8 @@ from salesweave.schema import CLEAN_COLUMNS, ORDER_VALUES, SILVER_COLUMNS
 from salesweave.sources.keyed_table import KeyedTable
 from salesweave.sources.lake import Lake
 
-_ORDER = ("source_company", "order_id")
+# The id leads, since Spark sorts fastest when the first column tells most rows apart.
+_ORDER = ("order_id", "source_company")
 _ARRIVAL = ("landed_at", "row_no")
 _STATE_COLUMNS = (*SILVER_COLUMNS, "row_no", "landed_at")
 

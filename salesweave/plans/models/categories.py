@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesweave.functions.product_names import fold_name
+from salesweave.operators.concurrency import spread
 from salesweave.operators.joins import lookup_join
 from salesweave.plans.silver.unify import silver_rows
 from salesweave.schema import UNMAPPED_CATEGORY
@@ -93,9 +94,10 @@ def predict(names: DataFrame, model: NameModel) -> DataFrame:
 
 def predict_unmapped_categories(sales: DataFrame) -> DataFrame:
     """Every product name with its known category, its split, and what the train rows predict."""
-    names = stage(known_categories(sales).withColumn("text", fold_name(F.col("product_name"))))
-    examples = (
-        names.where(F.col("split") == "train").withColumnRenamed("known_category", "category")
+    folded = known_categories(sales).withColumn("text", fold_name(F.col("product_name")))
+    names = spread(stage(folded), "product_name")
+    examples = names.where(F.col("split") == "train").select(
+        "text", F.col("known_category").alias("category")
     )
     return predict(names, train(examples)).drop("text")
 

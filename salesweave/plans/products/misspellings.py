@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from salesweave.functions.product_names import fold_name
 from salesweave.operators.aggregates import summarize
+from salesweave.operators.concurrency import spread
 from salesweave.operators.fuzzy_join import close_pairs
 from salesweave.plans.products.coverage import catalog_coverage
 from salesweave.plans.silver.unify import silver_rows
@@ -28,7 +29,7 @@ def resolve_misspellings(sales: DataFrame, catalog: DataFrame) -> DataFrame:
         ["source_company", "match"],
         F.min("listing_id").alias("listing_id"),
     )
-    pairs = close_pairs(unlisted, listed, ["source_company"])
+    pairs = close_pairs(spread(unlisted, "product_name"), listed, ["source_company"])
     nearest = pairs.groupBy(*PRODUCT).agg(F.min(F.struct("distance", "listing_id")).alias("best"))
     return unlisted.join(nearest, list(PRODUCT), "left").select(
         *PRODUCT, "best.listing_id", "best.distance"

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from salesweave.functions.measures import sum_money
 from salesweave.functions.money import line_total
 from salesweave.operators.aggregates import drop_missing
+from salesweave.operators.joins import lookup_join
 from salesweave.plans.silver.clean import PRECEDENCE, usable
 from salesweave.plans.silver.unify import conformed_rows, silver_rows
 from salesweave.schema import MONEY_TOTAL, ORDER_VALUES
+from salesweave.sources.scratch import stage
 
 _SAME_SALE = (
     "source_company",
@@ -24,16 +26,23 @@ _SAME_SALE = (
 def order_conflicts(conformed: DataFrame) -> DataFrame:
     """For each repeated id, its rows, companies and distinct versions, and the revenue dropped.
 
-    One version is a harmless repeat; several mean that deduplication chose between values. Rows
-    are first summed up by version, which spreads even a placeholder id over all tasks.
+    One version is a harmless repeat; several mean that deduplication chose between values. A
+    narrow first pass finds the few ids that repeat. Their rows are then summed up by version,
+    which spreads even a placeholder id over all tasks.
     """
-    origin = F.struct(*PRECEDENCE, "source_company")
-    versions = usable(conformed).groupBy("order_id", *ORDER_VALUES).agg(
-        F.count("*").alias("rows"),
-        F.min(origin).alias("first"),
-        F.bit_or(
-            F.call_function("shiftleft", F.lit(1).cast("long"), F.col("source_rank"))
-        ).alias("feeds"),
+    origin = F.struct(*PRECEDENCE, "source_company").alias("origin")
+    rows = usable(conformed).select("order_id", *ORDER_VALUES, origin)
+    repeated = stage(rows.groupBy("order_id").count().where(F.col("count") > 1).drop("count"))
+
+    feed_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("origin.source_rank"))
+    versions = (
+        lookup_join(rows, repeated, ["order_id"], "semi")
+        .groupBy(*ORDER_VALUES, "order_id")
+        .agg(
+            F.count("*").alias("rows"),
+            F.min("origin").alias("first"),
+            F.bit_or(feed_bit).alias("feeds"),
+        )
     )
     kept = F.min(F.struct("first", F.coalesce(line_total(), F.lit(0)).alias("revenue")))
     dropped_revenue = sum_money(line_total() * F.col("rows")) - kept["revenue"]
@@ -50,7 +59,8 @@ def order_conflicts(conformed: DataFrame) -> DataFrame:
 def double_bookings(sales: DataFrame) -> DataFrame:
     """Groups of orders that agree in everything but id and category, and the revenue beyond one."""
     complete = drop_missing(sales, "order_id", "order_date", "product_name", "unit_price_inr")
-    groups = complete.groupBy(*_SAME_SALE).agg(
+    # The lowest of texts is found by sorting, which a leading hash spares most comparisons.
+    groups = complete.groupBy(F.xxhash64(*_SAME_SALE), *_SAME_SALE).agg(
         F.min("order_id").alias("first_order_id"), F.count("*").alias("order_count")
     )
     excess = (line_total() * (F.col("order_count") - 1)).cast(MONEY_TOTAL)

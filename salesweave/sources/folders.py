@@ -17,6 +17,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """How many files lie in and below ``folder``, without fetching their names."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getFileCount() if system.exists(location) else 0
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a marker file of at most one line, with the folders above it."""
     system, location = _locate(spark, path)

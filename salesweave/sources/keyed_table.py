@@ -2,8 +2,9 @@
 
 import json
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesweave.errors import MissingInputError
@@ -11,8 +12,6 @@ from salesweave.operators.ranking import keep_first
 from salesweave.sources import folders
 from salesweave.sources.warehouse import catalog_name, location_clause
 
-_KEY = "merge_key"
-
 
 class KeyedTable:
     """Upserts on a bucketed Parquet table, without rewriting or shuffling what is stored.
@@ -22,12 +21,14 @@ class KeyedTable:
     cut short can simply be run again: it appends what is still missing.
 
     Args:
-        keys: The columns that identify a row. Nulls equal each other.
+        keys: The texts or numbers that identify a row. Nulls equal each other.
         precedence: The columns that decide between the rows of a key. The lowest wins.
         highest_wins: Let the highest win instead.
         recall: Further columns of a replaced row to note. Merges read no other stored columns.
         buckets: How many tasks can work on the table. It is fixed by the first merge, and is the
             session's number of shuffle partitions by default.
+        files_per_bucket: Each merge adds a file to a bucket. With more than this many, the next
+            merge compacts the table first.
     """
 
     def __init__(
@@ -40,15 +41,19 @@ class KeyedTable:
         highest_wins: bool = False,
         recall: Sequence[str] = (),
         buckets: int | None = None,
+        files_per_bucket: int = 64,
     ) -> None:
         self.spark = spark
         self.folder = folder
         self.keys = list(keys)
         self.precedence = list(precedence)
         self.highest_wins = highest_wins
+        self.files_per_bucket = files_per_bucket
         self._noted = [*precedence, *recall]
-        self._buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self._name = f"default.{catalog_name(folder)}"
+        self._first_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._null_flags = {key: f"{key}_is_null" for key in keys}
+        self._identity = [*keys, *self._null_flags.values()]
+        self._layout_file = f"{folder}/layout.json"
 
     def merged_batches(self) -> list[str]:
         """The names of the batches that were merged to the end."""
@@ -56,14 +61,16 @@ class KeyedTable:
 
     def create(self, like: DataFrame) -> None:
         """Make the table, empty and with the columns of ``like``, unless it exists."""
-        if self._layout():
+        if folders.read_note(self.spark, self._layout_file):
             return
-        keyed = self._keyed(like)
-        columns = [f"{field.name} {field.dataType.simpleString()}" for field in keyed.schema]
-        columns += ["inserted_batch string", "updated_batch string"]
-        columns += [f"replaced {keyed.select(*self._noted).schema.simpleString()}"]
-        layout = {"columns": ", ".join(columns), "buckets": self._buckets}
-        folders.write_note(self.spark, f"{self.folder}/layout.json", json.dumps(layout))
+        history = {
+            "inserted_batch": F.lit(""),
+            "updated_batch": F.lit(""),
+            "replaced": F.struct(*self._noted),
+        }
+        columns = self._without_null_keys(like).withColumns(history).dtypes
+        layout = {"columns": ", ".join(map(" ".join, columns)), "buckets": self._first_buckets}
+        folders.write_note(self.spark, self._layout_file, json.dumps(layout))
 
     def merge(self, rows: DataFrame, batch: str) -> None:
         """Insert the new keys of ``rows``, and replace the stored rows that they beat."""
@@ -71,66 +78,111 @@ class KeyedTable:
         if folders.exists(self.spark, marker):
             return
         self.create(rows)
-        self.winners(rows, batch).write.insertInto(self._name)
+        files = folders.count_files(self.spark, self._rows_folder())
+        if files > self.files_per_bucket * self._layout["buckets"]:
+            self.compact()
+        self.winners(rows, batch).write.insertInto(_table_name(self._rows_folder()))
         folders.write_note(self.spark, marker)
 
     def winners(self, rows: DataFrame, batch: str) -> DataFrame:
         """What merging ``rows`` would append, as it would be stored. Nothing is written."""
-        log = self._log(rows.sparkSession)
-        offered = self._best(self._keyed(rows)).repartition(self._layout()["buckets"], _KEY)
-        noted = F.struct(*log.schema["replaced"].dataType.fieldNames())
-        held = self._best(log).select(_KEY, "inserted_batch", noted.alias("replaced"))
+        stored = self._stored(rows.sparkSession)
+        offered = self._best(self._without_null_keys(rows))
+        noted = F.struct(*stored.schema["replaced"].dataType.fieldNames())
+        held = stored.select(*self._identity, "inserted_batch", noted.alias("replaced"))
+
+        # A key's current row is picked after the join, so only for the keys in the batch.
+        best = F.max if self.highest_wins else F.min
+        current = best("replaced").over(Window.partitionBy(*self._identity))
+        replaced = F.col("replaced")
+        wins = replaced.isNull() | ((replaced == F.col("_current")) & self._beats(replaced))
         batches = {
             "inserted_batch": F.coalesce("inserted_batch", F.lit(batch)),
             "updated_batch": F.lit(batch),
         }
         return (
-            offered.join(held.hint("merge"), _KEY, "left")
-            .where(F.col("replaced").isNull() | self._beats(F.col("replaced")))
-            .withColumns(batches)
-            .select(*log.columns)
+            offered.repartition(self._layout["buckets"], *self._identity)
+            .join(held.hint("merge"), self._identity, "left")
+            .withColumns({"_current": current, **batches})
+            .where(wins)
+            .select(*stored.columns)
         )
 
     def read(self) -> DataFrame:
         """The current rows, with the batches that first stored the key and that brought the row."""
-        return self._unkeyed(self._best(self._log(self.spark)).drop("replaced"))
+        return self._with_null_keys(self._best(self._stored(self.spark)).drop("replaced"))
 
     def changes(self, batch: str) -> DataFrame:
-        """The rows that ``batch`` stored. ``replaced`` notes the row before, if there was one."""
-        return self._unkeyed(self._log(self.spark).where(F.col("updated_batch") == batch))
+        """The rows that ``batch`` stored. ``replaced`` notes the row before, if there was one.
+
+        Ask before the next merge: compaction forgets the rows that later batches have replaced.
+        """
+        stored = self._stored(self.spark)
+        return self._with_null_keys(stored.where(F.col("updated_batch") == batch))
+
+    def compact(self) -> None:
+        """Keep only the current rows, in one file per bucket. This needs no shuffle.
+
+        Two folders take turns, so readers and a restarted job see the old one until the new one is
+        whole and recorded.
+        """
+        target = self._register(self.spark, self._rows_folder(ahead=1))
+        self._best(self._stored(self.spark)).write.insertInto(target, overwrite=True)
+        folders.write_note(self.spark, f"{self.folder}/compacted/{self._compactions() + 1}")
 
     def _best(self, rows: DataFrame) -> DataFrame:
         direction = F.desc if self.highest_wins else F.asc
-        return keep_first(rows, [_KEY], [direction(name) for name in self.precedence])
+        return keep_first(rows, self._identity, [direction(name) for name in self.precedence])
 
     def _beats(self, held: Column) -> Column:
         ours = F.struct(*self.precedence)
         theirs = F.struct(*(held[name].alias(name) for name in self.precedence))
         return ours > theirs if self.highest_wins else ours < theirs
 
-    def _keyed(self, rows: DataFrame) -> DataFrame:
-        """The keys as one struct, so that nulls are equal in a join that can use the buckets."""
-        return rows.select(F.struct(*self.keys).alias(_KEY), "*").drop(*self.keys)
-
-    def _unkeyed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(f"{_KEY}.*", "*").drop(_KEY)
-
-    def _log(self, spark: SparkSession) -> DataFrame:
-        """Every row ever stored. Spark knows of buckets only through its catalog."""
-        layout = self._layout()
-        if layout is None:
-            raise MissingInputError(f"nothing has been merged into the table at {self.folder}")
-        if spark.catalog.tableExists(self._name):
-            spark.catalog.refreshTable(self._name)
+    def _without_null_keys(self, rows: DataFrame) -> DataFrame:
+        """Null keys as a zero and a flag, since a null-safe join could not use the buckets."""
+        columns = {}
+        for key, flag in self._null_flags.items():
+            columns[key] = F.coalesce(key, F.lit(0).cast(rows.schema[key].dataType))
+            columns[flag] = F.isnull(key)
+        return rows.withColumns(columns)
+
+    def _with_null_keys(self, rows: DataFrame) -> DataFrame:
+        keys = {key: F.when(~F.col(flag), F.col(key)) for key, flag in self._null_flags.items()}
+        return rows.withColumns(keys).drop(*self._null_flags.values())
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        """The stored rows, replaced ones included."""
+        return spark.table(self._register(spark, self._rows_folder()))
+
+    def _register(self, spark: SparkSession, folder: str) -> str:
+        """The name of ``folder`` in the catalog, which is how Spark knows of its buckets."""
+        name, layout = _table_name(folder), self._layout
+        if spark.catalog.tableExists(name):
+            spark.catalog.refreshTable(name)
         else:
-            folders.make(spark, f"{self.folder}/rows")
+            folders.make(spark, folder)
             spark.sql(
-                f"CREATE TABLE {self._name} ({layout['columns']}) USING parquet"
-                f" CLUSTERED BY ({_KEY}) INTO {layout['buckets']} BUCKETS"
-                f" {location_clause(self.folder + '/rows')}"
+                f"CREATE TABLE {name} ({layout['columns']}) USING parquet"
+                f" CLUSTERED BY ({', '.join(self._identity)}) INTO {layout['buckets']} BUCKETS"
+                f" {location_clause(folder)}"
             )
-        return spark.table(self._name)
+        return name
+
+    def _compactions(self) -> int:
+        return folders.count_files(self.spark, f"{self.folder}/compacted")
+
+    def _rows_folder(self, ahead: int = 0) -> str:
+        turn = (self._compactions() + ahead) % 2
+        return f"{self.folder}/{'other_rows' if turn else 'rows'}"
+
+    @cached_property
+    def _layout(self) -> dict:
+        note = folders.read_note(self.spark, self._layout_file)
+        if not note:
+            raise MissingInputError(f"nothing has been merged into the table at {self.folder}")
+        return json.loads(note)
+
 
-    def _layout(self) -> dict | None:
-        note = folders.read_note(self.spark, f"{self.folder}/layout.json")
-        return json.loads(note) if note else None
+def _table_name(folder: str) -> str:
+    return f"default.{catalog_name(folder)}"

@@ -39,11 +39,17 @@ class Lake:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path(name))
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store ``rows`` in place of the table's earlier rows, and return them as stored."""
-        writer = rows.write.options(partitionOverwriteMode="static", **MARK_COMPLETE)
+    def write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: str | int
+    ) -> DataFrame:
+        """Store ``rows`` in place of the table's earlier rows, and return them as stored.
+
+        ``options`` are those of Spark's Parquet writer.
+        """
+        writer = rows.write.options(partitionOverwriteMode="static", **MARK_COMPLETE, **options)
         writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
-        return self.read(name, rows.schema).select(*rows.columns)
+        stored = self.read(name, rows.schema)
+        return stored.select(*rows.columns) if partition_by else stored
 
     def write_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace only the partitions that ``rows`` has rows for."""

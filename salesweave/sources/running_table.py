@@ -21,13 +21,9 @@ class RunningTable:
         self.name = name
         self._markers = lake.path(f"{name}/applied")
 
-    def applied_batches(self) -> list[str]:
-        """The names of the batches that the current version includes."""
-        return folders.list_names(self.lake.spark, self._markers)
-
     def read(self) -> DataFrame:
         """The current version."""
-        updates = len(self.applied_batches())
+        updates = self._updates()
         if not updates:
             raise MissingInputError(f"no batch has been applied to {self.lake.path(self.name)}")
         return self.lake.read(self._version(updates))
@@ -37,13 +33,17 @@ class RunningTable:
 
         ``combine`` must return the columns and types of ``rows``.
         """
-        applied = self.applied_batches()
-        if batch in applied:
+        marker = f"{self._markers}/{batch}"
+        if folders.exists(self.lake.spark, marker):
             return
-        if applied:
-            rows = self.lake.read(self._version(len(applied)), rows.schema).unionByName(rows)
-        self.lake.write(self._version(len(applied) + 1), combine(rows))
-        folders.write_note(self.lake.spark, f"{self._markers}/{batch}")
+        updates = self._updates()
+        if updates:
+            rows = self.lake.read(self._version(updates), rows.schema).unionByName(rows)
+        self.lake.write(self._version(updates + 1), combine(rows))
+        folders.write_note(self.lake.spark, marker)
+
+    def _updates(self) -> int:
+        return folders.count_files(self.lake.spark, self._markers)
 
     def _version(self, updates: int) -> str:
         return f"{self.name}/{'odd' if updates % 2 else 'even'}"

@@ -2,17 +2,18 @@
 
 A stream-to-stream join that may lose no late pair would hold every row in its state for ever, and
 all rows of a placeholder id in one task. So the rows seen are kept in a narrow table instead, and
-each batch is joined to it by id and stretch of time, where Spark can still split what is skewed.
+each batch is joined, by id and stretch of time, to the part of that table that is within reach.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesweave.errors import FeedError
 from salesweave.operators.aggregates import drop_missing
+from salesweave.operators.joins import grid_join
 from salesweave.plans.silver.clean import conform_all, usable
 from salesweave.plans.silver.unify import with_line_total
 from salesweave.sources.lake import Lake
@@ -21,6 +22,7 @@ from salesweave.streaming.runner import start_batches, stream_feeds
 
 ALERTS_TABLE = "live/id_collisions"
 _SEEN_TABLE = "live/id_collisions_state"
+_DETAILS = ("row_no", "landed_at", "line_total_inr")
 
 
 def start_id_collisions(
@@ -33,8 +35,12 @@ def start_id_collisions(
     if len(feeds) != 2:
         raise FeedError("collisions are looked for between exactly two feeds")
     orders = with_line_total(drop_missing(usable(conform_all(feeds)), "order_id"))
-    is_first_feed = (F.col("source_rank") == 0).alias("is_a")
-    sightings = orders.select("order_id", is_first_feed, "row_no", "landed_at", "line_total_inr")
+    sightings = orders.select(
+        "order_id",
+        (F.col("source_rank") == 0).alias("is_a"),
+        F.unix_date(F.col("landed_at").cast("date")).alias("day"),
+        *_DETAILS,
+    )
 
     def apply(rows: DataFrame, batch: str) -> None:
         new = lake.write(f"{_SEEN_TABLE}/batch={batch}", rows)
@@ -53,26 +59,28 @@ def read_alerts(lake: Lake) -> DataFrame:
 
 def _pairs(new: DataFrame, partners: DataFrame, within: timedelta) -> DataFrame:
     """Rows of ``new`` with the other feed's ``partners``. A row reaches into two stretches."""
-    reach = within.days + 1
-    day = F.unix_date(F.col("landed_at").cast("date"))
-    stretches = F.sequence(
-        F.floor((day - reach) / (2 * reach)), F.floor((day + reach) / (2 * reach))
-    )
-    row = F.struct("row_no", "landed_at", "line_total_inr")
+    reach, day = within.days + 1, F.col("day")
+    first, last = new.agg(F.min(day) - reach, F.max(day) + reach).first()
+
+    def stretch(of_day: Column) -> Column:
+        return F.floor(of_day / (2 * reach))
+
     seeking = new.select(
         "order_id",
         (~F.col("is_a")).alias("is_a"),
-        F.explode(stretches).alias("stretch"),
-        row.alias("new"),
+        F.explode(F.array(stretch(day - reach), stretch(day + reach))).alias("stretch"),
+        F.struct(*_DETAILS).alias("new"),
     )
-    sought = partners.select(
-        "order_id", "is_a", F.floor(day / (2 * reach)).alias("stretch"), row.alias("partner")
+    # Parquet's statistics let this filter skip the files of batches that are out of reach.
+    sought = partners.where(day.between(first, last)).select(
+        "order_id", "is_a", stretch(day).alias("stretch"), F.struct(*_DETAILS).alias("partner")
     )
+    met = grid_join(seeking, sought, ["order_id", "is_a", "stretch"])
 
     close = F.abs(F.col("new.landed_at") - F.col("partner.landed_at")) <= within
     a = F.when(F.col("is_a"), F.col("partner")).otherwise(F.col("new"))
     b = F.when(F.col("is_a"), F.col("new")).otherwise(F.col("partner"))
-    return seeking.join(sought, ["order_id", "is_a", "stretch"]).where(close).select(
+    return met.where(close).select(
         "order_id",
         a["row_no"].alias("a_row_no"),
         b["row_no"].alias("b_row_no"),

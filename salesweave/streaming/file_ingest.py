@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from salesweave.feeds import MERGED_FEEDS, Feed
+from salesweave.feeds import Feed
 from salesweave.operators.aggregates import union_all
 from salesweave.plans.bronze.ingest import OUTCOME, REJECTED_FILE_COLUMNS, Ingested, outcome
 from salesweave.plans.silver.clean import conform
 from salesweave.schema import CLEAN_COLUMNS, SILVER_SCHEMA
 from salesweave.sources.feed_files import explode_records
 from salesweave.sources.lake import Lake
-from salesweave.streaming.runner import resumable, stream_table
+from salesweave.streaming.runner import resumable, stream_feeds
 
 CLEANED_FILES_TABLE = "live/cleaned_files"
 _SCHEMA = StructType(
@@ -59,6 +59,5 @@ def run_stream_file_ingest(
 ) -> DataFrame:
     """Stream both companies' delivered files, and return their cleaned records."""
     lake = Lake(spark, lake_dir)
-    deliveries = {feed: stream_table(data_dir, f"{feed.name}_files", lake) for feed in MERGED_FEEDS}
-    start_file_ingest(deliveries, lake).awaitTermination()
+    start_file_ingest(stream_feeds(data_dir, lake, "files"), lake).awaitTermination()
     return read_ingested(lake).records

@@ -4,10 +4,10 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from salesweave.feeds import MERGED_FEEDS
+from salesweave.feeds import MERGED_FEEDS, Feed
+from salesweave.operators.concurrency import side_by_side
 from salesweave.sources.lake import Lake
 from salesweave.sources.tables import RawFeeds, read_table, table_path
 
@@ -16,34 +16,33 @@ def stream_table(data_dir: str, name: str, lake: Lake, batches: int = 3) -> Data
     """A raw table as a stream of files, which takes about ``batches`` batches to catch up.
 
     A folder with enough files is followed where it lies, new files included. Any other table is
-    replayed: its rows are dealt, once and in no particular order, into files under ``landing``.
+    replayed from a copy under ``landing``, which is cut into enough files and made only once.
     """
     table, folder = read_table(lake.spark, data_dir, name), table_path(data_dir, name)
-    reader, files = lake.spark.readStream.schema(table.schema), len(table.inputFiles())
+    files = len(table.inputFiles())
     if files < batches:
         landing = f"landing/{name}"
         if not lake.has(landing):
-            delivery = F.pmod(F.xxhash64(table.columns[0]), F.lit(batches))
-            # An empty table still gets one file, so that a batch runs and makes the job's tables.
-            apart = [] if table.isEmpty() else ["delivery"]
-            lake.write(landing, table.withColumn("delivery", delivery), partition_by=apart)
+            lake.write(landing, table, maxRecordsPerFile=math.ceil(table.count() / batches))
         folder, files = lake.path(landing), len(lake.read(landing, table.schema).inputFiles())
-        reader = reader.option("recursiveFileLookup", True)
-    return reader.option("maxFilesPerTrigger", max(1, math.ceil(files / batches))).parquet(folder)
+    reader = lake.spark.readStream.schema(table.schema)
+    return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(folder)
 
 
-def stream_feeds(data_dir: str, lake: Lake) -> RawFeeds:
-    """Both companies' loaded records as streams."""
-    return {feed: stream_table(data_dir, f"{feed.name}_sales", lake) for feed in MERGED_FEEDS}
+def stream_feeds(data_dir: str, lake: Lake, kind: str = "sales") -> RawFeeds:
+    """Both companies' loaded records (``sales``) or delivered files (``files``) as streams."""
+
+    def stream(feed: Feed) -> DataFrame:
+        return stream_table(data_dir, f"{feed.name}_{kind}", lake)
+
+    return side_by_side(lake.spark, stream, MERGED_FEEDS)
 
 
 def resumable(stream: DataFrame, lake: Lake, name: str, every: str | None) -> DataStreamWriter:
     """A writer whose checkpoint lies in the lake, with the tables that it keeps."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.option("checkpointLocation", lake.path(f"checkpoints/{name}"))
-        .trigger(**trigger)
-    )
+    checkpoint = lake.path(f"checkpoints/{name}")
+    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
 def start_batches(
