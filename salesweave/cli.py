@@ -1,4 +1,4 @@
-"""The command line: run the stages, or print a report."""
+"""The command line: run the stages or any other job, or print a report."""
 
 import argparse
 import sys
@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from functools import partial
 from uuid import uuid4
 
+from salesweave import jobs
 from salesweave.errors import ParameterError, SalesweaveError
 from salesweave.feeds import MERGED_FEEDS
 from salesweave.plans.gold.build import build_gold, describe_gold
@@ -34,43 +35,47 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code. A failure that the user can mend is one line."""
     options = _parser().parse_args(arguments)
     try:
-        options.command(options, Lake(build_session(), options.lake))
+        options.command(options)
     except SalesweaveError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
 
 
-def _refresh(options: argparse.Namespace, lake: Lake) -> None:
-    warehouse, run_id = Warehouse.of(lake, options.database), options.run_id or uuid4().hex
+def _refresh(options: argparse.Namespace) -> None:
+    lake, run_id = _lake(options), options.run_id or uuid4().hex
+    warehouse = Warehouse.of(lake, options.database)
     print(f"run {run_id}")
     refresh(partial(_load, options, lake), lake, warehouse, run_id, options.stop_after)
     if options.stop_after in (None, STAGES[-1]):
         describe_warehouse(warehouse).show(truncate=False)
 
 
-def _consolidate(options: argparse.Namespace, lake: Lake) -> None:
+def _consolidate(options: argparse.Namespace) -> None:
+    lake = _lake(options)
     consolidate(_load(options, lake), lake)
     lake.read(REPORT_TABLE).show(truncate=False)
 
 
-def _aggregate(options: argparse.Namespace, lake: Lake) -> None:
-    describe_gold(build_gold(lake)).show(truncate=False)
+def _aggregate(options: argparse.Namespace) -> None:
+    describe_gold(build_gold(_lake(options))).show(truncate=False)
 
 
-def _publish(options: argparse.Namespace, lake: Lake) -> None:
+def _publish(options: argparse.Namespace) -> None:
+    lake = _lake(options)
     publish(lake, Warehouse.of(lake, options.database)).show(truncate=False)
 
 
-def _export(options: argparse.Namespace, lake: Lake) -> None:
+def _export(options: argparse.Namespace) -> None:
+    lake = _lake(options)
     export_silver(lake)
     print(lake.path(SILVER_EXPORT))
 
 
-def _report(options: argparse.Namespace, lake: Lake) -> None:
+def _report(options: argparse.Namespace) -> None:
     given = {name: getattr(options, name) for name in _REPORT_OPTIONS.get(options.report, ())}
     chosen = {name: value for name, value in given.items() if value is not None}
-    rows = report(Warehouse.of(lake, options.database), options.report, **chosen)
+    rows = report(Warehouse.of(_lake(options), options.database), options.report, **chosen)
     if rows.isEmpty():
         hint = "; a month is written as YYYY-MM" if "month" in chosen else ""
         print(f"this report has no rows{hint}")
@@ -78,6 +83,32 @@ def _report(options: argparse.Namespace, lake: Lake) -> None:
         rows.show(options.rows, truncate=False)
 
 
+def _list_jobs(options: argparse.Namespace) -> None:
+    for name, job in jobs.all_jobs().items():
+        parameters = [f"[{key}={value}]" for key, value in jobs.defaults(job).items()]
+        print(name, *parameters)
+        print(f"    {jobs.purpose(job)}")
+
+
+def _run_job(options: argparse.Namespace) -> None:
+    job = jobs.find_job(options.job)
+    texts = {name: text for name, _, text in (given.partition("=") for given in options.set)}
+    parameters = jobs.read_parameters(job, texts)
+    if jobs.takes_lake(job):
+        parameters["lake_dir"] = options.lake
+    rows = job(build_session(), options.data, **parameters)
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.show(options.rows, truncate=False)
+
+
+def _lake(options: argparse.Namespace) -> Lake:
+    if not options.lake:
+        raise ParameterError("this command needs --lake, the folder of the stored tables")
+    return Lake(build_session(), options.lake)
+
+
 def _load(options: argparse.Namespace, lake: Lake) -> RawFeeds:
     if options.data:
         return load_everything(options.data, lake)
@@ -93,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="salesweave", description="Consolidate sales feeds and report on them."
     )
-    parser.add_argument("--lake", required=True, help="the folder of the stored tables")
+    parser.add_argument("--lake", help="the folder of the stored tables")
     parser.add_argument("--database", help="the catalog database that tables are published in")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -116,9 +147,16 @@ def _parser() -> argparse.ArgumentParser:
     command("publish", _publish, "publish the stored silver and gold tables")
     command("export", _export, "export the stored silver table as CSV in date order")
 
-    reports = (
-        command("report", _report, "print a report").add_subparsers(dest="report", required=True)
-    )
+    command("jobs", _list_jobs, "list every job with its parameters and what it does")
+    job = command("run", _run_job, "run one job from the raw tables")
+    job.add_argument("job", help="a name that the command 'jobs' lists")
+    job.add_argument("--data", required=True, help="a folder of raw Parquet tables")
+    job.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter")
+    job.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    job.add_argument("--rows", type=int, default=20, help="the most rows to print otherwise")
+
+    printing = command("report", _report, "print a report")
+    reports = printing.add_subparsers(dest="report", required=True)
     for name in REPORT_NAMES:
         one = reports.add_parser(name)
         one.add_argument("--rows", type=int, default=1000, help="the most rows to print")

@@ -25,6 +25,7 @@ class Feed:
         fields: For each shared column, the field name that the feed delivers.
         date_layout: How the feed writes dates.
         inr_per_unit: Rupees per unit of the feed's currency.
+        currency_sign: The sign of that currency, which repairs take off a price.
         file_format: The format of the feed's delivered files.
         missing_markers: Texts that stand for a missing id, name or label.
         stripped: Text columns that lose their outer white space.
@@ -37,6 +38,7 @@ class Feed:
     fields: Mapping[str, str]
     date_layout: DateLayout
     inr_per_unit: Decimal = Decimal(1)
+    currency_sign: str = ""
     file_format: Literal["csv", "json"] = "csv"
     missing_markers: tuple[str, ...] = ()
     stripped: tuple[str, ...] = ("product_name",)
@@ -99,6 +101,7 @@ COMPANY_A = Feed(
     name="company_a",
     fields={column: column for column in FEED_FIELDS},
     date_layout=YEAR_FIRST,
+    currency_sign="₹",
     missing_markers=CSV_MISSING_MARKERS,
     stripped=("product_name", "category"),
 )
@@ -120,6 +123,7 @@ COMPANY_B = Feed(
     },
     date_layout=DAY_FIRST,
     inr_per_unit=Decimal("83"),
+    currency_sign="$",
     file_format="json",
     vocabularies={
         "category": {
@@ -156,6 +160,7 @@ COMPANY_C = Feed(
     },
     date_layout=MONTH_FIRST,
     inr_per_unit=Decimal("90.35"),
+    currency_sign="€",
 )
 
 # The feeds behind the silver table. Where they share an order id, the earlier one wins.

@@ -50,6 +50,13 @@ def parse_date(text: Column, layout: DateLayout) -> Column:
     return F.when(well_formed, year_first.try_cast("date"))
 
 
+def format_date(day: Column, layout: DateLayout) -> Column:
+    """A date as the text that ``parse_date`` reads in ``layout``."""
+    patterns = {"y": "yyyy", "m": "MM", "d": "dd"}
+    parts = [F.date_format(day, patterns[part]) for part in layout.order]
+    return F.when(day.isNotNull(), F.concat_ws(layout.separator, *parts))
+
+
 def month_key(day: Column | str) -> Column:
     """A date's month as ``YYYY-MM``. Undated rows form a month of their own, which sorts last."""
     day = F.col(day) if isinstance(day, str) else day

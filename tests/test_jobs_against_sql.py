@@ -1,20 +1,14 @@
 """Every job that SQL can state, against that SQL."""
 
-import importlib
-import pkgutil
 from pathlib import Path
 
 import pytest
 
 import salesweave
+from salesweave.jobs import all_jobs, purpose
 from tests.support import assert_matches_sql, settings
 
-JOBS = {
-    name.removeprefix("run_"): job
-    for module in pkgutil.walk_packages(salesweave.__path__, "salesweave.")
-    for name, job in vars(importlib.import_module(module.name)).items()
-    if name.startswith("run_")
-}
+JOBS = all_jobs()
 
 # Jobs that reach the result of another by a different way.
 SAME_RESULT_AS = {
@@ -48,6 +42,9 @@ def test_job_matches_its_sql(spark, odd_dir, name):
         "order_version_history",
         "product_abc_classes",
         "incremental_gold_refresh",
+        "duplicate_order_conflicts",
+        "category_mismatches",
+        "stream_id_collisions",
     ],
 )
 def test_job_matches_its_sql_on_the_paths_for_large_tables(spark, odd_dir, as_if_large, name):
@@ -65,6 +62,8 @@ def test_job_matches_its_sql_on_the_paths_for_large_tables(spark, odd_dir, as_if
         "incremental_silver_merge",
         "stream_monthly_revenue",
         "product_families",
+        "stream_id_collisions",
+        "label_drift",
     ],
 )
 def test_job_matches_its_sql_on_empty_tables(spark, empty_dir, name):
@@ -84,4 +83,5 @@ def test_results_do_not_depend_on_time_zone_or_ansi_mode(spark, odd_dir, name):
 
 def test_every_job_is_documented():
     documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
-    assert [name for name in JOBS if f"| `{name}` |" not in documented] == []
+    lines = [f"| `{name}` | {purpose(job)} |" for name, job in JOBS.items()]
+    assert [line for line in lines if line not in documented] == []

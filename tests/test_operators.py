@@ -2,18 +2,26 @@
 
 import random
 import statistics
+from collections import Counter
 from decimal import Decimal
-from itertools import accumulate, groupby, pairwise
+from itertools import accumulate, groupby, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
 
+from salesweave.operators.concurrency import spread
 from salesweave.operators.fuzzy_join import close_pairs
 from salesweave.operators.gaps import find_gaps
 from salesweave.operators.graph import chain_ends, connected_components
-from salesweave.operators.joins import BROADCAST_BYTES_SETTING, find_hot_keys, lookup_join
+from salesweave.operators.joins import (
+    BROADCAST_BYTES_SETTING,
+    find_hot_keys,
+    grid_join,
+    lookup_join,
+)
 from salesweave.operators.median import exact_median
 from salesweave.operators.ordered_groups import with_neighbour, with_running_sums
+from salesweave.sources.scratch import stage
 from salesweave.sources.tables import short_table
 from tests.support import assert_same_rows, rows_of, settings
 
@@ -71,6 +79,27 @@ def test_only_a_lookup_within_the_limit_is_hinted_for_broadcast(spark):
         assert not hinted()
 
 
+def test_a_key_that_is_hot_on_both_sides_is_paired_in_many_tasks(skewed, skewed_table):
+    left = skewed_table.where("id % 2 = 0").select("key", "id")
+    right = skewed_table.where("id % 3 = 0").select("key", F.col("id").alias("other"))
+    joined = grid_join(left, right, ["key"], block=16).withColumn("task", F.spark_partition_id())
+    pairs = rows_of(joined)
+    expected = [
+        (key, one, other)
+        for (key, one, _), (other_key, other, _) in product(skewed, skewed)
+        if key is not None and key == other_key and one % 2 == 0 and other % 3 == 0
+    ]
+    assert_same_rows([pair[:3] for pair in pairs], expected)
+    assert max(Counter(pair[3] for pair in pairs).values()) < len(pairs) / 3
+
+
+def test_only_a_table_of_few_files_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    one_file, many_files = (stage(spark.range(0, 100 * cores, 1, n)) for n in (1, cores))
+    assert spread(one_file, "id").rdd.getNumPartitions() == cores
+    assert spread(many_files, "id") is many_files
+
+
 def test_running_sums_carry_over_the_slices(skewed, skewed_table):
     expected = [
         (*row, total, sum(member[2] for member in group))
@@ -171,9 +200,8 @@ def test_no_pair_within_two_edits_is_missed(spark, crowd):
     def mistype(text: str) -> str:
         for _ in range(chance.randint(0, 3)):
             place = chance.randint(0, len(text))
-            text = (
-                text[:place] + chance.choice(["", *letters]) + text[place + chance.randint(0, 1) :]
-            )
+            typed = chance.choice(["", *letters])
+            text = text[:place] + typed + text[place + chance.randint(0, 1) :]
         return text
 
     known = {"".join(chance.choices(letters, k=chance.randint(1, 24))) for _ in range(70)}

@@ -16,9 +16,17 @@ from salesweave.sources import folders
 from salesweave.sources.keyed_table import KeyedTable
 from salesweave.sources.running_table import RunningTable
 from salesweave.sources.scratch import SHARED_FOLDER_SETTING, stage
-from salesweave.sources.tables import read_sales
+from salesweave.sources.tables import read_sales, short_table
 from salesweave.streaming import collisions, monitoring, sales
-from tests.support import LANDED, a_row, assert_matches_sql, b_row, rows_of, write_tables
+from tests.support import (
+    LANDED,
+    a_row,
+    assert_matches_sql,
+    assert_same_rows,
+    b_row,
+    rows_of,
+    write_tables,
+)
 
 
 class Stopped(Exception):
@@ -48,10 +56,8 @@ def test_a_half_written_merge_is_completed_without_doubles(spark, tmp_path, stop
     with pytest.raises(MissingInputError):
         table.read()
     table.merge(spark.range(40).withColumn("version", F.lit(1)), "first")
-    before, second = (
-        set(tmp_path.glob("rows/*.parquet")),
-        spark.range(20, 60).withColumn("version", F.lit(2)),
-    )
+    before = set(tmp_path.glob("rows/*.parquet"))
+    second = spark.range(20, 60).withColumn("version", F.lit(2))
 
     stop_before_marker("merged/second")
     with pytest.raises(Stopped):
@@ -67,6 +73,27 @@ def test_a_half_written_merge_is_completed_without_doubles(spark, tmp_path, stop
     assert sorted(rows_of(changes)) == [(n, 1 if n < 40 else None) for n in range(20, 60)]
 
 
+def test_compaction_bounds_the_files_and_survives_a_stop(spark, tmp_path, stop_before_marker):
+    table = KeyedTable(
+        spark, str(tmp_path), ["id"], ["version"], highest_wins=True, buckets=2, files_per_bucket=2
+    )
+    ids = [None, "0", "", *"abcdefgh"]
+
+    def merge(version: int) -> None:
+        rows = short_table(spark, [(key, version) for key in ids], "id string, version int")
+        table.merge(rows, f"batch-{version}")
+
+    stop_before_marker("compacted/2")
+    with pytest.raises(Stopped):
+        for version in range(6):
+            merge(version)
+    for version in range(6):
+        merge(version)
+        assert len(table.read().inputFiles()) <= 6
+    assert_same_rows(rows_of(table.read()), [(key, 5, "batch-0", "batch-5") for key in ids])
+    assert rows_of(table.changes("batch-5").select("replaced.version")) == [(4,)] * len(ids)
+
+
 def test_a_running_table_counts_each_batch_once(spark, lake, stop_before_marker):
     table = RunningTable(lake, "total")
 
