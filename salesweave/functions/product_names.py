@@ -43,16 +43,12 @@ def split_pack(folded: Column) -> dict[str, Column]:
 
     A name that does not end in a pack size is its own base name, and the other two are null.
     """
-    conversions = F.create_map(
-        *(
-            entry
-            for label, (unit, factor) in PACK_UNITS.items()
-            for entry in (
-                F.lit(label),
-                F.struct(F.lit(unit).alias("to"), F.lit(factor).alias("by")),
-            )
-        )
-    )
+    labels = F.array(*map(F.lit, PACK_UNITS))
+    targets = [
+        F.struct(F.lit(unit).alias("to"), F.lit(factor).alias("by"))
+        for unit, factor in PACK_UNITS.values()
+    ]
+    conversions = F.map_from_arrays(labels, F.array(*targets))
     amount = markers_to_null(F.regexp_extract(folded, _PACK, 1)).cast(PACK_SIZE)
     conversion = F.try_element_at(conversions, F.regexp_extract(folded, _PACK, 2))
     return {

@@ -17,9 +17,8 @@ def audit_sample(sales: DataFrame, size: int = 25) -> DataFrame:
     The orders with the lowest SHA-256 digests of their ids are drawn. An auditor can repeat that
     with any tool, and new orders never bring back one that was passed over.
     """
-    orders = with_month(drop_missing(sales, "order_id")).withColumn(
-        "digest", F.sha2("order_id", 256)
-    )
+    digest = F.sha2("order_id", 256)
+    orders = with_month(drop_missing(sales, "order_id")).withColumn("digest", digest)
     drawn = top_k_per_key(orders, _STRATUM, ["digest"], size)
     sizes = orders.groupBy(*_STRATUM).agg(F.count("*").alias("stratum_rows"))
     return drawn.join(sizes, _STRATUM).select(

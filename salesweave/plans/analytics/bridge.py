@@ -31,9 +31,8 @@ def price_volume_bridge(sales: DataFrame, base: Period, current: Period) -> Data
         F.sum(F.when(in_current, F.col("line_total_inr"))).alias("current"),
     )
     before, after = F.col("base"), F.col("current")
-    volume = (
-        (F.col("current_units") - F.col("base_units")) * before.cast("double") / F.col("base_units")
-    )
+    more_units = F.col("current_units") - F.col("base_units")
+    volume = more_units * before.cast("double") / F.col("base_units")
     price = (after - before).cast("double") - volume
     return products.groupBy("category").agg(
         sum_money(before).alias("base_revenue_inr"),

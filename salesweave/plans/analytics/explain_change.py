@@ -64,12 +64,11 @@ def explain_revenue_change(
 
 def _monthly_cells(sales: DataFrame, month: str) -> DataFrame:
     start, sold_in = F.lit(first_day(month)), F.trunc("order_date", "month")
-    periods = {"previous": sold_in == F.add_months(start, -1), "current": sold_in == start}
-    return sales.where(periods["previous"] | periods["current"]).groupBy(*DIMENSIONS).agg(
-        *(
-            sum_money(F.when(within, F.col("line_total_inr"))).alias(name)
-            for name, within in periods.items()
-        )
+    previous, current = sold_in == F.add_months(start, -1), sold_in == start
+    revenue = F.col("line_total_inr")
+    return sales.where(previous | current).groupBy(*DIMENSIONS).agg(
+        sum_money(F.when(previous, revenue)).alias("previous"),
+        sum_money(F.when(current, revenue)).alias("current"),
     )
 
 
@@ -84,10 +83,8 @@ def _most_unusual(cells: DataFrame, conditions: int) -> dict[str, str | None] |
 
     previous, current = F.col("previous"), F.col("current")
     other_previous, other_current = F.col("all.previous") - previous, F.col("all.current") - current
-    size, other_size = (
-        F.abs(previous) + F.abs(current),
-        F.abs(other_previous) + F.abs(other_current),
-    )
+    size = F.abs(previous) + F.abs(current)
+    other_size = F.abs(other_previous) + F.abs(other_current)
     contrast = F.try_divide(
         F.pow(current * other_previous - previous * other_current, 2), size * other_size
     )

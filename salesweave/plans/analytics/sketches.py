@@ -102,12 +102,10 @@ def run_approx_distinct_products(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Store the sketches, and answer from them per region and month, per region, and overall."""
-    stored = Lake(spark, lake_dir).write(
-        PRODUCT_SKETCH_TABLE, product_sketches(silver_rows(spark, data_dir))
-    )
-    return union_all(
-        [distinct_products(stored, by) for by in (["region", "month"], ["region"], [])]
-    )
+    sketches = product_sketches(silver_rows(spark, data_dir))
+    stored = Lake(spark, lake_dir).write(PRODUCT_SKETCH_TABLE, sketches)
+    levels = (["region", "month"], ["region"], [])
+    return union_all([distinct_products(stored, by) for by in levels])
 
 
 def run_approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,11 +31,10 @@ def ingest_files(files: DataFrame, feed: Feed, lake: Lake) -> Ingested:
     """Parse delivered files, once and without a shuffle, into the feed's bronze table."""
     parsed = explode_records(files, feed).select("*", outcome())
     stored = lake.write(f"bronze/{feed.name}", parsed, partition_by=[OUTCOME])
+    accepted = F.col(OUTCOME) == "accepted"
     return Ingested(
-        stored.where(F.col(OUTCOME) == "accepted").select(
-            "file_id", "record_no", *feed.raw_columns
-        ),
-        stored.where(F.col(OUTCOME) == "rejected").select(*REJECTED_FILE_COLUMNS),
+        stored.where(accepted).select("file_id", "record_no", *feed.raw_columns),
+        stored.where(~accepted).select(*REJECTED_FILE_COLUMNS),
     )
 
 

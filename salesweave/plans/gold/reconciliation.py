@@ -28,9 +28,8 @@ def reconcile_gold(lake: Lake) -> DataFrame:
         name = F.lit(table.name).alias("table_name")
         entries.append(lake.read(table.stored_as).select(name, revenue.alias("gold_revenue_inr")))
         if table.limit is not None:
-            entries.append(
-                table.from_sales(sales).select(name, (-revenue).alias("below_cut_revenue_inr"))
-            )
+            kept = table.from_sales(sales)
+            entries.append(kept.select(name, (-revenue).alias("below_cut_revenue_inr")))
 
     amounts = ("null_key_revenue_inr", "below_cut_revenue_inr", "silver_revenue_inr")
     totals = union_all(entries).groupBy("table_name").agg(
@@ -38,9 +37,8 @@ def reconcile_gold(lake: Lake) -> DataFrame:
         sum_count("null_key_rows").alias("null_key_rows"),
         *(sum_money(name).alias(name) for name in amounts),
     )
-    explained = (
-        F.col("gold_revenue_inr") + F.col("null_key_revenue_inr") + F.col("below_cut_revenue_inr")
-    )
+    left_out = F.col("null_key_revenue_inr") + F.col("below_cut_revenue_inr")
+    explained = F.col("gold_revenue_inr") + left_out
     return totals.withColumn("balanced", explained == F.col("silver_revenue_inr"))
 
 

@@ -42,10 +42,8 @@ def write_star(sales: DataFrame, lake: Lake) -> Star:
         F.dayname("order_date").alias("weekday"),
     )
     planned = {"star/fact_sales": facts, "star/dim_date": dates}
-    facts, dates = (
-        side_by_side(lake.spark, lambda name: lake.write(name, planned[name]), planned).values()
-    )
-    star = Star(facts, products, dates)
+    stored = side_by_side(lake.spark, lambda name: lake.write(name, planned[name]), planned)
+    star = Star(stored["star/fact_sales"], products, stored["star/dim_date"])
     check_star(star)
     return star
 
@@ -92,10 +90,8 @@ def _product_key(seed: int) -> Column:
 
 def _date_key() -> Column:
     day = F.col("order_date")
-    return (
-        F.coalesce(F.year(day) * 10_000 + F.month(day) * 100 + F.day(day), F.lit(0))
-        .alias("date_key")
-    )
+    number = F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)
+    return F.coalesce(number, F.lit(0)).alias("date_key")
 
 
 def run_star_schema_export(

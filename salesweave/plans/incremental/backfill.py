@@ -45,9 +45,8 @@ def backfill_month(lake: Lake, raw: DataFrame, feed: Feed, month: str, rate: Dec
         price_in_inr(F.col("raw_unit_price_inr"), rate).alias("price"),
     )
     stored = read_by_month(lake).where(F.col("month") == month)
-    same_order = (
-        F.col("order_id").eqNullSafe(F.col("priced_id")) & (F.col("source_company") == feed.company)
-    )
+    of_feed = F.col("source_company") == feed.company
+    same_order = of_feed & F.col("order_id").eqNullSafe(F.col("priced_id"))
     repriced = stored.join(prices, same_order, "left").withColumn(
         "unit_price_inr", F.coalesce("price", "unit_price_inr")
     )

@@ -45,9 +45,8 @@ def forecast_units(sales: DataFrame, first: date, last: date, horizon: int = 28)
     ahead = F.col("ahead")
     level_days = min(_LEVEL_DAYS, history)
     level = _total(_between("past", 1 - level_days, 0), "units") / level_days
-    forecast = F.greatest(level, F.lit(0.0)) * _weekday_factor(ahead, history) * _season_factor(
-        ahead, history
-    )
+    factors = _weekday_factor(ahead, history) * _season_factor(ahead, history)
+    forecast = F.greatest(level, F.lit(0.0)) * factors
     return (
         series.where(F.size("past") > 0)
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))

@@ -33,9 +33,7 @@ def price_index(sales: DataFrame) -> DataFrame:
         .toArrow()
         .sort_by("month")
     )
-    numbers, observations, excess = (
-        months[name].to_numpy() for name in ("month", "rows", "excess")
-    )
+    numbers, observations, excess = (column.to_numpy() for column in months.columns)
 
     links = _month_links(products).toArrow()
     weights = np.zeros((len(numbers), len(numbers)))
@@ -51,18 +49,15 @@ def price_index(sales: DataFrame) -> DataFrame:
         )
         for number, count, effect in zip(numbers, observations, effects)
     ]
-    return short_table(
-        sales.sparkSession, rows, "month string, observations long, price_index double"
-    )
+    schema = "month string, observations long, price_index double"
+    return short_table(sales.sparkSession, rows, schema)
 
 
 def _product_months(sales: DataFrame) -> DataFrame:
     """Per product, its ``cells``: each month's rows, and their log prices' excess over its mean."""
-    priced = sales.where(F.col("unit_price_inr") > 0).withColumn(
-        "month", month_number("order_date")
-    )
+    priced = sales.where(F.col("unit_price_inr") > 0)
     cells = summarize(
-        priced,
+        priced.withColumn("month", month_number("order_date")),
         [*PRODUCT, "month"],
         F.count("*").alias("rows"),
         F.sum(F.log("unit_price_inr")).alias("logs"),
@@ -85,9 +80,8 @@ def _month_links(products: DataFrame) -> DataFrame:
 
     def links_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            months, columns = np.unique(
-                np.concatenate(batch["month"].tolist()), return_inverse=True
-            )
+            cell_months = np.concatenate(batch["month"].tolist())
+            months, columns = np.unique(cell_months, return_inverse=True)
             lines = np.repeat(np.arange(len(batch)), batch["month"].map(len))
             counts = np.zeros((len(batch), len(months)))
             counts[lines, columns] = np.concatenate(batch["rows"].tolist())

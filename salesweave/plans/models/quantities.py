@@ -25,9 +25,8 @@ def estimate_quantities(conformed: DataFrame) -> DataFrame:
     their error. Returns and empty orders say nothing about an order's size and are not learned.
     """
     quantity = F.col("quantity")
-    split = F.when(quantity.isNull(), "predict").when(
-        F.col("row_no") % _HELD_OUT_EVERY == 0, "test"
-    )
+    held_out = F.col("row_no") % _HELD_OUT_EVERY == 0
+    split = F.when(quantity.isNull(), "predict").when(held_out, "test")
     rows = conformed.select(*PRODUCT, "category", "row_no", split.alias("split"), quantity)
 
     training = rows.where(F.col("split").isNull() & (quantity > 0))

@@ -47,18 +47,15 @@ def season_segments(sales: DataFrame, segments: int = 5, min_rows: int = 30) ->
 
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        return (
-            KMeans(k=segments, seed=seed, maxIter=100, tol=1e-4, predictionCol="segment")
-            .fit(points)
-        )
+        kmeans = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-4, predictionCol="segment")
+        return kmeans.fit(points)
+
+    def uses_all_segments(model: KMeansModel) -> bool:
+        return sum(size > 0 for size in model.summary.clusterSizes) == segments
 
     for first_seed in count(step=_STARTS):
         models = side_by_side(points.sparkSession, fit, range(first_seed, first_seed + _STARTS))
-        complete = [
-            model
-            for model in models.values()
-            if sum(map(bool, model.summary.clusterSizes)) == segments
-        ]
+        complete = list(filter(uses_all_segments, models.values()))
         if complete:
             return min(complete, key=lambda model: model.summary.trainingCost)
 

@@ -33,11 +33,8 @@ _SHELF = ("need", "pack_unit", "pack_class")
 def listing_needs(catalog: DataFrame) -> DataFrame:
     """Each named listing with its pack and the ``need`` it fills, in the most common wording."""
     listings = stage(drop_missing(with_standard_name(catalog), "base_name"))
-    worded = stage(
-        listings.join(_wordings(listings), "listing_id", "left").withColumn(
-            "wording", F.coalesce("wording", "base_name")
-        )
-    )
+    joined = listings.join(_wordings(listings), "listing_id", "left")
+    worded = stage(joined.withColumn("wording", F.coalesce("wording", "base_name")))
     return lookup_join(worded, stage(_synonyms(worded)), ["wording"]).select(
         "listing_id", F.coalesce("synonym", "wording").alias("need"), "pack_size", "pack_unit"
     )
@@ -90,11 +87,11 @@ def _wordings(listings: DataFrame) -> DataFrame:
         "category_label",
         F.posexplode(F.split("base_name", " ")).alias("place", "word"),
     ).where(F.col("place") > 0)
-    usual = _concentration(words, []).select("concentration").scalar()
-    telling = _concentration(words, ["word"]).select("*", usual.alias("usual")).where(
-        F.coalesce("concentration", F.lit(1.0))
-        >= F.least(F.col("usual") * 2, (F.col("usual") + 1) / 2)
-    )
+    overall = _concentration(words, []).select("concentration").scalar().alias("overall")
+    # A telling word is twice as concentrated as all words, or halfway from there to one category.
+    enough = F.least(F.col("overall") * 2, (F.col("overall") + 1) / 2)
+    by_word = _concentration(words, ["word"]).select("*", overall)
+    telling = by_word.where(F.coalesce("concentration", F.lit(1.0)) >= enough)
     kept = lookup_join(words, stage(telling.select("word")), ["word"], "semi")
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     return kept.groupBy("listing_id").agg(F.array_join(in_order, " ").alias("wording"))

@@ -22,8 +22,9 @@ def successor_revenue(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     ends = chain_ends(catalog.select("listing_id", "replaced_by").toDF("node", "next"))
     revenue = drop_missing(listed_and_sold(sales, catalog), "listing_id")
+    joined = ends.withColumnRenamed("node", "listing_id").join(revenue, "listing_id", "left")
     listings = stage(
-        ends.withColumnRenamed("node", "listing_id").join(revenue, "listing_id", "left").select(
+        joined.select(
             "listing_id",
             F.col("end").alias("current_listing_id"),
             F.col("hops").cast("int"),

@@ -19,9 +19,10 @@ logger = logging.getLogger(__name__)
 PUBLISHED_SILVER = "unified_sales"
 
 # Each published table, with the table of the lake that it is a copy of.
-PUBLISHED_TABLES = (
-    {PUBLISHED_SILVER: SILVER_TABLE} | {table.name: table.stored_as for table in GOLD_TABLES}
-)
+PUBLISHED_TABLES = {
+    PUBLISHED_SILVER: SILVER_TABLE,
+    **{table.name: table.stored_as for table in GOLD_TABLES},
+}
 
 
 def publish(

@@ -116,7 +116,8 @@ def all_listings(warehouse: Warehouse) -> DataFrame:
         return rows.withColumns({"report": F.lit(name), "ranked_by": ranked_by})
 
     lines = union_all([relabel(name, table) for name, table in LISTINGS.items()])
-    return with_position(lines, [F.desc("ranked_by"), "label"], keys=["report"]).select(
+    numbered = with_position(lines, [F.desc("ranked_by"), "label"], keys=["report"])
+    return numbered.orderBy("report", "position").select(
         "report",
         "position",
         "label",
@@ -125,4 +126,4 @@ def all_listings(warehouse: Warehouse) -> DataFrame:
         "total_revenue_inr",
         "avg_order_value_inr",
         "pct_of_total_revenue",
-    ).orderBy("report", "position")
+    )

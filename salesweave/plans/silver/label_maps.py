@@ -42,13 +42,9 @@ def remap_labels(kept: DataFrame, label_maps: DataFrame, company: str) -> DataFr
     )
     for name in ("category", "region"):
         rows = translate_by_table(rows, name, current_vocabulary(label_maps, company, name))
-    same = (
-        F.col("category").eqNullSafe(F.col("old_category"))
-        & (F.col("region") == F.col("old_region"))
-    )
-    return rows.select(
-        "order_id", "old_category", "category", "old_region", "region", (~same).alias("changed")
-    )
+    labels, old_labels = F.struct("category", "region"), F.struct("old_category", "old_region")
+    changed = (labels != old_labels).alias("changed")
+    return rows.select("order_id", "old_category", "category", "old_region", "region", changed)
 
 
 def run_remap_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +58,5 @@ def run_onboard_third_company(
 ) -> DataFrame:
     """Consolidate one more feed. It ranks last, so the first two companies' rows do not change."""
     newcomer = with_maintained_labels(feed, read_table(spark, data_dir, "label_maps"))
-    return consolidate(
-        read_feeds(spark, data_dir, [*MERGED_FEEDS, newcomer]), Lake(spark, lake_dir)
-    )
+    feeds = read_feeds(spark, data_dir, [*MERGED_FEEDS, newcomer])
+    return consolidate(feeds, Lake(spark, lake_dir))

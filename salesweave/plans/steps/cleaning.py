@@ -1,12 +1,13 @@
 """Each cleaning rule on its own: every raw row, with what goes into the rule and what comes out."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesweave.feeds import COMPANY_A, COMPANY_B, Feed
-from salesweave.functions.dates import month_key, parse_date
+from salesweave.functions.dates import month_key
 from salesweave.functions.money import price_in_inr
 from salesweave.functions.numbers import parse_number, parse_quantity
 from salesweave.functions.text import fill_missing, markers_to_null, strip
@@ -15,27 +16,27 @@ from salesweave.plans.silver.unify import conformed_rows, kept_rows, with_line_t
 from salesweave.schema import CLEAN_COLUMNS, UNKNOWN_REGION
 from salesweave.sources.tables import read_sales
 
+Rule = Callable[[Column], Column]
+
 _ROW = ("source_company", "row_no")
 
 
-def trace_rule(
-    raw: DataFrame, feed: Feed, column: str, rule: Callable[[Column], Column] | None = None
-) -> DataFrame:
+def trace_rule(raw: DataFrame, feed: Feed, column: str, rule: Rule | None = None) -> DataFrame:
     """Each row's raw text for ``column``, beside what ``rule`` or else cleaning makes of it."""
     text = F.col(f"raw_{column}")
     return conform(raw, feed).select("row_no", text, rule(text).alias(column) if rule else column)
 
 
-def _trace(spark: SparkSession, data_dir: str, feed: Feed, column: str, rule=None) -> DataFrame:
+def _trace(
+    spark: SparkSession, data_dir: str, feed: Feed, column: str, rule: Rule | None = None
+) -> DataFrame:
     return trace_rule(read_sales(spark, data_dir, feed), feed, column, rule)
 
 
 def run_conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The acquired company's fields, untouched, named and ordered like the shared columns."""
-    return (
-        rename_fields(read_sales(spark, data_dir, COMPANY_B), COMPANY_B)
-        .select("row_no", *RAW_FIELDS)
-    )
+    raw = read_sales(spark, data_dir, COMPANY_B)
+    return rename_fields(raw, COMPANY_B).select("row_no", *RAW_FIELDS)
 
 
 def run_tag_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,31 +46,17 @@ def run_tag_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_parse_date_iso(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates written year first. What is no real date becomes null."""
-    return _trace(
-        spark,
-        data_dir,
-        COMPANY_A,
-        "order_date",
-        lambda text: parse_date(text, COMPANY_A.date_layout),
-    )
+    return _trace(spark, data_dir, COMPANY_A, "order_date")
 
 
 def run_parse_date_day_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates written day first. What is no real date becomes null."""
-    return _trace(
-        spark,
-        data_dir,
-        COMPANY_B,
-        "order_date",
-        lambda text: parse_date(text, COMPANY_B.date_layout),
-    )
+    return _trace(spark, data_dir, COMPANY_B, "order_date")
 
 
 def run_coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantities as decimals. What is no number becomes null."""
-    return _trace(
-        spark, data_dir, COMPANY_A, "quantity", lambda text: parse_number(text, places=10)
-    )
+    return _trace(spark, data_dir, COMPANY_A, "quantity", partial(parse_number, places=10))
 
 
 def run_truncate_to_int(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +76,8 @@ def run_blank_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions with a stand-in for the missing ones, so that their rows still count."""
-    return _trace(
-        spark, data_dir, COMPANY_B, "region", lambda text: fill_missing(text, UNKNOWN_REGION)
-    )
+    rule = partial(fill_missing, stand_in=UNKNOWN_REGION)
+    return _trace(spark, data_dir, COMPANY_B, "region", rule)
 
 
 def run_map_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,9 +102,8 @@ def run_convert_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_month_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month that each row counts in."""
-    return conformed_rows(spark, data_dir).select(
-        *_ROW, "order_date", month_key("order_date").alias("month")
-    )
+    month = month_key("order_date").alias("month")
+    return conformed_rows(spark, data_dir).select(*_ROW, "order_date", month)
 
 
 def run_drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,10 +29,8 @@ def run_scan_silver(spark: SparkSession, data_dir: str, lake_dir: str | None = N
 
 def run_sink_csv(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Export every product's totals as CSV, best first, and return what the files hold."""
-    totals, folder = (
-        product_totals(silver_rows(spark, data_dir)),
-        Lake(spark, lake_dir).path("export/products"),
-    )
+    totals = product_totals(silver_rows(spark, data_dir))
+    folder = Lake(spark, lake_dir).path("export/products")
     write_csv(totals, folder, TOP_PRODUCTS.order())
     return read_csv(spark, folder, totals.schema)
 
@@ -63,18 +61,16 @@ def run_count_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_distinct_values(spark: SparkSession, data_dir: str, column: str = "category") -> DataFrame:
     """The values that occur in ``column``, in order."""
-    return (
-        drop_missing(silver_rows(spark, data_dir), column).select(column).distinct().orderBy(column)
-    )
+    values = drop_missing(silver_rows(spark, data_dir), column).select(column)
+    return values.distinct().orderBy(column)
 
 
 def run_avg_order_value(
     spark: SparkSession, data_dir: str, keys: tuple[str, ...] = ("source_company", "region")
 ) -> DataFrame:
     """Revenue per order by any ``keys``. Unpriced orders count, so it is no plain average."""
-    return GoldTable("order_values", keys, MONTHLY_REVENUE.measures).from_sales(
-        silver_rows(spark, data_dir)
-    )
+    table = GoldTable("order_values", keys, MONTHLY_REVENUE.measures)
+    return table.from_sales(silver_rows(spark, data_dir))
 
 
 def run_share_of_total(spark: SparkSession, data_dir: str, column: str = "region") -> DataFrame:
@@ -90,9 +86,8 @@ def run_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the raw rows become the final ones: cleaned, less duplicates."""
-    return transform_report(conformed_rows(spark, data_dir)).where(
-        F.col("metric").isin(*_ROW_COUNTS)
-    )
+    report = transform_report(conformed_rows(spark, data_dir))
+    return report.where(F.col("metric").isin(*_ROW_COUNTS))
 
 
 def run_sort_chronological(spark: SparkSession, data_dir: str) -> DataFrame:

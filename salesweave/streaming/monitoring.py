@@ -24,9 +24,8 @@ def start_feed_quality(feeds: RawFeeds, lake: Lake, every: str | None = None) ->
 
     A row is counted once, into its 6 hours, and only those counts are spread over four windows.
     """
-    panes = conform_all(feeds).groupBy(
-        "source_company", F.window("landed_at", "6 hours").alias("pane")
-    )
+    pane = F.window("landed_at", "6 hours").alias("pane")
+    panes = conform_all(feeds).groupBy("source_company", pane)
 
     def slide(counts: DataFrame) -> DataFrame:
         start = F.window("pane.start", "24 hours", "6 hours")["start"].alias("window_start")

@@ -30,9 +30,8 @@ _COMPANY_MONTHS = GoldTable("company_months", ("month", "source_company"), MONTH
 def start_unified_sales(feeds: RawFeeds, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Upsert the feeds into the live silver table."""
     silver = merged_silver(lake, LIVE_SILVER_TABLE)
-    return start_batches(
-        candidates(conform_all(feeds)), lake, LIVE_SILVER_TABLE, silver.merge, every
-    )
+    rows = candidates(conform_all(feeds))
+    return start_batches(rows, lake, LIVE_SILVER_TABLE, silver.merge, every)
 
 
 def read_unified_sales(lake: Lake) -> DataFrame:
@@ -57,9 +56,8 @@ def start_top_products(
         leaders = top_k_per_key(dated, ["month"], TOP_PRODUCTS.order(), limit)
         return leaders.select("month", "position", *RANKED_PRODUCT, *TOP_PRODUCTS.measures)
 
-    return _start_gold(
-        feeds, lake, LEADERBOARD_TABLE, ["month", *RANKED_PRODUCT], leaderboard, every
-    )
+    keys = ["month", *RANKED_PRODUCT]
+    return _start_gold(feeds, lake, LEADERBOARD_TABLE, keys, leaderboard, every)
 
 
 def _start_gold(

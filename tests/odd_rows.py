@@ -11,21 +11,8 @@ from decimal import Decimal
 QUANTITIES = [
     *("1", "2", "7", "12", "50") * 6,
     *("0", "-3", "3.7", "-3.7", " 4 ", "+5", "1e1", "2.5E1", ".5", "6.", "007", "9999"),
-    *(
-        "10000000",
-        "1e7",
-        "1,200",
-        "3d",
-        "NaN",
-        "Infinity",
-        "0x10",
-        "१२",
-        "4\n",
-        "\t4",
-        "",
-        " ",
-        None,
-    ),
+    *("10000000", "1e7", "1,200", "3d", "NaN", "Infinity", "0x10", "१२"),
+    *("4\n", "\t4", "", " ", None),
 ]
 PRICES = [
     *("1.50", "2.25", "10.00", "10.01", "99.99") * 6,
@@ -36,25 +23,10 @@ NAMES = [
     *("Zed Lite Tea 1.5L", "ZED Lite Tea 1500 ML", "Zed  Lite\tTea 1.5 Litre", "Zed Lite Tae 1.5L"),
     *("Añejo Rum 1kg", "An\N{COMBINING TILDE}ejo Rum 1000 GM", "Anejo Rum 1kg", "Rum 1234567g"),
     *(" Padded\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}Padded", "\N{ZERO WIDTH SPACE}Padded"),
-    *(
-        'Say "cheese", twice',
-        "two\r\nlines",
-        "two\nlines",
-        "lone\rreturn",
-        "back\\slash\\",
-        "#hash",
-    ),
-    *(
-        "\N{GRINNING FACE} 5g",
-        "\N{FULLWIDTH TILDE} 5g",
-        "5g",
-        "x",
-        "long " * 700,
-        "NA",
-        " ",
-        "",
-        None,
-    ),
+    *('Say "cheese", twice', "back\\slash\\", "#hash"),
+    *("two\r\nlines", "two\nlines", "lone\rreturn"),
+    *("\N{GRINNING FACE} 5g", "\N{FULLWIDTH TILDE} 5g", "5g", "x", "long " * 700),
+    *("NA", " ", "", None),
 ]
 CATEGORIES = [
     *("Snacks", "Beverages", "Household", "Cooking Oils", "SNACK") * 3,
@@ -113,14 +85,8 @@ def tables() -> dict[str, list[tuple]]:
 
 def _sales(chance: random.Random, layout: str, count: int) -> list[tuple]:
     def order_id() -> str | None:
-        return chance.choice(
-            [
-                "A-00000",
-                "A-00000",
-                chance.choice(ODD_IDS),
-                *(f"A-{chance.randrange(9000, 9600)}",) * 3,
-            ]
-        )
+        odd, ordinary = chance.choice(ODD_IDS), f"A-{chance.randrange(9000, 9600)}"
+        return chance.choice(["A-00000", "A-00000", odd, ordinary, ordinary, ordinary])
 
     def day() -> str | None:
         text = layout.format(
@@ -142,9 +108,8 @@ def _listings(chance: random.Random) -> list[tuple]:
     ids = chance.sample(range(10**6, 10**6 + 500), 90)
     chain, loop = ids[:40], ids[40:45]
     successors = dict(zip(chain, chain[1:])) | dict(zip(loop, [*loop[1:], loop[0]]))
-    successors |= (
-        {ids[45]: loop[0], ids[46]: ids[46], ids[47]: -1} | dict.fromkeys(ids[48:60], chain[20])
-    )
+    successors |= {ids[45]: loop[0], ids[46]: ids[46], ids[47]: -1}
+    successors |= dict.fromkeys(ids[48:60], chain[20])
     barcodes = [*["2900000000001"] * 2, "0000000000000", "00", "", None, None]
     return [
         (

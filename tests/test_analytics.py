@@ -78,13 +78,9 @@ def test_sketches_keep_their_bounds_when_they_overflow(spark):
         }
     )
     (frequent,) = sketches.frequent_products(sales).collect()
-    assert (
-        frequent.product_name == "common"
-        and abs(frequent.estimated_rows - size / 100) <= size / 1000
-    )
-    distinct = (
-        sketches.distinct_products(sketches.product_sketches(sales)).first().distinct_products
-    )
+    assert frequent.product_name == "common"
+    assert abs(frequent.estimated_rows - size / 100) <= size / 1000
+    _, distinct = sketches.distinct_products(sketches.product_sketches(sales)).first()
     assert distinct == pytest.approx(size * (1 - 1 / 100 - 1 / 125), rel=0.05)
     for row in sketches.order_value_quantiles(sales).collect():
         rank = row.order_value_inr - Decimal("8000000000000000.01")
@@ -137,19 +133,10 @@ def test_substitutes_are_grouped_across_brands_and_wording(spark, tmp_path):
         kinds, ("Acme", "Zed", "Orb"), ("Classic", "Bold")
     ):
         barcode = f"29{len(listings)}" if brand == "Acme" else None
-        listings.append(
-            (len(listings), "Company A", f"{brand} {style} {wording} 1kg", category, barcode, None)
-        )
-        listings.append(
-            (
-                len(listings),
-                "Company B",
-                f"{brand.upper()} {style} {other_wording} 1000 GM",
-                f"B {category}",
-                barcode,
-                None,
-            )
-        )
+        name = f"{brand} {style} {wording} 1kg"
+        other_name = f"{brand.upper()} {style} {other_wording} 1000 GM"
+        listings.append((len(listings), "Company A", name, category, barcode, None))
+        listings.append((len(listings), "Company B", other_name, f"B {category}", barcode, None))
     listings += [
         (100, "Company A", None, None, "", None),
         (101, "Company A", "Orb Bold Red Lentils 50g", None, "0", None),

@@ -144,20 +144,15 @@ def test_reconciliation_notices_a_stale_gold_table(spark, lake):
     lake.write(SILVER_TABLE, silver(spark, [{}, {"payment_mode": None}]))
     build.build_gold(lake, export=False)
     lake.write(SILVER_TABLE, silver(spark, [{}, {"payment_mode": None, "quantity": 2}]))
-    assert (
-        [row.table_name for row in reconcile_gold(lake).where("balanced").collect()]
-        == ["payment_mode_summary"]
-    )
+    balanced = reconcile_gold(lake).where("balanced").select("table_name")
+    assert rows_of(balanced) == [("payment_mode_summary",)]
 
 
 def test_quarantine_keeps_the_raw_fields(spark, example_dir, lake):
     run_quarantine_dropped_rows(spark, example_dir, lake.root)
     row = lake.read(QUARANTINE_TABLE).where(F.col("order_id") == "B-5").first()
-    assert (row.raw_order_date, row.raw_category, row.raw_quantity) == (
-        "2023-01-09",
-        "Pet Care",
-        "abc",
-    )
+    raw_fields = (row.raw_order_date, row.raw_category, row.raw_quantity)
+    assert raw_fields == ("2023-01-09", "Pet Care", "abc")
 
 
 def test_the_star_joins_back_to_silver(spark, odd_dir):

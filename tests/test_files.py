@@ -45,12 +45,14 @@ def records_by_hand(files: dict[int, str | None], feed) -> list[tuple]:
 
 def test_randomly_broken_csv_files_are_read_as_by_hand(spark, lake):
     chance = random.Random(7)
+    quoted = ",".join(f'"{name}"' for name in COMPANY_A.source_fields)
     headers = [
         HEADER,
         f"\N{BYTE ORDER MARK}\r\n{HEADER}",
-        f'x,"{HEADER.replace(",", chr(34) + "," + chr(34))}",region',
+        f"x,{quoted},region",
+        ",".join(reversed(COMPANY_A.source_fields)),
+        HEADER.upper(),
     ]
-    headers += [",".join(reversed(COMPANY_A.source_fields)), HEADER.upper()]
     pieces = [*"aab,,,", '"', '"', '""', "\n", "\r\n", "\r", " ", "\\", "é", "\N{LINE SEPARATOR}"]
     contents = [
         chance.choice(headers)
@@ -76,19 +78,15 @@ def test_each_rejected_csv_file_has_its_reason(spark, lake):
     }
     records, rejected = ingest_files(delivered(spark, contents), COMPANY_A, lake)
     assert records.isEmpty()
-    assert (
-        [row.rejection for row in rejected.orderBy("file_id").collect()] == list(contents.values())
-    )
+    reasons = [row.rejection for row in rejected.orderBy("file_id").collect()]
+    assert reasons == list(contents.values())
 
 
 def test_a_large_csv_file_with_a_huge_quoted_field(spark, lake):
     note = 'say ""hi"",\n' * 20_000
     content = "\n".join([HEADER, *[RECORD] * 20_000, f'A-2,,"{note}"'])
-    last = (
-        ingest_files(delivered(spark, [content]), COMPANY_A, lake)
-        .records.orderBy(F.desc("record_no"))
-        .first()
-    )
+    records, _ = ingest_files(delivered(spark, [content]), COMPANY_A, lake)
+    last = records.orderBy(F.desc("record_no")).first()
     assert (last.record_no, last.product_name) == (20_001, note.replace('""', '"'))
 
 
@@ -133,8 +131,6 @@ def test_anything_but_one_array_of_objects_is_rejected(spark, lake):
         "[{}][{}]",
         "[{},]",
         "<html>",
-    ]
-    contents += [
         '[{"qtySold": NaN}]',
         "[{'qtySold': 1}]",
         '[{"qtySold": 01}]',
@@ -204,15 +200,11 @@ def test_bulk_exports_bind_by_name_and_consolidate(spark, tmp_path):
         feed: read_bulk_export(spark, str(tmp_path / name), feed)
         for feed, name in zip(MERGED_FEEDS, ("a.csv", "b.json"))
     }
-    assert (
-        sorted(
-            rows_of(unify(feeds).select("order_id", "order_date", "product_name", "line_total_inr"))
-        )
-        == [
-            ("A-1", date(2023, 1, 5), 'Tea, "fine"\nloose', Decimal("20.00")),
-            ("B-1", date(2023, 1, 5), None, Decimal("373.50")),
-        ]
-    )
+    orders = unify(feeds).select("order_id", "order_date", "product_name", "line_total_inr")
+    assert sorted(rows_of(orders)) == [
+        ("A-1", date(2023, 1, 5), 'Tea, "fine"\nloose', Decimal("20.00")),
+        ("B-1", date(2023, 1, 5), None, Decimal("373.50")),
+    ]
 
 
 def test_a_split_export_keeps_the_order_of_its_records(spark, tmp_path):
@@ -227,11 +219,9 @@ def test_a_split_export_keeps_the_order_of_its_records(spark, tmp_path):
     with settings(
         spark, {"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.files.openCostInBytes": "1"}
     ):
-        rows = (
-            read_bulk_export(spark, str(tmp_path), COMPANY_A, multiline=False)
-            .orderBy("file_id", "row_no")
-        )
-        assert [int(row.order_id) for row in rows.collect()] == list(range(2000))
+        rows = read_bulk_export(spark, str(tmp_path), COMPANY_A, multiline=False)
+        in_order = rows.orderBy("file_id", "row_no").collect()
+    assert [int(row.order_id) for row in in_order] == list(range(2000))
 
 
 def test_a_broken_bulk_export_fails_the_job(spark, tmp_path):
@@ -253,10 +243,8 @@ def test_any_text_survives_the_csv_export(spark, tmp_path):
         return "".join(chance.choices(pieces, k=chance.randrange(5)))
 
     rows = [(text(), number, text()) for number in range(3000)]
-    table, folder = (
-        short_table(spark, rows, "first string, number int, last string"),
-        str(tmp_path / "export"),
-    )
+    table = short_table(spark, rows, "first string, number int, last string")
+    folder = str(tmp_path / "export")
     write_csv(table, folder, [F.col("number")])
     assert_same_rows(
         rows_of(read_csv(spark, folder, table.schema)),

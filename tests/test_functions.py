@@ -35,9 +35,8 @@ def number_texts() -> list[str | None]:
 
 def test_quantities_are_cut_toward_zero(spark, number_texts):
     numbers = map(by_hand.number, number_texts)
-    assert apply(spark, parse_quantity, number_texts) == [
-        None if n is None else int(n) for n in numbers
-    ]
+    expected = [None if n is None else int(n) for n in numbers]
+    assert apply(spark, parse_quantity, number_texts) == expected
 
 
 @pytest.mark.parametrize("rate", ["1", "83", "82.25", "0.0125", "1E+2"])
@@ -59,10 +58,8 @@ def test_absurd_exponents_neither_stall_nor_fail(spark):
     "layout", [dates.YEAR_FIRST, dates.DAY_FIRST, dates.MONTH_FIRST, dates.DateLayout("dmy", ".")]
 )
 def test_dates_are_read_strictly(spark, layout):
-    parts = (
-        [(str(year), "2", "29") for year in range(1660, 2280)]
-        + [(str(year), "12", "31") for year in range(1660, 2280)]
-    )
+    parts = [(str(year), "2", "29") for year in range(1660, 2280)]
+    parts += [(str(year), "12", "31") for year in range(1660, 2280)]
     parts += [
         ("2023", month, day)
         for month in ("0", "04", "4", "004", "13", "")
@@ -114,18 +111,15 @@ def test_division_rounds_the_exact_quotient(spark):
 def test_strip_removes_all_white_space_and_nothing_else(spark):
     spaces = {chr(code) for code in range(0x3100) if chr(code).isspace()} - set("\x1c\x1d\x1e\x1f")
     assert set(WHITE_SPACE) == spaces
-    texts = (
-        [f"{space}a b{space * 2}" for space in WHITE_SPACE] + ["é ", " é", "\x00a", *odd_rows.NAMES]
-    )
+    texts = [f"{space}a b{space * 2}" for space in WHITE_SPACE]
+    texts += ["é ", " é", "\x00a", *odd_rows.NAMES]
     assert apply(spark, strip, texts) == [text and text.strip(WHITE_SPACE) for text in texts]
 
 
 def test_labels_are_translated_by_exact_match(spark):
     labels = ["North", "north", "North ", None]
-    assert (
-        apply(spark, lambda label: translate(label, {"North": "N"}), labels)
-        == ["N", None, None, None]
-    )
+    translated = apply(spark, lambda label: translate(label, {"North": "N"}), labels)
+    assert translated == ["N", None, None, None]
     assert apply(spark, lambda label: translate(label, {}), labels) == [None] * 4
 
 

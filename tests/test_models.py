@@ -35,14 +35,8 @@ def test_price_index_is_the_least_squares_fit(spark, odd_dir):
             for row in rows
         ]
     )
-    fit = dict(
-        zip(
-            terms,
-            np.linalg.lstsq(
-                design.astype(float), [math.log(row["unit_price_inr"]) for row in rows]
-            )[0],
-        )
-    )
+    log_prices = [math.log(row["unit_price_inr"]) for row in rows]
+    fit = dict(zip(terms, np.linalg.lstsq(design.astype(float), log_prices)[0]))
     base = min(counts, key=lambda month: (-counts[month], month))
 
     result = price_index.run_monthly_price_index(spark, odd_dir).collect()
@@ -99,25 +93,16 @@ def test_categories_of_held_out_names_are_predicted(spark, data_dir):
     }
 
     result = categories.run_predict_unmapped_category(spark, data_dir).collect()
-    assert (
-        {row.product_name: row.known_category for row in result} == known
-        and len(result) == len(known)
-    )
+    assert sorted(row[:2] for row in result) == sorted(known.items())
     for row in result:
         held_out = "test" if len(row.product_name) % 5 == 0 else "train"
         assert row.split == (held_out if row.known_category else "predict")
-    assert {row.predicted_category for row in result} <= {
-        row.known_category for row in result if row.split == "train"
-    }
-    assert (
-        statistics.mean(
-            row.predicted_category == row.known_category for row in result if row.split == "test"
-        )
-        > 0.9
-    )
-    assert len({(row.product_name.lower(), row.predicted_category) for row in result}) == len(
-        {name.lower() for name in known}
-    )
+    taught = {row.known_category for row in result if row.split == "train"}
+    assert {row.predicted_category for row in result} <= taught
+    hits = [row.predicted_category == row.known_category for row in result if row.split == "test"]
+    assert statistics.mean(hits) > 0.9
+    by_lower_case = {(row.product_name.lower(), row.predicted_category) for row in result}
+    assert len(by_lower_case) == len({name.lower() for name in known})
 
 
 def test_only_train_names_teach_the_classifier(spark):
@@ -141,11 +126,8 @@ def test_only_train_names_teach_the_classifier(spark):
             "42": "",
         }
     )
-    assert (taught["chips"], taught["SOAP 2"], taught["42"]) == (
-        "Beverages",
-        "Home Care",
-        "Beverages",
-    )
+    assert taught["chips"] == taught["42"] == "Beverages"
+    assert taught["SOAP 2"] == "Home Care"
 
 
 def test_quantity_estimates_beat_the_median(spark, data_dir):
@@ -160,10 +142,8 @@ def test_quantity_estimates_beat_the_median(spark, data_dir):
     )
 
     result = quantities.run_estimate_missing_quantities(spark, data_dir).collect()
-    assert (
-        {(row.source_company, row.row_no, row.quantity) for row in result} == asked
-        and len(result) == len(asked)
-    )
+    assert len(result) == len(asked)
+    assert {(row.source_company, row.row_no, row.quantity) for row in result} == asked
     assert all(math.isfinite(row.estimated_quantity) for row in result)
     held_out = [row for row in result if row.split == "test"]
     error = sum(abs(row.estimated_quantity - row.quantity) for row in held_out)
@@ -263,7 +243,5 @@ def test_each_distinct_profile_gets_a_segment_while_there_are_enough(spark, patt
             for n, month in enumerate(months)
         ],
     )
-    assert (
-        {row.segment for row in seasons.season_segments(sales, min_rows=1).collect()}
-        == set(range(patterns))
-    )
+    segmented = seasons.season_segments(sales, min_rows=1).collect()
+    assert {row.segment for row in segmented} == set(range(patterns))
