@@ -22,7 +22,10 @@ def parse_number(text: Column, places: int = MAX_PRECISION - WHOLE_DIGITS) -> Co
     """``text`` as a decimal with ``places`` decimal places, or null if it is no number."""
     # Rescaling a decimal such as 1e-999999999 takes minutes, so doubles sort those out.
     vanishing = F.abs(text.cast("double")) < 10.0**-MAX_PRECISION
-    safe_text = F.when(vanishing, "0").otherwise(text)
+    # The cast would round surplus places, perhaps up to a whole number or a tie. A final 1 in
+    # their stead keeps the number on its side of both.
+    surplus = rf"(?<=\.\d{{{places - 1}}})\d0*+[1-9]\d*+ *+\z"
+    safe_text = F.when(vanishing, "0").otherwise(F.regexp_replace(text, surplus, "1"))
     number = safe_text.try_cast(T.DecimalType(WHOLE_DIGITS + places, places))
     return F.when(text.rlike(_NUMBER), number)
 

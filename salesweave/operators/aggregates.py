@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesweave.functions.numbers import percentage
+from salesweave.sources.scratch import stage
 
 
 def drop_missing(rows: DataFrame, *columns: str) -> DataFrame:
@@ -23,8 +24,10 @@ def summarize(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFr
 def with_share_of_total(rows: DataFrame, amount: str, name: str) -> DataFrame:
     """Add each row's ``amount`` in percent of the sum over all rows; null if that is 0.
 
-    The sum is a scalar subquery, so the rows are never gathered into one window.
+    The sum is a scalar subquery over the staged rows, so they are computed once and never gathered
+    into one window.
     """
+    rows = stage(rows)
     total = rows.agg(F.sum(amount)).scalar()
     share = percentage(F.col(amount), F.col("_total"))
     return rows.select("*", total.alias("_total")).withColumn(name, share).drop("_total")

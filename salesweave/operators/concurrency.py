@@ -23,12 +23,12 @@ def side_by_side(
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Stored ``rows`` dealt over all cores by a distinct ``key``, if they lie in fewer files.
+    """``rows`` dealt over all cores by a distinct ``key``, if they lie in fewer files.
 
     Use it before work that costs far more than moving its input, such as parsing. A large table
-    has files enough and is left where it is, and so is a stream.
+    has files enough and is left where it is. A stream's batch rarely has, so a stream is dealt.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or len(rows.inputFiles()) >= cores:
+    if not rows.isStreaming and len(rows.inputFiles()) >= cores:
         return rows
     return rows.repartition(cores, key)

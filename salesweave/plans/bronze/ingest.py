@@ -28,7 +28,7 @@ def outcome() -> Column:
 
 
 def ingest_files(files: DataFrame, feed: Feed, lake: Lake) -> Ingested:
-    """Parse delivered files, once and without a shuffle, into the feed's bronze table."""
+    """Parse delivered files, each of them once, into the feed's bronze table."""
     parsed = explode_records(files, feed).select("*", outcome())
     stored = lake.write(f"bronze/{feed.name}", parsed, partition_by=[OUTCOME])
     accepted = F.col(OUTCOME) == "accepted"

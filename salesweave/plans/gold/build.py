@@ -11,8 +11,8 @@ from salesweave.operators.aggregates import union_all
 from salesweave.operators.concurrency import side_by_side
 from salesweave.plans.gold import tables
 from salesweave.plans.gold.tables import DIMENSIONS, GOLD_TABLES, GoldTable
-from salesweave.plans.silver.consolidate import SILVER_TABLE, read_silver
-from salesweave.plans.silver.unify import silver_rows
+from salesweave.plans.silver.stored import read_silver
+from salesweave.plans.silver.unify import lake_with_silver
 from salesweave.sources.csv_export import write_csv
 from salesweave.sources.lake import Lake
 from salesweave.sources.scratch import stage
@@ -58,13 +58,6 @@ def describe_gold(stored: dict[GoldTable, DataFrame]) -> DataFrame:
     return union_all([describe(table, rows) for table, rows in stored.items()])
 
 
-def lake_with_silver(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> Lake:
-    """A lake whose silver table has just been built from both companies' loaded records."""
-    lake = Lake(spark, lake_dir)
-    lake.write(SILVER_TABLE, silver_rows(spark, data_dir))
-    return lake
-
-
 def run_build_gold(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Build and export all gold tables, and say what each one holds."""
     return describe_gold(build_gold(lake_with_silver(spark, data_dir, lake_dir)))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from salesweave.functions.measures import sum_count, sum_money
 from salesweave.operators.aggregates import union_all
-from salesweave.plans.gold.build import build_gold, lake_with_silver
+from salesweave.plans.gold.build import build_gold
 from salesweave.plans.gold.tables import GOLD_TABLES, GoldTable, with_month
-from salesweave.plans.silver.consolidate import read_silver
+from salesweave.plans.silver.stored import read_silver
+from salesweave.plans.silver.unify import lake_with_silver
 from salesweave.sources.lake import Lake
 
 

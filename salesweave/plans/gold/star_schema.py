@@ -11,8 +11,8 @@ from salesweave.functions.dates import month_key
 from salesweave.operators.aggregates import union_all
 from salesweave.operators.concurrency import side_by_side
 from salesweave.operators.joins import lookup_join
-from salesweave.plans.gold.build import lake_with_silver
-from salesweave.plans.silver.consolidate import read_silver
+from salesweave.plans.silver.stored import read_silver
+from salesweave.plans.silver.unify import lake_with_silver
 from salesweave.schema import RANKED_PRODUCT, SILVER_COLUMNS
 from salesweave.sources.lake import Lake
 

@@ -12,7 +12,7 @@ from salesweave.plans.silver.unify import conformed_rows, with_line_total
 from salesweave.schema import SILVER_COLUMNS
 from salesweave.sources.keyed_table import KeyedTable
 from salesweave.sources.lake import Lake
-from salesweave.sources.scratch import stage_apart
+from salesweave.sources.scratch import stage_apart, staging_scope
 
 MERGED_SILVER_TABLE = "silver/merged_sales"
 _RECORD = ("source_company", "file_id", "row_no")
@@ -39,8 +39,9 @@ def merge_monthly_batches(conformed: DataFrame, silver: KeyedTable) -> None:
     batch = month_key("landed_at")
     due = candidates(conformed.where(~batch.isin(silver.merged_batches())), batch.alias("batch"))
     silver.create(due.drop("batch"))
-    for name, rows in stage_apart(due, "batch").items():
-        silver.merge(rows, name)
+    with staging_scope():
+        for name, rows in stage_apart(due, "batch").items():
+            silver.merge(rows, name)
 
 
 def merge_files(conformed: DataFrame, silver: KeyedTable, batch: str) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesweave.operators.concurrency import side_by_side
-from salesweave.plans.gold.build import build_gold, lake_with_silver
+from salesweave.plans.gold.build import build_gold
 from salesweave.plans.gold.tables import GOLD_TABLES, REGION_PERFORMANCE
-from salesweave.plans.silver.consolidate import SILVER_TABLE
+from salesweave.plans.silver.stored import SILVER_TABLE
+from salesweave.plans.silver.unify import lake_with_silver
 from salesweave.sources.lake import Lake
 from salesweave.sources.tables import short_table
 from salesweave.sources.warehouse import Warehouse

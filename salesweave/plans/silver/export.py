@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from salesweave.operators.joins import lookup_join
 from salesweave.operators.ordered_groups import with_running_sums
 from salesweave.operators.ranking import nulls_last
-from salesweave.plans.silver.consolidate import SILVER_TABLE, read_silver
-from salesweave.plans.silver.unify import silver_rows
+from salesweave.plans.silver.stored import read_silver
+from salesweave.plans.silver.unify import lake_with_silver
 from salesweave.schema import SILVER_COLUMNS, SILVER_SCHEMA
 from salesweave.sources.csv_export import read_csv, write_csv
 from salesweave.sources.lake import Lake
@@ -51,7 +51,6 @@ def run_export_silver_csv(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Export both companies' silver rows, and return what the files hold."""
-    lake = Lake(spark, lake_dir)
-    lake.write(SILVER_TABLE, silver_rows(spark, data_dir))
+    lake = lake_with_silver(spark, data_dir, lake_dir)
     export_silver(lake)
     return read_silver_export(lake)

@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from salesweave.functions.money import line_total
 from salesweave.operators.ranking import keep_first
 from salesweave.plans.silver.clean import PRECEDENCE, conform_all, usable
+from salesweave.plans.silver.stored import SILVER_TABLE, read_silver
 from salesweave.schema import SILVER_COLUMNS
+from salesweave.sources.lake import Lake
 from salesweave.sources.scratch import stage
-from salesweave.sources.tables import RawFeeds, read_feeds
+from salesweave.sources.tables import RawFeeds, has_feeds, read_feeds
 
 
 def with_line_total(rows: DataFrame) -> DataFrame:
@@ -34,10 +36,23 @@ def conformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both companies' silver rows as a plan, for a job that reads them once."""
+    """Both companies' silver rows as a plan, for a job that reads them once.
+
+    In place of raw tables, ``data_dir`` may hold a lake, whose stored silver table is then read.
+    """
+    lake = Lake(spark, data_dir)
+    if lake.has(SILVER_TABLE) and not has_feeds(spark, data_dir):
+        return read_silver(lake)
     return unify(read_feeds(spark, data_dir))
 
 
 def staged_silver_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``columns`` of the silver rows, computed once for a job that reads them several times."""
     return stage(silver_rows(spark, data_dir).select(*columns))
+
+
+def lake_with_silver(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> Lake:
+    """A lake whose silver table has just been built from both companies' loaded records."""
+    lake = Lake(spark, lake_dir)
+    lake.write(SILVER_TABLE, unify(read_feeds(spark, data_dir)))
+    return lake

@@ -8,16 +8,14 @@ from pyspark.sql import functions as F
 from salesweave.functions.measures import sales_totals, total_revenue_inr
 from salesweave.operators.aggregates import drop_missing, summarize, with_share_of_total
 from salesweave.operators.ranking import highest_first, top_k
-from salesweave.plans.gold.build import lake_with_silver
 from salesweave.plans.gold.tables import MONTHLY_REVENUE, TOP_PRODUCTS, GoldTable, product_totals
 from salesweave.plans.reports.reports import sales_overview
-from salesweave.plans.silver.consolidate import read_silver
 from salesweave.plans.silver.export import chronological
 from salesweave.plans.silver.report import quality_by_feed, transform_report
-from salesweave.plans.silver.unify import conformed_rows, silver_rows
+from salesweave.plans.silver.stored import read_silver
+from salesweave.plans.silver.unify import conformed_rows, lake_with_silver, silver_rows
 from salesweave.sources.csv_export import read_csv, write_csv
 from salesweave.sources.lake import Lake
-from salesweave.sources.scratch import stage
 
 _ROW_COUNTS = ("raw_rows", "cleaned_rows", "duplicates_dropped", "final_rows")
 
@@ -75,7 +73,7 @@ def run_avg_order_value(
 
 def run_share_of_total(spark: SparkSession, data_dir: str, column: str = "region") -> DataFrame:
     """The revenue of each value of ``column``, and its share of all of them."""
-    revenue = stage(summarize(silver_rows(spark, data_dir), [column], total_revenue_inr()))
+    revenue = summarize(silver_rows(spark, data_dir), [column], total_revenue_inr())
     return with_share_of_total(revenue, "total_revenue_inr", "pct_of_total_revenue")
 
 

@@ -1,5 +1,7 @@
 """Marker files and folder listings on any file system that Spark can read."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -52,14 +54,23 @@ def make(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
-def make_temporary(spark: SparkSession, folder: str) -> None:
-    """Make a new folder that lasts until the application ends. An existing path is refused."""
+def make_temporary(spark: SparkSession, folder: str) -> Callable[[], None]:
+    """Make a new folder that lasts until the application ends or the returned function is called.
+
+    An existing path is refused, so only what is made here is ever removed.
+    """
     system, location = _locate(spark, folder)
     if system.exists(location):
         raise FileExistsError(folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
 
+    def release() -> None:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+    return release
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

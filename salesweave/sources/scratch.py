@@ -1,6 +1,9 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,8 @@ from salesweave.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_current_scope: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
@@ -35,9 +40,22 @@ def stage_apart(rows: DataFrame, column: str) -> dict[str, DataFrame]:
     return {name.removeprefix(prefix): reader.parquet(f"{folder}/{name}") for name in parts}
 
 
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Free the tables that this thread stages inside the block when it ends.
+
+    A stream never ends its application, so each of its batches runs in such a block.
+    """
+    with ExitStack() as scope:
+        scope.callback(_current_scope.reset, _current_scope.set(scope))
+        yield
+
+
 def _write_temporary(rows: DataFrame, *partition_by: str) -> str:
     folder = scratch_folder(rows.sparkSession, "stage")
-    folders.make_temporary(rows.sparkSession, folder)
+    release = folders.make_temporary(rows.sparkSession, folder)
+    if scope := _current_scope.get():
+        scope.callback(release)
     rows.write.parquet(folder, mode="append", partitionBy=list(partition_by))
     return folder
 

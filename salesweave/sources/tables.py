@@ -43,6 +43,12 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "product_catalog")
 
 
+def has_feeds(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the folder holds loaded records of either company."""
+    paths = [table_path(data_dir, f"{feed.name}_sales") for feed in MERGED_FEEDS]
+    return any(folders.exists(spark, path) for path in paths)
+
+
 def read_feeds(
     spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = MERGED_FEEDS
 ) -> RawFeeds:

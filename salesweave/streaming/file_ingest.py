@@ -31,9 +31,9 @@ _SCHEMA = StructType(
 def start_file_ingest(
     deliveries: dict[Feed, DataFrame], lake: Lake, every: str | None = None
 ) -> StreamingQuery:
-    """Parse and clean streams of delivered files, without state or a shuffle.
+    """Parse and clean streams of delivered files, from tables or ``stream_delivery_folder``.
 
-    Spark's file sink logs what it has written, so readers never see a record twice.
+    There is no state. Spark's file sink logs what it has written, so no record is read twice.
     """
     conformed = [
         conform(explode_records(files, feed), feed, keep=["record_no", "file_name", "rejection"])

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from salesweave.feeds import MERGED_FEEDS, Feed
 from salesweave.operators.concurrency import side_by_side
 from salesweave.sources.lake import Lake
+from salesweave.sources.scratch import staging_scope
 from salesweave.sources.tables import RawFeeds, read_table, table_path
 
 
@@ -53,8 +54,12 @@ def start_batches(
     every: str | None,
 ) -> StreamingQuery:
     """Hand each batch to ``apply`` under a name that stays the same when it is tried again."""
-    writer = resumable(stream, lake, name, every)
-    return writer.foreachBatch(lambda rows, number: apply(rows, f"stream-{number:010}")).start()
+
+    def apply_batch(rows: DataFrame, number: int) -> None:
+        with staging_scope():
+            apply(rows, f"stream-{number:010}")
+
+    return resumable(stream, lake, name, every).foreachBatch(apply_batch).start()
 
 
 def start_aggregate(

@@ -11,17 +11,14 @@ from pyspark.sql import functions as F
 from salesweave.errors import FeedError, IntegrityError, MissingInputError, ParameterError
 from salesweave.feeds import COMPANY_A, COMPANY_B, COMPANY_C
 from salesweave.plans.gold import build, star_schema, tables
+from salesweave.plans.gold.cube import run_sales_cube
 from salesweave.plans.gold.reconciliation import reconcile_gold
 from salesweave.plans.quality.quarantine import QUARANTINE_TABLE, run_quarantine_dropped_rows
-from salesweave.plans.silver.consolidate import (
-    SILVER_TABLE,
-    consolidate,
-    read_silver,
-    run_unified_sales,
-)
+from salesweave.plans.silver.consolidate import consolidate, run_unified_sales
 from salesweave.plans.silver.export import SILVER_EXPORT, export_silver
 from salesweave.plans.silver.label_maps import run_onboard_third_company
 from salesweave.plans.silver.report import REPORT_TABLE
+from salesweave.plans.silver.stored import SILVER_TABLE, read_silver
 from salesweave.plans.silver.unify import silver_rows, unify
 from salesweave.sources.lake import Lake
 from salesweave.sources.tables import read_feeds
@@ -102,6 +99,19 @@ def test_tables_built_together_equal_their_own_definition(built, example_dir, ta
     assert_matches_sql(built.read(table.stored_as), example_dir, table.name)
 
 
+def test_an_analysis_can_start_from_the_stored_table(spark, built, example_dir):
+    assert_matches_sql(run_sales_cube(spark, built.root), example_dir, "sales_cube")
+    with pytest.raises(MissingInputError, match="company_a_sales"):
+        build.run_monthly_revenue(spark, built.root, built.root)
+    assert built.has(SILVER_TABLE)
+
+
+def test_raw_tables_go_before_a_stored_table_beside_them(spark, tmp_path):
+    data_dir = write_tables(tmp_path, company_a_sales=[a_row(1, "fresh")])
+    Lake(spark, data_dir).write(SILVER_TABLE, silver(spark, [{"order_id": "stale"}]))
+    assert rows_of(silver_rows(spark, data_dir).select("order_id")) == [("fresh",)]
+
+
 def test_an_export_of_many_files_is_ordered_by_their_names(spark, odd_dir, lake, as_if_large):
     lake.write(SILVER_TABLE, silver_rows(spark, odd_dir))
     export_silver(lake)

@@ -19,8 +19,9 @@ from salesweave.plans.bronze.ingest import (
 )
 from salesweave.plans.silver.unify import unify
 from salesweave.sources.csv_export import read_csv, write_csv
-from salesweave.sources.feed_files import read_bulk_export
+from salesweave.sources.feed_files import read_bulk_export, stream_delivery_folder
 from salesweave.sources.tables import short_table
+from salesweave.streaming.file_ingest import read_ingested, start_file_ingest
 from tests import by_hand
 from tests.support import LANDED, assert_same_rows, raw_rows, rows_of, settings
 
@@ -185,6 +186,18 @@ def test_a_folder_of_deliveries_is_numbered_by_path(lake, tmp_path):
     assert rows_of(rejected.select("file_id", "file_name")) == [(12, "c.csv")]
 
 
+def test_files_are_picked_up_once_as_they_land_in_a_folder(spark, lake, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, content in (("1.csv", f"{HEADER}\n{RECORD}"), ("2.csv", "no header")):
+        (inbox / name).write_text(content)
+        deliveries = {COMPANY_A: stream_delivery_folder(spark, str(inbox))}
+        start_file_ingest(deliveries, lake).awaitTermination()
+    records, rejected = read_ingested(lake)
+    assert rows_of(records.select("record_no", "order_id", "quantity")) == [(1, "A-1", 2)]
+    assert rows_of(rejected.select("file_name")) == [("2.csv",)]
+
+
 def test_bulk_exports_bind_by_name_and_consolidate(spark, tmp_path):
     reordered = "\n".join(
         ",".join(reversed(line.split(",")))

@@ -49,6 +49,13 @@ def test_prices_are_converted_exactly_and_rounded_once(spark, number_texts, rate
     assert apply(spark, lambda text: price_in_inr(text, as_column), number_texts) == expected
 
 
+def test_places_beyond_any_decimal_still_decide(spark):
+    nines, zeros = "9" * 50, "0" * 50
+    assert apply(spark, parse_quantity, [f"0.{nines}", f"-9999999.{nines} "]) == [0, -9999999]
+    prices = apply(spark, price_in_inr, [f"1.005{zeros}1", f"1.005{zeros}", f"1.014{nines}"])
+    assert prices == [Decimal("1.01"), Decimal("1.00"), Decimal("1.01")]
+
+
 def test_absurd_exponents_neither_stall_nor_fail(spark):
     texts = ["1e-999999999", "0e999999999", "1e999999999", "1e-99999999999999999999"]
     assert apply(spark, parse_quantity, texts) == [0, 0, None, 0]

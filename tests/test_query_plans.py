@@ -14,6 +14,7 @@ from salesweave.plans.silver.exchange_rates import run_convert_at_daily_rates
 from salesweave.plans.silver.unify import silver_rows
 from salesweave.sources.feed_files import explode_records
 from salesweave.sources.keyed_table import KeyedTable
+from salesweave.sources.scratch import stage
 from salesweave.sources.tables import read_files
 
 
@@ -55,13 +56,14 @@ def test_daily_rates_are_joined_by_equality(spark, odd_dir):
     assert "BroadcastHashJoin" in plan and not re.search("NestedLoop|Cartesian|SortMergeJoin", plan)
 
 
-def test_a_csv_file_is_split_into_records_once(spark, odd_dir):
-    plan = plan_of(explode_records(read_files(spark, odd_dir, COMPANY_A), COMPANY_A))
-    assert (
-        plan.count("regexp_extract_all(content") == 1
-        and shuffles(plan) == 0
-        and "Python" not in plan
-    )
+def test_csv_files_are_split_once_and_moved_only_to_fill_idle_cores(spark, odd_dir):
+    in_one_file = read_files(spark, odd_dir, COMPANY_A)
+    cores = spark.sparkContext.defaultParallelism
+    copies = in_one_file.withColumn("file_id", F.explode(F.lit(list(range(cores)))))
+    for files, expected in ((in_one_file, 1), (stage(copies.repartition(cores)), 0)):
+        plan = plan_of(explode_records(files, COMPANY_A))
+        assert plan.count("regexp_extract_all(content") == 1
+        assert shuffles(plan) == expected and "Python" not in plan
 
 
 def test_a_merge_shuffles_only_the_batch(spark, tmp_path):

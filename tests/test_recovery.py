@@ -15,7 +15,7 @@ from salesweave.plans.incremental.totals import run_incremental_gold_refresh
 from salesweave.sources import folders
 from salesweave.sources.keyed_table import KeyedTable
 from salesweave.sources.running_table import RunningTable
-from salesweave.sources.scratch import SHARED_FOLDER_SETTING, stage
+from salesweave.sources.scratch import SHARED_FOLDER_SETTING, stage, staging_scope
 from salesweave.sources.tables import read_sales, short_table
 from salesweave.streaming import collisions, monitoring, sales
 from tests.support import (
@@ -214,3 +214,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
     )
     with pytest.raises(FileExistsError):
         folders.make_temporary(spark, str(tmp_path))
+
+
+def test_a_scope_frees_only_what_was_staged_inside_it(spark):
+    def is_stored(path: str) -> bool:
+        return folders.exists(spark, path)
+
+    before = stage(spark.range(1)).inputFiles()
+    with staging_scope():
+        inside = stage(spark.range(1)).inputFiles()
+        assert all(map(is_stored, inside))
+    after = stage(spark.range(1)).inputFiles()
+    assert all(map(is_stored, before + after)) and not any(map(is_stored, inside))
