@@ -108,10 +108,10 @@ def grid_join(
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that would fill more than one task, with ``shards``; None if there is none.
+    """The keys that would fill more than half a task, with ``shards``; None if there is none.
 
-    They are estimated from a sample, which decides how work is dealt but never a result. Fewer
-    keys than there are tasks can each exceed one task's share, so the result is broadcast.
+    They are estimated from a sample, which decides how work is dealt but never a result. There are
+    fewer than two such keys per task, so the result is broadcast.
     """
     tasks = _shuffle_tasks(rows.sparkSession)
     least_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
@@ -122,13 +122,21 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     hot = stage(
         counts.where(F.col("count") >= least_rows * fraction)
         .select(*keys, tasks_filled.alias("tasks_filled"))
-        .where(F.col("tasks_filled") > 1)
+        .where(F.col("tasks_filled") > 0.5)
         # Shards meet other keys and each other in a task, so each is only a quarter of one.
         .select(*keys, F.ceil(F.col("tasks_filled") * 4).alias("shards"))
     )
     return None if hot.isEmpty() else F.broadcast(hot)
 
 
+def split_off_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the keys that a plain window can take, and those of the hot keys, if any."""
+    hot = find_hot_keys(rows, keys)
+    if hot is None:
+        return rows, None
+    return join_on(rows, hot, keys, "anti"), join_on(rows, hot, keys, "semi")
+
+
 def size_in_memory(rows: DataFrame) -> int:
     """The bytes that ``rows`` take uncompressed, measured over all of them; 0 if there are none."""
     width = F.lit(8 + 16 * len(rows.columns))

@@ -3,15 +3,34 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesweave.operators.aggregates import drop_missing
+from salesweave.operators.joins import join_on, split_off_hot_keys
 from salesweave.operators.ordered_groups import with_running_sums
 
 _HALF = Decimal("0.5")
 
 
+def with_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The rows that have a ``value``, with the number of their key's ``values`` and the ``median``.
+
+    Ordinary keys take one shuffle. The rows of hot keys, such as a best seller, stay where they
+    are, and the medians of those few keys are broadcast to them. ``rows`` is read several times.
+    """
+    ordinary, hot = split_off_hot_keys(drop_missing(rows, value), keys)
+    group = Window.partitionBy(*keys).orderBy(value)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    middle = F.when(_holds_middle(F.col("_rank"), F.lit(1), F.col("values")), F.col(value))
+    ranks = {"_rank": F.row_number().over(group), "values": F.count("*").over(whole)}
+    median = (F.min(middle).over(whole) + F.max(middle).over(whole)) * _HALF
+    judged = ordinary.withColumns(ranks).withColumn("median", median).drop("_rank")
+    if hot is None:
+        return judged
+    return judged.unionByName(join_on(hot, F.broadcast(exact_median(hot, keys, value)), keys))
+
+
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key, the number of non-null ``values`` and their ``median``.
 
@@ -20,10 +39,9 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """
     counts = drop_missing(rows, value).groupBy(*keys, value).count()
     ranked = with_running_sums(counts, [value], {"rank": F.col("count")}, keys)
-    last_rank, size = F.col("rank"), F.col("rank_in_all")
-    holds_middle = (last_rank * 2 >= size) & ((last_rank - F.col("count")) * 2 <= size)
+    size = F.col("rank_in_all")
     return (
-        ranked.where(holds_middle)
+        ranked.where(_holds_middle(F.col("rank"), F.col("count"), size))
         .groupBy(*keys)
         .agg(F.max(size).alias("values"), ((F.min(value) + F.max(value)) * _HALF).alias("median"))
     )
@@ -34,3 +52,8 @@ def array_median(values: Column) -> Column:
     ordered, size = F.sort_array(values), F.size(values)
     lower, upper = F.get(ordered, F.shiftright(size - 1, 1)), F.get(ordered, F.shiftright(size, 1))
     return (lower + upper) * _HALF
+
+
+def _holds_middle(last_rank: Column, count: Column, size: Column) -> Column:
+    """Whether the ``count`` values up to ``last_rank`` include a middle one of ``size`` values."""
+    return (last_rank * 2 >= size) & ((last_rank - count) * 2 <= size)

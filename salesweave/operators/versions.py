@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesweave.operators.joins import find_hot_keys, join_on
+from salesweave.operators.joins import split_off_hot_keys
 from salesweave.operators.ordered_groups import cut_into_slices, with_neighbour, with_position
 from salesweave.sources.scratch import stage
 
@@ -19,12 +19,10 @@ def version_history(
     take one shuffle. Hot keys, such as a placeholder id, are cut into slices.
     """
     states = rows.select(*keys, *order, F.struct(*values).alias("state"))
-    hot = find_hot_keys(rows, keys)
-    if hot is None:
-        history = _in_windows(states, keys, order)
-    else:
-        ordinary = _in_windows(join_on(states, hot, keys, "anti"), keys, order)
-        history = ordinary.unionByName(_in_slices(join_on(states, hot, keys, "semi"), keys, order))
+    ordinary, hot = split_off_hot_keys(states, keys)
+    history = _in_windows(ordinary, keys, order)
+    if hot is not None:
+        history = history.unionByName(_in_slices(hot, keys, order))
     valid_from = F.col(order[0]).alias("valid_from")
     return history.select(*keys, "state.*", "version_no", valid_from, "valid_to")
 

@@ -12,7 +12,7 @@ from salesweave.functions.measures import sum_money
 from salesweave.operators.aggregates import drop_missing, summarize
 from salesweave.operators.median import array_median
 from salesweave.plans.silver.unify import silver_rows
-from salesweave.schema import MONEY_TOTAL, PRODUCT
+from salesweave.schema import MONEY_TOTAL, NAME_FIRST, PRODUCT
 
 
 def rolling_revenue(sales: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def rolling_revenue(sales: DataFrame) -> DataFrame:
         F.sum("quantity").alias("units_sold"),
         sum_money("line_total_inr").alias("revenue_inr"),
     )
-    by_day = Window.partitionBy("product_name", "source_company").orderBy("day")
+    by_day = Window.partitionBy(*NAME_FIRST).orderBy("day")
 
     def trailing(length: int) -> Column:
         total = F.sum("revenue_inr").over(by_day.rangeBetween(1 - length, 0))

@@ -1,8 +1,10 @@
 """The few segments of the business that best explain a month's change in revenue."""
 
+from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,16 +13,26 @@ from salesweave.errors import require_positive
 from salesweave.functions.dates import first_day
 from salesweave.functions.measures import sum_money
 from salesweave.functions.numbers import percentage
+from salesweave.operators.joins import lookup_join
 from salesweave.plans.silver.unify import silver_rows
 from salesweave.schema import MONEY_TOTAL
 from salesweave.sources.scratch import stage
 
-DIMENSIONS = ("source_company", "category", "region", "payment_mode", "product_name")
+LABELS = ("source_company", "category", "region", "payment_mode")
+DIMENSIONS = (*LABELS, "product_name")
 EVERYTHING_ELSE = "everything else"
 
 # Each condition multiplies a segment's score by this, so that simpler segments are preferred.
 _SIMPLICITY = 0.85
-_ANY_VALUE = (1 << len(DIMENSIONS)) - 1
+_REVENUES = ("previous", "current")
+
+# The value that a segment requires of each dimension that it fixes.
+_Fixed = dict[str, str | None]
+
+
+class _Segment(NamedTuple):
+    score: float
+    fixed: _Fixed
 
 
 def explain_revenue_change(
@@ -34,14 +46,14 @@ def explain_revenue_change(
     doubled comes first. Segments are chosen one by one, each among the sales that the earlier
     ones left. No sale is thus counted twice, and the rows add up to the month's change exactly.
 
-    The orders are read once. Each choice is one aggregation of their totals and returns one row.
+    The orders are read once. Each choice aggregates their totals and returns one row.
     """
     require_positive("segments", segments)
     require_positive("conditions", conditions)
-    cells = stage(_monthly_cells(sales, month))
+    cells = stage(_with_product_weights(stage(_monthly_cells(sales, month))))
 
-    chosen, unexplained = [], cells
-    while len(chosen) < segments and (best := _most_unusual(unexplained, conditions)):
+    chosen, unexplained, score = [], cells, _score()
+    while len(chosen) < segments and (best := _most_unusual(unexplained, conditions, score)):
         chosen.append(best)
         unexplained = unexplained.where(~_holds(best))
 
@@ -72,42 +84,69 @@ def _monthly_cells(sales: DataFrame, month: str) -> DataFrame:
     )
 
 
-def _most_unusual(cells: DataFrame, conditions: int) -> dict[str, str | None] | None:
-    """The fixed values of the segment with the highest score; None if all move together."""
-    sets = [
-        list(fixed) for size in range(1, conditions + 1) for fixed in combinations(DIMENSIONS, size)
-    ]
-    sums = [F.sum(name).cast("double").alias(name) for name in ("previous", "current")]
-    candidates = cells.groupingSets(sets, *DIMENSIONS).agg(F.grouping_id().alias("free"), *sums)
-    candidates = candidates.select("*", cells.agg(F.struct(*sums)).scalar().alias("all"))
+def _with_product_weights(cells: DataFrame) -> DataFrame:
+    """Add all the money that each cell's product moved, which no segment of it can exceed."""
+    weight = F.sum(F.abs("previous") + F.abs("current")).cast("double").alias("weight")
+    return lookup_join(cells, cells.groupBy("product_name").agg(weight), ["product_name"])
 
-    previous, current = F.col("previous"), F.col("current")
-    other_previous, other_current = F.col("all.previous") - previous, F.col("all.current") - current
-    size = F.abs(previous) + F.abs(current)
-    other_size = F.abs(other_previous) + F.abs(other_current)
-    contrast = F.try_divide(
-        F.pow(current * other_previous - previous * other_current, 2), size * other_size
-    )
-    # With nothing to compare with in one of the months, the largest movers explain the most.
-    one_sided = (F.col("all.previous") == 0) | (F.col("all.current") == 0)
-    score = F.when(one_sided, F.abs(current - previous)).otherwise(contrast)
-    score *= F.pow(F.lit(_SIMPLICITY), F.bit_count(F.lit(_ANY_VALUE) - F.col("free")))
 
+def _most_unusual(cells: DataFrame, conditions: int, score: Column) -> _Fixed:
+    """The fixed values of the segment with the highest score; none if all move together.
+
+    Nearly all segments name a product. So the best one that names none is found first, and then
+    only those products are tried whose weight could let them beat it.
+    """
+    whole = cells.agg(*(sum_money(name).cast("double").alias(name) for name in _REVENUES)).first()
+    subsets = [list(some) for size in range(conditions + 1) for some in combinations(LABELS, size)]
+    by_labels = cells.groupBy(*LABELS).agg(*(F.sum(name).alias(name) for name in _REVENUES))
+    best = _best_segment(by_labels, LABELS, subsets[1:], whole, score)
+
+    weight, larger_month = F.col("weight"), max(map(abs, whole))
+    ceiling = weight * (weight + larger_month) if all(whole) else weight
+    with_product = [[*some, "product_name"] for some in subsets if len(some) < conditions]
+    contenders = cells.where(ceiling >= best.score)
+    rival = _best_segment(contenders, DIMENSIONS, with_product, whole, score)
+    return rival.fixed if rival.score > best.score else best.fixed
+
+
+def _best_segment(
+    cells: DataFrame, dimensions: Sequence[str], sets: list[list[str]], whole: Row, score: Column
+) -> _Segment:
+    """The best of the segments that fix one of ``sets``. It fixes nothing if none scores."""
+    candidates = cells.groupingSets(sets, *dimensions).agg(
+        F.grouping_id().alias("free"),
+        (len(dimensions) - F.bit_count(F.grouping_id())).alias("conditions"),
+        *(F.sum(name).cast("double").alias(name) for name in _REVENUES),
+        *(F.lit(whole[name]).alias(f"all_{name}") for name in _REVENUES),
+    )
     scored = candidates.withColumn("score", score).where(F.col("score") > 0)
-    best = scored.orderBy(F.desc("score"), "free", *DIMENSIONS).first()
-    return best and _fixed_values(best)
+    best = scored.orderBy(F.desc("score"), "free", *dimensions).first()
+    if best is None:
+        return _Segment(0.0, {})
+    bits = format(best.free, f"0{len(dimensions)}b")
+    fixed = {name: best[name] for name, bit in zip(dimensions, bits) if bit == "0"}
+    return _Segment(best.score, fixed)
 
 
-def _fixed_values(candidate: Row) -> dict[str, str | None]:
-    bits = format(candidate.free, f"0{len(DIMENSIONS)}b")
-    return {name: candidate[name] for name, bit in zip(DIMENSIONS, bits) if bit == "0"}
+def _score() -> Column:
+    """How unusual a segment is, from its revenues and those of all sales that are left."""
+    previous, current = F.col("previous"), F.col("current")
+    other_previous, other_current = F.col("all_previous") - previous, F.col("all_current") - current
+    size = F.abs(previous) + F.abs(current)
+    other_size = F.abs(other_previous) + F.abs(other_current)
+    imbalance = current * other_previous - previous * other_current
+    contrast = F.try_divide(F.pow(imbalance, 2), size * other_size)
+    # With nothing to compare with in one of the months, the largest movers explain the most.
+    one_sided = (F.col("all_previous") == 0) | (F.col("all_current") == 0)
+    unusual = F.when(one_sided, F.abs(current - previous)).otherwise(contrast)
+    return unusual * F.pow(F.lit(_SIMPLICITY), F.col("conditions"))
 
 
-def _holds(fixed: dict[str, str | None]) -> Column:
+def _holds(fixed: _Fixed) -> Column:
     return reduce(and_, (F.col(name).eqNullSafe(value) for name, value in fixed.items()))
 
 
-def _label(position: int, fixed: dict[str, str | None]) -> Column:
+def _label(position: int, fixed: _Fixed) -> Column:
     spelled = [
         f"{name} is missing" if value is None else f"{name} = {value}"
         for name, value in fixed.items()

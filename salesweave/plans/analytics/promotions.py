@@ -8,7 +8,7 @@ from salesweave.functions.money import average_amount
 from salesweave.functions.numbers import percentage
 from salesweave.operators.aggregates import summarize
 from salesweave.plans.silver.unify import silver_rows
-from salesweave.schema import MONEY_TOTAL, PRODUCT
+from salesweave.schema import MONEY_TOTAL, NAME_FIRST, PRODUCT
 
 
 def promotion_lift(sales: DataFrame, discount_pct: int = 7, min_weeks: int = 8) -> DataFrame:
@@ -29,7 +29,7 @@ def promotion_lift(sales: DataFrame, discount_pct: int = 7, min_weeks: int = 8)
         sum_money("line_total_inr").alias("revenue"),
     )
     paise = F.call_function("div", F.col("revenue") * 100, F.col("units"))
-    usual = F.median(paise).over(Window.partitionBy("product_name", "source_company"))
+    usual = F.median(paise).over(Window.partitionBy(*NAME_FIRST))
     judged = weeks.withColumn("on_offer", paise * 100 <= usual * (100 - discount_pct))
 
     def totals(chosen: Column) -> Column:

@@ -7,7 +7,7 @@ from salesweave.functions.measures import sum_money
 from salesweave.functions.money import average_amount
 from salesweave.operators.aggregates import summarize
 from salesweave.plans.silver.unify import silver_rows
-from salesweave.schema import MONEY_TOTAL, PRODUCT
+from salesweave.schema import MONEY_TOTAL, NAME_FIRST, PRODUCT
 
 _RECENT_DAYS = 28
 
@@ -27,7 +27,7 @@ def suspected_stockouts(sales: DataFrame, chance: float = 1e-4, max_days: int =
         F.count("*").alias("orders"),
         sum_money("line_total_inr").alias("revenue"),
     )
-    by_day = Window.partitionBy("product_name", "source_company").orderBy("day")
+    by_day = Window.partitionBy(*NAME_FIRST).orderBy("day")
     recent = by_day.rangeBetween(1 - _RECENT_DAYS, 0)
     pauses = days.withColumn("day", F.unix_date("order_date")).select(
         *PRODUCT,

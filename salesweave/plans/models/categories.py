@@ -1,7 +1,7 @@
 """Learn categories from product names, and propose one for products that only came unmapped.
 
-The model is multinomial naive Bayes over a name's words and word pairs. It is kept as two tables
-and applied by joins, so neither the vocabulary nor the number of labels has to fit one machine.
+The model is multinomial naive Bayes over a name's words. It is kept as two tables and applied by
+joins, so neither the vocabulary nor the number of labels has to fit one machine.
 """
 
 from typing import NamedTuple
@@ -103,10 +103,8 @@ def predict_unmapped_categories(sales: DataFrame) -> DataFrame:
 
 
 def _terms() -> Column:
-    """The distinct words and word pairs of ``text``. Digits only tell pack sizes apart."""
-    words = F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}]++"), 0)
-    pairs = F.regexp_extract_all(F.array_join(words, " "), F.lit(r"(?<!\S)(?=(\S++ \S++))"), 1)
-    return F.array_union(words, pairs)
+    """The distinct words of ``text``. Digits only tell pack sizes apart."""
+    return F.array_distinct(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}]++"), 0))
 
 
 def _points(ratio: Column) -> Column:

@@ -9,7 +9,7 @@ from salesweave.plans.quality.price_outliers import judge_prices
 from salesweave.plans.silver.unify import staged_silver_rows
 from salesweave.schema import RANKED_PRODUCT
 
-_COLUMNS = ("order_id", *RANKED_PRODUCT, "quantity", "unit_price_inr")
+_COLUMNS = (*RANKED_PRODUCT, "quantity", "unit_price_inr")
 
 
 def price_elasticity(sales: DataFrame) -> DataFrame:

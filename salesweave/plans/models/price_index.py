@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from salesweave.functions.dates import month_number
 from salesweave.operators.aggregates import summarize
 from salesweave.plans.silver.unify import silver_rows
-from salesweave.schema import PRODUCT
+from salesweave.schema import NAME_FIRST, PRODUCT
 from salesweave.sources.scratch import stage
 from salesweave.sources.tables import short_table
 
@@ -62,11 +62,11 @@ def _product_months(sales: DataFrame) -> DataFrame:
         F.count("*").alias("rows"),
         F.sum(F.log("unit_price_inr")).alias("logs"),
     )
-    product = Window.partitionBy(*PRODUCT)
+    product = Window.partitionBy(*NAME_FIRST)
     mean = F.sum("logs").over(product) / F.sum("rows").over(product)
     centred = cells.withColumn("excess", F.col("logs") - F.col("rows") * mean)
     return (
-        centred.groupBy(*PRODUCT)
+        centred.groupBy(*NAME_FIRST)
         .agg(F.collect_list(F.struct("month", "rows", "excess")).alias("cells"))
         .select("cells")
     )

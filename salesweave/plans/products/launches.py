@@ -10,7 +10,7 @@ from salesweave.functions.measures import sum_money, total_revenue_inr
 from salesweave.functions.numbers import percentage
 from salesweave.operators.aggregates import summarize
 from salesweave.plans.silver.unify import silver_rows
-from salesweave.schema import PRODUCT
+from salesweave.schema import NAME_FIRST, PRODUCT
 
 
 def launch_cohorts(sales: DataFrame, first: date, last: date) -> DataFrame:
@@ -26,7 +26,7 @@ def launch_cohorts(sales: DataFrame, first: date, last: date) -> DataFrame:
         [*PRODUCT, "start"],
         total_revenue_inr(),
     )
-    launch = F.min("start").over(Window.partitionBy("product_name", "source_company"))
+    launch = F.min("start").over(Window.partitionBy(*NAME_FIRST))
     age = month_number("start") - month_number("launch")
     cohorts = (
         months.withColumn("launch", launch)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from salesweave.functions.measures import sum_money
 from salesweave.functions.numbers import percentage
 from salesweave.operators.aggregates import drop_missing
+from salesweave.operators.concurrency import spread
 from salesweave.operators.joins import lookup_join
 from salesweave.operators.ranking import highest_first, keep_first
 from salesweave.plans.products.coverage import listed_and_sold
@@ -32,7 +33,7 @@ _SHELF = ("need", "pack_unit", "pack_class")
 
 def listing_needs(catalog: DataFrame) -> DataFrame:
     """Each named listing with its pack and the ``need`` it fills, in the most common wording."""
-    listings = stage(drop_missing(with_standard_name(catalog), "base_name"))
+    listings = stage(drop_missing(with_standard_name(spread(catalog, "listing_id")), "base_name"))
     joined = listings.join(_wordings(listings), "listing_id", "left")
     worded = stage(joined.withColumn("wording", F.coalesce("wording", "base_name")))
     return lookup_join(worded, stage(_synonyms(worded)), ["wording"]).select(

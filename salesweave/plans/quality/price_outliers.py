@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesweave.operators.aggregates import drop_missing
-from salesweave.operators.joins import lookup_join
-from salesweave.operators.median import exact_median
+from salesweave.operators.median import with_median
 from salesweave.plans.silver.unify import staged_silver_rows
-from salesweave.schema import PRODUCT
-from salesweave.sources.scratch import stage
+from salesweave.schema import NAME_FIRST, PRODUCT
 
 _ORDER = ("order_id", *PRODUCT, "unit_price_inr")
 
@@ -20,14 +18,14 @@ def judge_prices(sales: DataFrame, factor: int = 5, min_orders: int = 5) -> Data
     The direction is ``high`` above ``factor`` times the median, ``low`` below the median over
     ``factor``, and otherwise null. A product with few orders or no positive median is not judged.
     """
-    priced = drop_missing(sales, "product_name", "unit_price_inr")
-    medians = exact_median(priced, PRODUCT, "unit_price_inr")
-    usual = medians.where((F.col("values") >= min_orders) & (F.col("median") > 0)).select(
-        *PRODUCT, F.col("median").cast(T.DecimalType(19, 3)).alias("median_price_inr")
-    )
-    price, median = F.col("unit_price_inr"), F.col("median_price_inr")
+    priced = with_median(drop_missing(sales, "product_name"), NAME_FIRST, "unit_price_inr")
+    price, median = F.col("unit_price_inr"), F.col("median")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
-    return lookup_join(priced, stage(usual), PRODUCT).withColumn("direction", direction)
+    return priced.select(
+        *sales.columns,
+        median.cast(T.DecimalType(19, 3)).alias("median_price_inr"),
+        F.when((F.col("values") >= min_orders) & (median > 0), direction).alias("direction"),
+    )
 
 
 def price_outliers(sales: DataFrame, factor: int = 5) -> DataFrame:

@@ -37,6 +37,8 @@ CLEAN_COLUMNS = (*FEED_FIELDS, "source_company")
 # Rankings count a name once per category it was sold under; price and catalogue work does not.
 RANKED_PRODUCT = ("product_name", "category", "source_company")
 PRODUCT = ("source_company", "product_name")
+# The same key for windows. Spark sorts fastest when the first column tells most rows apart.
+NAME_FIRST = ("product_name", "source_company")
 
 UNKNOWN_REGION = "Unknown"
 UNMAPPED_CATEGORY = "Unmapped"

@@ -1,16 +1,18 @@
 """The analyses that SQL cannot state: sketches within their bounds, and planted findings."""
 
+import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
-from itertools import product
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from salesweave.plans.analytics import sketches
 from salesweave.plans.analytics.explain_change import (
+    DIMENSIONS,
     EVERYTHING_ELSE,
     explain_revenue_change,
     run_explain_revenue_change,
@@ -111,6 +113,41 @@ def test_planted_causes_explain_the_change(spark):
     ]
 
 
+def test_skipping_light_products_misses_no_best_segment(spark):
+    chance = random.Random(9)
+    orders = [
+        {
+            "source_company": chance.choice("AB"),
+            "category": chance.choice(["Snacks", "Staples", None]),
+            "region": chance.choice("EW"),
+            "payment_mode": chance.choice(["Cash", "UPI"]),
+            "product_name": f"p{int(chance.paretovariate(0.4))}",
+            "order_date": date(2024, chance.choice([1, 2]), 9),
+            "quantity": int(chance.paretovariate(1.5) * 100) * chance.choice([1] * 9 + [-1]),
+        }
+        for _ in range(600)
+    ]
+    result = explain_revenue_change(silver(spark, orders), "2024-02").collect()
+
+    for found in result[:-1]:
+        segments = defaultdict(lambda: [0, 0])
+        for order, size in product(orders, range(4)):
+            for fixed in combinations([(name, order[name]) for name in DIMENSIONS], size):
+                segments[fixed][order["order_date"].month - 1] += order["quantity"] * 10
+        all_before, all_after = segments.pop(())
+        scores = {
+            fixed: 0.85 ** len(fixed)
+            * (after * all_before - before * all_after) ** 2
+            / (abs(before) + abs(after) or 1)
+            / (abs(all_before - before) + abs(all_after - after) or 1)
+            for fixed, (before, after) in segments.items()
+        }
+        best = max(scores, key=scores.get)
+        assert [found.previous_revenue_inr, found.revenue_inr] == segments[best]
+        orders = [order for order in orders if not set(best) <= order.items()]
+    assert len(result) == 6 and any(row.product_name for row in result)
+
+
 def test_the_segments_add_up_to_the_change(spark, odd_dir):
     revenue = {
         row["month"]: row["total_revenue_inr"] for row in sql_records(odd_dir, "monthly_revenue")

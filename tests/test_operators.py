@@ -19,7 +19,7 @@ from salesweave.operators.joins import (
     grid_join,
     lookup_join,
 )
-from salesweave.operators.median import exact_median
+from salesweave.operators.median import exact_median, with_median
 from salesweave.operators.ordered_groups import with_neighbour, with_running_sums
 from salesweave.sources.scratch import stage
 from salesweave.sources.tables import short_table
@@ -134,6 +134,15 @@ def test_medians_are_exact(skewed, skewed_table, column):
     assert set(rows_of(exact_median(skewed_table, ["key"], column))) == set(expected)
 
 
+def test_hot_and_ordinary_rows_all_get_their_median(skewed, skewed_table):
+    expected = [
+        (*row, len(group), statistics.median(member[2] for member in group))
+        for group in groups_of(skewed)
+        for row in group
+    ]
+    assert Counter(rows_of(with_median(skewed_table, ["key"], "amount"))) == Counter(expected)
+
+
 def test_gaps_are_found_within_and_between_blocks(spark):
     chance = random.Random(4)
     edges = [2**bits + offset for bits in (6, 7, 21, 22, 42, 43, 62) for offset in (-2, -1, 0, 1)]
