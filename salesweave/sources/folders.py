@@ -1,10 +1,18 @@
 """Marker files and folder listings on any file system that Spark can read."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Contents(NamedTuple):
+    """A number of files, and their size in bytes."""
+
+    files: int
+    size: int
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
@@ -19,10 +27,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def count_files(spark: SparkSession, folder: str) -> int:
-    """How many files lie in and below ``folder``, without fetching their names."""
+def measure(spark: SparkSession, folder: str) -> Contents:
+    """What lies in and below ``folder``, without fetching the name of every file."""
     system, location = _locate(spark, folder)
-    return system.getContentSummary(location).getFileCount() if system.exists(location) else 0
+    if not system.exists(location):
+        return Contents(0, 0)
+    summary = system.getContentSummary(location)
+    return Contents(summary.getFileCount(), summary.getLength())
 
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:

@@ -1,8 +1,9 @@
 """A stored table with one current row per key, which batches are merged into."""
 
 import json
+import math
 from collections.abc import Sequence
-from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,14 @@ from salesweave.sources import folders
 from salesweave.sources.warehouse import catalog_name, location_clause
 
 
+class Layout(NamedTuple):
+    """How the rows lie in files. Each compaction starts a new generation."""
+
+    generation: int
+    buckets: int
+    columns: str
+
+
 class KeyedTable:
     """Upserts on a bucketed Parquet table, without rewriting or shuffling what is stored.
 
@@ -25,10 +34,10 @@ class KeyedTable:
         precedence: The columns that decide between the rows of a key. The lowest wins.
         highest_wins: Let the highest win instead.
         recall: Further columns of a replaced row to note. Merges read no other stored columns.
-        buckets: How many tasks can work on the table. It is fixed by the first merge, and is the
-            session's number of shuffle partitions by default.
+        buckets: How many tasks can work on the table at first. By default the first batch decides.
         files_per_bucket: Each merge adds a file to a bucket. With more than this many, the next
             merge compacts the table first.
+        bytes_per_bucket: So it does when the buckets have outgrown this size.
     """
 
     def __init__(
@@ -42,6 +51,7 @@ class KeyedTable:
         recall: Sequence[str] = (),
         buckets: int | None = None,
         files_per_bucket: int = 64,
+        bytes_per_bucket: int = 1024**3,
     ) -> None:
         self.spark = spark
         self.folder = folder
@@ -49,44 +59,44 @@ class KeyedTable:
         self.precedence = list(precedence)
         self.highest_wins = highest_wins
         self.files_per_bucket = files_per_bucket
+        self.bytes_per_bucket = bytes_per_bucket
         self._noted = [*precedence, *recall]
-        self._first_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._first_buckets = buckets
         self._null_flags = {key: f"{key}_is_null" for key in keys}
         self._identity = [*keys, *self._null_flags.values()]
-        self._layout_file = f"{folder}/layout.json"
 
     def merged_batches(self) -> list[str]:
         """The names of the batches that were merged to the end."""
         return folders.list_names(self.spark, f"{self.folder}/merged")
 
-    def create(self, like: DataFrame) -> None:
+    def create(self, like: DataFrame) -> Layout:
         """Make the table, empty and with the columns of ``like``, unless it exists."""
-        if folders.read_note(self.spark, self._layout_file):
-            return
+        if layout := self._find_layout():
+            return layout
         history = {
             "inserted_batch": F.lit(""),
             "updated_batch": F.lit(""),
             "replaced": F.struct(*self._noted),
         }
         columns = self._without_null_keys(like).withColumns(history).dtypes
-        layout = {"columns": ", ".join(map(" ".join, columns)), "buckets": self._first_buckets}
-        folders.write_note(self.spark, self._layout_file, json.dumps(layout))
+        buckets = self._first_buckets or _buckets_for(like)
+        return self._record(Layout(1, buckets, ", ".join(map(" ".join, columns))))
 
     def merge(self, rows: DataFrame, batch: str) -> None:
         """Insert the new keys of ``rows``, and replace the stored rows that they beat."""
         marker = f"{self.folder}/merged/{batch}"
         if folders.exists(self.spark, marker):
             return
-        self.create(rows)
-        files = folders.count_files(self.spark, self._rows_folder())
-        if files > self.files_per_bucket * self._layout["buckets"]:
-            self.compact()
-        self.winners(rows, batch).write.insertInto(_table_name(self._rows_folder()))
+        layout = self.create(rows)
+        if self._is_crowded(layout):
+            layout = self.compact()
+        self.winners(rows, batch).write.insertInto(self._table_name(layout))
         folders.write_note(self.spark, marker)
 
     def winners(self, rows: DataFrame, batch: str) -> DataFrame:
         """What merging ``rows`` would append, as it would be stored. Nothing is written."""
-        stored = self._stored(rows.sparkSession)
+        layout = self._layout()
+        stored = self._stored(rows.sparkSession, layout)
         offered = self._best(self._without_null_keys(rows))
         noted = F.struct(*stored.schema["replaced"].dataType.fieldNames())
         held = stored.select(*self._identity, "inserted_batch", noted.alias("replaced"))
@@ -101,7 +111,7 @@ class KeyedTable:
             "updated_batch": F.lit(batch),
         }
         return (
-            offered.repartition(self._layout["buckets"], *self._identity)
+            offered.repartition(layout.buckets, *self._identity)
             .join(held.hint("merge"), self._identity, "left")
             .withColumns({"_current": current, **batches})
             .where(wins)
@@ -110,25 +120,37 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows, with the batches that first stored the key and that brought the row."""
-        return self._with_null_keys(self._best(self._stored(self.spark)).drop("replaced"))
+        stored = self._stored(self.spark, self._layout())
+        return self._with_null_keys(self._best(stored).drop("replaced"))
 
     def changes(self, batch: str) -> DataFrame:
         """The rows that ``batch`` stored. ``replaced`` notes the row before, if there was one.
 
         Ask before the next merge: compaction forgets the rows that later batches have replaced.
         """
-        stored = self._stored(self.spark)
+        stored = self._stored(self.spark, self._layout())
         return self._with_null_keys(stored.where(F.col("updated_batch") == batch))
 
-    def compact(self) -> None:
-        """Keep only the current rows, in one file per bucket. This needs no shuffle.
+    def compact(self) -> Layout:
+        """Keep only the current rows, in one file per bucket, and leave them room to double.
 
         Two folders take turns, so readers and a restarted job see the old one until the new one is
-        whole and recorded.
+        whole and recorded. Rows are shuffled only if they need more buckets.
         """
-        target = self._register(self.spark, self._rows_folder(ahead=1))
-        self._best(self._stored(self.spark)).write.insertInto(target, overwrite=True)
-        folders.write_note(self.spark, f"{self.folder}/compacted/{self._compactions() + 1}")
+        old = self._layout()
+        size = folders.measure(self.spark, self._rows_folder(old)).size
+        buckets = max(old.buckets, math.ceil(2 * size / self.bytes_per_bucket))
+        new = Layout(old.generation + 1, buckets, old.columns)
+
+        current = self._best(self._stored(self.spark, old))
+        if new.buckets != old.buckets:
+            current = current.repartition(new.buckets, *self._identity)
+        current.write.insertInto(self._register(self.spark, new), overwrite=True)
+        return self._record(new)
+
+    def _is_crowded(self, layout: Layout) -> bool:
+        files, size = folders.measure(self.spark, self._rows_folder(layout))
+        return max(files / self.files_per_bucket, size / self.bytes_per_bucket) > layout.buckets
 
     def _best(self, rows: DataFrame) -> DataFrame:
         direction = F.desc if self.highest_wins else F.asc
@@ -151,38 +173,51 @@ class KeyedTable:
         keys = {key: F.when(~F.col(flag), F.col(key)) for key, flag in self._null_flags.items()}
         return rows.withColumns(keys).drop(*self._null_flags.values())
 
-    def _stored(self, spark: SparkSession) -> DataFrame:
+    def _stored(self, spark: SparkSession, layout: Layout) -> DataFrame:
         """The stored rows, replaced ones included."""
-        return spark.table(self._register(spark, self._rows_folder()))
+        return spark.table(self._register(spark, layout))
 
-    def _register(self, spark: SparkSession, folder: str) -> str:
-        """The name of ``folder`` in the catalog, which is how Spark knows of its buckets."""
-        name, layout = _table_name(folder), self._layout
+    def _register(self, spark: SparkSession, layout: Layout) -> str:
+        """The table's name in the catalog, which is how Spark knows of its buckets."""
+        name, folder = self._table_name(layout), self._rows_folder(layout)
         if spark.catalog.tableExists(name):
             spark.catalog.refreshTable(name)
         else:
             folders.make(spark, folder)
             spark.sql(
-                f"CREATE TABLE {name} ({layout['columns']}) USING parquet"
-                f" CLUSTERED BY ({', '.join(self._identity)}) INTO {layout['buckets']} BUCKETS"
+                f"CREATE TABLE {name} ({layout.columns}) USING parquet"
+                f" CLUSTERED BY ({', '.join(self._identity)}) INTO {layout.buckets} BUCKETS"
                 f" {location_clause(folder)}"
             )
         return name
 
-    def _compactions(self) -> int:
-        return folders.count_files(self.spark, f"{self.folder}/compacted")
+    def _table_name(self, layout: Layout) -> str:
+        return f"default.{catalog_name(self._rows_folder(layout))}_{layout.buckets}"
+
+    def _rows_folder(self, layout: Layout) -> str:
+        return f"{self.folder}/{'rows' if layout.generation % 2 else 'other_rows'}"
+
+    def _record(self, layout: Layout) -> Layout:
+        note = json.dumps(layout._asdict())
+        folders.write_note(self.spark, f"{self.folder}/layouts/{layout.generation:06}", note)
+        return layout
 
-    def _rows_folder(self, ahead: int = 0) -> str:
-        turn = (self._compactions() + ahead) % 2
-        return f"{self.folder}/{'other_rows' if turn else 'rows'}"
+    def _find_layout(self) -> Layout | None:
+        """The latest layout. A note that a stop left empty does not count."""
+        for name in reversed(folders.list_names(self.spark, f"{self.folder}/layouts")):
+            if note := folders.read_note(self.spark, f"{self.folder}/layouts/{name}"):
+                return Layout(**json.loads(note))
+        return None
 
-    @cached_property
-    def _layout(self) -> dict:
-        note = folders.read_note(self.spark, self._layout_file)
-        if not note:
+    def _layout(self) -> Layout:
+        layout = self._find_layout()
+        if layout is None:
             raise MissingInputError(f"nothing has been merged into the table at {self.folder}")
-        return json.loads(note)
+        return layout
 
 
-def _table_name(folder: str) -> str:
-    return f"default.{catalog_name(folder)}"
+def _buckets_for(rows: DataFrame) -> int:
+    """A bucket for each core or input split, up to the session's number of shuffle partitions."""
+    spark = rows.sparkSession
+    useful = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    return min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -43,7 +43,7 @@ class RunningTable:
         folders.write_note(self.lake.spark, marker)
 
     def _updates(self) -> int:
-        return folders.count_files(self.lake.spark, self._markers)
+        return folders.measure(self.lake.spark, self._markers).files
 
     def _version(self, updates: int) -> str:
         return f"{self.name}/{'odd' if updates % 2 else 'even'}"

@@ -83,7 +83,7 @@ def test_compaction_bounds_the_files_and_survives_a_stop(spark, tmp_path, stop_b
         rows = short_table(spark, [(key, version) for key in ids], "id string, version int")
         table.merge(rows, f"batch-{version}")
 
-    stop_before_marker("compacted/2")
+    stop_before_marker("layouts/000003")
     with pytest.raises(Stopped):
         for version in range(6):
             merge(version)
@@ -94,6 +94,21 @@ def test_compaction_bounds_the_files_and_survives_a_stop(spark, tmp_path, stop_b
     assert rows_of(table.changes("batch-5").select("replaced.version")) == [(4,)] * len(ids)
 
 
+def test_a_growing_table_gets_more_buckets_and_still_finds_its_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], ["place"], buckets=1, bytes_per_bucket=10_000)
+    table.merge(spark.range(4000).withColumn("place", F.lit(2)), "first")
+    # A stop in the middle of recording a compaction leaves an empty note.
+    (tmp_path / "layouts" / "000002").touch()
+    table.merge(spark.range(3000, 5000).withColumn("place", F.lit(1)), "second")
+
+    assert table.read().rdd.getNumPartitions() > 1
+    assert sorted(rows_of(table.read().groupBy("inserted_batch", "place").count())) == [
+        ("first", 1, 1000),
+        ("first", 2, 3000),
+        ("second", 1, 1000),
+    ]
+
+
 def test_a_running_table_counts_each_batch_once(spark, lake, stop_before_marker):
     table = RunningTable(lake, "total")
 
