@@ -3,4 +3,5 @@
 Each module holds functions from DataFrames to DataFrames, and for each job a function
 ``run_<job>(spark, data_dir)`` that takes it from a folder of raw tables to its result. A job that
 stores tables takes a ``lake_dir``, or else makes a new lake in the cluster's shared folder.
+``salesweave.jobs`` finds these functions by name.
 """
