@@ -85,7 +85,7 @@ def _monthly_cells(sales: DataFrame, month: str) -> DataFrame:
 
 
 def _with_product_weights(cells: DataFrame) -> DataFrame:
-    """Add all the money that each cell's product moved, which no segment of it can exceed."""
+    """Add as ``weight`` all the money that a cell's product moved; no segment of it moved more."""
     weight = F.sum(F.abs("previous") + F.abs("current")).cast("double").alias("weight")
     return lookup_join(cells, cells.groupBy("product_name").agg(weight), ["product_name"])
 

@@ -217,7 +217,11 @@ class KeyedTable:
 
 
 def _buckets_for(rows: DataFrame) -> int:
-    """A bucket for each core or input split, up to the session's number of shuffle partitions."""
+    """A bucket for each core or input split, up to the session's number of shuffle partitions.
+
+    At that number a batch is shuffled once. Below it a batch is shuffled twice, which costs a small
+    table less than a file for each partition would.
+    """
     spark = rows.sparkSession
     useful = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
     return min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))
