@@ -46,21 +46,19 @@ def order_conflicts(conformed: DataFrame) -> DataFrame:
     )
     kept = F.min(F.struct("first", F.coalesce(line_total(), F.lit(0)).alias("revenue")))
     dropped_revenue = sum_money(line_total() * F.col("rows")) - kept["revenue"]
-    orders = versions.groupBy("order_id").agg(
+    return versions.groupBy("order_id").agg(
         F.sum("rows").alias("row_count"),
         F.bit_count(F.bit_or("feeds")).cast("long").alias("companies"),
         F.count("*").alias("versions"),
         kept["first"]["source_company"].alias("kept_company"),
         dropped_revenue.cast(MONEY_TOTAL).alias("dropped_revenue_inr"),
     )
-    return orders.where(F.col("row_count") > 1)
 
 
 def double_bookings(sales: DataFrame) -> DataFrame:
     """Groups of orders that agree in everything but id and category, and the revenue beyond one."""
     complete = drop_missing(sales, "order_id", "order_date", "product_name", "unit_price_inr")
-    # The lowest of texts is found by sorting, which a leading hash spares most comparisons.
-    groups = complete.groupBy(F.xxhash64(*_SAME_SALE), *_SAME_SALE).agg(
+    groups = complete.groupBy(*_SAME_SALE).agg(
         F.min("order_id").alias("first_order_id"), F.count("*").alias("order_count")
     )
     excess = (line_total() * (F.col("order_count") - 1)).cast(MONEY_TOTAL)

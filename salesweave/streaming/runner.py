@@ -12,6 +12,8 @@ from salesweave.sources.lake import Lake
 from salesweave.sources.scratch import staging_scope
 from salesweave.sources.tables import RawFeeds, read_table, table_path
 
+_ROWS_WORTH_A_TASK = 25_000
+
 
 def stream_table(data_dir: str, name: str, lake: Lake, batches: int = 3) -> DataFrame:
     """A raw table as a stream of files, which takes about ``batches`` batches to catch up.
@@ -24,7 +26,7 @@ def stream_table(data_dir: str, name: str, lake: Lake, batches: int = 3) -> Data
     if files < batches:
         landing = f"landing/{name}"
         if not lake.has(landing):
-            lake.write(landing, table, maxRecordsPerFile=math.ceil(table.count() / batches))
+            lake.write(landing, table, maxRecordsPerFile=_rows_per_file(table, batches))
         folder, files = lake.path(landing), len(lake.read(landing, table.schema).inputFiles())
     reader = lake.spark.readStream.schema(table.schema)
     return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(folder)
@@ -72,3 +74,10 @@ def start_aggregate(
     """After each batch, replace the table ``name`` by ``finish`` of a small streaming aggregate."""
     writer = resumable(aggregate, lake, name, every).outputMode("complete")
     return writer.foreachBatch(lambda rows, _: lake.write(name, finish(rows))).start()
+
+
+def _rows_per_file(table: DataFrame, batches: int) -> int:
+    """A size that gives every core a file in each batch, as far as there are rows for that."""
+    per_batch = math.ceil(table.count() / batches)
+    per_core = math.ceil(per_batch / table.sparkSession.sparkContext.defaultParallelism)
+    return max(per_core, min(per_batch, _ROWS_WORTH_A_TASK))
