@@ -21,13 +21,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/salesweave-{purpose}-{uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` once and return them from a table that lasts as long as the application.
 
     Use it where a result is read several times, or to cut the lineage of a loop. Unlike a cache,
     the table survives lost executors, prunes columns and tells the optimizer its true size.
+    ``options`` are those of Spark's Parquet writer.
     """
-    folder = _write_temporary(rows)
+    folder = _write_temporary(rows, **options)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -51,12 +52,12 @@ def staging_scope() -> Iterator[None]:
         yield
 
 
-def _write_temporary(rows: DataFrame, *partition_by: str) -> str:
+def _write_temporary(rows: DataFrame, *partition_by: str, **options: str) -> str:
     folder = scratch_folder(rows.sparkSession, "stage")
     release = folders.make_temporary(rows.sparkSession, folder)
     if scope := _current_scope.get():
         scope.callback(release)
-    rows.write.parquet(folder, mode="append", partitionBy=list(partition_by))
+    rows.write.options(**options).parquet(folder, mode="append", partitionBy=list(partition_by))
     return folder
 
 
