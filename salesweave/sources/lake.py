@@ -49,7 +49,7 @@ class Lake:
         writer = rows.write.options(partitionOverwriteMode="static", **MARK_COMPLETE, **options)
         writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
         stored = self.read(name, rows.schema)
-        return stored.select(*rows.columns) if partition_by else stored
+        return stored.select(*(f"`{name}`" for name in rows.columns)) if partition_by else stored
 
     def write_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace only the partitions that ``rows`` has rows for."""
