@@ -1,6 +1,7 @@
 """What the operators share on the side of Spark: keys, samples, stored steps and batch sizes."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,12 +17,31 @@ _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Arrays made from this much text stay within the processor's cache.
 _CHUNK_BYTES = 512 * 1024
 
+# Parquet options for rows that each hold a large value which is compact already.
+WIDE_ROWS = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(4 * 1024**2),
+    "parquet.page.size.row.check.min": "1",
+}
+
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash with a working one."""
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def in_corpus_order(docs: DataFrame) -> DataFrame:
+    """Ids and texts by ascending id with null last, each with the number of its ``part``.
+
+    Rows with one id are ordered by the CRC-32 of their text, then by the text. Null texts are empty.
+    """
+    rows = ids_and_texts(docs).fillna({"text": ""})
+    order = [F.asc_nulls_last("doc_id"), F.crc32("text")]
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order, "text")
+    return ranged.withColumn("part", F.spark_partition_id())
+
+
 def text_digest() -> Column:
     """128 bits that stand for a document's text. Null counts as empty."""
     return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
@@ -55,15 +75,21 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, not at some later collection."""
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+
+
 def settle(rows: DataFrame, **options: str) -> DataFrame:
     """Store ``rows`` in the shared folder, and free the shuffle files that led to them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with freeing_shuffle_files(rows.sparkSession):
         return stage(rows, **options)
-    finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
 
 
 def attach(docs: DataFrame, key: Column, results: DataFrame, how: str = "inner") -> DataFrame:

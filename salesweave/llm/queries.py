@@ -1,19 +1,59 @@
 """Each operator applied to a whole table of a data folder, with a digest of its result per row."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesweave.llm import language_id, secret_scan
+from salesweave.errors import ParameterError
+from salesweave.llm import (
+    decontamination,
+    jaccard_join,
+    language_id,
+    mixing,
+    resharding,
+    secret_scan,
+    token_store,
+)
 from salesweave.llm.corpus import ids_and_texts
 from salesweave.operators.concurrency import spread
+from salesweave.sources.lake import Lake
 from salesweave.sources.tables import read_table
 
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 1
+
 
 def held_out() -> Column:
     """Whether a document is in the fifth that models may not learn from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test items of a data folder, as questions and answers."""
+    return decontamination.as_questions_and_answers(read_table(spark, data_dir, "benchmark"))
+
+
+def standard_mix(docs: DataFrame) -> DataFrame:
+    """The plan in which sources weigh 5, 2, 1 in turn and share 150%, with two copies at most."""
+    measured = mixing.measure_documents(docs)
+    weights = mixing.cycle_weights(measured, (5, 2, 1))
+    return mixing.plan_mix(measured, weights, share=1.5, most_copies=2)
+
+
+def store_tokens(docs: DataFrame, lake: Lake, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write a token store, and return each document's place and checksum as read back from it.
+
+    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ParameterError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
+    token_store.write_tokens(docs, lake, os.path.join(folder, TOKENIZER_FILE), END_ID)
+    stored = token_store.read_tokens(lake)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of the patterns'."""
     samples = secret_scan.label_samples(read_table(spark, data_dir, "documents"))
@@ -35,6 +75,23 @@ def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_resharding(
+    spark: SparkSession, data_dir: str, shards: int = 40, lake_dir: str | None = None
+) -> DataFrame:
+    """Each document's shard and slot, once the table's files are made into shards of equal size."""
+    old = resharding.files_as_shards(read_table(spark, data_dir, "documents"))
+    new, _ = resharding.reshard(old, [1] * shards, Lake(spark, lake_dir))
+    return resharding.read_shards(spark, new).select(
+        "doc_id",
+        resharding.document_size().alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def run_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main language, by a model that has not seen the held-out ones."""
     labelled = read_table(spark, data_dir, "documents").where(~held_out())
@@ -48,5 +105,36 @@ def run_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and how many documents it links to."""
+    return jaccard_join.similarity_classes(read_table(spark, data_dir, "documents")).drop("digest")
+
+
+def run_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a test item, which ones, and the strongest evidence."""
+    flagged = decontamination.find_leaks(_texts(spark, data_dir), benchmark_items(spark, data_dir))
+    measures = ("score", "question_overlap", "answer_overlap")
+    return flagged.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        F.concat_ws(",", F.col("leaks.item_id").cast("array<string>")).alias("items"),
+        *(F.coalesce(F.array_max(f"leaks.{name}"), F.lit(0.0)).alias(name) for name in measures),
+    )
+
+
+def run_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that the standard mix takes from each document."""
+    plan = standard_mix(read_table(spark, data_dir, "documents"))
+    each_row = plan.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return each_row.select("doc_id", "size", "source_size", "target", taken, "rate", "copies")
+
+
+def run_token_store(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Each document's place among all token ids and their checksum, from a new token store."""
+    return store_tokens(read_table(spark, data_dir, "documents"), Lake(spark, lake_dir))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(ids_and_texts(read_table(spark, data_dir, "documents")), "doc_id")

@@ -1,7 +1,10 @@
 """Small corpora for the tests. All their text is made up."""
 
 import random
+import zlib
+from collections import Counter
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +63,18 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({**clutter, "tags": F.create_map(F.lit("a"), F.lit(1))})
 
 
-def in_corpus_order(rows: list[tuple]) -> list[tuple]:
-    """Rows by id with null last, then by the bytes of their text."""
-    return sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, (row[1] or "").encode()))
+def in_corpus_order(rows: list[tuple]) -> list[tuple[int | None, bytes]]:
+    """Ids and UTF-8 texts by id with null last, then by the checksum of the text."""
+    encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
+    return sorted(encoded, key=lambda row: (row[0] is None, row[0] or 0, zlib.crc32(row[1])))
+
+
+def classes_of(ids: list[int | None], linked: np.ndarray) -> Counter:
+    """Each row's id, the lowest id that links lead to, and its number of links to other rows."""
+    linked = linked & ~np.eye(len(ids), dtype=bool)
+    reach = linked | np.eye(len(ids), dtype=bool)
+    for _ in range(len(ids).bit_length()):
+        reach = reach.astype(np.float32) @ reach.astype(np.float32) > 0
+    reached = [[ids[at] for at in np.flatnonzero(row) if ids[at] is not None] for row in reach]
+    lowest = [min(each, default=None) for each in reached]
+    return Counter(zip(ids, lowest, linked.sum(axis=1).tolist()))
