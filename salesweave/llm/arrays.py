@@ -1,6 +1,6 @@
 """NumPy building blocks for the work inside a task."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,12 +43,36 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[changes(ordered)]
 
 
-def covered_runs(starts: np.ndarray, length: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and ends of the runs that windows form whose starts are within ``reach``."""
-    gaps = np.diff(starts) > reach
-    first, last = np.ones((2, len(starts)), bool)
-    first[1:] = last[:-1] = gaps
-    return starts[first], starts[last] + length
+def group_rows(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first row with each value of ``key``, in ascending order, and each row's place in it."""
+    index_bits = len(key).bit_length()
+    if _bits(key) + index_bits < 64:
+        # Sorting values is several times as fast as sorting their indexes.
+        tagged = np.sort(key.astype(np.int64, copy=False) << index_bits | np.arange(len(key)))
+        order, ordered = tagged & ((1 << index_bits) - 1), tagged >> index_bits
+    else:
+        order = key.argsort()
+        ordered = key[order]
+    is_new = changes(ordered)
+    groups = np.empty(len(key), np.int64)
+    groups[order] = np.cumsum(is_new) - 1
+    return np.minimum.reduceat(order, np.flatnonzero(is_new)), groups
+
+
+def sort_key(columns: Iterable[np.ndarray]) -> np.ndarray:
+    """One number for each row that orders and tells apart the rows as unsigned ``columns`` do."""
+    key = None
+    for column in columns:
+        values = column.astype(np.uint64)
+        values -= values.min() if len(values) else 0
+        if key is not None:
+            if _bits(key) + _bits(values) > 64:
+                key = group_rows(key)[1].view(np.uint64)
+                if _bits(key) + _bits(values) > 64:
+                    values = group_rows(values)[1].view(np.uint64)
+            values |= key << _bits(values)
+        key = values
+    return key
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -86,3 +110,7 @@ def as_structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
 def as_matrix(lists: pa.ChunkedArray) -> np.ndarray:
     """A column of lists that are equally long, with one row of the matrix for each."""
     return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _bits(values: np.ndarray) -> int:
+    return int(values.max(initial=0)).bit_length()

@@ -34,7 +34,7 @@ from salesweave.operators.joins import salted_join
 # Sixteen bits are kept of each MinHash value, so that a band is one long integer.
 _VALUES_PER_BAND = 4
 _BANDS_PER_STEP = 8
-_STRIPE_TEXTS, _STRIPE_BYTES = 1000, 4 * 1024**2
+_STRIPE_BYTES = 4 * 1024**2
 _PAIRS_AT_ONCE = 200_000
 _MATRIX_CELLS = 4_000_000
 
@@ -148,7 +148,8 @@ def _surviving_pairs(texts: DataFrame, least_matches: list[int]) -> DataFrame:
     """The texts that each ``tile`` has to verify, with their ``slot`` and those of ``partners``."""
     banded = texts.select("node", "bytes", F.posexplode("signature").alias("band", "bucket"))
     by_size = F.least(F.col("bytes") / _STRIPE_BYTES, F.lit(1))
-    placed = tiles.into_tiles(banded, ["band", "bucket"], F.greatest(by_size, F.lit(1 / _STRIPE_TEXTS)))
+    load = F.greatest(by_size, F.lit(1 / tiles.STRIPE_MEMBERS))
+    placed = tiles.into_tiles(banded, ["band", "bucket"], load)
     members = placed.drop("bucket").join(texts.select("node", "signature"), "node")
     prune = partial(_prune, least_matches)
     schema = "tile string, node long, slot long, partners array<int>"

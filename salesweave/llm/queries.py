@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from salesweave.errors import ParameterError
 from salesweave.llm import (
     decontamination,
+    embedding_dedup,
     jaccard_join,
     language_id,
     mixing,
     resharding,
     secret_scan,
+    substring_dedup,
+    suffix_dedup,
     token_store,
 )
 from salesweave.llm.corpus import ids_and_texts
@@ -105,6 +108,17 @@ def run_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to strings of 100 bytes that start earlier too, and what it keeps."""
+    return suffix_dedup.remove_repeated_bytes(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def run_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, and how many documents it links to."""
     return jaccard_join.similarity_classes(read_table(spark, data_dir, "documents")).drop("digest")
@@ -131,6 +145,17 @@ def run_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     return each_row.select("doc_id", "size", "source_size", "target", taken, "rate", "copies")
 
 
+def run_substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to windows of 20 words that start earlier too, and what it keeps."""
+    cut = substring_dedup.remove_repeated_words(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def run_embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's component among those of its label with a cosine of 0.93 or more."""
+    return embedding_dedup.embedding_components(read_table(spark, data_dir, "embeddings"))
+
+
 def run_token_store(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each document's place among all token ids and their checksum, from a new token store."""
     return store_tokens(read_table(spark, data_dir, "documents"), Lake(spark, lake_dir))

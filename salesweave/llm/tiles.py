@@ -21,6 +21,7 @@ from salesweave.operators.joins import salted_join
 # The side of a tile that a member is on. In a tile of one stripe, all members meet each other.
 BOTH, LEFT, RIGHT = 0, 1, 2
 
+STRIPE_MEMBERS = 1000
 LINK_SCHEMA = "node long, root long, links long"
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from salesweave.llm.arrays import expand, offsets_of, scramble
+from salesweave.llm.arrays import changes, expand, offsets_of, scramble
 
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
@@ -88,3 +88,9 @@ def hash_windows(hashes: np.ndarray, length: int) -> np.ndarray:
 def window_starts(bounds: np.ndarray, length: int) -> np.ndarray:
     """The places at which ``length`` items fit before their text ends."""
     return expand(bounds[:-1], (np.diff(bounds) - length + 1).clip(min=0))[1]
+
+
+def window_runs(bounds: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The starts and ends of what is covered by each run of consecutive windows in one text."""
+    is_first = changes(starts - np.arange(len(starts)), np.searchsorted(bounds, starts, "right"))
+    return starts[is_first], starts[np.roll(is_first, -1)] + length

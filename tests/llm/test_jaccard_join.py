@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from salesweave.llm import jaccard_join
+from salesweave.llm import tiles
 from salesweave.llm.jaccard_join import matches_needed, similarity_classes
 from tests.llm.corpora import ODD_ROWS, classes_of, documents, edited, prose
 
@@ -29,7 +29,7 @@ def test_pruning_starts_where_the_posterior_falls_below_the_tolerance():
 
 
 def test_classes_and_links_equal_brute_force(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "_STRIPE_TEXTS", 15)
+    monkeypatch.setattr(tiles, "STRIPE_MEMBERS", 15)
     base, passage, long = prose("base", 200), prose("shared", 60), prose("long", 100_000)
     texts = [edited(base, n % 5, n) for n in range(90)] + [base.upper(), long, edited(long, 900, 0)]
     texts += [f"{passage} {prose(n, 5 + n)}" for n in range(40)]
