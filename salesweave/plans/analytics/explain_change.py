@@ -6,25 +6,27 @@ from itertools import combinations
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesweave.errors import require_positive
 from salesweave.functions.dates import first_day
 from salesweave.functions.measures import sum_money
 from salesweave.functions.numbers import percentage
+from salesweave.operators.aggregates import union_all
 from salesweave.operators.joins import lookup_join
-from salesweave.plans.silver.unify import silver_rows
+from salesweave.plans.quality.price_outliers import judge_prices
+from salesweave.plans.silver.unify import staged_silver_rows
 from salesweave.schema import MONEY_TOTAL
 from salesweave.sources.scratch import stage
 
 LABELS = ("source_company", "category", "region", "payment_mode")
 DIMENSIONS = (*LABELS, "product_name")
 EVERYTHING_ELSE = "everything else"
+SUSPECT_PRICES = "suspect prices"
 
 # Each condition multiplies a segment's score by this, so that simpler segments are preferred.
 _SIMPLICITY = 0.85
-_REVENUES = ("previous", "current")
 
 # The value that a segment requires of each dimension that it fixes.
 _Fixed = dict[str, str | None]
@@ -35,29 +37,43 @@ class _Segment(NamedTuple):
     fixed: _Fixed
 
 
+class _Whole(NamedTuple):
+    """The change of the sales that are not explained yet, and all the money that they moved."""
+
+    change: float
+    size: float
+
+
 def explain_revenue_change(
-    sales: DataFrame, month: str, segments: int = 5, conditions: int = 3
+    sales: DataFrame, month: str, segments: int = 5, conditions: int = 3, enough_pct: int = 80
 ) -> DataFrame:
-    """Up to ``segments`` segments that moved unlike the rest since the month before, and the rest.
+    """The segments that account for the change since the month before, and what they leave.
 
     A segment fixes at most ``conditions`` of the dimensions; the others are null in its row, and
-    ``segment`` spells it out. Its score is the chi-square of its two revenues against those of all
-    other sales, so neither a large segment that merely followed the trend nor a tiny one that
-    doubled comes first. Segments are chosen one by one, each among the sales that the earlier
-    ones left. No sale is thus counted twice, and the rows add up to the month's change exactly.
+    ``segment`` spells it out. Segments are chosen one by one, each among the sales that the earlier
+    ones left, until there are ``segments`` of them or they explain ``enough_pct``. Each must reduce
+    the unexplained change. It scores by the square of the share that it takes away, raised by how
+    far that share exceeds what its size would suggest. Orders with a suspect price have a row of
+    their own, so that a lost decimal point passes for no trend. The rows add up to the change exactly.
 
-    The orders are read once. Each choice aggregates their totals and returns one row.
+    Each choice aggregates the totals of the two months and returns one row.
     """
     require_positive("segments", segments)
     require_positive("conditions", conditions)
     cells = stage(_with_product_weights(stage(_monthly_cells(sales, month))))
 
-    chosen, unexplained, score = [], cells, _score()
-    while len(chosen) < segments and (best := _most_unusual(unexplained, conditions, score)):
+    chosen, unexplained = [], cells.where(~F.col("is_suspect"))
+    whole = _sum_up(unexplained)
+    tolerated = abs(whole.change) * (100 - enough_pct) / 100
+    while len(chosen) < segments and abs(whole.change) > tolerated:
+        if not (best := _most_telling(unexplained, conditions, whole)):
+            break
         chosen.append(best)
         unexplained = unexplained.where(~_holds(best))
+        whole = _sum_up(unexplained)
 
     labels = [F.when(_holds(fixed), _label(place, fixed)) for place, fixed in enumerate(chosen, 1)]
+    labels.insert(0, F.when(F.col("is_suspect"), _label(len(chosen) + 2, {}, SUSPECT_PRICES)))
     parts = cells.groupBy(F.coalesce(*labels, _label(len(chosen) + 1, {})).alias("label")).agg(
         sum_money("previous").alias("previous_revenue_inr"),
         sum_money("current").alias("revenue_inr"),
@@ -78,49 +94,58 @@ def _monthly_cells(sales: DataFrame, month: str) -> DataFrame:
     start, sold_in = F.lit(first_day(month)), F.trunc("order_date", "month")
     previous, current = sold_in == F.add_months(start, -1), sold_in == start
     revenue = F.col("line_total_inr")
-    return sales.where(previous | current).groupBy(*DIMENSIONS).agg(
+    can_be_judged = F.col("product_name").isNotNull() & F.col("unit_price_inr").isNotNull()
+    orders = union_all([judge_prices(sales), sales.where(~can_be_judged)]).where(previous | current)
+    cells = orders.groupBy(*DIMENSIONS, F.isnotnull("direction").alias("is_suspect")).agg(
         sum_money(F.when(previous, revenue)).alias("previous"),
         sum_money(F.when(current, revenue)).alias("current"),
     )
+    before, after = F.col("previous"), F.col("current")
+    return cells.withColumns({"change": after - before, "size": F.abs(before) + F.abs(after)})
 
 
 def _with_product_weights(cells: DataFrame) -> DataFrame:
     """Add as ``weight`` all the money that a cell's product moved; no segment of it moved more."""
-    weight = F.sum(F.abs("previous") + F.abs("current")).cast("double").alias("weight")
-    return lookup_join(cells, cells.groupBy("product_name").agg(weight), ["product_name"])
+    weights = cells.groupBy("product_name").agg(F.sum("size").cast("double").alias("weight"))
+    return lookup_join(cells, stage(weights), ["product_name"])
+
+
+def _sum_up(cells: DataFrame) -> _Whole:
+    return _Whole(*cells.agg(*(sum_money(name).cast("double") for name in _Whole._fields)).first())
 
 
-def _most_unusual(cells: DataFrame, conditions: int, score: Column) -> _Fixed:
-    """The fixed values of the segment with the highest score; none if all move together.
+def _most_telling(cells: DataFrame, conditions: int, whole: _Whole) -> _Fixed:
+    """The fixed values of the segment with the highest score; none if no segment helps.
 
     Nearly all segments name a product. So the best one that names none is found first, and then
-    only those products are tried whose weight could let them beat it.
+    only those products are tried that could beat it if all their money were change.
     """
-    whole = cells.agg(*(sum_money(name).cast("double").alias(name) for name in _REVENUES)).first()
     subsets = [list(some) for size in range(conditions + 1) for some in combinations(LABELS, size)]
-    by_labels = cells.groupBy(*LABELS).agg(*(F.sum(name).alias(name) for name in _REVENUES))
-    best = _best_segment(by_labels, LABELS, subsets[1:], whole, score)
+    by_labels = cells.groupBy(*LABELS).agg(*(F.sum(name).alias(name) for name in _Whole._fields))
+    best = _best_segment(by_labels, LABELS, subsets[1:], whole)
 
-    weight, larger_month = F.col("weight"), max(map(abs, whole))
-    ceiling = weight * (weight + larger_month) if all(whole) else weight
+    most_explained, most_expected = (F.col("weight") / abs(total) for total in whole)
+    ceiling = _score(most_explained, most_expected, most_explained + most_expected)
     with_product = [[*some, "product_name"] for some in subsets if len(some) < conditions]
-    contenders = cells.where(ceiling >= best.score)
-    rival = _best_segment(contenders, DIMENSIONS, with_product, whole, score)
+    contenders = cells.where(ceiling.isNull() | (ceiling >= best.score))
+    rival = _best_segment(contenders, DIMENSIONS, with_product, whole)
     return rival.fixed if rival.score > best.score else best.fixed
 
 
 def _best_segment(
-    cells: DataFrame, dimensions: Sequence[str], sets: list[list[str]], whole: Row, score: Column
+    cells: DataFrame, dimensions: Sequence[str], sets: list[list[str]], whole: _Whole
 ) -> _Segment:
     """The best of the segments that fix one of ``sets``. It fixes nothing if none scores."""
     candidates = cells.groupingSets(sets, *dimensions).agg(
         F.grouping_id().alias("free"),
         (len(dimensions) - F.bit_count(F.grouping_id())).alias("conditions"),
-        *(F.sum(name).cast("double").alias(name) for name in _REVENUES),
-        *(F.lit(whole[name]).alias(f"all_{name}") for name in _REVENUES),
+        (F.sum("change").cast("double") / whole.change).alias("explained"),
+        (F.sum("size").cast("double") / whole.size).alias("expected"),
     )
-    scored = candidates.withColumn("score", score).where(F.col("score") > 0)
-    best = scored.orderBy(F.desc("score"), "free", *dimensions).first()
+    explained, expected = F.col("explained"), F.col("expected")
+    score = _score(explained, expected, explained - expected) * F.pow(_SIMPLICITY, "conditions")
+    helpful = candidates.where(F.abs(1 - explained) < 1).withColumn("score", score)
+    best = helpful.where("score > 0").orderBy(F.desc("score"), "free", *dimensions).first()
     if best is None:
         return _Segment(0.0, {})
     bits = format(best.free, f"0{len(dimensions)}b")
@@ -128,32 +153,24 @@ def _best_segment(
     return _Segment(best.score, fixed)
 
 
-def _score() -> Column:
-    """How unusual a segment is, from its revenues and those of all sales that are left."""
-    previous, current = F.col("previous"), F.col("current")
-    other_previous, other_current = F.col("all_previous") - previous, F.col("all_current") - current
-    size = F.abs(previous) + F.abs(current)
-    other_size = F.abs(other_previous) + F.abs(other_current)
-    imbalance = current * other_previous - previous * other_current
-    contrast = F.try_divide(F.pow(imbalance, 2), size * other_size)
-    # With nothing to compare with in one of the months, the largest movers explain the most.
-    one_sided = (F.col("all_previous") == 0) | (F.col("all_current") == 0)
-    unusual = F.when(one_sided, F.abs(current - previous)).otherwise(contrast)
-    return unusual * F.pow(F.lit(_SIMPLICITY), F.col("conditions"))
+def _score(explained: Column, expected: Column, excess: Column) -> Column:
+    """From a segment's shares of the change and of the money. Null if it is all that is left."""
+    chi_square = F.when(expected < 1, F.try_divide(F.pow(excess, 2), expected * (1 - expected)))
+    return F.pow(F.least(explained, F.lit(1.0)), 2) * (1 + chi_square)
 
 
 def _holds(fixed: _Fixed) -> Column:
     return reduce(and_, (F.col(name).eqNullSafe(value) for name, value in fixed.items()))
 
 
-def _label(position: int, fixed: _Fixed) -> Column:
+def _label(position: int, fixed: _Fixed, otherwise: str = EVERYTHING_ELSE) -> Column:
     spelled = [
         f"{name} is missing" if value is None else f"{name} = {value}"
         for name, value in fixed.items()
     ]
     return F.struct(
         F.lit(position).alias("position"),
-        F.lit(" and ".join(spelled) or EVERYTHING_ELSE).alias("segment"),
+        F.lit(" and ".join(spelled) or otherwise).alias("segment"),
         *(F.lit(fixed.get(name)).cast("string").alias(name) for name in DIMENSIONS),
     )
 
@@ -162,4 +179,5 @@ def run_explain_revenue_change(
     spark: SparkSession, data_dir: str, month: str = "2024-06"
 ) -> DataFrame:
     """What moved both companies' revenue in ``month``."""
-    return explain_revenue_change(silver_rows(spark, data_dir), month)
+    columns = (*DIMENSIONS, "order_date", "unit_price_inr", "line_total_inr")
+    return explain_revenue_change(staged_silver_rows(spark, data_dir, *columns), month)

@@ -7,9 +7,12 @@ from salesweave.functions.measures import is_paid_sale, sum_money
 from salesweave.functions.money import average_amount
 from salesweave.functions.numbers import percentage
 from salesweave.operators.aggregates import summarize
-from salesweave.plans.silver.unify import silver_rows
+from salesweave.plans.quality.price_outliers import judge_prices
+from salesweave.plans.silver.unify import staged_silver_rows
 from salesweave.schema import MONEY_TOTAL, NAME_FIRST, PRODUCT
 
+_COLUMNS = (*PRODUCT, "order_date", "quantity", "unit_price_inr", "line_total_inr")
+
 
 def promotion_lift(sales: DataFrame, discount_pct: int = 7, min_weeks: int = 8) -> DataFrame:
     """Per product, its weeks on offer set against its regular weeks.
@@ -17,16 +20,20 @@ def promotion_lift(sales: DataFrame, discount_pct: int = 7, min_weeks: int = 8)
     A week is on offer if the price achieved in it is at least ``discount_pct`` below the product's
     median week. ``lift_pct`` is the gain in units per week, and ``extra_revenue_inr`` what the
     offers took beyond as many regular weeks. A week without sales shows no price and counts as
-    neither, and a product needs ``min_weeks`` regular ones.
+    neither, and a product needs ``min_weeks`` regular ones. One lost decimal point would outweigh
+    a whole offer, so price outliers are left out, and counted as ``suspect_orders``.
 
     Orders are summed up by week first, so a window holds one row per week even for a best seller.
     """
-    named = sales.where(is_paid_sale() & (F.col("product_name") != ""))
+    priced = judge_prices(sales.select(*_COLUMNS))
+    named = priced.where(is_paid_sale() & (F.col("product_name") != ""))
+    is_sound = F.isnull("direction")
     weeks = summarize(
         named.withColumn("week", F.trunc("order_date", "week")),
         [*PRODUCT, "week"],
-        F.sum("quantity").alias("units"),
-        sum_money("line_total_inr").alias("revenue"),
+        F.sum(F.when(is_sound, F.col("quantity"))).alias("units"),
+        sum_money(F.when(is_sound, F.col("line_total_inr"))).alias("revenue"),
+        F.count("direction").alias("suspect_orders"),
     )
     paise = F.call_function("div", F.col("revenue") * 100, F.col("units"))
     usual = F.median(paise).over(Window.partitionBy(*NAME_FIRST))
@@ -40,7 +47,9 @@ def promotion_lift(sales: DataFrame, discount_pct: int = 7, min_weeks: int = 8)
         )
 
     products = judged.groupBy(*PRODUCT).agg(
-        totals(~F.col("on_offer")).alias("regular"), totals(F.col("on_offer")).alias("offer")
+        totals(~F.col("on_offer")).alias("regular"),
+        totals(F.col("on_offer")).alias("offer"),
+        F.sum("suspect_orders").alias("suspect_orders"),
     )
     regular, offer = F.col("regular"), F.col("offer")
     expected_units = regular["units"] * offer["weeks"]
@@ -54,9 +63,10 @@ def promotion_lift(sales: DataFrame, discount_pct: int = 7, min_weeks: int = 8)
         average_amount(offer["revenue"], offer["units"]).alias("offer_price_inr"),
         lift.alias("lift_pct"),
         (offer["revenue"] - expected_revenue).cast(MONEY_TOTAL).alias("extra_revenue_inr"),
+        "suspect_orders",
     )
 
 
 def run_promotion_lift(spark: SparkSession, data_dir: str, discount_pct: int = 7) -> DataFrame:
     """How much more each product sells in its weeks on offer, and whether that adds revenue."""
-    return promotion_lift(silver_rows(spark, data_dir), discount_pct)
+    return promotion_lift(staged_silver_rows(spark, data_dir, *_COLUMNS), discount_pct)

@@ -6,18 +6,21 @@ from pyspark.sql import functions as F
 from salesweave.functions.measures import sum_money
 from salesweave.functions.money import average_amount
 from salesweave.operators.aggregates import summarize
+from salesweave.plans.analytics.trading_period import within_trading_period
 from salesweave.plans.silver.unify import silver_rows
 from salesweave.schema import MONEY_TOTAL, NAME_FIRST, PRODUCT
+from salesweave.sources.scratch import stage
 
 _RECENT_DAYS = 28
 
 
-def suspected_stockouts(sales: DataFrame, chance: float = 1e-4, max_days: int = 60) -> DataFrame:
-    """Each unlikely pause between two selling days, with the revenue that it probably cost.
+def suspected_stockouts(sales: DataFrame, chance: float = 1e-4, long_days: int = 60) -> DataFrame:
+    """Each unlikely pause in a product's sales, with the revenue that it probably cost.
 
     Were demand steady, the orders of the four weeks before the pause could as well have fallen on
     any day of those weeks or of the pause. A pause is listed if the ``chance`` that none fell in it
-    is below the limit. One of more than ``max_days`` is taken for a season or a delisting.
+    is below the limit. Its ``kind`` is ``open`` if it lasts to the company's last trading day,
+    ``long`` if it ended after more than ``long_days``, as a season would, and otherwise ``ended``.
 
     Orders are summed up by day first, so a window holds one row per day even for a best seller.
     """
@@ -29,20 +32,25 @@ def suspected_stockouts(sales: DataFrame, chance: float = 1e-4, max_days: int =
     )
     by_day = Window.partitionBy(*NAME_FIRST).orderBy("day")
     recent = by_day.rangeBetween(1 - _RECENT_DAYS, 0)
-    pauses = days.withColumn("day", F.unix_date("order_date")).select(
+    traded = within_trading_period(stage(days)).where("order_date <= last_trading_day")
+    next_sale = F.lead("day").over(by_day)
+    last_silent_day = F.coalesce(next_sale - 1, F.unix_date("last_trading_day"))
+    pauses = traded.withColumn("day", F.unix_date("order_date")).select(
         *PRODUCT,
         F.date_add("order_date", 1).alias("first_silent_day"),
-        (F.lead("day").over(by_day) - F.col("day") - 1).alias("silent_days"),
+        (last_silent_day - F.col("day")).alias("silent_days"),
+        next_sale.isNull().alias("is_open"),
         F.sum("orders").over(recent).alias("recent_orders"),
         F.sum("revenue").over(recent).cast(MONEY_TOTAL).alias("recent_revenue"),
     )
     silent = F.col("silent_days")
     lost = average_amount(F.col("recent_revenue") * silent, F.lit(_RECENT_DAYS))
+    kind = F.when(F.col("is_open"), "open").when(silent > long_days, "long").otherwise("ended")
     return (
         pauses.withColumn("chance", F.pow(_RECENT_DAYS / (_RECENT_DAYS + silent), "recent_orders"))
-        .where((silent <= max_days) & (F.col("chance") < chance))
-        .withColumn("lost_revenue_inr", lost)
-        .drop("recent_revenue")
+        .where(F.col("chance") < chance)
+        .withColumns({"lost_revenue_inr": lost, "kind": kind})
+        .drop("recent_revenue", "is_open")
     )
 
 

@@ -28,13 +28,13 @@ def product_families(catalog: DataFrame) -> DataFrame:
         F.count("*").alias("family_size"),
         F.count_distinct("source_company").alias("companies"),
     )
-    return lookup_join(members, families, ["component"]).drop("source_company", "component")
+    return lookup_join(members, stage(families), ["component"]).drop("source_company", "component")
 
 
 def _links(catalog: DataFrame) -> DataFrame:
     """Edges between listings. Those that share a barcode link to the lowest, not to each other."""
     coded = catalog.where(has_barcode()).select(F.col("listing_id").alias("a"), "barcode")
-    lowest = coded.groupBy("barcode").agg(F.min("a").alias("b"))
+    lowest = stage(coded.groupBy("barcode").agg(F.min("a").alias("b")))
     replaced = drop_missing(catalog.select("listing_id", "replaced_by").toDF("a", "b"), "b")
     existing = catalog.select(F.col("listing_id").alias("b"))
     by_barcode = lookup_join(coded, lowest, ["barcode"]).drop("barcode")

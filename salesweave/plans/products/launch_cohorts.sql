@@ -1,8 +1,12 @@
--- needs: unified_sales
+-- needs: trading_orders, resolve_misspelled_products, standard_names
 WITH orders AS (
-    SELECT *, date_trunc('month', min(order_date) OVER (PARTITION BY source_company, product_name)) AS launch
-    FROM unified_sales
-    WHERE product_name IS NOT NULL AND order_date BETWEEN DATE '2023-01-01' AND DATE '2024-06-30'
+    SELECT o.source_company, folded AS product_name, order_date, line_total_inr,
+           date_trunc('month', min(order_date) OVER (PARTITION BY o.source_company, folded)) AS launch
+    FROM trading_orders o
+    LEFT JOIN resolve_misspelled_products USING (source_company, product_name)
+    LEFT JOIN product_catalog listed USING (listing_id)
+    JOIN standard_names n ON n.product_name = coalesce(listed.product_name, o.product_name)
+    WHERE folded IS NOT NULL
 ), cohorts AS (
     SELECT strftime(launch, '%Y-%m') AS launch_month,
            date_diff('month', launch, date_trunc('month', order_date))::INT AS age_months,

@@ -1,30 +1,39 @@
 """How products fare in the months after their launch."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesweave.functions.dates import month_key, month_number
 from salesweave.functions.measures import sum_money, total_revenue_inr
 from salesweave.functions.numbers import percentage
+from salesweave.functions.product_names import fold_name
 from salesweave.operators.aggregates import summarize
-from salesweave.plans.silver.unify import silver_rows
+from salesweave.operators.joins import lookup_join
+from salesweave.plans.analytics.trading_period import within_trading_period
+from salesweave.plans.products.misspellings import resolve_misspellings
+from salesweave.plans.silver.unify import staged_silver_rows
 from salesweave.schema import NAME_FIRST, PRODUCT
+from salesweave.sources.scratch import stage
+from salesweave.sources.tables import read_catalog
 
 
-def launch_cohorts(sales: DataFrame, first: date, last: date) -> DataFrame:
+def launch_cohorts(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per launch month and age in months, how many products still sold, and their revenue.
 
-    A product is launched in the month of its first order from ``first`` to ``last``, so the
-    earliest cohort is the range that was there already. The period keeps stray dates from passing
-    as launches. Both windows hold one row per month.
+    A product is launched in the month of its first sale in the company's whole trading period, so
+    the earliest cohort is the range that was there already. Returns are no sales. Names that differ
+    only in case or spacing are one product, and a misspelled name counts for its listing. Both
+    windows hold one row per month.
     """
-    dated = sales.where(F.col("order_date").between(first, last))
+    orders = F.count("*").alias("orders")
+    sold = sales.where(F.col("quantity") > 0)
+    days = stage(summarize(sold, [*PRODUCT, "order_date"], orders, total_revenue_inr()))
+    resolved = lookup_join(within_trading_period(days), _listed_names(sales, catalog), PRODUCT)
+    product = fold_name(F.coalesce("listed_name", "product_name"))
     months = summarize(
-        dated.withColumn("start", F.trunc("order_date", "month")),
+        resolved.withColumns({"product_name": product, "start": F.trunc("order_date", "month")}),
         [*PRODUCT, "start"],
-        total_revenue_inr(),
+        sum_money("total_revenue_inr").alias("total_revenue_inr"),
     )
     launch = F.min("start").over(Window.partitionBy(*NAME_FIRST))
     age = month_number("start") - month_number("launch")
@@ -43,11 +52,14 @@ def launch_cohorts(sales: DataFrame, first: date, last: date) -> DataFrame:
     )
 
 
-def run_launch_cohorts(
-    spark: SparkSession,
-    data_dir: str,
-    first: date = date(2023, 1, 1),
-    last: date = date(2024, 6, 30),
-) -> DataFrame:
+def _listed_names(sales: DataFrame, catalog: DataFrame) -> DataFrame:
+    names = catalog.select("listing_id", F.col("product_name").alias("listed_name"))
+    matched = resolve_misspellings(sales, catalog).join(names, "listing_id")
+    return stage(matched.select(*PRODUCT, "listed_name"))
+
+
+def run_launch_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's new products go on selling, and what they bring in."""
-    return launch_cohorts(silver_rows(spark, data_dir), first, last)
+    columns = (*PRODUCT, "order_date", "quantity", "line_total_inr")
+    sales = staged_silver_rows(spark, data_dir, *columns)
+    return launch_cohorts(sales, read_catalog(spark, data_dir))

@@ -14,6 +14,7 @@ from salesweave.plans.analytics import sketches
 from salesweave.plans.analytics.explain_change import (
     DIMENSIONS,
     EVERYTHING_ELSE,
+    SUSPECT_PRICES,
     explain_revenue_change,
     run_explain_revenue_change,
 )
@@ -113,6 +114,22 @@ def test_planted_causes_explain_the_change(spark):
     ]
 
 
+def test_a_broad_decline_goes_before_one_mispriced_order(spark):
+    orders = [{"order_date": date(2024, 1, 9), "product_name": "p0", "unit_price_inr": 9000}]
+    for region, number in product(("East", "West", "North"), range(20)):
+        cell = {"region": region, "product_name": f"p{number}"}
+        orders += [
+            {**cell, "order_date": date(2024, 1, 9), "quantity": 100},
+            {**cell, "order_date": date(2024, 2, 9), "quantity": 80 if region == "West" else 99},
+        ]
+    result = explain_revenue_change(silver(spark, orders), "2024-02")
+    assert rows_of(result.select("segment", "change_inr")) == [
+        ("region = West", -4000),
+        (EVERYTHING_ELSE, -400),
+        (SUSPECT_PRICES, -9000),
+    ]
+
+
 def test_skipping_light_products_misses_no_best_segment(spark):
     chance = random.Random(9)
     orders = [
@@ -127,23 +144,27 @@ def test_skipping_light_products_misses_no_best_segment(spark):
         }
         for _ in range(600)
     ]
-    result = explain_revenue_change(silver(spark, orders), "2024-02").collect()
+    result = explain_revenue_change(silver(spark, orders), "2024-02", enough_pct=100).collect()
 
     for found in result[:-1]:
-        segments = defaultdict(lambda: [0, 0])
-        for order, size in product(orders, range(4)):
-            for fixed in combinations([(name, order[name]) for name in DIMENSIONS], size):
-                segments[fixed][order["order_date"].month - 1] += order["quantity"] * 10
-        all_before, all_after = segments.pop(())
+        cells, segments = defaultdict(lambda: [0, 0]), defaultdict(lambda: [0, 0])
+        for order in orders:
+            cell = tuple((name, order[name]) for name in DIMENSIONS)
+            cells[cell][order["order_date"].month - 1] += order["quantity"] * 10
+        for (cell, (before, after)), size in product(cells.items(), range(4)):
+            for fixed in combinations(cell, size):
+                segments[fixed][0] += after - before
+                segments[fixed][1] += abs(after) + abs(before)
+        all_change, all_money = segments.pop(())
         scores = {
             fixed: 0.85 ** len(fixed)
-            * (after * all_before - before * all_after) ** 2
-            / (abs(before) + abs(after) or 1)
-            / (abs(all_before - before) + abs(all_after - after) or 1)
-            for fixed, (before, after) in segments.items()
+            * min(explained, 1) ** 2
+            * (1 + (explained - share) ** 2 / (share * (1 - share)))
+            for fixed, (change, money) in segments.items()
+            if 0 < (explained := change / all_change) < 2 and (share := money / all_money) < 1
         }
         best = max(scores, key=scores.get)
-        assert [found.previous_revenue_inr, found.revenue_inr] == segments[best]
+        assert found.change_inr == segments[best][0]
         orders = [order for order in orders if not set(best) <= order.items()]
     assert len(result) == 6 and any(row.product_name for row in result)
 
@@ -153,7 +174,7 @@ def test_the_segments_add_up_to_the_change(spark, odd_dir):
         row["month"]: row["total_revenue_inr"] for row in sql_records(odd_dir, "monthly_revenue")
     }
     result = run_explain_revenue_change(spark, odd_dir).collect()
-    assert [row.position for row in result] == [1, 2, 3, 4, 5, 6]
+    assert [row.position for row in result] == list(range(1, len(result) + 1)) and len(result) > 1
     assert sum(row.revenue_inr for row in result) == revenue["2024-06"]
     assert sum(row.change_inr for row in result) == revenue["2024-06"] - revenue["2024-05"]
 

@@ -10,10 +10,11 @@ from salesweave.plans.analytics.promotions import promotion_lift
 from salesweave.plans.analytics.stockouts import suspected_stockouts
 from salesweave.plans.incremental.changes import silver_changes
 from salesweave.plans.products.brands import brand_concentration
+from salesweave.plans.products.launches import launch_cohorts
 from salesweave.plans.quality.drift import run_label_drift
 from salesweave.plans.quality.repairs import list_repairs, repair
 from salesweave.plans.silver.unify import unify
-from salesweave.sources.tables import read_sales
+from salesweave.sources.tables import read_catalog, read_sales
 from tests.support import a_row, assert_same_rows, b_row, rows_of, silver, write_tables
 
 MONDAY = date(2023, 1, 2)
@@ -76,25 +77,45 @@ def test_an_offer_is_measured_against_regular_weeks(spark):
         {"order_date": MONDAY + timedelta(weeks=week), "unit_price_inr": price, "quantity": units}
         for week, (price, units) in enumerate(weeks)
     ]
-    (product,) = rows_of(promotion_lift(silver(spark, orders)))
-    assert product[2:] == (9, 2, Decimal("99.44"), 80, 50, Decimal("411.12"))
+    lost_point = {"order_date": MONDAY, "unit_price_inr": 10_000, "quantity": 10}
+    for suspects in ([], [lost_point]):
+        (product,) = rows_of(promotion_lift(silver(spark, orders + suspects)))
+        assert product[2:] == (9, 2, Decimal("99.44"), 80, 50, Decimal("411.12"), len(suspects))
 
 
 def test_only_a_steady_seller_can_be_out_of_stock(spark):
     selling_days = {
-        "steady": [*range(28), 42],
-        "short pause": [*range(28), 30],
+        "steady": [*range(28), *range(42, 121)],
+        "short pause": [*range(28), *range(30, 121)],
         "rare": [0, 14, 60],
-        "seasonal": [*range(28), 300],
+        "seasonal": [*range(28), *range(89, 121)],
+        "gone": [-19_000, -19_000, *range(28), 28_000],
     }
     orders = [
         {"product_name": name, "order_date": MONDAY + timedelta(day)}
         for name, days in selling_days.items()
         for day in days
     ]
-    (pause,) = rows_of(suspected_stockouts(silver(spark, orders)))
+    pauses = {row.product_name: row for row in suspected_stockouts(silver(spark, orders)).collect()}
     chance = pytest.approx((2 / 3) ** 28)
-    assert pause[1:] == ("steady", MONDAY + timedelta(28), 14, 28, chance, 140)
+    assert pauses.pop("steady")[2:] == (MONDAY + timedelta(28), 14, 28, chance, 140, "ended")
+    others = {name: (pause.silent_days, pause.kind) for name, pause in pauses.items()}
+    assert others == {"seasonal": (61, "long"), "gone": (93, "open")}
+
+
+def test_a_misspelled_or_returning_product_is_no_launch(spark, tmp_path):
+    sold = [
+        ("Acme Green Tea", date(2022, 12, 5)),
+        ("Acme Green Tea", date(1970, 1, 1)),
+        ("Acme Green Tea", date(2023, 3, 5)),
+        ("ACME Gren Tea", date(2023, 4, 5)),
+        ("Zed Cola", date(2024, 9, 5)),
+    ]
+    sales = silver(spark, [{"product_name": name, "order_date": day} for name, day in sold])
+    listing = (1, "Company A", "Acme Green Tea", "Beverages", None, None)
+    catalog = read_catalog(spark, write_tables(tmp_path, product_catalog=[listing]))
+    cohorts = sorted(row[:3] for row in launch_cohorts(sales, catalog).collect())
+    assert cohorts == [("2022-12", 0, 1), ("2022-12", 3, 1), ("2022-12", 4, 1), ("2024-09", 0, 1)]
 
 
 def test_a_brand_is_one_across_both_companies(spark):
