@@ -2,14 +2,16 @@
 
 The logarithm of each price is fitted as an effect of its product plus an effect of its month. The
 products, of which there may be any number, are eliminated in Spark. What remains is one equation
-per month, which the calendar bounds, and only that system is collected and solved.
+per month, which conjugate gradients solve without ever forming their matrix: each step is one pass
+over the products, and collects one number for each month.
 """
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesweave.functions.dates import month_number
@@ -19,6 +21,8 @@ from salesweave.schema import NAME_FIRST, PRODUCT
 from salesweave.sources.scratch import stage
 from salesweave.sources.tables import short_table
 
+_TOLERANCE = 1e-11
+
 
 def price_index(sales: DataFrame) -> DataFrame:
     """Each month's observations and price index, where the month with the most observations is 100.
@@ -35,11 +39,7 @@ def price_index(sales: DataFrame) -> DataFrame:
     )
     numbers, observations, excess = (column.to_numpy() for column in months.columns)
 
-    links = _month_links(products).toArrow()
-    weights = np.zeros((len(numbers), len(numbers)))
-    places = tuple(np.searchsorted(numbers, links[name].to_numpy()) for name in ("month", "other"))
-    weights[places] = links["weight"].to_numpy()
-    effects = _month_effects(weights + weights.T, excess, observations)
+    effects = _month_effects(partial(_product_means, products, numbers), excess, observations)
 
     rows = [
         (
@@ -72,45 +72,43 @@ def _product_months(sales: DataFrame) -> DataFrame:
     )
 
 
-def _month_links(products: DataFrame) -> DataFrame:
-    """How strongly shared products tie each ``month`` to each later ``other`` one.
+def _product_means(products: DataFrame, months: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Per month, the sum over its rows of the mean that their product has of monthly ``values``."""
+    calendar = np.zeros(months[-1] - months[0] + 1)
+    calendar[months - months[0]] = values
+    listed = F.from_json(F.lit(json.dumps(calendar.tolist())), "array<double>")
+
+    def total(of_cell: Callable[[Column], Column]) -> Column:
+        return F.aggregate("cells", F.lit(0.0), lambda so_far, cell: so_far + of_cell(cell))
+
+    weighted = total(lambda cell: cell.rows * listed[cell.month - int(months[0])])
+    means = products.withColumn("mean", weighted / total(lambda cell: cell.rows))
+    cells = means.select("mean", F.inline("cells"))
+    sums = cells.groupBy("month").agg(F.sum(F.col("rows") * F.col("mean")))
+    return np.array([value for _, value in sorted(sums.collect())])
 
-    A batch of products is reduced by one matrix product, so pairs are never listed per product.
-    """
 
-    def links_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            cell_months = np.concatenate(batch["month"].tolist())
-            months, columns = np.unique(cell_months, return_inverse=True)
-            lines = np.repeat(np.arange(len(batch)), batch["month"].map(len))
-            counts = np.zeros((len(batch), len(months)))
-            counts[lines, columns] = np.concatenate(batch["rows"].tolist())
-            weights = np.triu(counts.T @ (counts / counts.sum(axis=1, keepdims=True)), 1)
-            first, second = weights.nonzero()
-            yield pd.DataFrame(
-                {"month": months[first], "other": months[second], "weight": weights[first, second]}
-            )
-
-    shared = products.where(F.size("cells") > 1).select("cells.month", "cells.rows")
-    partial = shared.mapInPandas(links_of, "month int, other int, weight double")
-    return partial.groupBy("month", "other").agg(F.sum("weight").alias("weight"))
-
-
-def _month_effects(weights: np.ndarray, excess: np.ndarray, observations: np.ndarray) -> np.ndarray:
+def _month_effects(
+    product_means: Callable[[np.ndarray], np.ndarray], excess: np.ndarray, observations: np.ndarray
+) -> np.ndarray:
     """Solve the normal equations, with the base month at 0 and NaN for months not tied to it."""
-    effects = np.full(len(excess), np.nan)
     if not len(excess):
-        return effects
-    base = np.arange(len(excess)) == observations.argmax()
-    tied = frontier = base
-    while frontier.any():
-        frontier = weights[frontier].any(axis=0) & ~tied
-        tied = tied | frontier
-    free = tied & ~base
-    laplacian = np.diag(weights.sum(axis=1)) - weights
-    effects[base] = 0
-    effects[free] = np.linalg.solve(laplacian[np.ix_(free, free)], excess[free])
-    return effects
+        return excess
+    base = observations.argmax()
+    tied = np.arange(len(excess)) == base
+    while (reached := product_means(tied) > 0).sum() > tied.sum():
+        tied = reached
+
+    # Scaling each month by its observations lets large and tiny months converge together.
+    effects, residual = np.zeros(len(excess)), np.where(tied, excess, 0)
+    direction = scaled = residual / observations
+    while np.abs(scaled).max() > _TOLERANCE:
+        image, error = observations * direction - product_means(direction), residual @ scaled
+        step = error / (direction @ image)
+        effects, residual = effects + step * direction, residual - step * image
+        scaled = residual / observations
+        direction = scaled + (residual @ scaled) / error * direction
+    return np.where(tied, effects - effects[base], np.nan)
 
 
 def run_monthly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def estimate_quantities(conformed: DataFrame) -> DataFrame:
     sums = F.struct(F.sum("orders").alias("orders"), F.sum("logs").alias("logs"))
     asked = rows.where(F.col("split").isNotNull())
     for level, keys in (("of_product", PRODUCT), ("of_category", ["category"])):
-        asked = lookup_join(asked, cells.groupBy(*keys).agg(sums.alias(level)), keys)
+        asked = lookup_join(asked, stage(cells.groupBy(*keys).agg(sums.alias(level))), keys)
 
     overall = cells.agg(F.coalesce(F.sum("logs") / F.sum("orders"), F.lit(0.0))).scalar()
     estimate = F.exp(_leaning_on(_leaning_on(overall, F.col("of_category")), F.col("of_product")))

@@ -54,6 +54,8 @@ def test_places_beyond_any_decimal_still_decide(spark):
     assert apply(spark, parse_quantity, [f"0.{nines}", f"-9999999.{nines} "]) == [0, -9999999]
     prices = apply(spark, price_in_inr, [f"1.005{zeros}1", f"1.005{zeros}", f"1.014{nines}"])
     assert prices == [Decimal("1.01"), Decimal("1.00"), Decimal("1.01")]
+    assert apply(spark, parse_quantity, [f"0.{nines}e0", f" -{nines}E-49"]) == [0, -9]
+    assert apply(spark, price_in_inr, [f"100.5{zeros}1e-2"]) == [Decimal("1.01")]
 
 
 def test_absurd_exponents_neither_stall_nor_fail(spark):

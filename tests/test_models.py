@@ -67,6 +67,13 @@ def test_price_index_follows_chains_of_products_and_no_further(spark):
     assert price_index.price_index(sales.limit(0)).isEmpty()
 
 
+def test_price_index_keeps_thousands_of_stray_months(spark):
+    prices = {date(1700 + n // 12, n % 12 + 1, 1): 10 + n % 7 for n in range(4000)}
+    sales = silver(spark, [{"order_date": day, "unit_price_inr": prices[day]} for day in prices])
+    index = {row.month: row.price_index for row in price_index.price_index(sales).collect()}
+    assert index == pytest.approx({f"{day:%Y-%m}": 10 * price for day, price in prices.items()})
+
+
 def test_elasticity_ignores_price_differences_between_products(spark):
     points = [("tea", 10, 400), ("tea", 20, 100), ("oil", 1000, 4000), ("oil", 2000, 1000)]
     orders = [
