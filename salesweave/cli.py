@@ -6,21 +6,31 @@ from collections.abc import Sequence
 from functools import partial
 from uuid import uuid4
 
+from pyspark.sql import SparkSession
+
 from salesweave import jobs
-from salesweave.errors import ParameterError, SalesweaveError
-from salesweave.feeds import MERGED_FEEDS
+from salesweave.errors import (
+    SPARK_ERRORS,
+    IntegrityError,
+    ParameterError,
+    SalesweaveError,
+    one_line,
+)
 from salesweave.plans.gold.build import build_gold, describe_gold
+from salesweave.plans.incremental.catch_up import catch_up
+from salesweave.plans.incremental.compaction import compact_silver
+from salesweave.plans.incremental.silver_merge import merge_log
 from salesweave.plans.refresh import STAGES, describe_warehouse, load_everything, refresh
+from salesweave.plans.reports.health import check_warehouse
 from salesweave.plans.reports.publish import publish
 from salesweave.plans.reports.reports import REPORT_NAMES, report
 from salesweave.plans.silver.consolidate import consolidate
 from salesweave.plans.silver.export import SILVER_EXPORT, export_silver
+from salesweave.plans.silver.from_files import consolidate_exports, load_exports
 from salesweave.plans.silver.report import REPORT_TABLE
 from salesweave.session import build_session
-from salesweave.sources.feed_files import read_bulk_export
 from salesweave.sources.lake import Lake
-from salesweave.sources.tables import RawFeeds
-from salesweave.sources.warehouse import Warehouse
+from salesweave.sources.warehouse import DEFAULT_DATABASE, Warehouse
 
 _REPORT_OPTIONS = {
     "monthly-revenue": {"month": (str, "show only this month, written as YYYY-MM")},
@@ -32,12 +42,12 @@ _REPORT_OPTIONS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit code. A failure that the user can mend is one line."""
+    """Run one command and return its exit code. A failed query or bad input is one line."""
     options = _parser().parse_args(arguments)
     try:
         options.command(options)
-    except SalesweaveError as error:
-        print(f"error: {error}", file=sys.stderr)
+    except (SalesweaveError, *SPARK_ERRORS) as error:
+        print(f"error: {one_line(error)}", file=sys.stderr)
         return 1
     return 0
 
@@ -46,14 +56,19 @@ def _refresh(options: argparse.Namespace) -> None:
     lake, run_id = _lake(options), options.run_id or uuid4().hex
     warehouse = Warehouse.of(lake, options.database)
     print(f"run {run_id}")
-    refresh(partial(_load, options, lake), lake, warehouse, run_id, options.stop_after)
+    load = partial(load_everything if options.data else load_exports, options.data or options.exports)
+    refresh(partial(load, lake), lake, warehouse, run_id, options.stop_after)
     if options.stop_after in (None, STAGES[-1]):
         describe_warehouse(warehouse).show(truncate=False)
+        _announce(warehouse)
 
 
 def _consolidate(options: argparse.Namespace) -> None:
     lake = _lake(options)
-    consolidate(_load(options, lake), lake)
+    if options.data:
+        consolidate(load_everything(options.data, lake), lake)
+    else:
+        consolidate_exports(options.exports, lake)
     lake.read(REPORT_TABLE).show(truncate=False)
 
 
@@ -62,8 +77,37 @@ def _aggregate(options: argparse.Namespace) -> None:
 
 
 def _publish(options: argparse.Namespace) -> None:
-    lake = _lake(options)
-    publish(lake, Warehouse.of(lake, options.database)).show(truncate=False)
+    warehouse = _warehouse(options)
+    publish(_lake(options), warehouse).show(truncate=False)
+    _announce(warehouse)
+
+
+def _catch_up(options: argparse.Namespace) -> None:
+    lake, warehouse = _lake(options), _warehouse(options)
+    if catch_up(options.data, lake, warehouse):
+        print("the latest rejected files:")
+        merge_log(lake).rejected_files.orderBy("landed_at", ascending=False).show(truncate=False)
+    else:
+        print("nothing is new")
+    _announce(warehouse)
+
+
+def _roll_back(options: argparse.Namespace) -> None:
+    warehouse = _warehouse(options)
+    warehouse.roll_back()
+    _announce(warehouse)
+
+
+def _check(options: argparse.Namespace) -> None:
+    outcomes = check_warehouse(_warehouse(options))
+    outcomes.show(truncate=False)
+    if failing := outcomes.where("status != 'ok'").count():
+        raise IntegrityError(f"{failing} of the reports cannot be served")
+
+
+def _compact(options: argparse.Namespace) -> None:
+    months = compact_silver(_lake(options), options.target_mib * 1024**2)
+    months.orderBy("files_before", ascending=False).show(truncate=False)
 
 
 def _export(options: argparse.Namespace) -> None:
@@ -75,7 +119,7 @@ def _export(options: argparse.Namespace) -> None:
 def _report(options: argparse.Namespace) -> None:
     given = {name: getattr(options, name) for name in _REPORT_OPTIONS.get(options.report, ())}
     chosen = {name: value for name, value in given.items() if value is not None}
-    rows = report(Warehouse.of(_lake(options), options.database), options.report, **chosen)
+    rows = report(_warehouse(options), options.report, **chosen)
     if rows.isEmpty():
         hint = "; a month is written as YYYY-MM" if "month" in chosen else ""
         print(f"this report has no rows{hint}")
@@ -96,28 +140,33 @@ def _run_job(options: argparse.Namespace) -> None:
     parameters = jobs.read_parameters(job, texts)
     if jobs.takes_lake(job):
         parameters["lake_dir"] = options.lake
-    rows = job(build_session(), options.data, **parameters)
+    rows = job(_session(options), options.data, **parameters)
     if options.output:
         rows.write.parquet(options.output)
     else:
         rows.show(options.rows, truncate=False)
 
 
+def _session(options: argparse.Namespace) -> SparkSession:
+    """A session that keeps its own stack traces to itself, unless they are asked for."""
+    spark = build_session()
+    if not options.verbose:
+        spark.sparkContext.setLogLevel("FATAL")
+    return spark
+
+
 def _lake(options: argparse.Namespace) -> Lake:
     if not options.lake:
         raise ParameterError("this command needs --lake, the folder of the stored tables")
-    return Lake(build_session(), options.lake)
+    return Lake(_session(options), options.lake)
 
 
-def _load(options: argparse.Namespace, lake: Lake) -> RawFeeds:
-    if options.data:
-        return load_everything(options.data, lake)
-    if len(options.exports) != len(MERGED_FEEDS):
-        raise ParameterError("--exports takes one path for each company")
-    return {
-        feed: read_bulk_export(lake.spark, path, feed)
-        for feed, path in zip(MERGED_FEEDS, options.exports)
-    }
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    return Warehouse.of(_lake(options), options.database)
+
+
+def _announce(warehouse: Warehouse) -> None:
+    print(f"the warehouse {warehouse.database} serves release {warehouse.served().number}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -125,7 +174,8 @@ def _parser() -> argparse.ArgumentParser:
         prog="salesweave", description="Consolidate sales feeds and report on them."
     )
     parser.add_argument("--lake", help="the folder of the stored tables")
-    parser.add_argument("--database", help="the catalog database that tables are published in")
+    parser.add_argument("--database", help=f"the warehouse's name; {DEFAULT_DATABASE} by default")
+    parser.add_argument("--verbose", action="store_true", help="show Spark's own log")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, action, purpose: str) -> argparse.ArgumentParser:
@@ -145,6 +195,12 @@ def _parser() -> argparse.ArgumentParser:
         )
     command("aggregate", _aggregate, "build the gold tables from the stored silver table")
     command("publish", _publish, "publish the stored silver and gold tables")
+    latest = command("catch-up", _catch_up, "carry what has newly landed through to the reports")
+    latest.add_argument("--data", required=True, help="a folder of raw Parquet tables")
+    command("roll-back", _roll_back, "serve the release before the present one")
+    command("check", _check, "try every report, and say why any cannot be served")
+    small = command("compact", _compact, "rewrite the months of silver that lie in small files")
+    small.add_argument("--target-mib", type=int, default=128, help="the size of a file")
     command("export", _export, "export the stored silver table as CSV in date order")
 
     command("jobs", _list_jobs, "list every job with its parameters and what it does")

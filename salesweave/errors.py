@@ -1,5 +1,11 @@
 """Failures that a person running a job can act on."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
+# What Spark raises when a query or the storage beneath it fails.
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 
 class SalesweaveError(Exception):
     """Base of every failure that the library reports in its own words."""
@@ -13,10 +19,22 @@ class NotPublishedError(MissingInputError):
     """A report asked for a table that the warehouse does not hold."""
 
 
+class NoWarehouseError(NotPublishedError):
+    """A report asked a warehouse in which nothing has been published."""
+
+
 class FeedError(SalesweaveError, ValueError):
     """A feed's description is incomplete, or does not fit the feed's data."""
 
 
+class MalformedFileError(FeedError):
+    """An export holds a file that cannot be trusted."""
+
+    def __init__(self, file_name: str, reason: str) -> None:
+        super().__init__(f"{file_name} cannot be loaded: {reason}")
+        self.file_name = file_name
+
+
 class ParameterError(SalesweaveError, ValueError):
     """A job was given a parameter that it cannot work with."""
 
@@ -25,6 +43,12 @@ class IntegrityError(SalesweaveError):
     """Written tables do not agree with each other."""
 
 
+def one_line(error: Exception) -> str:
+    """What went wrong, without a query plan or a stack trace."""
+    cause = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else error
+    return str(cause).strip().partition("\n")[0]
+
+
 def require_positive(name: str, value: int) -> None:
     """Reject a count or limit of zero or less."""
     if value <= 0:

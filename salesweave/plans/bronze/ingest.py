@@ -27,10 +27,10 @@ def outcome() -> Column:
     return F.when(F.col("rejection").isNull(), "accepted").otherwise("rejected").alias(OUTCOME)
 
 
-def ingest_files(files: DataFrame, feed: Feed, lake: Lake) -> Ingested:
-    """Parse delivered files, each of them once, into the feed's bronze table."""
+def ingest_files(files: DataFrame, feed: Feed, lake: Lake, layer: str = "bronze") -> Ingested:
+    """Parse delivered files, each of them once, into the feed's table in ``layer``."""
     parsed = explode_records(files, feed).select("*", outcome())
-    stored = lake.write(f"bronze/{feed.name}", parsed, partition_by=[OUTCOME])
+    stored = lake.write(f"{layer}/{feed.name}", parsed, partition_by=[OUTCOME])
     accepted = F.col(OUTCOME) == "accepted"
     return Ingested(
         stored.where(accepted).select("file_id", "record_no", *feed.raw_columns),

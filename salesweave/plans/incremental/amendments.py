@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from salesweave.operators.aggregates import drop_missing
 from salesweave.operators.versions import version_history
 from salesweave.plans.incremental.totals import split_at
-from salesweave.plans.silver.clean import usable
+from salesweave.plans.silver.clean import conform_all, usable
 from salesweave.plans.silver.unify import conformed_rows, with_line_total
 from salesweave.schema import CLEAN_COLUMNS, ORDER_VALUES, SILVER_COLUMNS
+from salesweave.sources.intake import feed_tables, new_loads
 from salesweave.sources.keyed_table import KeyedTable
 from salesweave.sources.lake import Lake
 
+LATEST_ORDERS_TABLE = "silver/latest_orders"
+
 # The id leads, since Spark sorts fastest when the first column tells most rows apart.
 _ORDER = ("order_id", "source_company")
 _ARRIVAL = ("landed_at", "row_no")
@@ -30,7 +33,7 @@ def order_states(conformed: DataFrame) -> DataFrame:
 def latest_orders(lake: Lake) -> KeyedTable:
     """The table of each order's latest state, into which ``order_states`` are merged."""
     return KeyedTable(
-        lake.spark, lake.path("silver/latest_orders"), _ORDER, _ARRIVAL, highest_wins=True
+        lake.spark, lake.path(LATEST_ORDERS_TABLE), _ORDER, _ARRIVAL, highest_wins=True
     )
 
 
@@ -44,9 +47,11 @@ def run_upsert_latest_orders(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, since: date = date(2024, 4, 1)
 ) -> DataFrame:
     """Load the orders landed before ``since``, upsert the rest, and return the table."""
-    table = latest_orders(Lake(spark, lake_dir))
-    for batch, rows in split_at(order_states(conformed_rows(spark, data_dir)), since).items():
-        table.merge(rows, batch)
+    lake = Lake(spark, lake_dir)
+    table = latest_orders(lake)
+    for load in new_loads(lake, f"{LATEST_ORDERS_TABLE}/records", data_dir, feed_tables()):
+        for name, rows in split_at(order_states(conform_all(load.feeds)), since).items():
+            table.merge(rows, f"{name}.{load.name}")
     return table.read().select(*_STATE_COLUMNS)
 
 

@@ -4,55 +4,48 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from salesweave.feeds import COMPANY_B, Feed
 from salesweave.functions.dates import first_day, month_key
 from salesweave.functions.money import price_in_inr
-from salesweave.plans.gold.tables import with_month
+from salesweave.operators.joins import join_on
 from salesweave.plans.silver.clean import conform
-from salesweave.plans.silver.unify import kept_rows, silver_rows, with_line_total
-from salesweave.schema import SILVER_SCHEMA
+from salesweave.plans.silver.stored import (
+    MONTHLY_SCHEMA,
+    has_silver,
+    monthly_silver,
+    replace_months,
+    write_silver,
+)
+from salesweave.plans.silver.unify import conformed_rows, kept_rows, with_line_total
+from salesweave.schema import SILVER_COLUMNS
 from salesweave.sources.lake import Lake
-from salesweave.sources.scratch import stage
 from salesweave.sources.tables import read_sales
 
-MONTHLY_SILVER_TABLE = "silver/sales_by_month"
-_SCHEMA = T.StructType([*SILVER_SCHEMA, T.StructField("month", T.StringType())])
-
-
-def store_by_month(sales: DataFrame, lake: Lake) -> None:
-    """Store silver rows with a folder for each month."""
-    lake.write(MONTHLY_SILVER_TABLE, with_month(sales), partition_by=["month"])
+_RAW_ROW = ("source_company", "file_id", "row_no")
 
 
 def read_by_month(lake: Lake) -> DataFrame:
-    """The silver table that is kept by month. A filter on ``month`` skips the other folders."""
-    return lake.read(MONTHLY_SILVER_TABLE, _SCHEMA)
+    """The silver table, kept by month from now on. A filter on ``month`` skips other folders."""
+    return monthly_silver(lake).read(MONTHLY_SCHEMA).select(*SILVER_COLUMNS, "month")
 
 
 def backfill_month(lake: Lake, raw: DataFrame, feed: Feed, month: str, rate: Decimal) -> None:
-    """Price a feed's stored orders of ``month`` again from their raw prices, at ``rate``.
+    """Price the stored orders of ``month`` that came from ``raw`` again, at ``rate``.
 
-    A stored order is its id's first usable row in the feed, so it is also the first among the
-    feed's rows of that month. Only that month is therefore shuffled, and the other feeds are not
-    read at all. As prices come from the raw text, a second run changes nothing.
+    Only that month is shuffled and written, and the other feeds are not read at all. As prices come
+    from the raw text, a second run changes nothing.
     """
     first_day(month)
+    silver = monthly_silver(lake)
+    if month not in silver.turns:
+        return
     in_month = conform(raw, feed).where(month_key("order_date") == month)
-    prices = kept_rows(in_month).select(
-        F.col("order_id").alias("priced_id"),
-        price_in_inr(F.col("raw_unit_price_inr"), rate).alias("price"),
-    )
-    stored = read_by_month(lake).where(F.col("month") == month)
-    of_feed = F.col("source_company") == feed.company
-    same_order = of_feed & F.col("order_id").eqNullSafe(F.col("priced_id"))
-    repriced = stored.join(prices, same_order, "left").withColumn(
-        "unit_price_inr", F.coalesce("price", "unit_price_inr")
-    )
-    # Staged first, since the rows are read from the very folder that they replace.
-    rows = stage(with_line_total(repriced).select(*_SCHEMA.fieldNames()))
-    lake.write_partitions(MONTHLY_SILVER_TABLE, rows, ["month"])
+    price = price_in_inr(F.col("raw_unit_price_inr"), rate).alias("price")
+    stored = silver.read(MONTHLY_SCHEMA).where(F.col("month") == month)
+    priced = join_on(stored, in_month.select(*_RAW_ROW, price).distinct(), _RAW_ROW, "left")
+    repriced = priced.withColumn("unit_price_inr", F.coalesce("price", "unit_price_inr"))
+    replace_months(lake, with_line_total(repriced), [month])
 
 
 def run_backfill_month(
@@ -64,7 +57,7 @@ def run_backfill_month(
 ) -> DataFrame:
     """Correct the dollar rate of one month, storing silver first if the lake has none."""
     lake = Lake(spark, lake_dir)
-    if not lake.has(MONTHLY_SILVER_TABLE):
-        store_by_month(silver_rows(spark, data_dir), lake)
+    if not has_silver(lake):
+        write_silver(lake, kept_rows(conformed_rows(spark, data_dir)))
     backfill_month(lake, read_sales(spark, data_dir, COMPANY_B), COMPANY_B, month, rate)
     return read_by_month(lake)

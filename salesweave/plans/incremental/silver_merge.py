@@ -1,47 +1,74 @@
 """Merge batches and delivered files into a stored silver table, with the result of a full run."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesweave.feeds import MERGED_FEEDS, Feed
 from salesweave.functions.dates import month_key
-from salesweave.plans.bronze.ingest import ingest_deliveries
+from salesweave.operators.aggregates import union_all
+from salesweave.operators.concurrency import side_by_side
+from salesweave.operators.ranking import keep_first
+from salesweave.plans.bronze.ingest import REJECTED_FILE_COLUMNS, Ingested, ingest_files
 from salesweave.plans.silver.clean import PRECEDENCE, conform_all, usable
-from salesweave.plans.silver.unify import conformed_rows, with_line_total
+from salesweave.plans.silver.stored import beside_merged_silver, merged_silver
+from salesweave.plans.silver.unify import with_line_total
 from salesweave.schema import SILVER_COLUMNS
+from salesweave.sources.intake import Load, feed_tables, new_loads
 from salesweave.sources.keyed_table import KeyedTable
 from salesweave.sources.lake import Lake
 from salesweave.sources.scratch import stage_apart, staging_scope
 
-MERGED_SILVER_TABLE = "silver/merged_sales"
 _RECORD = ("source_company", "file_id", "row_no")
 
 
-def merged_silver(
-    lake: Lake, name: str = MERGED_SILVER_TABLE, recall: Sequence[str] = ()
-) -> KeyedTable:
-    """A silver table that is kept by merging. A row is replaced only by one that precedes it."""
-    return KeyedTable(lake.spark, lake.path(name), ["order_id"], PRECEDENCE, recall=recall)
-
-
 def candidates(conformed: DataFrame, *also: Column) -> DataFrame:
     """The conformed rows that compete for a place in silver, in the form that is stored."""
     return with_line_total(usable(conformed)).select(*SILVER_COLUMNS, *PRECEDENCE, *also)
 
 
-def merge_monthly_batches(conformed: DataFrame, silver: KeyedTable) -> None:
-    """Merge each calendar month of landing as a batch, oldest first.
+def take_in_records(data_dir: str, lake: Lake, by_month: bool = False) -> KeyedTable:
+    """Merge the loaded records that no earlier run has merged, and return the silver table.
 
-    Months that are merged already are passed over, so offer a month only once it has ended. The
-    feeds are cleaned in one pass that also sets the batches apart.
+    With ``by_month``, each calendar month of landing is a batch, oldest first. The new rows are
+    cleaned in one pass that also sets those batches apart.
     """
-    batch = month_key("landed_at")
-    due = candidates(conformed.where(~batch.isin(silver.merged_batches())), batch.alias("batch"))
-    silver.create(due.drop("batch"))
-    with staging_scope():
-        for name, rows in stage_apart(due, "batch").items():
-            silver.merge(rows, name)
+    silver = merged_silver(lake)
+    for load in new_loads(lake, beside_merged_silver(lake, "records"), data_dir, feed_tables()):
+        conformed = conform_all(load.feeds)
+        with staging_scope():
+            if by_month:
+                dated = candidates(conformed, month_key("landed_at").alias("batch"))
+                batches = stage_apart(dated, "batch")
+            else:
+                batches = {"records": candidates(conformed)}
+            for name, rows in batches.items():
+                silver.merge(rows, f"{name}.{load.name}")
+    return silver
+
+
+def take_in_files(data_dir: str, lake: Lake) -> None:
+    """Merge the delivered files that no earlier run has merged, and add to the ``merge_log``."""
+    ledger = beside_merged_silver(lake, "deliveries")
+    for load in new_loads(lake, ledger, data_dir, feed_tables("files")):
+        ingested = _ingest(load, lake, ledger)
+        conformed = conform_all({feed: each.records for feed, each in ingested.items()})
+        actions = merge_files(conformed, merged_silver(lake), f"files.{load.name}")
+        rejected = [
+            each.rejected_files.select(F.lit(feed.company).alias("source_company"), "*")
+            for feed, each in ingested.items()
+        ]
+        lake.write(f"{ledger}/actions/load={load.name}", actions)
+        lake.write(f"{ledger}/rejected/load={load.name}", union_all(rejected))
+
+
+def merge_log(lake: Lake) -> Ingested:
+    """What was done with each delivered record when it first came, and the rejected files."""
+    ledger = lake.path(beside_merged_silver(lake, "deliveries"))
+    actions, rejected = map(lake.spark.read.parquet, (f"{ledger}/actions", f"{ledger}/rejected"))
+    return Ingested(
+        keep_first(actions, ["record_no", "file_id", "source_company"], ["load"]).drop("load"),
+        rejected.select("source_company", *REJECTED_FILE_COLUMNS).distinct(),
+    )
 
 
 def merge_files(conformed: DataFrame, silver: KeyedTable, batch: str) -> DataFrame:
@@ -65,23 +92,27 @@ def merge_files(conformed: DataFrame, silver: KeyedTable, batch: str) -> DataFra
     )
 
 
+def _ingest(load: Load, lake: Lake, ledger: str) -> dict[Feed, Ingested]:
+    def ingest(feed: Feed) -> Ingested:
+        return ingest_files(load.feeds[feed], feed, lake, f"{ledger}/bronze/{load.name}")
+
+    return side_by_side(lake.spark, ingest, MERGED_FEEDS)
+
+
 def run_incremental_silver_merge(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Build silver month by month. Rows name the batch that stored their id, and their own."""
-    silver = merged_silver(Lake(spark, lake_dir))
-    merge_monthly_batches(conformed_rows(spark, data_dir), silver)
-    return silver.read().select(*SILVER_COLUMNS, "inserted_batch", "updated_batch")
+    silver = take_in_records(data_dir, Lake(spark, lake_dir), by_month=True).read()
+    months = {name: F.substring_index(name, ".", 1) for name in ("inserted_batch", "updated_batch")}
+    return silver.withColumns(months).select(*SILVER_COLUMNS, *months)
 
 
 def run_merge_new_files(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, batch: str = "delivered-files"
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Merge both companies' delivered files into the silver table of their loaded records.
-
-    A later delivery to the same lake needs a ``batch`` name of its own.
-    """
+    """Merge both companies' delivered files into the silver table of their loaded records."""
     lake = Lake(spark, lake_dir)
-    silver = merged_silver(lake)
-    silver.merge(candidates(conformed_rows(spark, data_dir)), "loaded-records")
-    return merge_files(conform_all(ingest_deliveries(data_dir, lake)), silver, batch)
+    take_in_records(data_dir, lake)
+    take_in_files(data_dir, lake)
+    return merge_log(lake).records

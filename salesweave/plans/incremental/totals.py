@@ -7,14 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesweave.functions.measures import rolled_up_totals, sum_money
-from salesweave.operators.aggregates import summarize
-from salesweave.plans.gold.tables import with_month
-from salesweave.plans.incremental.silver_merge import candidates, merged_silver
-from salesweave.plans.silver.clean import PRECEDENCE
-from salesweave.plans.silver.unify import conformed_rows
+from salesweave.operators.aggregates import drop_missing
+from salesweave.plans.gold.tables import product_totals, with_month
+from salesweave.plans.incremental.silver_merge import candidates
+from salesweave.plans.silver.clean import PRECEDENCE, conform_all
+from salesweave.plans.silver.unify import conformed_rows, kept_rows
 from salesweave.schema import MONEY_TOTAL, RANKED_PRODUCT
+from salesweave.sources.intake import feed_tables, new_loads
+from salesweave.sources.keyed_table import KeyedTable
 from salesweave.sources.lake import Lake
-from salesweave.sources.running_table import RunningTable
+from salesweave.sources.running_table import MonthlyRunningTable, RunningTable
+
+PRODUCT_TOTALS_TABLE = "gold/product_totals"
 
 
 class LiveTotals:
@@ -27,8 +31,11 @@ class LiveTotals:
     def __init__(self, lake: Lake, name: str, keys: Sequence[str]) -> None:
         self.keys = list(keys)
         self._counted = [*keys, "quantity", "line_total_inr"]
-        self.orders = merged_silver(lake, f"{name}/orders", recall=self._counted)
-        self.totals = RunningTable(lake, f"{name}/totals")
+        self.orders = KeyedTable(
+            lake.spark, lake.path(f"{name}/orders"), ["order_id"], PRECEDENCE, recall=self._counted
+        )
+        table = MonthlyRunningTable if "month" in keys else RunningTable
+        self.totals = table(lake, f"{name}/totals")
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """Candidates for silver with only the columns that ``apply`` takes."""
@@ -37,11 +44,11 @@ class LiveTotals:
     def apply(self, rows: DataFrame, batch: str) -> None:
         """Merge a batch of narrowed candidates and add its effect. Neither step happens twice."""
         self.orders.merge(rows, batch)
-        self.totals.add(self.effect(batch), batch, self._add_up)
+        self.totals.add(self.effect(batch), batch, lambda parts: add_up(parts, self.keys))
 
     def read(self) -> DataFrame:
         """The totals of every group that has a silver row."""
-        return self.totals.read().drop("sales_rows")
+        return self.totals.read().where(F.col("sales_rows") > 0).drop("sales_rows")
 
     def effect(self, batch: str) -> DataFrame:
         """What a merged batch added to each group, less what its replaced rows had held."""
@@ -53,21 +60,23 @@ class LiveTotals:
         entries = self.orders.changes(batch).select(
             "order_id", F.inline(F.array(added, taken_back))
         )
-        sign = F.col("sign")
-        return summarize(
-            entries.where(sign.isNotNull()),
-            self.keys,
-            F.sum(sign).alias("sales_rows"),
-            F.sum(F.when(F.col("order_id").isNull(), 0).otherwise(sign)).alias("total_orders"),
-            F.sum(sign * F.col("quantity")).alias("total_units_sold"),
-            sum_money(sign * F.col("line_total_inr")).alias("total_revenue_inr"),
-        )
+        return signed_totals(drop_missing(entries, "sign", *self.keys), self.keys)
 
-    def _add_up(self, parts: DataFrame) -> DataFrame:
-        totals = parts.groupBy(*self.keys).agg(
-            F.sum("sales_rows").alias("sales_rows"), *rolled_up_totals()
-        )
-        return totals.where(F.col("sales_rows") > 0)
+
+def signed_totals(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The totals of silver rows that each count with their ``sign``, 1 or -1."""
+    sign = F.col("sign")
+    return entries.groupBy(*keys).agg(
+        F.sum(sign).alias("sales_rows"),
+        F.sum(F.when(F.col("order_id").isNull(), 0).otherwise(sign)).alias("total_orders"),
+        F.sum(sign * F.col("quantity")).alias("total_units_sold"),
+        sum_money(sign * F.col("line_total_inr")).alias("total_revenue_inr"),
+    )
+
+
+def add_up(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sum of several ``signed_totals``. A group that has no row left stays, with zeros."""
+    return parts.groupBy(*keys).agg(F.sum("sales_rows").alias("sales_rows"), *rolled_up_totals())
 
 
 def split_at(rows: DataFrame, day: date) -> dict[str, DataFrame]:
@@ -80,15 +89,26 @@ def run_incremental_gold_refresh(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, since: date = date(2024, 4, 1)
 ) -> DataFrame:
     """Store product totals as of ``since``, refresh them from later rows, and show the change."""
-    products = LiveTotals(Lake(spark, lake_dir), "gold/product_totals", RANKED_PRODUCT)
-    batches = split_at(conformed_rows(spark, data_dir), since)
-    for batch, rows in batches.items():
-        products.apply(products.narrow(candidates(rows)), batch)
-
-    _, refresh = batches
-    changes = products.effect(refresh).select(
-        *RANKED_PRODUCT, F.col("total_revenue_inr").alias("change")
+    lake = Lake(spark, lake_dir)
+    products = LiveTotals(lake, PRODUCT_TOTALS_TABLE, RANKED_PRODUCT)
+    starting = f"{PRODUCT_TOTALS_TABLE}/before-{since}"
+
+    def store_starting_totals() -> None:
+        earlier, _ = split_at(conformed_rows(spark, data_dir), since).values()
+        lake.write(starting, product_totals(kept_rows(earlier)))
+
+    for load in new_loads(lake, f"{PRODUCT_TOTALS_TABLE}/records", data_dir, feed_tables()):
+        batches = split_at(conform_all(load.feeds), since)
+        if not batches[f"before-{since}"].isEmpty():
+            store_starting_totals()
+        for name, rows in batches.items():
+            products.apply(products.narrow(candidates(rows)), f"{name}.{load.name}")
+    if not lake.has(starting):
+        store_starting_totals()
+
+    before = lake.read(starting).select(*RANKED_PRODUCT, F.col("total_revenue_inr").alias("before"))
+    change = (F.col("total_revenue_inr") - F.coalesce("before", F.lit(0))).cast(MONEY_TOTAL)
+    refreshed = products.read().join(before, list(RANKED_PRODUCT), "left")
+    return refreshed.select(
+        *RANKED_PRODUCT, "total_units_sold", "total_revenue_inr", change.alias("revenue_change_inr")
     )
-    change = F.coalesce("change", F.lit(0)).cast(MONEY_TOTAL).alias("revenue_change_inr")
-    refreshed = products.read().join(changes, list(RANKED_PRODUCT), "left")
-    return refreshed.select(*RANKED_PRODUCT, "total_units_sold", "total_revenue_inr", change)

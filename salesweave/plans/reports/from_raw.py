@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salesweave.errors import require_positive
-from salesweave.operators.concurrency import side_by_side
 from salesweave.plans.gold.tables import MONTHLY_REVENUE, TOP_PRODUCTS, GoldTable, dimension_totals
 from salesweave.plans.reports import reports
 from salesweave.plans.reports.publish import PUBLISHED_SILVER
@@ -28,9 +27,7 @@ def _with_top_products(spark: SparkSession, data_dir: str) -> Warehouse:
 def _with_summaries(spark: SparkSession, data_dir: str, *tables: GoldTable) -> Warehouse:
     warehouse = Warehouse.of(Lake(spark))
     totals = stage(dimension_totals(silver_rows(spark, data_dir)))
-    side_by_side(
-        spark, lambda table: warehouse.publish(table.name, table.from_totals(totals)), tables
-    )
+    warehouse.release({table.name: table.from_totals(totals) for table in tables})
     return warehouse
 
 

@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 from salesweave.operators.concurrency import side_by_side
 from salesweave.plans.gold.build import build_gold
 from salesweave.plans.gold.tables import GOLD_TABLES, REGION_PERFORMANCE
-from salesweave.plans.silver.stored import SILVER_TABLE
+from salesweave.plans.silver.stored import SILVER_TABLE, has_silver, silver_to_publish
 from salesweave.plans.silver.unify import lake_with_silver
 from salesweave.sources.lake import Lake
 from salesweave.sources.tables import short_table
-from salesweave.sources.warehouse import Warehouse
+from salesweave.sources.warehouse import Frozen, Warehouse
 
 logger = logging.getLogger(__name__)
 
 PUBLISHED_SILVER = "unified_sales"
 
-# Each published table, with the table of the lake that it is a copy of.
+# Each published table, with the table of the lake that it comes from.
 PUBLISHED_TABLES = {
     PUBLISHED_SILVER: SILVER_TABLE,
     **{table.name: table.stored_as for table in GOLD_TABLES},
@@ -29,21 +29,27 @@ PUBLISHED_TABLES = {
 def publish(
     lake: Lake, warehouse: Warehouse, inputs: Mapping[str, str] = PUBLISHED_TABLES
 ) -> DataFrame:
-    """Replace the named tables, and return each one's ``status`` and ``row_count`` afterwards.
+    """Replace the named tables as one release, and return each one's ``status`` and ``row_count``.
 
     A missing input is skipped with a warning, and its earlier table is withdrawn so that no report
     shows stale figures beside fresh ones. Tables of other names are left alone.
     """
 
-    def publish_one(name: str) -> tuple[str, str, int | None]:
-        if not lake.has(inputs[name]):
-            logger.warning("skipping %s: there is no table at %s", name, lake.path(inputs[name]))
-            warehouse.withdraw(name)
-            return name, "skipped", None
-        warehouse.publish(name, lake.read(inputs[name]))
-        return name, "loaded", warehouse.table(name).count()
-
-    outcomes = list(side_by_side(lake.spark, publish_one, inputs).values())
+    def find(name: str) -> DataFrame | Frozen | None:
+        if inputs[name] == SILVER_TABLE and has_silver(lake):
+            return silver_to_publish(lake)
+        if lake.has(inputs[name]):
+            return lake.read(inputs[name])
+        logger.warning("skipping %s: there is no table at %s", name, lake.path(inputs[name]))
+        return None
+
+    def outcome(name: str) -> tuple[str, str, int | None]:
+        if name in release.tables:
+            return name, "loaded", warehouse.table(name).count()
+        return name, "skipped", None
+
+    release = warehouse.release(side_by_side(lake.spark, find, inputs))
+    outcomes = list(side_by_side(lake.spark, outcome, inputs).values())
     return short_table(lake.spark, outcomes, "table_name string, status string, row_count bigint")
 
 

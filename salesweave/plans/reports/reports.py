@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesweave.errors import ParameterError, require_positive
@@ -101,9 +101,10 @@ def top_products(warehouse: Warehouse, limit: int = 15, category: str | None = N
 
 
 def available_categories(warehouse: Warehouse) -> DataFrame:
-    """The categories that ``top_products`` can be filtered by."""
+    """The categories that ``top_products`` can be filtered by. There are no more than its rows."""
     categories = warehouse.table(TOP_PRODUCTS.name).select("category").distinct()
-    return with_position(categories, ["category"]).orderBy("position")
+    position = F.row_number().over(Window.orderBy("category")).cast("long")
+    return categories.select(position.alias("position"), "category")
 
 
 def all_listings(warehouse: Warehouse) -> DataFrame:

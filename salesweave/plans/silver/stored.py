@@ -1,13 +1,148 @@
-"""The silver table in the lake."""
+"""The one silver table of a lake, which full runs, merges, streams and backfills all write.
+
+It has the layout that suits its last writer: plain files after a full run, buckets for merging, or
+a folder for each month. A job that needs another layout converts the table once. Each full run and
+conversion writes a new folder and then records it, so one that fails leaves the table as it was.
+"""
+
+from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
-from salesweave.schema import SILVER_SCHEMA
+from salesweave.errors import MissingInputError
+from salesweave.functions.dates import month_key
+from salesweave.operators.aggregates import union_all
+from salesweave.plans.silver.clean import PRECEDENCE
+from salesweave.schema import SILVER_COLUMNS, SILVER_SCHEMA
+from salesweave.sources import folders
+from salesweave.sources.journal import Journal
+from salesweave.sources.keyed_table import KeyedTable
 from salesweave.sources.lake import Lake
+from salesweave.sources.month_folders import MonthFolders
+from salesweave.sources.tables import short_table
+from salesweave.sources.warehouse import Frozen
 
 SILVER_TABLE = "silver/unified_sales"
 
+# Each order is stored with the origin of its row, by which later rows are judged.
+_ORIGIN = map(T.StructField, PRECEDENCE, (T.IntegerType(), T.LongType(), T.LongType()))
+STORED_SCHEMA = T.StructType([*SILVER_SCHEMA, *_ORIGIN])
+MONTHLY_SCHEMA = T.StructType([*STORED_SCHEMA, T.StructField("month", T.StringType())])
+
+_PLAIN, _MERGED, _MONTHLY = "plain", "merged", "monthly"
+
+
+class _Version(NamedTuple):
+    layout: str
+    name: str
+    turns: dict[str, int] | None = None
+
+
+def has_silver(lake: Lake) -> bool:
+    """Whether the lake has a silver table."""
+    return _current(lake) is not None
+
 
 def read_silver(lake: Lake) -> DataFrame:
     """The stored silver table, with its declared types."""
-    return lake.read(SILVER_TABLE, SILVER_SCHEMA)
+    return read_with_origin(lake).select(*SILVER_COLUMNS)
+
+
+def read_with_origin(lake: Lake) -> DataFrame:
+    """The stored silver table, with the feed, file and row that each order was taken from."""
+    version = _current(lake)
+    if version is None:
+        raise MissingInputError(f"{SILVER_TABLE} has not been written to the lake at {lake.root}")
+    if version.layout == _MERGED:
+        return _keyed(lake, version).read().select(*STORED_SCHEMA.fieldNames())
+    if version.layout == _MONTHLY:
+        return MonthFolders(lake, version.name, version.turns).read(MONTHLY_SCHEMA).drop("month")
+    return lake.read(version.name, STORED_SCHEMA)
+
+
+def silver_to_publish(lake: Lake) -> Frozen | DataFrame:
+    """The folder of a full run, which needs no copy, or else the rows as they stand."""
+    version, rows = _current(lake), read_silver(lake)
+    return Frozen.of(lake.path(version.name), rows) if version.layout == _PLAIN else rows
+
+
+def write_silver(lake: Lake, rows: DataFrame) -> DataFrame:
+    """Replace the table and return it. No merge replaces a row that comes without its origin."""
+    version = _new_version(_PLAIN)
+    stored = lake.write(version.name, _as_stored(rows))
+    _record(lake, version)
+    return stored.select(*SILVER_COLUMNS)
+
+
+def write_silver_by_month(lake: Lake, rows: DataFrame) -> None:
+    """Replace the table by one with a folder for each month, and a file there from each task."""
+    version = _new_version(_MONTHLY)
+    dated = _as_stored(rows).withColumn("month", month_key("order_date"))
+    lake.write(version.name, dated.selectExpr("*", "0 AS turn"), partition_by=["month", "turn"])
+    names = folders.list_names(lake.spark, lake.path(version.name))
+    turns = {name.removeprefix("month="): 0 for name in names if name.startswith("month=")}
+    _record(lake, version._replace(turns=turns))
+
+
+def monthly_silver(lake: Lake) -> MonthFolders:
+    """The table with a folder for each month, to be read with ``MONTHLY_SCHEMA``."""
+    if not has_silver(lake) or _current(lake).layout != _MONTHLY:
+        dated = read_with_origin(lake).withColumn("month", month_key("order_date"))
+        write_silver_by_month(lake, dated.hint("rebalance", "month"))
+    version = _current(lake)
+    return MonthFolders(lake, version.name, version.turns)
+
+
+def replace_months(lake: Lake, rows: DataFrame, months: list[str]) -> None:
+    """Make ``rows`` the orders of ``months``, all at once, and touch no other month's files."""
+    changed = monthly_silver(lake).replaced(rows.select(*MONTHLY_SCHEMA.fieldNames()), months)
+    _record(lake, _Version(_MONTHLY, changed.name, changed.turns))
+
+
+def merged_silver(lake: Lake) -> KeyedTable:
+    """The table ready for merges, in which a row is replaced only by one that precedes it."""
+    current = _current(lake)
+    if current and current.layout == _MERGED:
+        return _keyed(lake, current)
+    table = _keyed(lake, version := _new_version(_MERGED))
+    if current:
+        table.merge(read_with_origin(lake), "consolidated")
+    else:
+        table.create(short_table(lake.spark, [], STORED_SCHEMA))
+    _record(lake, version)
+    return table
+
+
+def beside_merged_silver(lake: Lake, name: str) -> str:
+    """A place in the lake for a record of merges, which a full run leaves behind with the table."""
+    merged_silver(lake)
+    return f"{_current(lake).name}/{name}"
+
+
+def _as_stored(rows: DataFrame) -> DataFrame:
+    if not set(PRECEDENCE) <= set(rows.columns):
+        rows = union_all([rows, short_table(rows.sparkSession, [], STORED_SCHEMA)])
+    return rows.select(*STORED_SCHEMA.fieldNames())
+
+
+def _keyed(lake: Lake, version: _Version) -> KeyedTable:
+    return KeyedTable(lake.spark, lake.path(version.name), ["order_id"], PRECEDENCE)
+
+
+def _new_version(layout: str) -> _Version:
+    return _Version(layout, f"{SILVER_TABLE}/{layout}-{uuid4().hex}")
+
+
+def _current(lake: Lake) -> _Version | None:
+    note = _journal(lake).latest()
+    return note and _Version(**note)
+
+
+def _record(lake: Lake, version: _Version) -> None:
+    _journal(lake).add(version._asdict())
+
+
+def _journal(lake: Lake) -> Journal:
+    return Journal(lake.spark, lake.path(f"{SILVER_TABLE}/versions"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesweave.functions.money import line_total
 from salesweave.operators.ranking import keep_first
 from salesweave.plans.silver.clean import PRECEDENCE, conform_all, usable
-from salesweave.plans.silver.stored import SILVER_TABLE, read_silver
+from salesweave.plans.silver.stored import has_silver, read_silver, write_silver
 from salesweave.schema import SILVER_COLUMNS
 from salesweave.sources.lake import Lake
 from salesweave.sources.scratch import stage
@@ -41,7 +41,7 @@ def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     In place of raw tables, ``data_dir`` may hold a lake, whose stored silver table is then read.
     """
     lake = Lake(spark, data_dir)
-    if lake.has(SILVER_TABLE) and not has_feeds(spark, data_dir):
+    if not has_feeds(spark, data_dir) and has_silver(lake):
         return read_silver(lake)
     return unify(read_feeds(spark, data_dir))
 
@@ -54,5 +54,5 @@ def staged_silver_rows(spark: SparkSession, data_dir: str, *columns: str) -> Dat
 def lake_with_silver(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> Lake:
     """A lake whose silver table has just been built from both companies' loaded records."""
     lake = Lake(spark, lake_dir)
-    lake.write(SILVER_TABLE, unify(read_feeds(spark, data_dir)))
+    write_silver(lake, kept_rows(conformed_rows(spark, data_dir)))
     return lake

@@ -13,12 +13,26 @@ class Contents(NamedTuple):
     size: int
 
 
+class File(NamedTuple):
+    """A file's URI as Spark's readers report it, its name, and its size in bytes."""
+
+    uri: str
+    name: str
+    size: int
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder rather than a file or nothing."""
+    system, location = _locate(spark, path)
+    return system.isDirectory(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
     system, location = _locate(spark, folder)
@@ -27,6 +41,27 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def list_files(spark: SparkSession, path: str) -> list[File]:
+    """Every file at or below ``path`` in the order of their URIs, empty and hidden ones too."""
+    system, location = _locate(spark, path)
+    files, waiting = [], [location]
+    while waiting:
+        for status in system.listStatus(waiting.pop()):
+            found = status.getPath()
+            if status.isDirectory():
+                waiting.append(found)
+            else:
+                uri = _as_path(spark, found.toString()).toUri().toString()
+                files.append(File(uri, found.getName(), status.getLen()))
+    return sorted(files)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, so that it means the same from any working folder."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def measure(spark: SparkSession, folder: str) -> Contents:
     """What lies in and below ``folder``, without fetching the name of every file."""
     system, location = _locate(spark, folder)
@@ -83,6 +118,10 @@ def make_temporary(spark: SparkSession, folder: str) -> Callable[[], None]:
     return release
 
 
+def _as_path(spark: SparkSession, path: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _as_path(spark, path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

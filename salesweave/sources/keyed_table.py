@@ -1,8 +1,9 @@
 """A stored table with one current row per key, which batches are merged into."""
 
-import json
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,8 +12,11 @@ from pyspark.sql import functions as F
 from salesweave.errors import MissingInputError
 from salesweave.operators.ranking import keep_first
 from salesweave.sources import folders
+from salesweave.sources.journal import Journal
 from salesweave.sources.warehouse import catalog_name, location_clause
 
+_KEY_RANGES = 64
+
 
 class Layout(NamedTuple):
     """How the rows lie in files. Each compaction starts a new generation."""
@@ -27,7 +31,8 @@ class KeyedTable:
 
     A merge shuffles only the batch, meets the stored rows bucket by bucket, and appends the rows
     that win, each with a note of the row it replaces. An equal row never wins, so a merge that was
-    cut short can simply be run again: it appends what is still missing.
+    cut short can simply be run again: it appends what is still missing. Files are sorted by key,
+    so Parquet's statistics skip the files and pages that lie outside the batch's ranges of keys.
 
     Args:
         keys: The texts or numbers that identify a row. Nulls equal each other.
@@ -38,6 +43,7 @@ class KeyedTable:
         files_per_bucket: Each merge adds a file to a bucket. With more than this many, the next
             merge compacts the table first.
         bytes_per_bucket: So it does when the buckets have outgrown this size.
+        skip_above_bytes: A smaller table is scanned whole, which costs less than finding the ranges.
     """
 
     def __init__(
@@ -52,6 +58,7 @@ class KeyedTable:
         buckets: int | None = None,
         files_per_bucket: int = 64,
         bytes_per_bucket: int = 1024**3,
+        skip_above_bytes: int = 64 * 1024**2,
     ) -> None:
         self.spark = spark
         self.folder = folder
@@ -60,6 +67,8 @@ class KeyedTable:
         self.highest_wins = highest_wins
         self.files_per_bucket = files_per_bucket
         self.bytes_per_bucket = bytes_per_bucket
+        self.skip_above_bytes = skip_above_bytes
+        self._layouts = Journal(spark, f"{folder}/layouts")
         self._noted = [*precedence, *recall]
         self._first_buckets = buckets
         self._null_flags = {key: f"{key}_is_null" for key in keys}
@@ -88,16 +97,19 @@ class KeyedTable:
         if folders.exists(self.spark, marker):
             return
         layout = self.create(rows)
-        if self._is_crowded(layout):
+        files, size = folders.measure(self.spark, self._rows_folder(layout))
+        if max(files / self.files_per_bucket, size / self.bytes_per_bucket) > layout.buckets:
             layout = self.compact()
+        elif not files and (buckets := self._first_buckets or _buckets_for(rows)) > layout.buckets:
+            layout = self._record(layout._replace(buckets=buckets))
         self.winners(rows, batch).write.insertInto(self._table_name(layout))
         folders.write_note(self.spark, marker)
 
     def winners(self, rows: DataFrame, batch: str) -> DataFrame:
         """What merging ``rows`` would append, as it would be stored. Nothing is written."""
         layout = self._layout()
-        stored = self._stored(rows.sparkSession, layout)
-        offered = self._best(self._without_null_keys(rows))
+        keyed = self._without_null_keys(rows)
+        stored, offered = self._stored_near(keyed, layout), self._best(keyed)
         noted = F.struct(*stored.schema["replaced"].dataType.fieldNames())
         held = stored.select(*self._identity, "inserted_batch", noted.alias("replaced"))
 
@@ -131,6 +143,27 @@ class KeyedTable:
         stored = self._stored(self.spark, self._layout())
         return self._with_null_keys(stored.where(F.col("updated_batch") == batch))
 
+    def effect(self, batches: Sequence[str]) -> DataFrame:
+        """The whole rows that ``batches`` stored, with ``sign`` 1, and those they replaced, with -1.
+
+        The batches must have been merged since the table's ``generation`` last changed.
+        """
+        layout = self._layout()
+        added = self._stored(self.spark, layout).where(F.col("updated_batch").isin(*batches))
+        noted = F.struct(*(F.col("replaced")[name].alias(name) for name in self.precedence))
+        notes = added.where(F.col("replaced").isNotNull()).withColumn("_row", noted)
+        earlier = self._stored_near(notes, layout).withColumn("_row", F.struct(*self.precedence))
+        listed = notes.groupBy(*self._identity).agg(F.collect_list("_row").alias("_rows"))
+        replaced = earlier.join(listed, self._identity).where(F.array_contains("_rows", F.col("_row")))
+        signed = added.withColumn("sign", F.lit(1)).unionByName(
+            replaced.drop("_row", "_rows").withColumn("sign", F.lit(-1))
+        )
+        return self._with_null_keys(signed.drop("replaced"))
+
+    def generation(self) -> int:
+        """A number that grows with each compaction."""
+        return self._layout().generation
+
     def compact(self) -> Layout:
         """Keep only the current rows, in one file per bucket, and leave them room to double.
 
@@ -148,9 +181,14 @@ class KeyedTable:
         current.write.insertInto(self._register(self.spark, new), overwrite=True)
         return self._record(new)
 
-    def _is_crowded(self, layout: Layout) -> bool:
-        files, size = folders.measure(self.spark, self._rows_folder(layout))
-        return max(files / self.files_per_bucket, size / self.bytes_per_bucket) > layout.buckets
+    def _stored_near(self, rows: DataFrame, layout: Layout) -> DataFrame:
+        """The stored rows within a few ranges of the first key that hold all keys of ``rows``."""
+        stored, key = self._stored(rows.sparkSession, layout), F.col(self.keys[0])
+        if folders.measure(self.spark, self._rows_folder(layout)).size <= self.skip_above_bytes:
+            return stored
+        ranged = rows.select(key).distinct().repartitionByRange(_KEY_RANGES, key)
+        ranges = ranged.groupBy(F.spark_partition_id()).agg(F.min(key), F.max(key)).collect()
+        return stored.where(reduce(or_, (key.between(a, b) for _, a, b in ranges), F.lit(False)))
 
     def _best(self, rows: DataFrame) -> DataFrame:
         direction = F.desc if self.highest_wins else F.asc
@@ -184,9 +222,10 @@ class KeyedTable:
             spark.catalog.refreshTable(name)
         else:
             folders.make(spark, folder)
+            identity = ", ".join(self._identity)
             spark.sql(
                 f"CREATE TABLE {name} ({layout.columns}) USING parquet"
-                f" CLUSTERED BY ({', '.join(self._identity)}) INTO {layout.buckets} BUCKETS"
+                f" CLUSTERED BY ({identity}) SORTED BY ({identity}) INTO {layout.buckets} BUCKETS"
                 f" {location_clause(folder)}"
             )
         return name
@@ -198,16 +237,12 @@ class KeyedTable:
         return f"{self.folder}/{'rows' if layout.generation % 2 else 'other_rows'}"
 
     def _record(self, layout: Layout) -> Layout:
-        note = json.dumps(layout._asdict())
-        folders.write_note(self.spark, f"{self.folder}/layouts/{layout.generation:06}", note)
+        self._layouts.add(layout._asdict())
         return layout
 
     def _find_layout(self) -> Layout | None:
-        """The latest layout. A note that a stop left empty does not count."""
-        for name in reversed(folders.list_names(self.spark, f"{self.folder}/layouts")):
-            if note := folders.read_note(self.spark, f"{self.folder}/layouts/{name}"):
-                return Layout(**json.loads(note))
-        return None
+        note = self._layouts.latest()
+        return note and Layout(**note)
 
     def _layout(self) -> Layout:
         layout = self._find_layout()

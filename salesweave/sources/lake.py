@@ -22,6 +22,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
+        self.is_scratch = not root
         self.root = str(root or scratch_folder(spark, "lake")).rstrip("/")
 
     def path(self, name: str) -> str:

@@ -1,12 +1,19 @@
-"""A stored aggregate that each batch updates exactly once."""
+"""Stored aggregates that each batch updates exactly once."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salesweave.errors import MissingInputError
 from salesweave.sources import folders
 from salesweave.sources.lake import Lake
+from salesweave.sources.month_folders import MonthFolders
+from salesweave.sources.scratch import stage
+
+Combine = Callable[[DataFrame], DataFrame]
 
 
 class RunningTable:
@@ -26,24 +33,58 @@ class RunningTable:
         updates = self._updates()
         if not updates:
             raise MissingInputError(f"no batch has been applied to {self.lake.path(self.name)}")
-        return self.lake.read(self._version(updates))
+        return self._read(updates)
 
-    def add(self, rows: DataFrame, batch: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def add(self, rows: DataFrame, batch: str, combine: Combine) -> None:
         """Store ``combine`` of the current rows and ``rows``, unless ``batch`` was added before.
 
         ``combine`` must return the columns and types of ``rows``.
         """
         marker = f"{self._markers}/{batch}"
-        if folders.exists(self.lake.spark, marker):
-            return
-        updates = self._updates()
+        if not folders.exists(self.lake.spark, marker):
+            self._write_next(self._updates(), rows, combine)
+            folders.write_note(self.lake.spark, marker)
+
+    def _read(self, updates: int) -> DataFrame:
+        return self.lake.read(self._version(updates))
+
+    def _write_next(self, updates: int, rows: DataFrame, combine: Combine) -> None:
         if updates:
             rows = self.lake.read(self._version(updates), rows.schema).unionByName(rows)
         self.lake.write(self._version(updates + 1), combine(rows))
-        folders.write_note(self.lake.spark, marker)
 
     def _updates(self) -> int:
         return folders.measure(self.lake.spark, self._markers).files
 
     def _version(self, updates: int) -> str:
         return f"{self.name}/{'odd' if updates % 2 else 'even'}"
+
+
+class MonthlyRunningTable(RunningTable):
+    """A running table with a ``month``, of which a batch reads and writes only its own months."""
+
+    def last_months(self) -> list[str]:
+        """The months that the last batch changed."""
+        return self._state(self._updates())["changed"]
+
+    def _read(self, updates: int) -> DataFrame:
+        return self._folders(updates).read(StructType.fromJson(self._state(updates)["schema"]))
+
+    def _write_next(self, updates: int, rows: DataFrame, combine: Combine) -> None:
+        rows, stored = stage(rows), self._folders(updates)
+        months = [row.month for row in rows.select("month").distinct().collect()]
+        earlier = stored.read(rows.schema).where(F.col("month").isin(months))
+        combined = combine(earlier.unionByName(rows)).hint("rebalance", "month")
+        turns = stored.replaced(combined, months).turns
+        state = {"schema": rows.schema.jsonValue(), "turns": turns, "changed": months}
+        folders.write_note(self.lake.spark, self._note(updates + 1), json.dumps(state))
+
+    def _folders(self, updates: int) -> MonthFolders:
+        turns = self._state(updates)["turns"] if updates else {}
+        return MonthFolders(self.lake, f"{self.name}/months", turns)
+
+    def _state(self, updates: int) -> dict:
+        return json.loads(folders.read_note(self.lake.spark, self._note(updates)))
+
+    def _note(self, updates: int) -> str:
+        return self.lake.path(self._version(updates))

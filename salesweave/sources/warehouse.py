@@ -2,14 +2,19 @@
 
 import hashlib
 import re
+from collections.abc import Mapping
+from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesweave.errors import NotPublishedError, ParameterError
+from salesweave.errors import NotPublishedError, NoWarehouseError, ParameterError
+from salesweave.operators.concurrency import side_by_side
 from salesweave.sources import folders
-from salesweave.sources.lake import COMPLETE, MARK_COMPLETE, Lake
+from salesweave.sources.journal import Journal
+from salesweave.sources.lake import Lake
 
-_WITHDRAWN = "_WITHDRAWN"
+DEFAULT_DATABASE = "salesweave"
 
 
 def catalog_name(folder: str) -> str:
@@ -23,64 +28,139 @@ def location_clause(folder: str) -> str:
     return f"LOCATION '{escaped}'"
 
 
+class Frozen(NamedTuple):
+    """A Parquet folder that is never written again, and the columns that are published of it."""
+
+    folder: str
+    columns: str
+
+    @classmethod
+    def of(cls, folder: str, like: DataFrame) -> "Frozen":
+        """``folder``, published with the columns of ``like``."""
+        columns = ", ".join(f"`{name}` {kind}" for name, kind in like.dtypes)
+        return cls(folders.qualified(like.sparkSession, folder), columns)
+
+
+class Release(NamedTuple):
+    """The tables that are served together, and the release that they took over from."""
+
+    number: int
+    previous: int | None
+    tables: dict[str, Frozen]
+
+
 class Warehouse:
-    """Copies of finished tables, which readers keep seeing while the lake is being rebuilt.
+    """Finished tables, which change together from one release to the next.
 
-    The files decide what is published. An application whose catalog does not know a table yet,
-    as happens without a metastore, registers it again on first use.
+    A release is written to folders of its own and served only once all of it is there, so readers
+    keep the earlier one until then. A journal in ``folder`` decides what is served. The catalog
+    follows it, and an application without a metastore registers each table on first use.
     """
 
     def __init__(self, spark: SparkSession, folder: str, database: str | None = None) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self.database = _identifier(database or catalog_name(self.folder))
+        self.database = _identifier(database or DEFAULT_DATABASE)
+        self._journal = Journal(spark, f"{self.folder}/served")
 
     @classmethod
     def of(cls, lake: Lake, database: str | None = None) -> "Warehouse":
-        """The warehouse that belongs to ``lake``."""
-        return cls(lake.spark, lake.path("warehouse"), database)
+        """The warehouse of ``lake``. That of a scratch lake keeps clear of the usual name."""
+        own_name = catalog_name(lake.root) if lake.is_scratch else None
+        return cls(lake.spark, lake.path("warehouse"), database or own_name)
 
     def full_name(self, name: str) -> str:
         """The name under which SQL finds a published table."""
         return f"{self.database}.{_identifier(name)}"
 
+    def served(self) -> Release | None:
+        """The release that readers get, if anything was published."""
+        note = self._journal.latest()
+        return note and _as_release(note)
+
+    def releases(self) -> dict[int, Release]:
+        """Every release that has been served, by its number."""
+        return {note["number"]: _as_release(note) for note in self._journal.newest_first()}
+
     def has(self, name: str) -> bool:
         """Whether a table is published."""
-        complete = folders.exists(self.spark, f"{self._path(name)}/{COMPLETE}")
-        return complete and not folders.exists(self.spark, f"{self._path(name)}/{_WITHDRAWN}")
+        served = self.served()
+        return served is not None and name in served.tables
 
     def table(self, name: str) -> DataFrame:
         """A published table."""
-        if not self.has(name):
-            raise NotPublishedError(
-                f"{name} is not published in the warehouse at {self.folder}; publish it first"
-            )
-        full_name = self.full_name(name)
-        if self.spark.catalog.tableExists(full_name):
-            self.spark.catalog.refreshTable(full_name)
-        else:
-            self._create_database()
-            self.spark.catalog.createTable(full_name, path=self._path(name), source="parquet")
+        full_name, served = self.full_name(name), self.served()
+        absent = f"{name} is not published in the warehouse {self.database} at {self.folder}"
+        if served is None:
+            raise NoWarehouseError(f"{absent}, and neither is any other table; publish first")
+        if name not in served.tables or not folders.exists(self.spark, served.tables[name].folder):
+            raise NotPublishedError(f"{absent}; publish it first")
+        self._register(name, served.tables[name])
         return self.spark.table(full_name)
 
     def publish(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the table called ``name``, in place of any earlier one."""
-        self._create_database()
-        writer = rows.write.options(path=self._path(name), **MARK_COMPLETE)
-        writer.saveAsTable(self.full_name(name), format="parquet", mode="overwrite")
-
-    def withdraw(self, name: str) -> None:
-        """Take a table out of the warehouse. Its files stay until it is published again."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(name)}")
-        if self.has(name):
-            folders.write_note(self.spark, f"{self._path(name)}/{_WITHDRAWN}")
-
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{_identifier(name)}"
-
-    def _create_database(self) -> None:
-        location = location_clause(self.folder)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {location}")
+        self.release({name: rows})
+
+    def release(self, changes: Mapping[str, DataFrame | Frozen | None]) -> Release:
+        """Replace several tables at once, and take out those given as None. Others stay.
+
+        Rows are written to a new folder. A frozen folder is served where it lies.
+        """
+        folder = f"{self.folder}/release-{uuid4().hex}"
+
+        def freeze(name: str) -> Frozen | None:
+            if not isinstance(rows := changes[name], DataFrame):
+                return rows
+            rows.write.parquet(f"{folder}/{name}")
+            return Frozen.of(f"{folder}/{name}", rows)
+
+        written = side_by_side(self.spark, freeze, list(map(_identifier, changes)))
+        before = self.served()
+        tables = (before.tables if before else {}) | written
+        present = {name: table for name, table in tables.items() if table}
+        number = max(self.releases(), default=0) + 1
+        return self._serve(Release(number, before and before.number, present))
+
+    def roll_back(self) -> Release:
+        """Serve the release that the present one took over from. No data is read or written."""
+        served = self.served()
+        if served is None or served.previous is None:
+            raise NotPublishedError(f"the warehouse {self.database} has no earlier release")
+        return self._serve(self.releases()[served.previous])
+
+    def _serve(self, release: Release) -> Release:
+        before = self.served()
+        self._journal.add(release._asdict())
+        for name in before.tables.keys() - release.tables.keys() if before else ():
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(name)}")
+        for name, table in release.tables.items():
+            self._register(name, table)
+        return release
+
+    def _register(self, name: str, table: Frozen) -> None:
+        """Point the catalog at ``table``. A table's comment tells where it points already."""
+        catalog, full_name = self.spark.catalog, self.full_name(name)
+        layout, place = catalog_name(table.columns), catalog_name(table.folder)
+        location, comment = location_clause(table.folder), f"'{layout} {place}'"
+        if catalog.tableExists(full_name):
+            described = catalog.getTable(full_name).description or ""
+            if layout in described:
+                if place not in described:
+                    self.spark.sql(f"ALTER TABLE {full_name} SET {location}")
+                    self.spark.sql(f"ALTER TABLE {full_name} SET TBLPROPERTIES (comment = {comment})")
+                catalog.refreshTable(full_name)
+                return
+            self.spark.sql(f"DROP TABLE {full_name}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {location_clause(self.folder)}")
+        self.spark.sql(
+            f"CREATE TABLE {full_name} ({table.columns}) USING parquet {location} COMMENT {comment}"
+        )
+
+
+def _as_release(note: dict) -> Release:
+    tables = {name: Frozen(*table) for name, table in note["tables"].items()}
+    return Release(note["number"], note["previous"], tables)
 
 
 def _identifier(name: str) -> str:

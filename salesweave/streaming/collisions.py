@@ -1,13 +1,13 @@
 """Alerts for an order id that both companies send within a week of each other.
 
 A stream-to-stream join that may lose no late pair would hold every row in its state for ever, and
-all rows of a placeholder id in one task. So the rows seen are kept in a narrow table instead, and
-each batch is joined, by id and stretch of time, to the part of that table that is within reach.
+all rows of a placeholder id in one task. So the rows seen are kept in a narrow table instead, with
+a folder for each stretch of time. A batch lists and reads only the stretches within its reach.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +16,9 @@ from salesweave.operators.aggregates import drop_missing
 from salesweave.operators.joins import grid_join
 from salesweave.plans.silver.clean import conform_all, usable
 from salesweave.plans.silver.unify import with_line_total
+from salesweave.sources import folders
 from salesweave.sources.lake import Lake
+from salesweave.sources.scratch import stage
 from salesweave.sources.tables import RawFeeds
 from salesweave.streaming.runner import start_batches, stream_feeds
 
@@ -30,7 +32,7 @@ def start_id_collisions(
 ) -> StreamingQuery:
     """Append an alert wherever both feeds' rows share an id and land ``within`` each other.
 
-    Each batch has its own folder in both tables, so one that is tried again replaces itself.
+    Each batch has its own folders in both tables, so one that is tried again replaces itself.
     """
     if len(feeds) != 2:
         raise FeedError("collisions are looked for between exactly two feeds")
@@ -42,12 +44,24 @@ def start_id_collisions(
         *_DETAILS,
     )
 
+    reach, day = within.days + 1, F.col("day")
+    own, before, after = (F.floor(each / (2 * reach)) for each in (day, day - reach, day + reach))
+
     def apply(rows: DataFrame, batch: str) -> None:
-        new = lake.write(f"{_SEEN_TABLE}/batch={batch}", rows)
-        seen = lake.spark.read.schema(new.schema).parquet(lake.path(_SEEN_TABLE))
+        new = stage(rows)
+        kept = new.select("*", own.alias("stretch"), F.lit(batch).alias("batch"))
+        lake.write_partitions(_SEEN_TABLE, kept.hint("rebalance", "stretch"), ["stretch", "batch"])
+        seeking = new.withColumn("stretch", F.explode(F.array(before, after)))
+        reached = [
+            lake.path(f"{_SEEN_TABLE}/stretch={row.stretch}")
+            for row in seeking.select("stretch").distinct().collect()
+        ]
+        stored = [folder for folder in reached if folders.exists(lake.spark, folder)]
+        reader = lake.spark.read.schema(kept.schema).option("basePath", lake.path(_SEEN_TABLE))
+        seen = reader.parquet(*stored) if stored else kept
         # Two rows of this batch would meet from both sides, so one side leaves the batch out.
         partners = seen.where((F.col("batch") < batch) | F.col("is_a"))
-        lake.write(f"{ALERTS_TABLE}/batch={batch}", _pairs(new, partners, within))
+        lake.write(f"{ALERTS_TABLE}/batch={batch}", _pairs(seeking, partners, within))
 
     return start_batches(sightings, lake, ALERTS_TABLE, apply, every)
 
@@ -58,23 +72,10 @@ def read_alerts(lake: Lake) -> DataFrame:
 
 
 def _pairs(new: DataFrame, partners: DataFrame, within: timedelta) -> DataFrame:
-    """Rows of ``new`` with the other feed's ``partners``. A row reaches into two stretches."""
-    reach, day = within.days + 1, F.col("day")
-    first, last = new.agg(F.min(day) - reach, F.max(day) + reach).first()
-
-    def stretch(of_day: Column) -> Column:
-        return F.floor(of_day / (2 * reach))
-
-    seeking = new.select(
-        "order_id",
-        (~F.col("is_a")).alias("is_a"),
-        F.explode(F.array(stretch(day - reach), stretch(day + reach))).alias("stretch"),
-        F.struct(*_DETAILS).alias("new"),
-    )
-    # Parquet's statistics let this filter skip the files of batches that are out of reach.
-    sought = partners.where(day.between(first, last)).select(
-        "order_id", "is_a", stretch(day).alias("stretch"), F.struct(*_DETAILS).alias("partner")
-    )
+    """Rows of ``new`` with the other feed's ``partners`` in each stretch that they reach into."""
+    details = F.struct(*_DETAILS)
+    seeking = new.select("order_id", (~F.col("is_a")).alias("is_a"), "stretch", details.alias("new"))
+    sought = partners.select("order_id", "is_a", "stretch", details.alias("partner"))
     met = grid_join(seeking, sought, ["order_id", "is_a", "stretch"])
 
     close = F.abs(F.col("new.landed_at") - F.col("partner.landed_at")) <= within

@@ -8,28 +8,55 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from salesweave.feeds import MERGED_FEEDS, Feed
 from salesweave.operators.concurrency import side_by_side
+from salesweave.sources import folders
+from salesweave.sources.intake import new_loads
 from salesweave.sources.lake import Lake
 from salesweave.sources.scratch import staging_scope
 from salesweave.sources.tables import RawFeeds, read_table, table_path
 
+# The most that a stream takes from a folder in one batch. A larger file comes alone.
+BATCH_BYTES_SETTING = "spark.salesweave.streamBatchBytes"
+_BATCH_BYTES = 64 * 1024**3
+
+_REPLAY_BATCHES = 3
 _ROWS_WORTH_A_TASK = 25_000
 
 
-def stream_table(data_dir: str, name: str, lake: Lake, batches: int = 3) -> DataFrame:
-    """A raw table as a stream of files, which takes about ``batches`` batches to catch up.
+def follow_folder(data_dir: str, name: str, lake: Lake) -> DataFrame:
+    """A raw table that is a folder, as a stream of the files that are or will be in it."""
+    reader = lake.spark.readStream.schema(read_table(lake.spark, data_dir, name).schema)
+    batch_bytes = lake.spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(table_path(data_dir, name))
+
 
-    A folder with enough files is followed where it lies, new files included. Any other table is
-    replayed from a copy under ``landing``, which is cut into enough files and made only once.
+def replay_file(data_dir: str, name: str, lake: Lake) -> DataFrame:
+    """A raw table that is one file, as a stream. Spark can follow only a folder.
+
+    The rows that the lake's landing folder lacks are added to it, in files for a few batches. So a
+    file that was replaced by a longer one brings just its new rows at the next start.
+    """
+    spark, table = lake.spark, read_table(lake.spark, data_dir, name)
+    landing = lake.path(f"landing/{name}/rows")
+    folders.make(spark, landing)
+    for _ in new_loads(lake, f"landing/{name}", data_dir, [name]):
+        landed = spark.read.schema(table.schema).parquet(landing)
+        missing = table.exceptAll(landed) if landed.inputFiles() else table
+        writer = missing.write.option("maxRecordsPerFile", _rows_per_file(table, _REPLAY_BATCHES))
+        writer.parquet(landing, mode="append")
+    files = len(spark.read.schema(table.schema).parquet(landing).inputFiles())
+    reader = spark.readStream.schema(table.schema)
+    return reader.option("maxFilesPerTrigger", math.ceil(files / _REPLAY_BATCHES)).parquet(landing)
+
+
+def stream_table(data_dir: str, name: str, lake: Lake) -> DataFrame:
+    """A folder followed where it lies, or a single file replayed.
+
+    A checkpoint is tied to its source's path, so a table that was once replayed always is.
     """
-    table, folder = read_table(lake.spark, data_dir, name), table_path(data_dir, name)
-    files = len(table.inputFiles())
-    if files < batches:
-        landing = f"landing/{name}"
-        if not lake.has(landing):
-            lake.write(landing, table, maxRecordsPerFile=_rows_per_file(table, batches))
-        folder, files = lake.path(landing), len(lake.read(landing, table.schema).inputFiles())
-    reader = lake.spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(folder)
+    was_replayed = folders.exists(lake.spark, lake.path(f"landing/{name}"))
+    if was_replayed or not folders.is_folder(lake.spark, table_path(data_dir, name)):
+        return replay_file(data_dir, name, lake)
+    return follow_folder(data_dir, name, lake)
 
 
 def stream_feeds(data_dir: str, lake: Lake, kind: str = "sales") -> RawFeeds:

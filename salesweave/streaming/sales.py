@@ -12,15 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesweave.operators.ranking import top_k_per_key
 from salesweave.plans.gold.tables import MONTHLY_REVENUE, TOP_PRODUCTS, GoldTable
-from salesweave.plans.incremental.silver_merge import candidates, merged_silver
+from salesweave.plans.incremental.silver_merge import candidates
 from salesweave.plans.incremental.totals import LiveTotals
 from salesweave.plans.silver.clean import conform_all
-from salesweave.schema import RANKED_PRODUCT, SILVER_COLUMNS, UNDATED_MONTH
+from salesweave.plans.silver.stored import merged_silver, read_silver
+from salesweave.schema import RANKED_PRODUCT, UNDATED_MONTH
 from salesweave.sources.lake import Lake
+from salesweave.sources.running_table import RunningTable
 from salesweave.sources.tables import RawFeeds
 from salesweave.streaming.runner import start_batches, stream_feeds
 
-LIVE_SILVER_TABLE = "live/unified_sales"
 LIVE_REVENUE_TABLE = "live/monthly_revenue"
 LEADERBOARD_TABLE = "live/top_products"
 
@@ -28,15 +29,13 @@ _COMPANY_MONTHS = GoldTable("company_months", ("month", "source_company"), MONTH
 
 
 def start_unified_sales(feeds: RawFeeds, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Upsert the feeds into the live silver table."""
-    silver = merged_silver(lake, LIVE_SILVER_TABLE)
-    rows = candidates(conform_all(feeds))
-    return start_batches(rows, lake, LIVE_SILVER_TABLE, silver.merge, every)
+    """Upsert the feeds into the lake's silver table."""
+    merged_silver(lake)
 
+    def merge(rows: DataFrame, batch: str) -> None:
+        merged_silver(lake).merge(rows, batch)
 
-def read_unified_sales(lake: Lake) -> DataFrame:
-    """The live silver table as it stands."""
-    return merged_silver(lake, LIVE_SILVER_TABLE).read().select(*SILVER_COLUMNS)
+    return start_batches(candidates(conform_all(feeds)), lake, "live/unified_sales", merge, every)
 
 
 def start_monthly_revenue(feeds: RawFeeds, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -69,10 +68,15 @@ def _start_gold(
     every: str | None,
 ) -> StreamingQuery:
     totals = LiveTotals(lake, f"{name}_state", keys)
+    results = RunningTable(lake, f"{name}_state/results")
 
     def apply(rows: DataFrame, batch: str) -> None:
+        """Finish only the months that changed. The others keep their few rows of results."""
         totals.apply(rows, batch)
-        lake.write(name, finish(totals.read()))
+        changed = F.col("month").isin(totals.totals.last_months())
+        fresh = finish(totals.read().where(changed)).withColumn("batch", F.lit(batch))
+        results.add(fresh, batch, lambda both: both.where(~changed | (F.col("batch") == batch)))
+        lake.write(name, results.read().drop("batch"))
 
     return start_batches(totals.narrow(candidates(conform_all(feeds))), lake, name, apply, every)
 
@@ -83,7 +87,7 @@ def run_stream_unified_sales(
     """Stream both companies' feeds, and return the silver table that results."""
     lake = Lake(spark, lake_dir)
     start_unified_sales(stream_feeds(data_dir, lake), lake).awaitTermination()
-    return read_unified_sales(lake)
+    return read_silver(lake)
 
 
 def run_stream_monthly_revenue(

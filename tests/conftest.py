@@ -10,6 +10,9 @@ from salesweave.session import build_session
 from salesweave.sources.lake import Lake
 from tests import odd_rows, support, worked_example
 
+# Hundreds of short queries never repay the optimizing compiler.
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,7 +26,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.driver.memory": "3g",
             # Tiny tables gain nothing from large memory pages or from compiling code again.
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m " + _QUICK_COMPILER,
             "spark.buffer.pageSize": "1m",
             "spark.sql.codegen.cache.maxEntries": "2000",
         }

@@ -18,7 +18,7 @@ from salesweave.plans.silver.consolidate import consolidate, run_unified_sales
 from salesweave.plans.silver.export import SILVER_EXPORT, export_silver
 from salesweave.plans.silver.label_maps import run_onboard_third_company
 from salesweave.plans.silver.report import REPORT_TABLE
-from salesweave.plans.silver.stored import SILVER_TABLE, read_silver
+from salesweave.plans.silver.stored import SILVER_TABLE, has_silver, read_silver, write_silver
 from salesweave.plans.silver.unify import silver_rows, unify
 from salesweave.sources.lake import Lake
 from salesweave.sources.tables import read_feeds
@@ -103,17 +103,17 @@ def test_an_analysis_can_start_from_the_stored_table(spark, built, example_dir):
     assert_matches_sql(run_sales_cube(spark, built.root), example_dir, "sales_cube")
     with pytest.raises(MissingInputError, match="company_a_sales"):
         build.run_monthly_revenue(spark, built.root, built.root)
-    assert built.has(SILVER_TABLE)
+    assert has_silver(built)
 
 
 def test_raw_tables_go_before_a_stored_table_beside_them(spark, tmp_path):
     data_dir = write_tables(tmp_path, company_a_sales=[a_row(1, "fresh")])
-    Lake(spark, data_dir).write(SILVER_TABLE, silver(spark, [{"order_id": "stale"}]))
+    write_silver(Lake(spark, data_dir), silver(spark, [{"order_id": "stale"}]))
     assert rows_of(silver_rows(spark, data_dir).select("order_id")) == [("fresh",)]
 
 
 def test_an_export_of_many_files_is_ordered_by_their_names(spark, odd_dir, lake, as_if_large):
-    lake.write(SILVER_TABLE, silver_rows(spark, odd_dir))
+    write_silver(lake, silver_rows(spark, odd_dir))
     export_silver(lake)
     files, days = sorted(Path(lake.path(SILVER_EXPORT)).glob("*.csv")), []
     for path in files:
@@ -151,9 +151,9 @@ def test_ties_at_the_cut_go_by_name_and_add_no_rows(spark):
 
 
 def test_reconciliation_notices_a_stale_gold_table(spark, lake):
-    lake.write(SILVER_TABLE, silver(spark, [{}, {"payment_mode": None}]))
+    write_silver(lake, silver(spark, [{}, {"payment_mode": None}]))
     build.build_gold(lake, export=False)
-    lake.write(SILVER_TABLE, silver(spark, [{}, {"payment_mode": None, "quantity": 2}]))
+    write_silver(lake, silver(spark, [{}, {"payment_mode": None, "quantity": 2}]))
     balanced = reconcile_gold(lake).where("balanced").select("table_name")
     assert rows_of(balanced) == [("payment_mode_summary",)]
 
@@ -199,7 +199,7 @@ def test_absent_inputs_are_named(spark, example_dir, tmp_path, lake):
         run_onboard_third_company(spark, example_dir, feed=misdescribed)
     with pytest.raises(ParameterError):
         build.run_top_products(spark, example_dir, top_n=0)
-    assert not lake.has(SILVER_TABLE)
+    assert not has_silver(lake)
 
 
 @pytest.mark.parametrize(

@@ -8,7 +8,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from salesweave.errors import FeedError, MissingInputError
+from salesweave.cli import main
+from salesweave.errors import MalformedFileError, MissingInputError
 from salesweave.feeds import COMPANY_A, COMPANY_B, MERGED_FEEDS
 from salesweave.plans.bronze.audit import run_raw_file_audit
 from salesweave.plans.bronze.ingest import (
@@ -17,13 +18,15 @@ from salesweave.plans.bronze.ingest import (
     run_ingest_csv_exports,
     run_ingest_json_pulls,
 )
+from salesweave.plans.silver.stored import read_silver, write_silver
 from salesweave.plans.silver.unify import unify
+from salesweave.sources.bulk_exports import read_bulk_export
 from salesweave.sources.csv_export import read_csv, write_csv
-from salesweave.sources.feed_files import read_bulk_export, stream_delivery_folder
+from salesweave.sources.feed_files import stream_delivery_folder
 from salesweave.sources.tables import short_table
 from salesweave.streaming.file_ingest import read_ingested, start_file_ingest
 from tests import by_hand
-from tests.support import LANDED, assert_same_rows, raw_rows, rows_of, settings
+from tests.support import LANDED, assert_same_rows, raw_rows, rows_of, settings, silver
 
 HEADER = ",".join(COMPANY_A.source_fields)
 RECORD = "A-1,2023-01-05,Tea,Beverages,2,10.00,North Zone,Cash"
@@ -186,6 +189,19 @@ def test_a_folder_of_deliveries_is_numbered_by_path(lake, tmp_path):
     assert rows_of(rejected.select("file_id", "file_name")) == [(12, "c.csv")]
 
 
+def test_every_file_of_a_folder_is_accounted_for(lake, tmp_path):
+    (folder := tmp_path / "inbox").mkdir()
+    for name in ("a [1] 5%.csv", "_c.csv"):
+        (folder / name).write_text(f"{HEADER}\n{RECORD}")
+    (folder / "b.csv").touch()
+    records, rejected = ingest_folder(str(folder), COMPANY_A, lake)
+    assert rows_of(records.select("file_id", "order_id")) == [(2, "A-1")]
+    assert dict(rows_of(rejected.select("file_name", "rejection"))) == {
+        "_c.csv": "its name hides it from Spark; rename it",
+        "b.csv": "the file is empty",
+    }
+
+
 def test_files_are_picked_up_once_as_they_land_in_a_folder(spark, lake, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -232,20 +248,68 @@ def test_a_split_export_keeps_the_order_of_its_records(spark, tmp_path):
     with settings(
         spark, {"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.files.openCostInBytes": "1"}
     ):
-        rows = read_bulk_export(spark, str(tmp_path), COMPANY_A, multiline=False)
+        rows = read_bulk_export(spark, str(tmp_path), COMPANY_A)
         in_order = rows.orderBy("file_id", "row_no").collect()
     assert [int(row.order_id) for row in in_order] == list(range(2000))
 
 
-def test_a_broken_bulk_export_fails_the_job(spark, tmp_path):
+def test_splits_may_fall_inside_quoted_line_breaks(spark, tmp_path):
+    chance, pieces = random.Random(3), [*"ab,", '""', "\n", "\r\n", "é", '"",\n']
+
+    def field() -> str:
+        quoted = "".join(chance.choices(pieces, k=chance.choice([0, 3, 40])))
+        return chance.choice([f'"{quoted}"', f'"{quoted}"x"', 'a"b', "c", ""])
+
+    lines = [",".join(field() for _ in range(chance.randint(1, 8))) for _ in range(600)]
+    lines.insert(300, '"' + "a long note\n" * 2000 + '"')
+    files = {
+        1: "\r\n".join([f"\N{BYTE ORDER MARK}{HEADER}", *lines]),
+        2: "\n".join(["", ",".join(reversed(COMPANY_A.source_fields)), *lines, ""]),
+    }
+    for number, content in files.items():
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    small = {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.execution.arrow.maxRecordsPerBatch": "90"}
+    with settings(spark, small):
+        rows = read_bulk_export(spark, str(tmp_path), COMPANY_A).orderBy("file_id", "row_no")
+    assert [row[2:] for row in rows_of(rows)] == [r[2:] for r in records_by_hand(files, COMPANY_A)]
+
+
+def test_json_lines_are_records(spark, tmp_path):
+    (tmp_path / "b.jsonl").write_text('{"unitPriceUsd": 1.50}\n\n{"qtySold": "2"}\r\n')
+    rows = read_bulk_export(spark, str(tmp_path), COMPANY_B).orderBy("row_no")
+    assert rows_of(rows.select("unitpriceusd", "qtysold")) == [("1.50", None), (None, "2")]
+
+
+@pytest.mark.parametrize(
+    "name, content, reason",
+    [
+        ("open.csv", f'{HEADER}\n{RECORD}\n"{RECORD}\n{RECORD}', "a quote is left open"),
+        ("long.csv", f"{HEADER}\n{RECORD.replace(',2,', ',1,200,')}", "a record is too long"),
+        ("renamed.csv", HEADER.replace("region", "zone"), "no column region"),
+        ("blank.csv", "\n\n", "the file is empty"),
+        ("cut.json", '[{"transactionId": "B-', "the file is not valid JSON"),
+        ("cut.jsonl", '{}\n{"transactionId": "B-', "a line is not one JSON object"),
+    ],
+)
+def test_a_malformed_export_stops_the_run(spark, tmp_path, lake, capsys, name, content, reason):
+    write_silver(lake, silver(spark, [{"order_id": "earlier"}]))
+    a, b = tmp_path / "a", tmp_path / "b"
+    for folder, sound in ((a, f"{HEADER}\n{RECORD}"), (b, "[]")):
+        folder.mkdir()
+        (folder / "sound").write_text(sound)
+    ((a if name.endswith(".csv") else b) / name).write_text(content)
+    assert main(["--lake", lake.root, "consolidate", "--exports", str(a), str(b)]) == 1
+    (message,) = capsys.readouterr().err.splitlines()
+    assert f"{name} cannot be loaded: {reason}" in message
+    assert rows_of(read_silver(lake).select("order_id")) == [("earlier",)]
+
+
+def test_an_absent_or_empty_export_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError):
         read_bulk_export(spark, str(tmp_path / "absent.csv"), COMPANY_A)
-    (tmp_path / "a.csv").write_text(HEADER.replace("region", "zone"))
-    with pytest.raises(FeedError, match="region"):
-        read_bulk_export(spark, str(tmp_path / "a.csv"), COMPANY_A)
-    (tmp_path / "b.json").write_text('[{"transactionId": "B-')
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        read_bulk_export(spark, str(tmp_path / "b.json"), COMPANY_B).collect()
+    (tmp_path / "empty.csv").touch()
+    with pytest.raises(MalformedFileError, match="empty.csv"):
+        read_bulk_export(spark, str(tmp_path), COMPANY_A)
 
 
 def test_any_text_survives_the_csv_export(spark, tmp_path):

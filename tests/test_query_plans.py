@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from salesweave.feeds import COMPANY_A
 from salesweave.plans.analytics.rankings import run_top_products_per_category
 from salesweave.plans.gold.tables import MONTHLY_REVENUE, TOP_PRODUCTS
-from salesweave.plans.incremental.backfill import read_by_month, store_by_month
+from salesweave.plans.incremental.backfill import read_by_month
 from salesweave.plans.silver.clean import run_clean_company_a, run_clean_company_b
 from salesweave.plans.silver.exchange_rates import run_convert_at_daily_rates
+from salesweave.plans.silver.stored import write_silver
 from salesweave.plans.silver.unify import silver_rows
 from salesweave.sources.feed_files import explode_records
 from salesweave.sources.keyed_table import KeyedTable
@@ -79,7 +80,7 @@ def test_a_merge_shuffles_only_the_batch(spark, tmp_path):
 
 
 def test_one_month_is_read_without_the_others(spark, example_dir, lake):
-    store_by_month(silver_rows(spark, example_dir), lake)
+    write_silver(lake, silver_rows(spark, example_dir))
     assert re.search(
         r"PartitionFilters: \[.*2023-02",
         plan_of(read_by_month(lake).where(F.col("month") == "2023-02")),

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from salesweave.errors import MissingInputError
 from salesweave.feeds import MERGED_FEEDS
-from salesweave.plans.incremental.backfill import MONTHLY_SILVER_TABLE, run_backfill_month
-from salesweave.plans.incremental.silver_merge import merged_silver, run_incremental_silver_merge
+from salesweave.plans.incremental.backfill import run_backfill_month
+from salesweave.plans.incremental.silver_merge import run_incremental_silver_merge
 from salesweave.plans.incremental.totals import run_incremental_gold_refresh
+from salesweave.plans.silver.stored import SILVER_TABLE, merged_silver, read_silver
 from salesweave.sources import folders
 from salesweave.sources.keyed_table import KeyedTable
 from salesweave.sources.running_table import RunningTable
@@ -139,7 +140,7 @@ def test_monthly_merges_resume_after_a_stop(spark, tmp_path, lake, stop_before_m
     stop_before_marker("merged/2023-07")
     with pytest.raises(Stopped):
         run_incremental_silver_merge(spark, data_dir, lake.root)
-    assert merged_silver(lake).merged_batches() == ["2023-06"]
+    assert merged_silver(lake).merged_batches() == ["2023-06.000001"]
     for _ in range(2):
         assert_matches_sql(
             run_incremental_silver_merge(spark, data_dir, lake.root),
@@ -164,7 +165,7 @@ def test_a_stopped_or_repeated_refresh_counts_nothing_twice(
 
 def test_a_backfill_rewrites_only_its_month(spark, odd_dir, lake):
     def files() -> set[Path]:
-        return set(Path(lake.path(MONTHLY_SILVER_TABLE)).rglob("*.parquet"))
+        return set(Path(lake.path(SILVER_TABLE)).rglob("*.parquet"))
 
     run_backfill_month(spark, odd_dir, lake.root, rate=Decimal("70"))
     before = files()
@@ -175,7 +176,7 @@ def test_a_backfill_rewrites_only_its_month(spark, odd_dir, lake):
 @pytest.mark.parametrize(
     "start, read, statement",
     [
-        (sales.start_unified_sales, sales.read_unified_sales, "unified_sales"),
+        (sales.start_unified_sales, read_silver, "unified_sales"),
         (
             sales.start_top_products,
             lambda lake: lake.read(sales.LEADERBOARD_TABLE),

@@ -1,11 +1,17 @@
 """Publishing, the reports and the command line."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
+from pyspark.sql import functions as F
 
 from salesweave.cli import main
-from salesweave.errors import NotPublishedError, ParameterError
+from salesweave.errors import SPARK_ERRORS, NotPublishedError, ParameterError
+from salesweave.plans.reports.health import check_warehouse
 from salesweave.plans.reports.publish import PUBLISHED_TABLES, lake_with_gold, publish
 from salesweave.plans.reports.reports import REPORT_NAMES, report
+from salesweave.plans.silver.stored import read_silver
 from salesweave.sources.lake import Lake
 from salesweave.sources.warehouse import Warehouse
 from tests.support import rows_of
@@ -99,6 +105,45 @@ def test_a_skipped_table_is_absent_and_others_are_untouched(spark, built, tmp_pa
     assert warehouse.table("notes").count() == 3
 
 
+def test_silver_is_published_without_a_copy(built, warehouse):
+    assert warehouse.table("unified_sales").inputFiles() == read_silver(built).inputFiles()
+
+
+def test_tables_change_together_or_not_at_all(spark, lake):
+    warehouse = Warehouse.of(lake, "releases")
+
+    def served() -> list[int]:
+        counts = [spark.table(f"releases.{name}").count() for name in "ab"]
+        return [warehouse.served().number, *counts]
+
+    warehouse.release({"a": spark.range(1), "b": spark.range(2)})
+    failing = spark.range(1).select(F.raise_error("made to fail").cast("long").alias("id"))
+    with pytest.raises(SPARK_ERRORS):
+        warehouse.release({"a": spark.range(3), "b": failing})
+    assert served() == [1, 1, 2]
+    warehouse.release({"a": spark.range(3), "b": spark.range(4).toDF("renamed")})
+    assert served() == [2, 3, 4]
+    warehouse.roll_back()
+    assert served() == [1, 1, 2]
+    with pytest.raises(NotPublishedError, match="no earlier release"):
+        warehouse.roll_back()
+
+
+def test_a_damaged_table_is_one_line_and_spoils_no_other_report(built, lake, capsys):
+    warehouse = Warehouse.of(lake, "damaged")
+    assert {row.status for row in check_warehouse(warehouse).collect()} == {"no_warehouse"}
+    publish(built, warehouse)
+    for file in warehouse.table("monthly_revenue").inputFiles():
+        Path(urlparse(file).path).write_text("made up for the test, and not Parquet")
+
+    (failed,) = check_warehouse(warehouse).where("status != 'ok'").collect()
+    assert failed[:3] == ("monthly-revenue", "storage_error", None)
+    assert failed.message.startswith("monthly_revenue in the warehouse damaged")
+    capsys.readouterr()
+    assert main(["--lake", lake.root, "--database", "damaged", "report", "monthly-revenue"]) == 1
+    assert len(capsys.readouterr().err.splitlines()) == 1
+
+
 def test_a_new_catalog_finds_the_published_files(spark, warehouse):
     spark.sql(f"DROP TABLE {warehouse.full_name('monthly_revenue')}")
     assert warehouse.table("monthly_revenue").count() == 4
@@ -120,7 +165,8 @@ def test_the_command_line_takes_two_exports_to_a_report(spark, tmp_path, capsys)
 
     code, text = run("report", "overview")
     assert code == 1 and "not published" in text
-    assert run("refresh", "--exports", tmp_path / "a.csv", tmp_path / "b.json")[0] == 0
+    code, text = run("refresh", "--exports", tmp_path / "a.csv", tmp_path / "b.json")
+    assert code == 0 and "the warehouse salesweave serves release 1" in text
     code, text = run("report", "monthly-revenue", "--month", "2023-06")
     assert code == 0 and "186.00" in text and "93.00" in text
     code, text = run("report", "monthly-revenue", "--month", "June")
