@@ -56,8 +56,9 @@ def _refresh(options: argparse.Namespace) -> None:
     lake, run_id = _lake(options), options.run_id or uuid4().hex
     warehouse = Warehouse.of(lake, options.database)
     print(f"run {run_id}")
-    load = partial(load_everything if options.data else load_exports, options.data or options.exports)
-    refresh(partial(load, lake), lake, warehouse, run_id, options.stop_after)
+    read = load_everything if options.data else load_exports
+    load = partial(read, options.data or options.exports, lake)
+    refresh(load, lake, warehouse, run_id, options.stop_after)
     if options.stop_after in (None, STAGES[-1]):
         describe_warehouse(warehouse).show(truncate=False)
         _announce(warehouse)

@@ -41,7 +41,8 @@ def _without_exponent(text: Column) -> Column:
     sign, whole, fraction, exponent = (F.regexp_extract(text, _PARTS, n) for n in (1, 2, 3, 4))
     padding = F.lit("0" * MAX_PRECISION)
     point = MAX_PRECISION + F.length(whole) + exponent.cast("int") + 1
-    return F.concat(sign, F.overlay(F.concat(padding, whole, fraction, padding), F.lit("."), point, 0))
+    digits = F.concat(padding, whole, fraction, padding)
+    return F.concat(sign, F.overlay(digits, F.lit("."), point, 0))
 
 
 def truncate(number: Column) -> Column:

@@ -23,9 +23,17 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
 def top_k_per_key(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each key with their ``position``, cut before the shuffle as well."""
     require_positive("limit", k)
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    ranked = rows.withColumn("position", place).where(F.col("position") <= k)
-    return ranked.select(F.col("position").cast("long"), *rows.columns)
+
+    def best(candidates: DataFrame, *group: Column | str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return candidates.withColumn("position", place).where(F.col("position") <= k)
+
+    settings, finalists = rows.sparkSession.conf, rows
+    # Spark does not cut before the shuffle for a large k, so each key is cut in shards first.
+    if k > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        shards = F.lit(int(settings.get("spark.sql.shuffle.partitions")))
+        finalists = best(rows, *keys, F.pmod(F.xxhash64(*rows.columns), shards))
+    return best(finalists, *keys).select(F.col("position").cast("long"), *rows.columns)
 
 
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:

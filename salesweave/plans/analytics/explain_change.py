@@ -54,7 +54,8 @@ def explain_revenue_change(
     ones left, until there are ``segments`` of them or they explain ``enough_pct``. Each must reduce
     the unexplained change. It scores by the square of the share that it takes away, raised by how
     far that share exceeds what its size would suggest. Orders with a suspect price have a row of
-    their own, so that a lost decimal point passes for no trend. The rows add up to the change exactly.
+    their own, so that a lost decimal point passes for no trend. The rows add up to the change
+    exactly.
 
     Each choice aggregates the totals of the two months and returns one row.
     """

@@ -13,10 +13,10 @@ _QUIETEST_SHARE = 0.1
 def within_trading_period(days: DataFrame) -> DataFrame:
     """The rows that are no strays, with their company's ``last_trading_day``.
 
-    ``days`` has ``source_company``, ``order_date`` and a count of ``orders``, and is read twice. Ten
-    years without an order part a company's dates, and the part with the most orders is its period.
-    The last trading day is the last with a tenth of the period's orders per selling day, so that a
-    few mistyped dates do not extend it. The calendar bounds every window here.
+    ``days`` has ``source_company``, ``order_date`` and a count of ``orders``, and is read twice.
+    Ten years without an order part a company's dates, and the part with the most orders is its
+    period. The last trading day is the last with a tenth of the period's orders per selling day, so
+    that a few mistyped dates do not extend it. The calendar bounds every window here.
     """
     calendar = days.groupBy("source_company", "order_date").agg(F.sum("orders").alias("orders"))
     by_date, day = Window.partitionBy("source_company").orderBy("order_date"), F.col("order_date")

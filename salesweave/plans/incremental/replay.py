@@ -20,8 +20,9 @@ def replay_repairs(feeds: RawFeeds, lake: Lake) -> DataFrame:
     """Apply the repaired rows to the stored silver table, and return it with each ``outcome``.
 
     A repaired row keeps its place in its feed. Its order is ``recovered`` if silver lacked the id,
-    ``replaced`` if silver held a later row, and ``corrected`` if it held this one. Every other order
-    is ``unchanged``. The repairs are logged with their raw values, and the feeds are only read.
+    ``replaced`` if silver held a later row, and ``corrected`` if it held this one. Every other
+    order is ``unchanged``. The repairs are logged with their raw values, and the feeds are only
+    read.
     """
     repairs = union_all([list_repairs(raw, feed) for feed, raw in feeds.items()])
     log, repaired = lake.write(REPAIR_LOG_TABLE, repairs), {}

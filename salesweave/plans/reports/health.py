@@ -22,7 +22,8 @@ def check_warehouse(warehouse: Warehouse) -> DataFrame:
     """Each report's ``status``, with its ``row_count`` if it is ``ok`` and a ``message`` if not.
 
     The status is ``no_warehouse`` if nothing is published, and ``storage_error`` if the report's
-    table is missing or unreadable. Reports are read in full and on their own, and nothing is written.
+    table is missing or unreadable. Reports are read in full and on their own, and nothing is
+    written.
     """
 
     def try_report(name: str) -> tuple[str, str, int | None, str | None]:

@@ -43,7 +43,7 @@ class KeyedTable:
         files_per_bucket: Each merge adds a file to a bucket. With more than this many, the next
             merge compacts the table first.
         bytes_per_bucket: So it does when the buckets have outgrown this size.
-        skip_above_bytes: A smaller table is scanned whole, which costs less than finding the ranges.
+        skip_above_bytes: A smaller table is scanned whole, which is cheaper than finding ranges.
     """
 
     def __init__(
@@ -144,7 +144,7 @@ class KeyedTable:
         return self._with_null_keys(stored.where(F.col("updated_batch") == batch))
 
     def effect(self, batches: Sequence[str]) -> DataFrame:
-        """The whole rows that ``batches`` stored, with ``sign`` 1, and those they replaced, with -1.
+        """The rows that ``batches`` stored, with ``sign`` 1, and those they replaced, with -1.
 
         The batches must have been merged since the table's ``generation`` last changed.
         """
@@ -154,7 +154,7 @@ class KeyedTable:
         notes = added.where(F.col("replaced").isNotNull()).withColumn("_row", noted)
         earlier = self._stored_near(notes, layout).withColumn("_row", F.struct(*self.precedence))
         listed = notes.groupBy(*self._identity).agg(F.collect_list("_row").alias("_rows"))
-        replaced = earlier.join(listed, self._identity).where(F.array_contains("_rows", F.col("_row")))
+        replaced = earlier.join(listed, self._identity).where("array_contains(_rows, _row)")
         signed = added.withColumn("sign", F.lit(1)).unionByName(
             replaced.drop("_row", "_rows").withColumn("sign", F.lit(-1))
         )

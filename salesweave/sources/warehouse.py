@@ -133,29 +133,36 @@ class Warehouse:
         before = self.served()
         self._journal.add(release._asdict())
         for name in before.tables.keys() - release.tables.keys() if before else ():
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(name)}")
+            self._unregister(name)
         for name, table in release.tables.items():
             self._register(name, table)
         return release
 
     def _register(self, name: str, table: Frozen) -> None:
         """Point the catalog at ``table``. A table's comment tells where it points already."""
-        catalog, full_name = self.spark.catalog, self.full_name(name)
+        catalog, sql, full_name = self.spark.catalog, self.spark.sql, self.full_name(name)
         layout, place = catalog_name(table.columns), catalog_name(table.folder)
         location, comment = location_clause(table.folder), f"'{layout} {place}'"
         if catalog.tableExists(full_name):
             described = catalog.getTable(full_name).description or ""
             if layout in described:
                 if place not in described:
-                    self.spark.sql(f"ALTER TABLE {full_name} SET {location}")
-                    self.spark.sql(f"ALTER TABLE {full_name} SET TBLPROPERTIES (comment = {comment})")
+                    sql(f"ALTER TABLE {full_name} SET {location}")
+                    sql(f"ALTER TABLE {full_name} SET TBLPROPERTIES (comment = {comment})")
                 catalog.refreshTable(full_name)
                 return
+            self._unregister(name)
+        sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {location_clause(self.folder)}")
+        definition = f"({table.columns}) USING parquet {location} COMMENT {comment}"
+        sql(f"CREATE TABLE {full_name} {definition}")
+
+    def _unregister(self, name: str) -> None:
+        """Take a name out of the catalog, unless Spark would delete someone's files with it."""
+        catalog, full_name = self.spark.catalog, self.full_name(name)
+        if catalog.tableExists(full_name):
+            if catalog.getTable(full_name).tableType != "EXTERNAL":
+                raise ParameterError(f"{full_name} is someone else's; choose another database")
             self.spark.sql(f"DROP TABLE {full_name}")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {location_clause(self.folder)}")
-        self.spark.sql(
-            f"CREATE TABLE {full_name} ({table.columns}) USING parquet {location} COMMENT {comment}"
-        )
 
 
 def _as_release(note: dict) -> Release:

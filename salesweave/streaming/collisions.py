@@ -73,8 +73,8 @@ def read_alerts(lake: Lake) -> DataFrame:
 
 def _pairs(new: DataFrame, partners: DataFrame, within: timedelta) -> DataFrame:
     """Rows of ``new`` with the other feed's ``partners`` in each stretch that they reach into."""
-    details = F.struct(*_DETAILS)
-    seeking = new.select("order_id", (~F.col("is_a")).alias("is_a"), "stretch", details.alias("new"))
+    details, other_feed = F.struct(*_DETAILS), (~F.col("is_a")).alias("is_a")
+    seeking = new.select("order_id", other_feed, "stretch", details.alias("new"))
     sought = partners.select("order_id", "is_a", "stretch", details.alias("partner"))
     met = grid_join(seeking, sought, ["order_id", "is_a", "stretch"])
 

@@ -268,7 +268,10 @@ def test_splits_may_fall_inside_quoted_line_breaks(spark, tmp_path):
     }
     for number, content in files.items():
         (tmp_path / f"{number}.csv").write_bytes(content.encode())
-    small = {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.execution.arrow.maxRecordsPerBatch": "90"}
+    small = {
+        "spark.sql.files.maxPartitionBytes": "8k",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "90",
+    }
     with settings(spark, small):
         rows = read_bulk_export(spark, str(tmp_path), COMPANY_A).orderBy("file_id", "row_no")
     assert [row[2:] for row in rows_of(rows)] == [r[2:] for r in records_by_hand(files, COMPANY_A)]

@@ -56,7 +56,8 @@ def few_partitions(spark):
 def csv_file(file_id: int, *orders: str) -> tuple:
     # The file is made up for the test.
     records = [f"{order},2023-01-05,Tea,Beverages,1,10,North Zone,Cash" for order in orders]
-    return file_id, f"{file_id}.csv", LANDED, "\n".join([",".join(COMPANY_A.source_fields), *records])
+    header = ",".join(COMPANY_A.source_fields)
+    return file_id, f"{file_id}.csv", LANDED, "\n".join([header, *records])
 
 
 def land(folder: Path, **rows: list[tuple]) -> str:
@@ -120,7 +121,8 @@ def test_a_later_file_is_merged_and_logged(spark, tmp_path, lake):
     land(tmp_path / "raw", company_a_files=[csv_file(2, "F-2", "F-1"), (3, "bad", LANDED, "?")])
     for _ in range(2):
         log = run_merge_new_files(spark, data_dir, lake.root).orderBy("file_id", "record_no")
-        assert [row.action for row in log.collect()] == ["inserted", "replaced", "inserted", "ignored"]
+        actions = [row.action for row in log.collect()]
+        assert actions == ["inserted", "replaced", "inserted", "ignored"]
     assert read_silver(lake).count() == 4
     assert rows_of(merge_log(lake).rejected_files.select("file_name")) == [("bad",)]
 
@@ -210,7 +212,8 @@ def test_repaired_rows_are_replayed_in_their_own_place(spark, tmp_path, lake):
         a_row(5, "sound", quantity="2 pcs"),
         a_row(6, "hopeless", quantity="two", price="5,50"),
     ]
-    data_dir = write_tables(tmp_path / "raw", company_a_sales=a, company_b_sales=[b_row(1, "shared")])
+    b = [b_row(1, "shared")]
+    data_dir = write_tables(tmp_path / "raw", company_a_sales=a, company_b_sales=b)
     result = run_replay_repaired_rows(spark, data_dir, lake.root)
     assert {row.order_id: (row.line_total_inr, row.outcome) for row in result.collect()} == {
         "lost": (60, "recovered"),

@@ -21,6 +21,7 @@ from salesweave.operators.joins import (
 )
 from salesweave.operators.median import exact_median, with_median
 from salesweave.operators.ordered_groups import with_neighbour, with_running_sums
+from salesweave.operators.ranking import top_k_per_key
 from salesweave.sources.scratch import stage
 from salesweave.sources.tables import short_table
 from tests.support import assert_same_rows, rows_of, settings
@@ -100,6 +101,12 @@ def test_only_a_table_of_few_files_is_spread(spark):
     assert spread(many_files, "id") is many_files
 
 
+def test_a_large_top_k_is_cut_in_shards_and_stays_exact(spark):
+    rows = spark.range(5000).withColumn("key", F.col("id") < 10)
+    best = top_k_per_key(rows, ["key"], [F.desc("id")], 1500).where("NOT key")
+    assert sorted(rows_of(best.drop("key"))) == [(n, 5000 - n) for n in range(1, 1501)]
+
+
 def test_running_sums_carry_over_the_slices(skewed, skewed_table):
     expected = [
         (*row, total, sum(member[2] for member in group))
