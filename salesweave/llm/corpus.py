@@ -14,6 +14,9 @@ from salesweave.sources.scratch import stage
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A sieve has at most a million words of 64 bits.
+_SIEVE_WORD_BITS = 20
+
 # Arrays made from this much text stay within the processor's cache.
 _CHUNK_BYTES = 512 * 1024
 
@@ -92,6 +95,20 @@ def settle(rows: DataFrame, **options: str) -> DataFrame:
         return stage(rows, **options)
 
 
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` less most of those whose ``keys`` are not in ``wanted``, without shuffling them.
+
+    It goes before a join that keeps few rows. The sieve is a Bloom filter of fixed size, which
+    bounds its broadcast. With very many keys it lets more rows through, and it never loses one.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.shiftrightunsigned(digest, 64 - _SIEVE_WORD_BITS).alias("sieve_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
+    sieve = wanted.groupBy(word).agg(F.bit_or(bit).alias("sieve_bits"))
+    probed = rows.select("*", word).join(F.broadcast(sieve), "sieve_word")
+    return probed.where(F.col("sieve_bits").bitwiseAND(bit) != 0).drop(*sieve.columns)
+
+
 def attach(docs: DataFrame, key: Column, results: DataFrame, how: str = "inner") -> DataFrame:
     """Join ``docs`` to ``results``, which has at most one row for each value of its ``key``."""
     added = [name for name in results.columns if name != "key"]

@@ -25,6 +25,7 @@ from salesweave.llm.corpus import (
     in_chunks,
     key_of,
     settle,
+    sift,
     text_digest,
     with_computed,
 )
@@ -60,7 +61,8 @@ def similarity_classes(
     texts = _signed_texts(rows, words, len(least_matches) * _BANDS_PER_STEP)
     survivors = _surviving_pairs(texts, least_matches)
 
-    fetched = survivors.join(texts.select("node", "copies", "text"), "node")
+    needed = sift(texts.select("node", "copies", "text"), survivors, ["node"])
+    fetched = survivors.join(needed, "node")
     verify = partial(_verify, words, threshold)
     links = settle(tiles.by_tile(fetched, "slot").mapInArrow(verify, tiles.LINK_SCHEMA))
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesweave.llm.arrays import lowest_linked
-from salesweave.llm.corpus import settle, shuffle_tasks
+from salesweave.llm.corpus import settle, shuffle_tasks, sift
 from salesweave.operators.graph import connected_components
 from salesweave.operators.joins import salted_join
 
@@ -34,7 +34,7 @@ def into_tiles(members: DataFrame, group: Sequence[str], load: Column) -> DataFr
         F.count("*").alias("members"), F.ceil(F.sum(load)).alias("stripes")
     )
     shared = settle(counted.where(F.col("members") > 1).drop("members"))
-    dealt = salted_join(members.select("node", *group), shared, group).select(
+    dealt = salted_join(sift(members.select("node", *group), shared, group), shared, group).select(
         "node",
         *group,
         F.pmod(F.xxhash64("node"), F.col("stripes")).alias("own"),
