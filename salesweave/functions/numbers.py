@@ -15,34 +15,33 @@ WHOLE_DIGITS = 7
 MAX_PRECISION = 38
 
 _NUMBER = r"\A *+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)? *+\z"
-_PARTS = r"(-?)(\d*+)\.?(\d*+)[eE]([+-]?\d++)"
+_WITH_EXPONENT = r"\A( *+[+-]?)(\d*+)\.?(\d*+)[eE]([+-]?\d++)"
 _PLAIN_INTEGER = rf"\A\d{{1,{WHOLE_DIGITS}}}\z"
 
 
 def parse_number(text: Column, places: int = MAX_PRECISION - WHOLE_DIGITS) -> Column:
     """``text`` as a decimal with ``places`` decimal places, or null if it is no number."""
     # Rescaling a decimal such as 1e-999999999 takes minutes, so doubles sort those out.
-    size = F.abs(text.cast("double"))
-    plain = (
-        F.when(size < 10.0**-MAX_PRECISION, "0")
-        .when(~text.rlike("[eE]"), text)
-        .when(size <= 10.0**WHOLE_DIGITS, _without_exponent(text))
-    )
+    vanishing = F.abs(text.cast("double")) < 10.0**-MAX_PRECISION
     # The cast would round surplus places, perhaps up to a whole number or a tie. A final 1 in
     # their stead keeps the number on its side of both.
     surplus = rf"(?<=\.\d{{{places - 1}}})\d0*+[1-9]\d*+ *+\z"
-    safe_text = F.regexp_replace(plain, surplus, "1")
+    plain = F.regexp_replace(_without_exponent(text), surplus, "1")
+    safe_text = F.when(vanishing, "0").otherwise(plain)
     number = safe_text.try_cast(T.DecimalType(WHOLE_DIGITS + places, places))
     return F.when(text.rlike(_NUMBER), number)
 
 
 def _without_exponent(text: Column) -> Column:
-    """A number of moderate size with its point moved to where its exponent puts it."""
-    sign, whole, fraction, exponent = (F.regexp_extract(text, _PARTS, n) for n in (1, 2, 3, 4))
-    padding = F.lit("0" * MAX_PRECISION)
-    point = MAX_PRECISION + F.length(whole) + exponent.cast("int") + 1
-    digits = F.concat(padding, whole, fraction, padding)
-    return F.concat(sign, F.overlay(digits, F.lit("."), point, 0))
+    """A number with its point moved to where its exponent, if it has one, puts it.
+
+    It is kept to few functions, since the JVM does not compile a cleaning step that grows too long.
+    """
+    zeros = "0" * MAX_PRECISION
+    digits = F.regexp_replace(text, _WITH_EXPONENT, f"$1{zeros}$2$3{zeros}")
+    exponent = F.regexp_extract(text, _WITH_EXPONENT, 4).try_cast("smallint")
+    point = F.regexp_instr(text, F.lit("[.eE]")) + exponent + len(zeros)
+    return F.coalesce(F.overlay(digits, F.lit("."), point, 0), text)
 
 
 def truncate(number: Column) -> Column:

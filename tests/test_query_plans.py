@@ -17,6 +17,7 @@ from salesweave.sources.feed_files import explode_records
 from salesweave.sources.keyed_table import KeyedTable
 from salesweave.sources.scratch import stage
 from salesweave.sources.tables import read_files
+from tests.support import settings
 
 
 def plan_of(frame) -> str:
@@ -39,6 +40,12 @@ def test_silver_is_one_shuffle_of_rows_that_are_already_deduplicated(spark, odd_
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
 
 
+def test_cleaning_stays_short_enough_for_the_jvm_to_compile(spark, odd_dir, capsys):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        silver_rows(spark, odd_dir).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_a_summary_reads_and_cleans_only_the_columns_it_needs(spark, odd_dir):
     plan = plan_of(MONTHLY_REVENUE.from_sales(silver_rows(spark, odd_dir)))
     assert not re.search("product_name|itemname|department|salesregion|landed_at", plan)
