@@ -102,6 +102,12 @@ def as_lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def as_binary(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """An Arrow column in which row ``i`` holds the bytes of ``values[cuts[i]:cuts[i + 1]]``."""
+    buffers = [None, pa.py_buffer(cuts * values.itemsize), pa.py_buffer(values.view(np.uint8))]
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).cast(pa.binary())
+
+
 def as_structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """An Arrow column of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

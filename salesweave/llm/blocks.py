@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesweave.llm.arrays import group_rows, offsets_of, sort_key
+from salesweave.llm.arrays import as_binary, group_rows, offsets_of, sort_key
 from salesweave.llm.corpus import WIDE_ROWS, freeing_shuffle_files, in_chunks, in_corpus_order
 from salesweave.llm.words import Texts, utf8_texts
 from salesweave.sources import folders
@@ -182,7 +182,7 @@ def as_packets(block: int, kind: int, records: np.ndarray, cuts: np.ndarray) ->
             "bucket": buckets,
             "block": np.full(len(buckets), block),
             "kind": np.full(len(buckets), kind),
-            "records": _as_binary(records, np.append(cuts[buckets], cuts[-1])),
+            "records": as_binary(records, np.append(cuts[buckets], cuts[-1])),
         }
     )
 
@@ -196,7 +196,7 @@ def open_packets(packets: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.nda
 def as_answers(packets: pa.Table, values: np.ndarray, counts: np.ndarray, names: int) -> pa.Table:
     """``packets`` with a value for each record, and the bucket's number of different records."""
     told = packets.drop_columns("records")
-    told = told.append_column("records", _as_binary(values, offsets_of(counts)))
+    told = told.append_column("records", as_binary(values, offsets_of(counts)))
     return told.append_column("names", pa.array(np.full(len(told), names)))
 
 
@@ -224,11 +224,6 @@ def between(runs: list[list[int]], length: int) -> Iterator[slice]:
     return map(slice, [0, *(end for _, end in runs)], [*(start for start, _ in runs), length])
 
 
-def _as_binary(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(cuts * values.itemsize), pa.py_buffer(values.view(np.uint8))]
-    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).cast(pa.binary())
-
-
 def _gather(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for index, chunk in enumerate(in_chunks(batches, block_bytes)):
         number, texts = (chunk["part"][0].as_py() << 32) + index, utf8_texts(chunk["text"])

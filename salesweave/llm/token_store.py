@@ -11,10 +11,8 @@ so a store that has one is whole.
 
 import hashlib
 import os
-from array import array
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain, filterfalse
 from pathlib import Path
 from typing import NamedTuple
 
@@ -23,10 +21,9 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from salesweave.errors import ParameterError
-from salesweave.llm.arrays import as_lists, as_structs, offsets_of
+from salesweave.llm.arrays import as_lists, as_structs, offsets_of, slabs
 from salesweave.llm.corpus import (
     WIDE_ROWS,
     bounded_sample,
@@ -35,14 +32,15 @@ from salesweave.llm.corpus import (
     in_chunks,
     in_corpus_order,
 )
+from salesweave.llm.encoder import Encoder
 from salesweave.operators.ordered_groups import with_running_sums
 from salesweave.sources.lake import Lake
 from salesweave.sources.tables import short_table
 
 _DICTIONARY_BYTES = 110 * 1024
 _SHORT_DOCUMENT_BYTES = 4096
-_REMEMBERED_WORDS = 600_000
-_SPACING_PROBE = "It's  a\ttest ,\n\nof 12 3 Spaces.\r\n É x "
+_TEXT_BYTES_AT_ONCE = 2 * 1024**2
+_SEGMENT_TOKENS = 200_000
 
 _DICTIONARY_SCHEMA = "sha256 string, content binary, id_bytes int"
 _SEGMENT_SCHEMA = (
@@ -57,38 +55,6 @@ class _Dictionary(NamedTuple):
     id_bytes: int
 
 
-class _Encoder:
-    """Turns texts into little-endian ids of two bytes each, or four if the vocabulary needs them.
-
-    A tokenizer that drops white space treats each word alone, so its words are encoded only once.
-    """
-
-    def __init__(self, tokenizer_json: str, end_id: int) -> None:
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.id_bytes = 2 if max(self._tokenizer.get_vocab_size() - 1, end_id) < 2**16 else 4
-        self._array = partial(array, "H" if self.id_bytes == 2 else "I")
-        self._end = self._array([end_id]).tobytes()
-        self._known: dict[bytes, bytes] = {}
-        apart = b"".join(self._tokenize(_SPACING_PROBE.split()))
-        self._by_word = [apart] == self._tokenize([_SPACING_PROBE])
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        if not self._by_word:
-            return [ids + self._end for ids in self._tokenize(texts.to_pylist())]
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        split = [text.split() for text in texts.cast(pa.large_binary()).to_pylist()]
-        new = list(set(filterfalse(self._known.__contains__, chain.from_iterable(split))))
-        self._known.update(zip(new, self._tokenize([word.decode() for word in new])))
-        return [b"".join(map(self._known.__getitem__, words)) + self._end for words in split]
-
-    def _tokenize(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [self._array(encoding.ids).tobytes() for encoding in encodings]
-
-
 def write_tokens(
     docs: DataFrame, lake: Lake, tokenizer_file: str, end_id: int, sample_documents: int = 1000
 ) -> None:
@@ -102,7 +68,7 @@ def write_tokens(
     """
     if lake.has("index"):
         raise ParameterError(f"there is a token store at {lake.root} already")
-    new_encoder = partial(_Encoder, Path(tokenizer_file).read_text("utf-8"), end_id)
+    new_encoder = partial(Encoder, Path(tokenizer_file).read_text("utf-8"), end_id)
     dictionary = _train_dictionary(ids_and_texts(docs), new_encoder(), sample_documents)
     lake.write("dictionary", short_table(lake.spark, [dictionary], _DICTIONARY_SCHEMA))
 
@@ -139,9 +105,10 @@ def read_tokens(lake: Lake, doc_ids: Sequence[int] | None = None) -> DataFrame:
     )
 
 
-def _train_dictionary(docs: DataFrame, encoder: _Encoder, sample_documents: int) -> _Dictionary:
+def _train_dictionary(docs: DataFrame, encoder: Encoder, sample_documents: int) -> _Dictionary:
     short = docs.where(F.octet_length("text") <= _SHORT_DOCUMENT_BYTES)
-    samples = encoder.encode(bounded_sample(short, sample_documents, "doc_id").toArrow()["text"])
+    texts = bounded_sample(short, sample_documents, "doc_id").toArrow()["text"]
+    samples = encoder.encode(texts.combine_chunks())
     size = min(_DICTIONARY_BYTES, sum(map(len, samples)) // 10)
     try:
         content = zstandard.train_dictionary(size, samples, k=256, d=6).as_bytes()
@@ -150,6 +117,15 @@ def _train_dictionary(docs: DataFrame, encoder: _Encoder, sample_documents: int)
     return _Dictionary(hashlib.sha256(content).hexdigest(), content, encoder.id_bytes)
 
 
+def _segments(
+    encoder: Encoder, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    for chunk in in_chunks(batches, _TEXT_BYTES_AT_ONCE):
+        encoded = encoder.encode(chunk["text"])
+        for slab in slabs(list(map(len, encoded)), _SEGMENT_TOKENS * encoder.id_bytes):
+            yield chunk[slab], encoded[slab]
+
+
 def _compress(
     new_encoder: partial, dictionary: _Dictionary, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -157,8 +133,7 @@ def _compress(
     encoder = new_encoder()
     shared = zstandard.ZstdCompressionDict(dictionary.content)
     compressor = zstandard.ZstdCompressor(dict_data=shared, write_dict_id=False)
-    for number, chunk in enumerate(in_chunks(batches)):
-        encoded = encoder.encode(chunk["text"])
+    for number, (chunk, encoded) in enumerate(_segments(encoder, batches)):
         frames = [compressor.compress(ids) for ids in encoded]
         counts = np.array([len(ids) // encoder.id_bytes for ids in encoded])
         lengths = np.array([len(frame) for frame in frames])

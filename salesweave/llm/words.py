@@ -45,10 +45,14 @@ def find_words(kinds: np.ndarray, bounds: np.ndarray) -> Words:
     return Words(starts, np.flatnonzero(inside & cut[1:]) + 1, np.searchsorted(starts, bounds))
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is ASCII white space."""
+    return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+
+
 def split_at_spaces(texts: Texts) -> Words:
     """The runs of bytes between ASCII white space."""
-    data = texts.data
-    return find_words((data != 0x20) & ((data < 0x09) | (data > 0x0D)), texts.bounds)
+    return find_words(~is_space(texts.data), texts.bounds)
 
 
 def hash_words(data: np.ndarray, words: Words, seed: int = 0) -> np.ndarray:

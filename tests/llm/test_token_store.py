@@ -20,6 +20,7 @@ BY_WORD, BY_BYTE = (
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json")
 )
 AWKWARD = "ΟΔΟΣ İ e ́ x́ don 't <|endoftext|>a\x1cb\x85c\x0bd e"
+AWKWARD += " a~ ~ <|ENDOFTEXT|>A. J\u030cA, DON'T., 1., !. "
 
 
 def stored(lake, doc_ids=None):
