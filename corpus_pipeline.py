@@ -3,6 +3,8 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from salesweave.llm.jaccard_join import drop_near_duplicates
 from salesweave.llm.language_id import identify_languages, train_language_model
 from salesweave.llm.mixing import apply_mix
 from salesweave.llm.queries import benchmark_items, held_out, standard_mix, store_tokens
+from salesweave.llm.token_store import require_no_store
+from salesweave.session import build_session
 from salesweave.sources.lake import Lake
 from salesweave.sources.scratch import staging_scope
 from salesweave.sources.tables import read_table
@@ -64,11 +68,28 @@ def run(spark: SparkSession, sf_dir: str, lake_dir: str | None = None) -> DataFr
     """Take the folder's ``documents`` through all stages, and return the last stage's rows.
 
     Each stage's result is a Parquet table of the lake, under the stage's name, and the token store
-    is its folder ``token_store``. Without ``lake_dir`` the lake is new, in the shared folder.
+    is its folder ``token_store``. Without ``lake_dir`` the lake is new, in the shared folder. A run
+    that stopped can be started again, but a finished store is never replaced.
     """
     lake, docs = Lake(spark, lake_dir), read_table(spark, sf_dir, "documents")
-    options = {"token_ids": {"store_dir": lake.path("token_store")}}
+    store = Lake(spark, lake.path("token_store"))
+    require_no_store(store)
+    options = {"token_ids": {"store_dir": store.root}}
     for name, apply in STAGES:
         with staging_scope():
             docs = lake.write(name, apply(spark, docs, sf_dir, **options.get(name, {})))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print the size of the result."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a store of token ids.")
+    parser.add_argument("data", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("lake", help="the folder for each stage's table and the token store")
+    options = parser.parse_args()
+    stored = run(build_session(), options.data, options.lake)
+    stored.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()

@@ -82,7 +82,7 @@ class Answers(NamedTuple):
 
 
 class Standing(NamedTuple):
-    """For each of a block's fingerprints, whether it occurs twice, and whether it occurs earlier."""
+    """Whether each of a block's fingerprints occurs twice, and whether it occurs earlier."""
 
     is_repeated: np.ndarray
     is_later: np.ndarray
@@ -111,7 +111,8 @@ class Blocks(NamedTuple):
     @classmethod
     def of(cls, docs: DataFrame, sizes: Sizes) -> "Blocks":
         """The documents in the order of ``in_corpus_order``, each as one piece of a block."""
-        gathered = in_corpus_order(docs).mapInArrow(partial(_gather, sizes.block_bytes), _BLOCK_SCHEMA)
+        gather = partial(_gather, sizes.block_bytes)
+        gathered = in_corpus_order(docs).mapInArrow(gather, _BLOCK_SCHEMA)
         blocks = cls(WorkTable(docs.sparkSession, _BLOCK_SCHEMA, [gathered]), sizes, 0)
         return blocks._replace(wave_bytes=max(sizes.least_wave_bytes, blocks.text_bytes()))
 
@@ -128,7 +129,7 @@ class Blocks(NamedTuple):
     def ask(
         self, waves: Iterable[Callable[[Block], pa.RecordBatch]], answer: Callable[..., pa.Table]
     ) -> WorkTable:
-        """Shuffle the packets that each wave makes of each block, and store each bucket's answer."""
+        """Shuffle the packets that each wave makes of each block, and store the answers."""
         asked = (self.scan(wave, PACKET_SCHEMA).groupBy("bucket") for wave in waves)
         told = (each.applyInArrow(lambda packets: answer(packets), ANSWER_SCHEMA) for each in asked)
         return WorkTable(self.table.rows.sparkSession, ANSWER_SCHEMA, told)

@@ -37,7 +37,8 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 def in_corpus_order(docs: DataFrame) -> DataFrame:
     """Ids and texts by ascending id with null last, each with the number of its ``part``.
 
-    Rows with one id are ordered by the CRC-32 of their text, then by the text. Null texts are empty.
+    Rows with one id are ordered by the CRC-32 of their text, then by the text. Null texts are
+    empty.
     """
     rows = ids_and_texts(docs).fillna({"text": ""})
     order = [F.asc_nulls_last("doc_id"), F.crc32("text")]

@@ -82,7 +82,10 @@ def _sampled_depth(depth: int) -> int:
 
 
 def _rank_suffixes(blocks: Blocks, string: Symbols, depth: int, height: int, free: int) -> Blocks:
-    """Rank the suffixes of ``string`` into place ``height`` of each stack, working from ``free``."""
+    """Rank the suffixes of ``string``, and leave the ranks at place ``height`` of each stack.
+
+    The places from ``free`` up are not needed by ``string``, and hold the deeper levels meanwhile.
+    """
     if depth < SHALLOWEST:
         return _name(blocks, lambda block: [_prefixes(string(block), depth)], height)
     named = _name(blocks, lambda block: [_sampled_triples(string(block))], free)

@@ -22,11 +22,20 @@ from salesweave.errors import IntegrityError, ParameterError
 from salesweave.llm import proximity_graph, tiles
 from salesweave.llm.arrays import as_lists, as_matrix, as_structs, lowest_linked, offsets_of
 from salesweave.llm.corpus import bounded_sample, key_of, settle, shuffle_tasks, uniform
+from salesweave.llm.tile_tasks import (
+    LEFT,
+    LINK_SCHEMA,
+    RIGHT,
+    link_batch,
+    summarise_links,
+    whole_tiles,
+)
 from salesweave.operators.joins import lookup_join, salted_join
 
 _DEGREE = 16
 _MEDOIDS = 4
 _QUERIES_AT_ONCE = 32
+_AUDITED_AGAINST_AT_ONCE = 1000
 # The overlap of the shards and the width of the beam in each attempt.
 _ATTEMPTS = ((2, 16), (3, 32), (5, 64))
 _MOST_CENTRES, _CENTRE_SAMPLE = 64, 4096
@@ -51,9 +60,9 @@ def embedding_components(
     at most ``audited_vectors`` against all rows, and the run fails if it stays below
     ``least_recall``.
 
-    A row links with nothing if its label is null, or its vector is null, empty or zero or has a null
-    or non-finite component. Vectors of different lengths never link. Repeated rows link with each
-    other, a null id counts as the highest, and other columns are ignored.
+    A row links with nothing if its label is null, or its vector is null, empty or zero or has a
+    null or non-finite component. Vectors of different lengths never link. Repeated rows link with
+    each other, a null id counts as the highest, and other columns are ignored.
     """
     if shard_vectors < 16:
         raise ParameterError(f"shard_vectors must be at least 16, not {shard_vectors}")
@@ -219,19 +228,20 @@ def _count_links(nodes: DataFrame, components: DataFrame, threshold: float) -> D
     """Compare all members of each component, which may reach far beyond any shard."""
     placed = tiles.into_tiles(components, ["component"], F.lit(1 / tiles.STRIPE_MEMBERS))
     members = placed.join(nodes.select("node", "copies", "embedding"), "node")
+    compare = partial(_compare_tiles, threshold)
+    return tiles.by_tile(members, "side").mapInArrow(compare, LINK_SCHEMA)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in tiles.whole_tiles(batches):
-            yield tiles.link_batch([compare_tile(table[a:b]) for a, b in pairwise(bounds)])
 
-    def compare_tile(tile: pa.Table) -> np.ndarray:
+def _compare_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(tile: pa.Table) -> np.ndarray:
         vectors, side = _vectors(tile), tile["side"].to_numpy()
-        a, b = np.nonzero(vectors[side != tiles.RIGHT] @ vectors[side != tiles.LEFT].T >= threshold)
-        b = b + np.count_nonzero(side == tiles.LEFT)
+        a, b = np.nonzero(vectors[side != RIGHT] @ vectors[side != LEFT].T >= threshold)
+        b = b + np.count_nonzero(side == LEFT)
         ids, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        return tiles.summarise_links(ids, copies, a[a < b], b[a < b])
+        return summarise_links(ids, copies, a[a < b], b[a < b])
 
-    return tiles.by_tile(members, "side").mapInArrow(compare, tiles.LINK_SCHEMA)
+    for table, bounds in whole_tiles(batches):
+        yield link_batch([compare(table[a:b]) for a, b in pairwise(bounds)])
 
 
 def _true_link_counts(nodes: DataFrame, threshold: float, audited: int) -> DataFrame:
@@ -240,22 +250,25 @@ def _true_link_counts(nodes: DataFrame, threshold: float, audited: int) -> DataF
     queries = {
         group: (own["node"].to_numpy(), _vectors(own)) for group, own in _by_group(sample).items()
     }
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {group: np.zeros(len(ids), np.int64) for group, (ids, _) in queries.items()}
-        for batch in batches:
-            for part in pa.table(batch).to_batches(tiles.STRIPE_MEMBERS):
-                for group, own in _by_group(pa.table(part)).items():
-                    if group in queries:
-                        in_range = queries[group][1] @ _vectors(own).T >= threshold
-                        totals[group] += in_range @ own["copies"].to_numpy()
-        for group, (ids, _) in queries.items():
-            yield pa.record_batch({"node": ids, "rows": totals[group]})
-
+    compare = partial(_compare_with_all, queries, threshold)
     counted = nodes.mapInArrow(compare, "node long, rows long").groupBy("node")
     return settle(counted.agg((F.sum("rows") - 1).alias("true_links")).where("true_links > 0"))
 
 
+def _compare_with_all(
+    queries: dict[str, tuple], threshold: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    totals = {group: np.zeros(len(ids), np.int64) for group, (ids, _) in queries.items()}
+    for batch in batches:
+        for part in pa.table(batch).to_batches(_AUDITED_AGAINST_AT_ONCE):
+            for group, own in _by_group(pa.table(part)).items():
+                if group in queries:
+                    in_range = queries[group][1] @ _vectors(own).T >= threshold
+                    totals[group] += in_range @ own["copies"].to_numpy()
+    for group, (ids, _) in queries.items():
+        yield pa.record_batch({"node": ids, "rows": totals[group]})
+
+
 def _by_group(table: pa.Table) -> dict[str, pa.Table]:
     ordered = table.sort_by("group")
     runs = pc.run_end_encode(ordered["group"].combine_chunks())

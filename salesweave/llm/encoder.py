@@ -57,7 +57,7 @@ class Encoder:
         return [ids[start:end].tobytes() for start, end in pairwise(word_bounds[text_bounds])]
 
     def _tokenize_words(self, group: pa.Array) -> pa.Array:
-        """A call costs as much as a word, so words go in together unless one holds the separator."""
+        """Words go in together, which saves calls, unless one of them holds the separator."""
         words = group.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
         [ids] = self._tokenize([f" {_SEPARATOR} ".join(words)])
         if len(self._separator) == 1:

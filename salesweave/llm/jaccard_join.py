@@ -29,6 +29,14 @@ from salesweave.llm.corpus import (
     text_digest,
     with_computed,
 )
+from salesweave.llm.tile_tasks import (
+    LEFT,
+    LINK_SCHEMA,
+    RIGHT,
+    link_batch,
+    summarise_links,
+    whole_tiles,
+)
 from salesweave.llm.words import Texts, hash_windows, hash_words, split_at_spaces, utf8_texts
 from salesweave.operators.joins import salted_join
 
@@ -64,7 +72,7 @@ def similarity_classes(
     needed = sift(texts.select("node", "copies", "text"), survivors, ["node"])
     fetched = survivors.join(needed, "node")
     verify = partial(_verify, words, threshold)
-    links = settle(tiles.by_tile(fetched, "slot").mapInArrow(verify, tiles.LINK_SCHEMA))
+    links = settle(tiles.by_tile(fetched, "slot").mapInArrow(verify, LINK_SCHEMA))
 
     nodes = tiles.with_components(texts.select("node", "digest", "first_id", "copies"), links)
     classes = tiles.with_classes(nodes, links).select("digest", "leader", "n_links")
@@ -120,12 +128,14 @@ def _shingles(column: pa.Array, length: int) -> Texts:
     padded = np.zeros(starts[-1], np.uint64)
     padded[expand(starts[:-1], counts)[1]] = hash_words(texts.data, words)
     shingles = np.maximum(counts - length + 1, counts > 0)
-    return Texts(hash_windows(padded, length)[expand(starts[:-1], shingles)[1]], offsets_of(shingles))
+    _, places = expand(starts[:-1], shingles)
+    return Texts(hash_windows(padded, length)[places], offsets_of(shingles))
 
 
 def _signed_texts(rows: DataFrame, words: int, bands: int) -> DataFrame:
     """Each different text that has words, as a ``node`` with its ``copies`` and ``signature``."""
-    factors = np.random.default_rng(0).integers(2**32, size=bands * _VALUES_PER_BAND, dtype="u4") | 1
+    # Multiplying by an odd number permutes the 32-bit hashes.
+    factors = np.random.default_rng(0).integers(0, 2**32, bands * _VALUES_PER_BAND, np.uint32) | 1
 
     def sign(column: pa.Array) -> list[pa.Array]:
         shingles, bounds = _shingles(column, words)
@@ -135,7 +145,8 @@ def _signed_texts(rows: DataFrame, words: int, bands: int) -> DataFrame:
         values = ((lowest * 0x9E3779B1) >> 16).astype(np.uint16)
         return [as_lists(offsets_of(has_words * bands), values.ravel().view(np.int64))]
 
-    texts = rows.groupBy("text").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
+    copies, first_id = F.count("*").alias("copies"), F.min("doc_id").alias("first_id")
+    texts = rows.groupBy("text").agg(copies, first_id)
     signed = with_computed(texts, sign, "signature array<long>").withColumns(
         {
             "node": F.monotonically_increasing_id(),
@@ -159,12 +170,12 @@ def _surviving_pairs(texts: DataFrame, least_matches: list[int]) -> DataFrame:
 
 
 def _prune(least_matches: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table, bounds in tiles.whole_tiles(batches):
+    for table, bounds in whole_tiles(batches):
         signatures, side = as_matrix(table["signature"]), table["side"].to_numpy()
         tile, row = expand(bounds[:-1], np.diff(bounds))
-        right_side = bounds[:-1] + np.bincount(tile[side == tiles.LEFT], minlength=len(bounds) - 1)
-        first_partners = np.where(side == tiles.LEFT, right_side[tile], row + 1)
-        counts = np.where(side == tiles.RIGHT, 0, bounds[1:][tile] - first_partners)
+        right_side = bounds[:-1] + np.bincount(tile[side == LEFT], minlength=len(bounds) - 1)
+        first_partners = np.where(side == LEFT, right_side[tile], row + 1)
+        counts = np.where(side == RIGHT, 0, bounds[1:][tile] - first_partners)
 
         for some_tiles in slabs(np.add.reduceat(counts, bounds[:-1]), _PAIRS_AT_ONCE):
             own = row[bounds[some_tiles.start] : bounds[some_tiles.stop]]
@@ -214,7 +225,7 @@ def _plausible(
 def _verify(
     words: int, threshold: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for table, bounds in tiles.whole_tiles(in_chunks(batches)):
+    for table, bounds in whole_tiles(in_chunks(batches)):
         shingles, shingle_bounds = _shingles(table["text"].combine_chunks(), words)
         nodes, copies, slots = (table[name].to_numpy() for name in ("node", "copies", "slot"))
         lists = table["partners"].combine_chunks()
@@ -228,8 +239,8 @@ def _verify(
             b = np.searchsorted(slots[own], partners[partner_bounds[first] : partner_bounds[stop]])
             common, sizes = shared[a, b], shared.diagonal()
             similar = common / (sizes[a] + sizes[b] - common) >= threshold
-            summaries.append(tiles.summarise_links(nodes[own], copies[own], a[similar], b[similar]))
-        yield tiles.link_batch(summaries)
+            summaries.append(summarise_links(nodes[own], copies[own], a[similar], b[similar]))
+        yield link_batch(summaries)
 
 
 def _shared_shingles(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:

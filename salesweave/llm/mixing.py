@@ -7,6 +7,7 @@ with one level per source. Newton's method finds levels and tilt on the convex d
 eliminated from each step inside Spark, so sources may be as many as documents.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -21,6 +22,8 @@ from salesweave.operators.joins import join_on, lookup_join, size_in_memory
 from salesweave.operators.ordered_groups import with_position, with_running_sums
 from salesweave.sources.scratch import stage
 
+logger = logging.getLogger(__name__)
+
 # A slight price on the tilt keeps it finite where the targets leave no room for balance.
 _RIDGE = 1e-3
 _TOLERANCE = 1e-9
@@ -124,7 +127,8 @@ def _source_targets(documents: DataFrame, weights: DataFrame, budget: float, cap
     sources = stage(join_on(sizes, summed, ["source"], "left"))
 
     order = [F.try_divide("source_size", weight), "source"]
-    running = with_running_sums(sources.where(weight > 0), order, {"rooms": room, "weights": weight})
+    amounts = {"rooms": room, "weights": weight}
+    running = with_running_sums(sources.where(weight > 0), order, amounts)
     left_over = budget - (F.col("rooms") - room)
     sharing = F.col("weights_in_all") - F.col("weights") + weight
     per_weight = running.agg(F.max(left_over / sharing)).first()[0] or 0.0
@@ -144,16 +148,17 @@ class _Dual:
     def solve(self, features: int) -> DataFrame:
         """The documents with their ``rate``. A step that does not lower the dual is halved."""
         even = F.when(F.col("free"), F.log(F.col("target") / F.col("source_size"))).otherwise(0.0)
-        best = self._evaluate(self.targets.withColumn("level", even), np.zeros(features))
+        start = best = self._evaluate(self.targets.withColumn("level", even), np.zeros(features))
         stride = 1.0
         for _ in range(_MOST_STEPS):
             if best.decrement <= _TOLERANCE * self.scale:
-                break
+                return self._rated(best.sources, best.tilt)
             level_step = -(F.col("excess") + _dot("coupling", best.tilt_step)) / F.col("stiffness")
             moved = best.sources.withColumn("level", F.col("level") + stride * level_step)
             trial = self._evaluate(moved, best.tilt + stride * best.tilt_step)
             best, stride = (trial, 1.0) if trial.value < best.value else (best, stride / 2)
-        return self._rated(best.sources, best.tilt)
+        logger.warning("the features would not balance, so each source gets one even rate")
+        return self._rated(start.sources, start.tilt)
 
     def _rated(self, sources: DataFrame, tilt: np.ndarray) -> DataFrame:
         levels = sources.select(*self.targets.columns, "level")

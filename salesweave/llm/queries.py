@@ -109,7 +109,7 @@ def run_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to strings of 100 bytes that start earlier too, and what it keeps."""
+    """What each document loses to 100-byte strings that start earlier too, and what it keeps."""
     return suffix_dedup.remove_repeated_bytes(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_bytes",

@@ -58,7 +58,7 @@ class RandomnessModel(NamedTuple):
 def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     """Fit both chains to strings in ``sample`` that ``is_random`` labels.
 
-    Rows with a null are ignored. Only the counts of character pairs reach the driver. Without
+    Rows with a null are ignored. Only the counts of character pairs are collected. Without
     samples of both kinds the model is neutral, and finds nothing.
     """
     pairs = F.regexp_extract_all("sample", F.lit(f"(?=({_TOKEN_CHARACTER}{{2}}))"))

@@ -32,6 +32,7 @@ from salesweave.llm.words import (
     window_runs,
     window_starts,
 )
+from salesweave.sources.tables import short_table
 
 _SCHEMA = (
     "doc_id long, text string, n_words long, n_removed long, "
@@ -46,10 +47,10 @@ def remove_repeated_words(
 ) -> DataFrame:
     """Cut each word that lies in ``window`` consecutive words which also start earlier.
 
-    Words are the runs between ASCII white space, unchanged. Earlier means in a document with a lower
-    id or before in the same one, judged on the input. Each row gives ``doc_id``, the kept words
-    joined by spaces as ``text``, ``n_words``, ``n_removed``, and the removed ``spans`` in words.
-    Windows of the last level are told apart by 128-bit hashes.
+    Words are the runs between ASCII white space, unchanged. Earlier means in a document with a
+    lower id or before in the same one, judged on the input. Each row gives ``doc_id``, the kept
+    words joined by spaces as ``text``, ``n_words``, ``n_removed``, and the removed ``spans`` in
+    words. Windows of the last level are told apart by 128-bit hashes.
 
     A null text is empty. Null ids come last and rows of one id in the order of ``in_corpus_order``,
     so of repeated rows one keeps its words. Other columns are ignored, and no rows give no rows.
@@ -70,14 +71,14 @@ def remove_repeated_words(
 
 
 def longest_repeats(docs: DataFrame, first_length: int = 5, sizes: Sizes = Sizes()) -> DataFrame:
-    """For each ``doc_id`` with a repeat, the last of the doubling lengths in ``words`` that has one.
+    """For each ``doc_id`` with a repeat, the last doubled length in ``words`` at which it has one.
 
     It doubles until no candidate survives, and helps to choose a window. It only sieves, so a rare
     document is given one level too many.
     """
     require_positive("first_length", first_length)
     corpus = Blocks.of(docs, sizes)
-    found = [docs.sparkSession.range(0).select(F.col("id").alias("doc_id"), F.lit(0).alias("words"))]
+    found = [short_table(docs.sparkSession, [], "doc_id long, words int")]
     for length, survivors in _levels(corpus, first_length, None):
         with_repeat = corpus.edit(survivors, _documents_with_runs, "doc_id long")
         found.append(settle(with_repeat.withColumn("words", F.lit(length))))

@@ -55,6 +55,12 @@ class _Dictionary(NamedTuple):
     id_bytes: int
 
 
+def require_no_store(lake: Lake) -> None:
+    """Refuse a lake that holds a whole store, which a training run may be reading."""
+    if lake.has("index"):
+        raise ParameterError(f"there is a token store at {lake.root} already")
+
+
 def write_tokens(
     docs: DataFrame, lake: Lake, tokenizer_file: str, end_id: int, sample_documents: int = 1000
 ) -> None:
@@ -66,8 +72,7 @@ def write_tokens(
     stored, in the order of ``in_corpus_order``. An empty table makes an empty store. A lake that
     holds a whole store already is refused.
     """
-    if lake.has("index"):
-        raise ParameterError(f"there is a token store at {lake.root} already")
+    require_no_store(lake)
     new_encoder = partial(Encoder, Path(tokenizer_file).read_text("utf-8"), end_id)
     dictionary = _train_dictionary(ids_and_texts(docs), new_encoder(), sample_documents)
     lake.write("dictionary", short_table(lake.spark, [dictionary], _DICTIONARY_SCHEMA))

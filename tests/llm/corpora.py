@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import Counter
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -78,3 +79,21 @@ def classes_of(ids: list[int | None], linked: np.ndarray) -> Counter:
     reached = [[ids[at] for at in np.flatnonzero(row) if ids[at] is not None] for row in reach]
     lowest = [min(each, default=None) for each in reached]
     return Counter(zip(ids, lowest, linked.sum(axis=1).tolist()))
+
+
+def covered(sequences: Iterable[Sequence], length: int) -> list[list[bool]]:
+    """Whether each item lies in a window that a walk through all sequences has met before."""
+    seen, marks = set(), []
+    for sequence in sequences:
+        marks.append([False] * len(sequence))
+        for at in range(len(sequence) - length + 1):
+            if (window := sequence[at : at + length]) in seen:
+                marks[-1][at : at + length] = [True] * length
+            seen.add(window)
+    return marks
+
+
+def runs(marks: list[bool]) -> tuple:
+    """The start and end of each run of marks."""
+    edges = [at for at, pair in enumerate(zip([False, *marks], [*marks, False])) if sum(pair) == 1]
+    return tuple(zip(edges[::2], edges[1::2]))

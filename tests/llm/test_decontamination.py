@@ -27,7 +27,8 @@ def test_pruning_loses_no_entry_above_the_threshold(threshold):
 
     hits = wand.retrieve(index, *np.nonzero(asked), threshold)
     scores = asked @ impacts
-    assert sorted(zip(hits.queries, hits.entries)) == list(zip(*np.nonzero(scores > threshold - 1e-9)))
+    above = np.nonzero(scores > threshold - 1e-9)
+    assert sorted(zip(hits.queries, hits.entries)) == list(zip(*above))
     assert np.allclose(hits.scores, scores[hits.queries, hits.entries]) and len(hits.scores)
 
 

@@ -2,14 +2,13 @@
 
 import random
 from collections import Counter
-from collections.abc import Sequence
 
 import pytest
 
 from salesweave.llm.blocks import Sizes
 from salesweave.llm.substring_dedup import longest_repeats, remove_repeated_words
 from salesweave.llm.suffix_dedup import remove_repeated_bytes
-from tests.llm.corpora import ODD_ROWS, documents, edited, in_corpus_order, prose
+from tests.llm.corpora import ODD_ROWS, covered, documents, edited, in_corpus_order, prose, runs
 
 SMALL = Sizes(block_bytes=3000, bucket_records=3000, least_wave_bytes=1)
 
@@ -29,22 +28,6 @@ def corpus() -> list[tuple]:
     return [*enumerate(texts), *ODD_ROWS, (None, passage), (3, texts[3]), (-9, passage[:150])]
 
 
-def covered(sequences: list[Sequence], length: int) -> list[list[bool]]:
-    seen, marks = set(), []
-    for sequence in sequences:
-        marks.append([False] * len(sequence))
-        for at in range(len(sequence) - length + 1):
-            if (window := sequence[at : at + length]) in seen:
-                marks[-1][at : at + length] = [True] * length
-            seen.add(window)
-    return marks
-
-
-def runs(marks: list[bool]) -> tuple:
-    edges = [at for at, pair in enumerate(zip([False, *marks], [*marks, False])) if sum(pair) == 1]
-    return tuple(zip(edges[::2], edges[1::2]))
-
-
 def results(frame) -> Counter:
     return Counter((*row[:4], tuple(map(tuple, row.spans))) for row in frame.collect())
 
@@ -52,10 +35,10 @@ def results(frame) -> Counter:
 @pytest.mark.parametrize("length, sizes", [(100, SMALL), (12, Sizes())])
 def test_bytes_are_cut_as_by_brute_force(spark, length, sizes):
     doc_ids, texts = zip(*in_corpus_order(corpus()))
-    expected = Counter(
-        (doc_id, bytes(b for b, cut in zip(text, marks) if not cut), len(text), sum(marks), runs(marks))
-        for doc_id, text, marks in zip(doc_ids, texts, covered(texts, length))
-    )
+    expected = Counter()
+    for doc_id, text, marks in zip(doc_ids, texts, covered(texts, length)):
+        kept = bytes(byte for byte, cut in zip(text, marks) if not cut)
+        expected[doc_id, kept, len(text), sum(marks), runs(marks)] += 1
     assert results(remove_repeated_bytes(documents(spark, corpus()), length, sizes)) == expected
 
 

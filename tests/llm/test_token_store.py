@@ -50,7 +50,8 @@ def test_the_dictionary_pays_and_no_other_will_do(spark, lake):
 
     with pytest.raises(ParameterError):
         write_tokens(docs, lake, BY_WORD, 1)
-    lake.write("dictionary", short_table(spark, [("", b"other", 2)], lake.read("dictionary").schema))
+    other = short_table(spark, [("", b"other", 2)], lake.read("dictionary").schema)
+    lake.write("dictionary", other)
     with pytest.raises(PythonException, match="another dictionary"):
         stored(lake)
 
