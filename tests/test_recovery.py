@@ -170,7 +170,7 @@ def test_a_backfill_rewrites_only_its_month(spark, odd_dir, lake):
     run_backfill_month(spark, odd_dir, lake.root, rate=Decimal("70"))
     before = files()
     assert_matches_sql(run_backfill_month(spark, odd_dir, lake.root), odd_dir, "backfill_month")
-    assert {path.parent.name for path in files() ^ before} == {"month=2023-06"}
+    assert {path.parents[1].name for path in files() ^ before} == {"month=2023-06"}
 
 
 @pytest.mark.parametrize(
