@@ -29,6 +29,7 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     has files enough and is left where it is. A stream's batch rarely has, so a stream is dealt.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if not rows.isStreaming and len(rows.inputFiles()) >= cores:
+    # Counted in the JVM, so that no name has to be fetched.
+    if not rows.isStreaming and len(rows._jdf.inputFiles()) >= cores:
         return rows
     return rows.repartition(cores, key)
