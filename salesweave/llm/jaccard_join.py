@@ -170,6 +170,7 @@ def _surviving_pairs(texts: DataFrame, least_matches: list[int]) -> DataFrame:
 
 
 def _prune(least_matches: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Try each tile's pairs, a bounded number at a time, and list the members of those left."""
     for table, bounds in whole_tiles(batches):
         signatures, side = as_matrix(table["signature"]), table["side"].to_numpy()
         tile, row = expand(bounds[:-1], np.diff(bounds))
@@ -225,6 +226,7 @@ def _plausible(
 def _verify(
     words: int, threshold: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Sum up the links among each tile's surviving pairs, by their exact similarity."""
     for table, bounds in whole_tiles(in_chunks(batches)):
         shingles, shingle_bounds = _shingles(table["text"].combine_chunks(), words)
         nodes, copies, slots = (table[name].to_numpy() for name in ("node", "copies", "slot"))

@@ -109,6 +109,7 @@ def _fingerprints(length: int, seeds: tuple[int, ...], block: Block) -> list[np.
 
 def _in_whole_block(block: Block, bounds: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Which words of the whole block the words ``starts`` of its present pieces are."""
+    # Only a block that has not been cut yet still has its ids.
     if block.doc_ids is not None:
         return starts
     piece = np.searchsorted(bounds, starts, "right") - 1
