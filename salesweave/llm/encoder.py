@@ -34,6 +34,9 @@ class Encoder:
         self._words = self._ids = pa.array([], pa.binary())
         [whole] = self._tokenize([_PROBE])
         self._by_word = self._encode_by_word(pa.array([_PROBE])) == [whole.tobytes()]
+        # The model's own cache would be of no use, and outlives it by megabytes for each task.
+        if self._by_word and hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, followed by the end id."""
