@@ -43,35 +43,56 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[changes(ordered)]
 
 
-def group_rows(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first row with each value of ``key``, in ascending order, and each row's place in it."""
-    index_bits = len(key).bit_length()
-    if _bits(key) + index_bits < 64:
-        # Sorting values is several times as fast as sorting their indexes.
-        tagged = np.sort(key.astype(np.int64, copy=False) << index_bits | np.arange(len(key)))
-        order, ordered = tagged & ((1 << index_bits) - 1), tagged >> index_bits
-    else:
-        order = key.argsort()
-        ordered = key[order]
-    is_new = changes(ordered)
-    groups = np.empty(len(key), np.int64)
-    groups[order] = np.cumsum(is_new) - 1
-    return np.minimum.reduceat(order, np.flatnonzero(is_new)), groups
-
-
-def sort_key(columns: Iterable[np.ndarray]) -> np.ndarray:
-    """One number for each row that orders and tells apart the rows as unsigned ``columns`` do."""
-    key = None
+def group_rows(key: np.ndarray, *tie_breakers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first of the rows with each different value, in ascending order, and each row's group.
+
+    ``tie_breakers`` should seldom part rows with one ``key``, for only those are sorted again.
+    """
+    order, ordered = _sorted(key)
+    is_new, groups = changes(ordered), np.empty(len(key), np.int64)
+    groups[order] = np.cumsum(is_new.astype(np.int64)) - 1
+    repeats = np.flatnonzero(~is_new)
+    firsts, later, earlier = order[is_new], order[repeats], order[repeats - 1]
+    np.minimum.at(firsts, groups[later], later)
+
+    is_mixed = np.zeros(len(firsts), bool)
+    for column in tie_breakers:
+        is_mixed[groups[later[column[later] != column[earlier]]]] = True
+    if not is_mixed.any():
+        return firsts, groups
+    rows = np.flatnonzero(is_mixed[groups])
+    heads, parts = group_rows(sort_key(column[rows] for column in (groups, *tie_breakers)))
+    sizes = np.bincount(groups[rows[heads]], minlength=len(firsts)).clip(min=1)
+    places = np.flatnonzero(np.repeat(is_mixed, sizes))
+    firsts, groups = np.repeat(firsts, sizes), offsets_of(sizes)[groups]
+    firsts[places], groups[rows] = rows[heads], places[parts]
+    return firsts, groups
+
+
+def sort_key(columns: Iterable[np.ndarray], in_runs: bool = False) -> np.ndarray:
+    """One number for each row that orders and tells apart the rows as unsigned ``columns`` do.
+
+    ``in_runs`` says that the rows are a few sorted runs, which are then merged instead of sorted.
+    """
+
+    def ranks(values: np.ndarray) -> np.ndarray:
+        order, ordered = _sorted(values, in_runs)
+        ranked = np.empty(len(values), np.uint64)
+        ranked[order] = np.cumsum(changes(ordered).astype(np.uint64))
+        return ranked
+
+    key, width = None, 0
     for column in columns:
-        values = column.astype(np.uint64)
-        values -= values.min() if len(values) else 0
+        shifted = column - column.min() if len(column) else column
+        values, more = shifted.astype(np.uint64), _bits(shifted)
         if key is not None:
-            if _bits(key) + _bits(values) > 64:
-                key = group_rows(key)[1].view(np.uint64)
-                if _bits(key) + _bits(values) > 64:
-                    values = group_rows(values)[1].view(np.uint64)
-            values |= key << _bits(values)
-        key = values
+            if width + more > 64:
+                key, width = ranks(key), len(key).bit_length()
+            if width + more > 64:
+                values, more = ranks(values), len(key).bit_length()
+            key <<= more
+            values |= key
+        key, width = values, width + more
     return key
 
 
@@ -118,5 +139,16 @@ def as_matrix(lists: pa.ChunkedArray) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
 
 
+def _sorted(key: np.ndarray, in_runs: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the rows by ``key``, and the key in that order."""
+    index_bits = len(key).bit_length()
+    if in_runs or _bits(key) + index_bits > 63:
+        order = key.argsort(stable=in_runs)
+        return order, key[order]
+    # Sorting values is several times as fast as sorting their indexes.
+    tagged = np.sort(key.astype(np.int64) << index_bits | np.arange(len(key)))
+    return tagged & ((1 << index_bits) - 1), tagged >> index_bits
+
+
 def _bits(values: np.ndarray) -> int:
     return int(values.max(initial=0)).bit_length()

@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesweave.llm.arrays import as_binary, group_rows, offsets_of, sort_key
+from salesweave.llm.arrays import as_binary, group_rows, offsets_of
 from salesweave.llm.corpus import WIDE_ROWS, freeing_shuffle_files, in_chunks, in_corpus_order
 from salesweave.llm.words import Texts, utf8_texts
 from salesweave.sources import folders
@@ -91,12 +91,14 @@ class Standing(NamedTuple):
 class WorkTable:
     """A table in the shared folder, written in waves, that can be freed once it has been used."""
 
-    def __init__(self, spark: SparkSession, schema: str, waves: Iterable[DataFrame]) -> None:
+    def __init__(
+        self, spark: SparkSession, schema: str, waves: Iterable[DataFrame], codec: str = "none"
+    ) -> None:
         folder = scratch_folder(spark, "work")
         self.release = folders.make_temporary(spark, folder)
         for wave in waves:
             with freeing_shuffle_files(spark):
-                wave.write.options(**WIDE_ROWS).parquet(folder, mode="append")
+                wave.write.options(**WIDE_ROWS).parquet(folder, mode="append", compression=codec)
         self.rows = spark.read.schema(schema).parquet(folder)
         self.stored_bytes = folders.measure(spark, folder).size
 
@@ -132,14 +134,14 @@ class Blocks(NamedTuple):
         """Shuffle the packets that each wave makes of each block, and store the answers."""
         asked = (self.scan(wave, PACKET_SCHEMA).groupBy("bucket") for wave in waves)
         told = (each.applyInArrow(lambda packets: answer(packets), ANSWER_SCHEMA) for each in asked)
-        return WorkTable(self.table.rows.sparkSession, ANSWER_SCHEMA, told)
+        return WorkTable(self.table.rows.sparkSession, ANSWER_SCHEMA, told, "zstd")
 
     def revise(self, answers: WorkTable, change: Callable[[Block, Answers], Block]) -> "Blocks":
         """A new table of what ``change`` makes of each block and its answers, which are freed."""
         packets = F.sort_array(F.collect_list(F.struct("kind", "bucket", "records")))
         mail = answers.rows.groupBy("block").agg(packets.alias("answers"))
         joined = self.table.rows.join(mail.hint("merge"), "block", "left")
-        count = 2 * (self.table.stored_bytes + answers.stored_bytes) // self.wave_bytes + 1
+        count = 4 * (self.table.stored_bytes + answers.stored_bytes) // self.wave_bytes + 1
         turn = F.pmod(F.xxhash64("block"), F.lit(count))
         waves = (
             joined.where(turn == wave).mapInArrow(partial(_revise, change), _BLOCK_SCHEMA)
@@ -252,6 +254,8 @@ def _pack(block: Block) -> pa.RecordBatch:
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    # Once it has freed so large a piece, glibc reuses memory instead of mapping it afresh.
+    np.empty(31 * 1024**2, np.uint8)
     return (row for batch in batches for row in batch.to_struct_array())
 
 
@@ -279,17 +283,9 @@ def _fingerprint_type(columns: int) -> np.dtype:
     return np.dtype([("low", "u4")] if columns == 1 else [("low", "u8"), ("high", "u8")])
 
 
-def _group_fingerprints(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """``group_rows`` over all columns, which the first one alone nearly always settles."""
-    firsts, groups = group_rows(columns[0])
-    if all((column[firsts][groups] == column).all() for column in columns[1:]):
-        return firsts, groups
-    return group_rows(sort_key(columns))
-
-
 def _ask_standing(fingerprints: Callable, buckets: int, block: Block) -> pa.RecordBatch:
     columns = fingerprints(block)
-    firsts, _ = _group_fingerprints(columns)
+    firsts, _ = group_rows(*columns)
     records = np.rec.fromarrays([each[firsts] for each in columns], _fingerprint_type(len(columns)))
     addresses = ((columns[0][firsts] >> 32) * buckets >> 32).view(np.int64)
     cuts = np.searchsorted(addresses, np.arange(buckets + 1))
@@ -299,14 +295,14 @@ def _ask_standing(fingerprints: Callable, buckets: int, block: Block) -> pa.Reco
 def _answer_standing(packets: pa.Table) -> pa.Table:
     packets = packets.sort_by("block")
     records, counts = open_packets(packets, _fingerprint_type(packets["kind"][0].as_py()))
-    firsts, groups = _group_fingerprints([records[name] for name in records.dtype.names])
+    firsts, groups = group_rows(*(records[name] for name in records.dtype.names))
     standings = np.full(len(records), _EARLIER, np.uint8)
     standings[firsts] = np.where(np.bincount(groups) > 1, _ONLY_LATER, _NOWHERE_ELSE)
     return as_answers(packets, standings, counts, len(firsts))
 
 
 def _learn_standing(fingerprints: Callable, change: Callable, block: Block, told: Answers) -> Block:
-    firsts, groups = _group_fingerprints(fingerprints(block))
+    firsts, groups = group_rows(*fingerprints(block))
     is_later = np.ones(len(groups), bool)
     is_later[firsts] = told.data == _EARLIER
     is_repeated = (told.data != _NOWHERE_ELSE) | (np.bincount(groups) > 1)

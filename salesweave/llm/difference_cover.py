@@ -111,7 +111,11 @@ def _byte_triples(block: Block) -> np.ndarray:
 
 
 def _suffixes(string: np.ndarray, ranks: np.ndarray, depth: int) -> list[Columns]:
-    """For each residue, what it takes to compare its suffixes of at least ``depth`` symbols."""
+    """For each residue, what it takes to compare its suffixes of at least ``depth`` symbols.
+
+    That is the ``first`` and ``second`` symbol, the ranks of the ``near`` and the ``far`` sampled
+    suffix, and the last symbols of the prefix.
+    """
     rank_starts = {1: 0, 2: len(range(1, len(string) - 2, 3))}
     last_steps = range(3 * _sampled_depth(depth), depth)
     symbol_steps = {"first": 0, "second": 1, **{f"symbol{step}": step for step in last_steps}}
@@ -133,8 +137,8 @@ def _whole_suffixes(depth: int, block: Block) -> list[Columns]:
     fits[window_starts(bounds, depth)] = True
     tables = []
     for residue, table in enumerate(_suffixes(data, block.stack[0], depth)):
-        rows = np.flatnonzero(fits[residue::3])
-        columns = {**table, "place": places[residue::3]}
+        own = slice(residue, residue + 3 * len(table["first"]), 3)
+        columns, rows = {**table, "place": places[own]}, fits[own].copy()
         tables.append({name: column[rows] for name, column in columns.items()})
     return tables
 
@@ -146,7 +150,10 @@ def _fields(names: Sequence[str], residue: int, other: int) -> list[str]:
 
 
 def _sort(table: Columns, residue: int) -> tuple[np.ndarray, np.ndarray]:
-    return group_rows(sort_key(table[name] for name in _fields(list(table), residue, residue)))
+    """Order and group one residue's records. Where there is a rank, it settles nearly all."""
+    columns = [table[name] for name in _fields(list(table), residue, residue)]
+    leading = len(_COMPARED[residue][residue]) if "near" in table else len(columns)
+    return group_rows(sort_key(columns[:leading]), *columns[leading:])
 
 
 def _records(table: Columns, rows: np.ndarray) -> np.ndarray:
@@ -162,7 +169,9 @@ def _name(blocks: Blocks, tables: Tables, height: int) -> Blocks:
     before = before.astype(np.min_scalar_type(before[-1]))
 
     def learn(block: Block, told: Answers) -> Block:
-        ranks = told.data.view(np.uint32) + np.repeat(before[told.buckets], told.sizes // 4)
+        climbed, lengths = offsets_of(told.data.view(np.uint32)), told.sizes // 4
+        bases = before[told.buckets].astype(np.int64) - climbed[offsets_of(lengths)[:-1]]
+        ranks = climbed[1:] + np.repeat(bases, lengths)
         sorted_tables = [_sort(table, residue) for residue, table in enumerate(tables(block))]
         names = np.empty(sum(len(groups) for _, groups in sorted_tables), before.dtype)
         for residue, (firsts, groups) in enumerate(sorted_tables):
@@ -178,6 +187,7 @@ def _sample_sort(blocks: Blocks, tables: Tables, answer: Callable[..., pa.Table]
     """Send each block's different records to the bucket of their range, and store its answers.
 
     Splitters are drawn from residue 0, whose suffixes can be compared with those of any residue.
+    The sample also gives the records' size in all, and so the number of waves.
     """
     rate = min(_SAMPLES_PER_BUCKET / blocks.sizes.bucket_records, 1 / 3)
 
@@ -189,9 +199,11 @@ def _sample_sort(blocks: Blocks, tables: Tables, answer: Callable[..., pa.Table]
         return pa.record_batch({"fields": [drawn.dtype.descr], "records": [drawn.tobytes()]})
 
     drawn = blocks.scan(draw, "fields array<array<string>>, records binary").toArrow()
-    dtype = np.dtype(list(map(tuple, drawn["fields"][0].as_py())) if len(drawn) else "u1,")
+    if not len(drawn):
+        return blocks.ask([], answer)
+    dtype = np.dtype(list(map(tuple, drawn["fields"][0].as_py())))
     sample, _ = open_packets(drawn, dtype)
-    order = np.lexsort([sample[name] for name in (_fields(dtype.names, 0, 0) or dtype.names)[::-1]])
+    order = np.lexsort([sample[name] for name in reversed(_fields(dtype.names, 0, 0))])
     splitters = sample[order][_SAMPLES_PER_BUCKET::_SAMPLES_PER_BUCKET].copy()
 
     waves = int(sample.nbytes / rate) // blocks.wave_bytes + 1
@@ -209,8 +221,9 @@ def _send(
         own, theirs = _fields(list(table), residue, 0), _fields(list(table), 0, residue)
         leading = table[own[0]]
         limits = [0, *splitters[own[0]].tolist(), np.iinfo(leading.dtype).max]
-        rows = np.flatnonzero((leading >= limits[first]) & (leading <= limits[stop]))
-        table = {name: column[rows] for name, column in table.items()}
+        in_wave = (leading >= limits[first]) & (leading <= limits[stop])
+        if len(rows := np.flatnonzero(in_wave)) < len(leading):
+            table = {name: column[rows] for name, column in table.items()}
         records = _records(table, _sort(table, residue)[0])
         cuts = np.searchsorted(
             np.rec.fromarrays([records[name] for name in own]),
@@ -236,7 +249,8 @@ def _merge(records: np.ndarray, kinds: np.ndarray, counts: np.ndarray) -> np.nda
     ties_with_previous = [np.zeros(len(each), bool) for each in lists]
     for a, b in combinations(range(len(lists)), 2):
         pairs = zip(_fields(fields, a, b), _fields(fields, b, a))
-        key = sort_key(np.concatenate([lists[a][left], lists[b][right]]) for left, right in pairs)
+        both = (np.concatenate([lists[a][left], lists[b][right]]) for left, right in pairs)
+        key = sort_key(both, in_runs=True)
         left_keys, right_keys = np.split(key, [len(lists[a])])
         places[a] += np.searchsorted(right_keys, left_keys, "left")
         ahead = np.searchsorted(left_keys, right_keys, "right")
@@ -250,10 +264,13 @@ def _merge(records: np.ndarray, kinds: np.ndarray, counts: np.ndarray) -> np.nda
 
 
 def _answer_names(dtype: np.dtype, packets: pa.Table) -> pa.Table:
+    """Tell each record its name. Those of a packet ascend, so they go as steps, which are small."""
     packets = packets.sort_by("kind")
     records, counts = open_packets(packets, dtype)
     names = _merge(records, packets["kind"].to_numpy(), counts)
-    return as_answers(packets, names.astype(np.uint32), counts, names.max() + 1)
+    steps, starts = np.diff(names, prepend=0), offsets_of(counts)[:-1]
+    steps[starts] = names[starts]
+    return as_answers(packets, steps.astype(np.uint32), counts, names.max() + 1)
 
 
 def _answer_earliest(dtype: np.dtype, packets: pa.Table) -> pa.Table:

@@ -26,7 +26,7 @@ from salesweave.llm.blocks import (
     runs_by_document,
 )
 from salesweave.llm.difference_cover import SHALLOWEST, find_later_suffixes
-from salesweave.llm.words import hash_windows, window_runs
+from salesweave.llm.words import find_words, hash_windows, window_runs
 
 _SCHEMA = (
     "doc_id long, kept binary, n_bytes long, n_removed long, "
@@ -96,10 +96,10 @@ def _keep_possible_repeats(length: int, reach: int, block: Block, standing: Stan
     data, bounds = block.pieces
     _, windows = _minimizers(data, reach)
     # One string is in at most ``reach`` windows, so a longer run holds its minimizer twice.
-    places = np.flatnonzero(np.repeat(standing.is_repeated | (windows > reach), windows))
-    width = 2 * reach - 1
-    inside = places + width <= bounds[np.searchsorted(bounds, places, "right")]
-    starts, ends = window_runs(bounds, places[inside], width)
+    possible, width = np.zeros(len(data), bool), 2 * reach - 1
+    possible[: windows.sum()] = np.repeat(standing.is_repeated | (windows > reach), windows)
+    starts, ends, runs = find_words(possible, bounds)
+    ends = np.minimum(ends + width - 1, np.repeat(bounds[1:], np.diff(runs)))
     long = ends - starts >= length
     return block.cut(starts[long], ends[long], _in_whole_block(block, starts[long]))
 
