@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,7 +50,6 @@ def salted_join(
 ) -> DataFrame:
     """``join_on`` with each hot key of ``rows`` dealt over as many tasks as its size asks for.
 
-    The salt is a hash of the whole row, so a task that is run again deals its rows the same way.
     Only the rows of ``other`` that have a hot key are repeated, once for each salt.
     """
     hot = find_hot_keys(rows, keys)
@@ -58,7 +57,7 @@ def salted_join(
         return join_on(rows, other, keys, how)
     shards = F.coalesce("shards", F.lit(1))
     dealt = join_on(rows, hot, keys, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), shards).alias("_salt")
+        *rows.columns, _salt(rows, shards).alias("_salt")
     )
     repeated = join_on(other, hot, keys, "left").select(
         *other.columns, F.explode(F.sequence(F.lit(0), shards - 1)).alias("_salt")
@@ -96,7 +95,7 @@ def grid_join(
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         placed = lookup_join(rows.select("*", digest), grids, ["_digest"], "inner", size).select(
             *rows.columns,
-            F.pmod(F.xxhash64(*rows.columns), own).alias(own),
+            _salt(rows, F.col(own)).alias(own),
             F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
         )
         return placed.repartition(_shuffle_tasks(rows.sparkSession), *cell)
@@ -148,6 +147,14 @@ def size_in_memory(rows: DataFrame) -> int:
     return rows.agg(F.sum(width)).first()[0] or 0
 
 
+def _salt(rows: DataFrame, shards: Column) -> Column:
+    """A hash of the whole row and of its partition, which parts even rows that are all equal.
+
+    It does not depend on the order of rows, so a task that is run again deals them the same way.
+    """
+    return F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), shards)
+
+
 def _shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -4,6 +4,7 @@ import random
 import statistics
 from collections import Counter
 from decimal import Decimal
+from functools import partial
 from itertools import accumulate, groupby, pairwise, product
 
 import pytest
@@ -18,6 +19,7 @@ from salesweave.operators.joins import (
     find_hot_keys,
     grid_join,
     lookup_join,
+    salted_join,
 )
 from salesweave.operators.median import exact_median, with_median
 from salesweave.operators.ordered_groups import with_neighbour, with_running_sums
@@ -70,6 +72,14 @@ def test_hot_keys_are_found_and_spread_over_tasks(spark, skewed_table):
     assert max(task.rows for task in per_task) < sum(task.rows for task in per_task) / 2
 
 
+@pytest.mark.parametrize("join", [salted_join, partial(grid_join, block=100)])
+def test_copies_of_one_row_are_spread_over_tasks(spark, as_if_large, join):
+    copies = spark.range(4000, numPartitions=40).select(F.floor(F.col("id") / 4000).alias("key"))
+    joined = join(copies, short_table(spark, [(0, 1)], "key long, value int"), ["key"])
+    per_task = Counter(rows_of(joined.select(F.spark_partition_id())))
+    assert per_task.total() == 4000 and max(per_task.values()) < 2000
+
+
 def test_only_a_lookup_within_the_limit_is_hinted_for_broadcast(spark):
     def hinted() -> bool:
         joined = lookup_join(spark.range(10), spark.range(1000), ["id"])
