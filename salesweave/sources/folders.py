@@ -1,7 +1,9 @@
 """Marker files and folder listings on any file system that Spark can read."""
 
+import re
 from collections.abc import Callable
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -56,6 +58,11 @@ def list_files(spark: SparkSession, path: str) -> list[File]:
     return sorted(files)
 
 
+def literal_path(uri: str) -> str:
+    """A file's URI as a path for a reader, which would otherwise take some names for patterns."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its file system, so that it means the same from any working folder."""
     system, location = _locate(spark, path)
