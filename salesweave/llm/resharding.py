@@ -12,7 +12,6 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate, pairwise
 from typing import NamedTuple
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +22,7 @@ from salesweave.errors import ParameterError
 from salesweave.llm.min_cost_flow import min_cost_flow, shipments
 from salesweave.operators.joins import lookup_join
 from salesweave.operators.ordered_groups import with_running_sums
+from salesweave.sources.folders import literal_path
 from salesweave.sources.lake import Lake
 from salesweave.sources.scratch import stage
 from salesweave.sources.tables import short_table
@@ -185,7 +185,7 @@ def _rewrite(layout: Layout, pieces: list[tuple[int, int, int]], lake: Lake) ->
 def _read(spark: SparkSession, layout: Layout, facts: list[tuple], columns: str) -> DataFrame:
     """Each ``document`` with its ``row`` in its file, and the ``facts`` given for that file."""
     if layout.files:
-        paths = [unquote(file.path) for file in layout.files]
+        paths = [literal_path(file.path) for file in layout.files]
         table = spark.read.schema(layout.schema).parquet(*paths)
         path, row = _place(table).file_path, _place(table).row_index
     else:

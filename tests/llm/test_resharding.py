@@ -4,6 +4,9 @@ import random
 from collections import Counter
 from itertools import permutations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from salesweave.llm.min_cost_flow import min_cost_flow
 from salesweave.llm.resharding import (
     Transfer,
@@ -72,6 +75,15 @@ def test_more_shards_than_documents(spark, lake, tmp_path):
     assert sorted((row.doc_id, row.slot) for row in placed) == [(1, 0), (2, 0)]
 
 
+def test_a_file_name_is_not_taken_for_a_pattern(spark, lake, tmp_path):
+    (tmp_path / "old").mkdir()
+    for doc_id, name in enumerate(["part[1]", "part1", "part{a,b} 5%"]):
+        rows = pa.table({"doc_id": [doc_id] * 3, "text": ["a", "b", "c"]})
+        pq.write_table(rows, tmp_path / "old" / f"{name}.parquet")
+    layout, _ = reshard(files_as_shards(spark.read.parquet(str(tmp_path / "old"))), [1, 1], lake)
+    assert Counter(row.doc_id for row in read_shards(spark, layout).collect()) == {0: 3, 1: 3, 2: 3}
+
+
 def test_an_empty_table_has_no_files(spark, lake, tmp_path):
     layout, moves = reshard(written(spark, tmp_path, [], 1), [1, 1], lake)
     assert layout.files == moves == read_shards(spark, layout).collect() == []
