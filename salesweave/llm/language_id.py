@@ -5,6 +5,7 @@ naive Bayes over its letter trigrams. A Viterbi path through those scores, which
 switch of language, then cuts the text into spans.
 """
 
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesweave.errors import ParameterError, require_positive
-from salesweave.llm.arrays import as_lists, as_structs, offsets_of
+from salesweave.llm.arrays import as_lists, as_structs, changes, offsets_of
 from salesweave.llm.corpus import in_chunks, uniform, with_computed
 from salesweave.llm.viterbi import best_spans
 from salesweave.llm.words import Words, find_words, hash_windows
@@ -42,6 +43,8 @@ SCRIPT_RANGES = {
     "Han": ((0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0x20000, 0x323AF)),
 }
 _OTHER_SCRIPT = len(SCRIPT_RANGES) + 1
+# Accents and vowel signs, which lie in the first two planes and have no script of their own.
+_MARK, _MARKS_END = _OTHER_SCRIPT + 1, 0x20000
 
 _FEATURE_BITS = 16
 _FEATURES = 1 << _FEATURE_BITS
@@ -123,7 +126,8 @@ def identify_languages(
     Spans are counted in code points, without their end. ``switch_penalty`` is in nats. The main
     language has the most letters, and on a tie comes first in the alphabet. The score is its share
     of the letters, with each span weighed by how sure its label is. Letters of a script that no
-    known language uses count for none, so a text made of them scores 0.
+    known language uses count for none, so a text made of them scores 0. An accent or vowel sign
+    that follows a letter counts as one.
 
     Every row is judged alone and in full, whatever its id. A text that is null or has no letter is
     ``und`` with score 0 and no spans, as is every text if the model knows no language.
@@ -133,21 +137,32 @@ def identify_languages(
 
 
 def _script_table() -> np.ndarray:
-    """The script number of every code point, which is 0 for all but letters."""
+    """The script number of every code point, which is 0 for all but letters and marks."""
     table = np.full(0x110000, _OTHER_SCRIPT, np.uint8)
     for number, ranges in enumerate(SCRIPT_RANGES.values(), 1):
         for first, last in ranges:
             table[first : last + 1] = number
     table *= np.char.isalpha(np.arange(len(table), dtype="<u4").view("<U1"))
+    table[[code for code in range(_MARKS_END) if unicodedata.category(chr(code))[0] == "M"]] = _MARK
     # Lookups beyond the last letter are clipped to the 0 that follows it.
     return table[: np.flatnonzero(table)[-1] + 2]
 
 
+def _attach_marks(scripts: np.ndarray, bounds: np.ndarray) -> None:
+    """Give each run of marks the script of the character before it in its text, if there is one."""
+    marks = np.flatnonzero(scripts == _MARK)
+    texts = np.searchsorted(bounds, marks, "right") - 1
+    opens_run = changes(marks - np.arange(len(marks)), texts)
+    firsts = marks[opens_run][np.cumsum(opens_run) - 1]
+    scripts[marks] = np.where(firsts > bounds[texts], scripts[firsts - 1], 0)
+
+
 def _read(column: pa.Array, script_table: np.ndarray) -> _Reading:
     texts = pc.utf8_lower(pc.fill_null(column, "")).to_pylist()
     bounds = offsets_of(np.fromiter(map(len, texts), np.int64))
     characters = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
     scripts = script_table.take(characters, mode="clip")
+    _attach_marks(scripts, bounds)
     words = find_words(scripts, bounds)
 
     is_letter = scripts > 0

@@ -48,6 +48,18 @@ def test_one_borrowed_word_starts_no_span(spark, model):
     assert [span.lang for span in row.spans] == ["en"] and row.score > 0.99
 
 
+def test_a_mark_belongs_to_the_letter_before_it(spark):
+    # Two made-up languages that have the same consonants and differ only in their vowel signs.
+    words = {"aa": "काला माना", "ii": "कीली मीनीं"}
+    rows = [(n, f"{text} " * 20, lang) for n, (lang, text) in enumerate(words.items())]
+    model = train_language_model(documents(spark, rows, "lang string"))
+    texts = [*words.values(), "\u0940\u0902", "1\u0301 \u0301"]
+    in_one_chunk = documents(spark, list(enumerate(texts))).orderBy("doc_id").coalesce(1)
+    found = identify_languages(in_one_chunk, model).collect()
+    assert [row.lang_pred for row in found] == ["aa", "ii", "und", "und"]
+    assert [span.end for row in found for span in row.spans] == list(map(len, words.values()))
+
+
 def test_odd_rows_have_defined_results(spark, model):
     rows = [*ODD_ROWS, (1, "12 + 3"), (2, "東京都"), (3, prose(0, 150_000, "de"))]
     found = labelled(spark, model, rows)
