@@ -119,6 +119,17 @@ def attach(docs: DataFrame, key: Column, results: DataFrame, how: str = "inner")
     return joined.select(*(F.col("row")[name].alias(name) for name in kept), *added)
 
 
+def keep_if(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], passes: Column) -> DataFrame:
+    """The rows, unchanged, for which ``passes`` holds on the columns that ``judge`` adds.
+
+    ``judge`` sees ``doc_id`` and ``text``. The others go along in a struct, so that none can clash.
+    """
+    others = F.struct("*").withField("text", F.lit(""))
+    kept = judge(docs.select("doc_id", "text", others.alias("document"))).where(passes)
+    whole = F.col("document").withField("text", F.col("text"))
+    return kept.select(whole.alias("document")).select("document.*")
+
+
 def in_chunks(
     batches: Iterable[pa.RecordBatch], limit: int = _CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -33,6 +33,23 @@ class Index(NamedTuple):
     run_maxima: np.ndarray
 
 
+class Postings(NamedTuple):
+    """How often each entry ``uses`` each of its terms, which are places among the sorted hashes."""
+
+    hashes: np.ndarray
+    terms: np.ndarray
+    entries: np.ndarray
+    uses: np.ndarray
+
+
+class Statistics(NamedTuple):
+    """What BM25 weighs by: the numbers of entries, of their words, and of those with each term."""
+
+    entries: int
+    words: int
+    entries_with_term: np.ndarray
+
+
 class Hits(NamedTuple):
     """Pairs of a query and an entry, with their scores."""
 
@@ -41,16 +58,26 @@ class Hits(NamedTuple):
     scores: np.ndarray
 
 
-def build_index(words: np.ndarray, lengths: np.ndarray) -> Index:
-    """Index entries of ``lengths`` words each, whose hashed ``words`` lie end to end."""
+def list_postings(words: np.ndarray, lengths: np.ndarray) -> Postings:
+    """The postings of entries of ``lengths`` words each, whose hashed ``words`` lie end to end."""
     count = max(len(lengths), 1)
-    terms, numbered = np.unique(words, return_inverse=True)
-    postings, uses = np.unique(numbered * count + expand(0, lengths)[0], return_counts=True)
-    term, entry = np.divmod(postings, count)
+    hashes, numbered = np.unique(words, return_inverse=True)
+    pairs, uses = np.unique(numbered * count + expand(0, lengths)[0], return_counts=True)
+    return Postings(hashes, *np.divmod(pairs, count), uses)
+
+
+def build_index(words: np.ndarray, lengths: np.ndarray, whole: Statistics | None = None) -> Index:
+    """Index the entries of ``list_postings``.
+
+    If they are one shard of a collection, ``whole`` describes all of it, with a count for each of
+    the shard's hashes in ascending order. An entry then scores the same in any shard.
+    """
+    terms, term, entry, uses = list_postings(words, lengths)
+    whole = whole or Statistics(len(lengths), len(words), np.bincount(term))
 
-    entries_with_term = np.bincount(term)[term]
-    rarity = np.log1p((count - entries_with_term + 0.5) / (entries_with_term + 0.5))
-    relative_length = lengths[entry] * count / max(len(words), 1)
+    entries_with_term = whole.entries_with_term[term]
+    rarity = np.log1p((whole.entries - entries_with_term + 0.5) / (entries_with_term + 0.5))
+    relative_length = lengths[entry] * whole.entries / max(whole.words, 1)
     weights = rarity * uses * (_K1 + 1) / (uses + _K1 * (1 - _B + _B * relative_length))
     impacts = weights / np.bincount(entry, weights)[entry]
 

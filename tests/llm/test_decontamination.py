@@ -64,6 +64,35 @@ def test_leaks_are_found_wherever_and_however_they_lie(spark, index_bytes):
     }
 
 
+def test_scores_do_not_depend_on_how_the_index_is_split(spark):
+    items = [(n, prose(f"q{n}", 22), prose(f"a{n}", 8)) for n in range(40)]
+    rows = [(n, f"{prose(n, 30)} {edited(question, 1, n)}") for n, question, _ in items]
+    docs, table = documents(spark, rows), short_table(spark, items, ITEM_SCHEMA)
+    whole, split = (
+        dict(find_leaks(docs, table, index_bytes=size).select("doc_id", "leaks").collect())
+        for size in (10**7, 5000)
+    )
+    assert whole == split and all(0.5 < leak.score < 1 for (leak,) in whole.values())
+
+
+def test_a_long_quote_leaks_though_it_is_a_small_part_of_its_item(spark):
+    items = [(n, prose(f"q{n}", 400), prose(f"a{n}", 100)) for n in range(5)]
+    words = f"{items[2][1]} {items[2][2]}".split()
+    quotes = {start: " ".join(words[start : start + 63]) for start in range(0, 437, 19)}
+    rows = [(n, f"{prose(n, n % 50)} {quote} {prose(-n, 9)}") for n, quote in quotes.items()]
+    rows.append((1, " ".join(reversed(words))))
+    found = find_leaks(documents(spark, rows), short_table(spark, items, ITEM_SCHEMA)).collect()
+    leaked = {row.doc_id: [leak.item_id for leak in row.leaks] for row in found}
+    assert leaked == {1: [], **dict.fromkeys(quotes, [2])}
+
+
+def test_documents_are_not_shuffled_for_one_index(spark):
+    docs = short_table(spark, ODD_ROWS, "doc_id long, text string")
+    kept = drop_contaminated(docs, short_table(spark, [(1, prose(1, 9), "")], ITEM_SCHEMA))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+
+
 def test_empty_tables_flag_nothing(spark):
     docs, no_items = documents(spark, ODD_ROWS), short_table(spark, [], ITEM_SCHEMA)
     kept = drop_contaminated(docs, no_items)
