@@ -4,10 +4,12 @@ Each stage takes a session, the documents that the stage before it kept, and the
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesweave.llm.corpus import keep_if
 from salesweave.llm.decontamination import drop_contaminated
 from salesweave.llm.jaccard_join import drop_near_duplicates
 from salesweave.llm.language_id import identify_languages, train_language_model
@@ -26,11 +28,8 @@ LEAST_LANGUAGE_SCORE = 0.3
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language cannot be told. With no labels to learn from, all go."""
     model = train_language_model(docs.where(~held_out()))
-    other_columns = F.struct("*").withField("text", F.lit(""))
-    judged = identify_languages(docs.select("text", other_columns.alias("document")), model)
-    kept = judged.where(F.col("score") >= LEAST_LANGUAGE_SCORE)
-    whole = F.col("document").withField("text", F.col("text"))
-    return kept.select(whole.alias("document")).select("document.*")
+    identify = partial(identify_languages, model=model)
+    return keep_if(docs, identify, F.col("score") >= LEAST_LANGUAGE_SCORE)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
