@@ -93,6 +93,19 @@ def build_index(words: np.ndarray, lengths: np.ndarray, whole: Statistics | None
     )
 
 
+def word_impacts(index: Index, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The impact in its own entry of each of the ``words`` that ``index`` was built from."""
+    pairs = np.searchsorted(index.terms, words) * len(lengths) + expand(0, lengths)[0]
+    return index.impacts[np.unique(pairs, return_inverse=True)[1]]
+
+
+def relative_to(index: Index, thresholds: np.ndarray) -> Index:
+    """``index`` with scores as multiples of each entry's own threshold, to be searched at 1."""
+    impacts = index.impacts / thresholds[index.entries]
+    run_maxima = np.maximum.reduceat(impacts, index.run_bounds[:-1])
+    return index._replace(impacts=impacts, run_maxima=run_maxima)
+
+
 def retrieve(index: Index, queries: np.ndarray, terms: np.ndarray, threshold: float) -> Hits:
     """Every entry that scores ``threshold`` or more for a query, however many there are.
 

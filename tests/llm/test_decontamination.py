@@ -15,6 +15,26 @@ from tests.support import raw_rows, rows_of
 ITEM_SCHEMA = "item_id long, question string, answer string"
 
 
+def leak_by_hand(text: list[str], question: list[str], answer: list[str], long_quote: int):
+    """The two overlaps if the item has leaked, by looking for each of its sequences in turn."""
+    padded = f" {' '.join(text)} "
+
+    def matched(words: list[str], length: int) -> int:
+        starts = range(len(words) - length + 1)
+        shared = [at for at in starts if f" {' '.join(words[at : at + length])} " in padded]
+        return len({at + step for at in shared for step in range(length)})
+
+    in_question, in_answer = (matched(part, min(5, len(part))) for part in (question, answer))
+    overlaps = in_question / max(len(question), 1), in_answer / max(len(answer), 1)
+    enough = min(8, len(question + answer))
+    leaked = (
+        (overlaps[0] >= 0.5 and in_question + in_answer >= enough)
+        or (overlaps[1] >= 0.5 and in_answer >= enough)
+        or matched(question + answer, long_quote)
+    )
+    return overlaps if leaked and enough >= 5 else None
+
+
 @pytest.mark.parametrize("threshold", [0.2, 0.5, 1.0])
 def test_pruning_loses_no_entry_above_the_threshold(threshold):
     draw = np.random.default_rng(2)
@@ -86,6 +106,41 @@ def test_a_long_quote_leaks_though_it_is_a_small_part_of_its_item(spark):
     assert leaked == {1: [], **dict.fromkeys(quotes, [2])}
 
 
+@pytest.mark.parametrize("long_quote, index_bytes", [(13, 10**7), (13, 3000), (3, 10**7)])
+def test_short_and_scattered_quotes_leak_as_by_brute_force(spark, long_quote, index_bytes):
+    sizes = [(120, 40), (50, 13), (24, 8), (20, 0), (10, 3), (2, 12), (0, 9)]
+    sizes += [(4, 4), (3, 2), (2, 2)]
+    parts = [(prose(f"q{q}", q).split(), prose(f"a{q} {a}", a).split()) for q, a in sizes]
+    parts.append((prose("refrain", 20).split(), ["la"] * 9))
+    draw, quotes = random.Random(4), []
+    for question, answer in parts:
+        words = question + answer
+        quotes += [[question], [answer], [answer, question], [question[len(question) // 2 :]]]
+        quotes.append([question[at : at + 5] for at in range(0, len(question), 9)])
+        for length in (3, 7, *range(12, 26)):
+            start = draw.randint(0, max(len(words) - length, 0))
+            quotes.append([words[start : start + length]])
+    texts = [
+        " ".join(f"{prose((n, at), draw.randrange(200))} {' '.join(run)}" for at, run in runs)
+        for n, runs in enumerate(map(enumerate, quotes))
+    ]
+    expected = {
+        (n, item): overlaps
+        for n, text in enumerate(texts)
+        for item, both in enumerate(parts)
+        if (overlaps := leak_by_hand(text.split(), *both, long_quote))
+    }
+
+    items = [(n, *map(" ".join, both)) for n, both in enumerate(parts)]
+    docs, table = documents(spark, list(enumerate(texts))), short_table(spark, items, ITEM_SCHEMA)
+    found = {
+        (row.doc_id, leak.item_id): (leak.question_overlap, leak.answer_overlap)
+        for row in find_leaks(docs, table, long_quote=long_quote, index_bytes=index_bytes).collect()
+        for leak in row.leaks
+    }
+    assert len(found) == len(expected) > 100 and found == expected
+
+
 def test_documents_are_not_shuffled_for_one_index(spark):
     docs = short_table(spark, ODD_ROWS, "doc_id long, text string")
     kept = drop_contaminated(docs, short_table(spark, [(1, prose(1, 9), "")], ITEM_SCHEMA))
