@@ -18,10 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesweave.errors import IntegrityError, ParameterError
+from salesweave.errors import IntegrityError, ParameterError, require_positive
 from salesweave.llm import proximity_graph, tiles
 from salesweave.llm.arrays import as_lists, as_matrix, as_structs, lowest_linked, offsets_of
-from salesweave.llm.corpus import bounded_sample, key_of, settle, shuffle_tasks, uniform
+from salesweave.llm.corpus import key_of, settle, shuffle_tasks, uniform
 from salesweave.llm.tile_tasks import (
     LEFT,
     LINK_SCHEMA,
@@ -31,11 +31,14 @@ from salesweave.llm.tile_tasks import (
     whole_tiles,
 )
 from salesweave.operators.joins import lookup_join, salted_join
+from salesweave.sources.tables import short_table
 
 _DEGREE = 16
 _MEDOIDS = 4
 _QUERIES_AT_ONCE = 32
 _AUDITED_AGAINST_AT_ONCE = 1000
+# So many vectors with a link measure a recall of 0.9 with a standard error of about 0.015.
+_ENOUGH_LINKED = 400
 # The overlap of the shards and the width of the beam in each attempt.
 _ATTEMPTS = ((2, 16), (3, 32), (5, 64))
 _MOST_CENTRES, _CENTRE_SAMPLE = 64, 4096
@@ -56,9 +59,12 @@ def embedding_components(
 
     Rows link if they have one ``label`` and their ``embedding`` has a cosine of ``threshold`` or
     more. A component's id is the lowest in it, and that vector is ``kept``. Centres are fitted on
-    samples of about 4,096 vectors, but every vector is indexed and searched. Recall is measured for
-    at most ``audited_vectors`` against all rows, and the run fails if it stays below
-    ``least_recall``.
+    samples of about 4,096 vectors, but every vector is indexed and searched.
+
+    Recall counts only links between different vectors, as exact copies need no search. Blocks of
+    about ``audited_vectors`` are compared with all rows, until 400 vectors have shown such a link
+    or every vector has been compared. The run fails if recall stays below ``least_recall``. It is
+    null if the table has no such link.
 
     A row links with nothing if its label is null, or its vector is null, empty or zero or has a
     null or non-finite component. Vectors of different lengths never link. Repeated rows link with
@@ -66,6 +72,7 @@ def embedding_components(
     """
     if shard_vectors < 16:
         raise ParameterError(f"shard_vectors must be at least 16, not {shard_vectors}")
+    require_positive("audited_vectors", audited_vectors)
     rows = _with_digests(embeddings)
     nodes = settle(
         rows.where(F.col("digest").isNotNull())
@@ -84,7 +91,8 @@ def embedding_components(
         found.append(_search(nodes, _shards(nodes, shard_vectors, overlap), threshold, beam))
         components = tiles.with_components(nodes.drop("embedding"), reduce(DataFrame.union, found))
         classes = settle(tiles.with_classes(components, _count_links(nodes, components, threshold)))
-        if (recall := _recall(classes, truth)) >= least_recall:
+        recall = _recall(classes, truth)
+        if recall is None or recall >= least_recall:
             break
     else:
         raise IntegrityError(f"recall is only {recall:.3f}; try more than {shard_vectors} a shard")
@@ -97,7 +105,7 @@ def embedding_components(
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("recall"),
+        F.lit(recall).cast("double").alias("recall"),
     )
 
 
@@ -245,14 +253,20 @@ def _compare_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Itera
 
 
 def _true_link_counts(nodes: DataFrame, threshold: float, audited: int) -> DataFrame:
-    """The ``true_links`` of a bounded sample of nodes, by comparing each with every node."""
-    sample = bounded_sample(nodes, audited, "digest").toArrow()
-    queries = {
-        group: (own["node"].to_numpy(), _vectors(own)) for group, own in _by_group(sample).items()
-    }
-    compare = partial(_compare_with_all, queries, threshold)
-    counted = nodes.mapInArrow(compare, "node long, rows long").groupBy("node")
-    return settle(counted.agg((F.sum("rows") - 1).alias("true_links")).where("true_links > 0"))
+    """The ``true_links`` to other nodes' rows, for enough nodes that have any, or else for all."""
+    blocks, linked = -(-nodes.count() // audited), []
+    for block in range(blocks):
+        sample = nodes.where(F.floor(uniform("digest") * blocks) == block).toArrow()
+        queries = {
+            group: (own["node"].to_numpy(), _vectors(own))
+            for group, own in _by_group(sample).items()
+        }
+        compare = partial(_compare_with_all, queries, threshold)
+        counted = nodes.mapInArrow(compare, "node long, rows long").where("rows > 0")
+        linked += counted.groupBy("node").sum("rows").collect()
+        if len(linked) >= _ENOUGH_LINKED:
+            break
+    return short_table(nodes.sparkSession, linked, "node long, true_links long")
 
 
 def _compare_with_all(
@@ -263,7 +277,9 @@ def _compare_with_all(
         for part in pa.table(batch).to_batches(_AUDITED_AGAINST_AT_ONCE):
             for group, own in _by_group(pa.table(part)).items():
                 if group in queries:
-                    in_range = queries[group][1] @ _vectors(own).T >= threshold
+                    ids, vectors = queries[group]
+                    in_range = vectors @ _vectors(own).T >= threshold
+                    in_range &= ids[:, None] != own["node"].to_numpy()
                     totals[group] += in_range @ own["copies"].to_numpy()
     for group, (ids, _) in queries.items():
         yield pa.record_batch({"node": ids, "rows": totals[group]})
@@ -276,8 +292,8 @@ def _by_group(table: pa.Table) -> dict[str, pa.Table]:
     return {group: ordered[a:b] for group, (a, b) in zip(runs.values.to_pylist(), bounds)}
 
 
-def _recall(classes: DataFrame, truth: DataFrame) -> float:
+def _recall(classes: DataFrame, truth: DataFrame) -> float | None:
     """The lower of recall over links and over vectors, so that a large cluster hides no misses."""
-    found = F.least("n_links", "true_links")
+    found = F.least(F.col("n_links") - (F.col("copies") - 1), "true_links")
     recalls = F.sum(found) / F.sum("true_links"), F.avg(found / F.col("true_links"))
-    return truth.join(classes, "node").agg(F.least(*recalls, F.lit(1.0))).first()[0]
+    return truth.join(classes, "node").agg(F.least(*recalls)).first()[0]

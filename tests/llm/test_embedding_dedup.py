@@ -61,5 +61,21 @@ def test_the_audit_fails_a_search_that_misses_too_much(spark, monkeypatch):
         embedding_components(embeddings(spark, rows))
 
 
+@pytest.mark.parametrize("copies, audited", [(1, 40), (30, 2000)])
+def test_neither_rarity_nor_exact_copies_hide_a_missed_link(spark, monkeypatch, copies, audited):
+    nothing = short_table(spark, [], "node long, root long")
+    monkeypatch.setattr(embedding_dedup, "_search", lambda *_: nothing)
+    vectors = clustered([2, *[1] * 300], 0.05).tolist()
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors[:2] + vectors[2:] * copies)]
+    with pytest.raises(IntegrityError, match="recall is only 0.000"):
+        embedding_components(embeddings(spark, rows), audited_vectors=audited)
+
+
+def test_recall_is_null_if_no_different_vectors_link(spark):
+    rows = [(n, vector, 0) for n, vector in enumerate(clustered([1] * 6, 0).tolist() * 2)]
+    found = embedding_components(embeddings(spark, rows), audited_vectors=1).collect()
+    assert [(row.n_links, row.recall) for row in found] == [(1, None)] * 12
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert embedding_components(embeddings(spark, [])).collect() == []
