@@ -87,8 +87,10 @@ def train_language_model(labelled: DataFrame, texts_per_language: int = 3000) ->
     the model knows no language.
     """
     require_positive("texts_per_language", texts_per_language)
-    examples = labelled.select("lang", "text").where(F.col("lang").isNotNull())
-    sizes = examples.groupBy("lang").count().orderBy("lang").take(_MOST_LANGUAGES + 1)
+    examples = labelled.select("lang", "text").dropna()
+    # Texts are drawn by their hash, so all copies of one are a single chance.
+    different = F.count_distinct(F.xxhash64("text"))
+    sizes = examples.groupBy("lang").agg(different).orderBy("lang").take(_MOST_LANGUAGES + 1)
     if len(sizes) > _MOST_LANGUAGES:
         raise ParameterError(f"a model holds at most {_MOST_LANGUAGES} languages")
     languages = [lang for lang, _ in sizes]

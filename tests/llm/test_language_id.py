@@ -48,6 +48,17 @@ def test_one_borrowed_word_starts_no_span(spark, model):
     assert [span.lang for span in row.spans] == ["en"] and row.score > 0.99
 
 
+@pytest.mark.parametrize("filler", [prose(0, 30, "de"), None], ids=["copies", "nulls"])
+def test_copies_and_null_texts_do_not_shrink_the_sample(spark, filler):
+    rows = [(n, prose(n, 30, lang), lang) for lang in ("de", "en") for n in range(40)]
+    plain, skewed = (
+        train_language_model(documents(spark, each, "lang string"), texts_per_language=20)
+        for each in (rows, rows + [(0, filler, "de")] * 5000)
+    )
+    assert skewed.languages == plain.languages == ["de", "en"]
+    assert np.array_equal(skewed.weights, plain.weights)
+
+
 def test_a_mark_belongs_to_the_letter_before_it(spark):
     # Two made-up languages that have the same consonants and differ only in their vowel signs.
     words = {"aa": "काला माना", "ii": "कीली मीनीं"}
