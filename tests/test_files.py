@@ -277,6 +277,44 @@ def test_splits_may_fall_inside_quoted_line_breaks(spark, tmp_path):
     assert [row[2:] for row in rows_of(rows)] == [r[2:] for r in records_by_hand(files, COMPANY_A)]
 
 
+@pytest.mark.parametrize("indent", [None, 2])
+def test_one_json_array_is_split_among_tasks(spark, lake, tmp_path, indent):
+    chance, pieces = random.Random(5), [*'ab{}[],"\\\né', '"},{"']
+
+    def text() -> str:
+        return "".join(chance.choices(pieces, k=chance.choice([0, 3, 40])))
+
+    def record() -> dict:
+        values = [text(), 1.5, None, {text(): [{}, {"n": text()}]}]
+        return {name: chance.choice(values) for name in chance.sample(COMPANY_B.source_fields, 3)}
+
+    records = [record() for _ in range(900)]
+    records[300:300] = [{}, {"itemName": 'a "long} note' * 3000}, {"department": [{}] * 9000}]
+    content = json.dumps(records, indent=indent, ensure_ascii=False)
+    (tmp_path / "b.json").write_bytes(content.encode())
+    small = {
+        "spark.sql.files.maxPartitionBytes": "8k",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "90",
+    }
+    with settings(spark, small):
+        rows = read_bulk_export(spark, str(tmp_path / "b.json"), COMPANY_B)
+    read_whole = ingest_files(delivered(spark, [content]), COMPANY_B, lake).records
+    assert rows.count() == len(records)
+    assert_same_rows(rows_of(rows), rows_of(read_whole))
+    by_task = rows.groupBy(F.input_file_name()).count()
+    assert max(row["count"] for row in by_task.collect()) < len(records) * 0.8
+
+
+@pytest.mark.parametrize(
+    "content",
+    ["{}", "[{}", "[{}]}", "[{}{}]", "[{},]", "[1,{}]", "[{}][{}]", "\N{BYTE ORDER MARK}[{}]"],
+)
+def test_a_split_array_is_judged_between_its_records_too(spark, tmp_path, content):
+    (tmp_path / "b.json").write_bytes(content.encode())
+    with pytest.raises(MalformedFileError, match="b.json"):
+        read_bulk_export(spark, str(tmp_path), COMPANY_B)
+
+
 def test_json_lines_are_records(spark, tmp_path):
     (tmp_path / "b.jsonl").write_text('{"unitPriceUsd": 1.50}\n\n{"qtySold": "2"}\r\n')
     rows = read_bulk_export(spark, str(tmp_path), COMPANY_B).orderBy("row_no")
