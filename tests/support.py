@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -166,3 +167,17 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def plans_run(spark: SparkSession):
+    """A list that, after the block, holds the plan of every table that was written in it."""
+    frame, plans = type(spark.range(0)), []
+    writer = frame.write.fget
+
+    def noted(rows: DataFrame):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return writer(rows)
+
+    with patch.object(frame, "write", property(noted)):
+        yield plans
