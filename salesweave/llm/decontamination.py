@@ -1,10 +1,13 @@
 """Test items that have leaked into training documents.
 
-Every leak shares a clue with its item: a few words in a row, mostly five. The items are cut into
-pieces that overlap, so that each clue lies whole in one, and are indexed for BM25. Every passage
-that holds a clue is a query, and a piece's threshold is the score of its weakest clue, so retrieval
-loses no leak. Each item that is retrieved is then verified: how much of its question, and how much
-of its answer, lies in word sequences that the document has too.
+The items are cut into pieces and indexed for BM25. Every passage of every document is a query, and
+block-max WAND finds the pieces that it scores high enough for. Only those hits are verified: that
+the passage has words of the piece in their order, and then how much of the item's question, and how
+much of its answer, lies in word sequences that the document has too.
+
+Every leak shares a clue with its item: a few words in a row, mostly five. Pieces overlap, so that
+each clue lies whole in one, and a piece's threshold is the score of its weakest clue. So retrieval
+loses no leak.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,7 +23,16 @@ from pyspark.sql import functions as F
 
 from salesweave.errors import ParameterError, require_positive
 from salesweave.llm import wand
-from salesweave.llm.arrays import as_lists, as_structs, changes, distinct, expand, offsets_of, slabs
+from salesweave.llm.arrays import (
+    as_lists,
+    as_structs,
+    changes,
+    distinct,
+    expand,
+    offsets_of,
+    scramble,
+    slabs,
+)
 from salesweave.llm.corpus import attach, keep_if, key_of, settle, text_digest, with_computed
 from salesweave.llm.words import (
     Texts,
@@ -37,7 +49,7 @@ _STRIDE = 32
 _SEQUENCE_WORDS = 5
 # Fewer matching words than this happen by chance, unless they are the whole item.
 _LEAST_MATCHED_WORDS = 8
-_PAIRS_AT_ONCE = 1_000_000
+_PAIRS_AT_ONCE = 200_000
 
 _LEAKS = (
     "leaks array<struct<item_id:long, score:double, "
@@ -60,12 +72,11 @@ class _Pieces(NamedTuple):
 
 
 class _Clues(NamedTuple):
-    """The different clues. That of ``hashes[i]`` lies in ``pieces[bounds[i]:bounds[i + 1]]``."""
+    """Piece ``i`` has the clues ``hashes[bounds[i]:bounds[i + 1]]``, of one of the ``lengths``."""
 
     lengths: list[int]
-    hashes: pd.Index
+    hashes: np.ndarray
     bounds: np.ndarray
-    pieces: np.ndarray
 
 
 class _Benchmark(NamedTuple):
@@ -191,9 +202,8 @@ def _list_clues(pieces: _Pieces, index: wand.Index) -> tuple[_Clues, np.ndarray]
         # A query has each term once, so a word that a clue repeats earns nothing more.
         repeated = np.tril(words[:, :, None] == words[:, None, :], -1).any(axis=2)
         scores[own] = (impacts[places] * ~repeated).sum(axis=1)
-    different, uses = np.unique(hashes, return_counts=True)
-    clues = _Clues(lengths, pd.Index(different), offsets_of(uses), piece[hashes.argsort()])
-    return clues, np.minimum.reduceat(scores, offsets_of(counts)[:-1])
+    bounds = offsets_of(counts)
+    return _Clues(lengths, hashes, bounds), np.minimum.reduceat(scores, bounds[:-1])
 
 
 def _index_items(
@@ -271,51 +281,37 @@ def _candidates(benchmark: _Benchmark, words: Texts) -> dict[int, dict[int, floa
     texts, number = expand(0, -(-np.diff(words.bounds) // _STRIDE))
     starts = words.bounds[texts] + number * _STRIDE
     sizes = (words.bounds[texts + 1] - starts).clip(max=2 * _STRIDE)
-    places, clues = _find_clues(benchmark.clues, words)
-    passages, size = np.searchsorted(starts, places, "right") - 1, len(benchmark.clues.bounds)
-    # A clue belongs to the passage that starts with its stride, and to the one before.
-    pairs = passages * size + clues
-    pairs = distinct(np.concatenate([pairs, pairs[number[passages] > 0] - size]))
-    passages, clues = np.divmod(pairs, size)
-
     best = {}
-    uses = benchmark.clues.bounds[clues + 1] - benchmark.clues.bounds[clues]
-    for slab in slabs(uses + changes(passages) * len(benchmark.thresholds), _PAIRS_AT_ONCE):
-        asked, holders = np.unique(passages[slab], return_inverse=True)
-        _, places = expand(starts[asked], sizes[asked])
-        queries = Texts(words.data[places], offsets_of(sizes[asked]))
-        hits = _retrieve(benchmark, queries, holders, clues[slab])
-        rows, items = texts[asked[hits.queries]], benchmark.item_of_piece[hits.entries]
+    for slab in slabs(sizes + len(benchmark.thresholds), _PAIRS_AT_ONCE):
+        _, places = expand(starts[slab], sizes[slab])
+        passages = Texts(words.data[places], offsets_of(sizes[slab]))
+        hits = _in_word_order(_retrieve(benchmark, passages), passages, benchmark.clues)
+        rows, items = texts[slab][hits.queries], benchmark.item_of_piece[hits.entries]
         for row, item, score in zip(rows.tolist(), items.tolist(), hits.scores.tolist()):
             scores = best.setdefault(row, {})
             scores[item] = max(score, scores.get(item, 0))
     return best
 
 
-def _find_clues(clues: _Clues, words: Texts) -> np.ndarray:
-    """The places among all ``words`` at which a clue starts, and which clue each is."""
-    found = [np.zeros((2, 0), np.int64)]
-    for length in clues.lengths:
-        places = window_starts(words.bounds, length)
-        numbers = clues.hashes.get_indexer(hash_windows(words.data, length)[places])
-        found.append([places[numbers >= 0], numbers[numbers >= 0]])
-    return np.concatenate(found, axis=1)
+def _retrieve(benchmark: _Benchmark, passages: Texts) -> wand.Hits:
+    """For each passage, the pieces whose threshold its BM25 score reaches."""
+    terms, size = benchmark.vocabulary.get_indexer(passages.data), max(len(benchmark.vocabulary), 1)
+    pairs = distinct((expand(0, np.diff(passages.bounds))[0] * size + terms)[terms >= 0])
+    hits = wand.retrieve(benchmark.index, *np.divmod(pairs, size), 1.0)
+    return hits._replace(scores=hits.scores * benchmark.thresholds[hits.entries])
 
 
-def _retrieve(
-    benchmark: _Benchmark, passages: Texts, holders: np.ndarray, clues: np.ndarray
-) -> wand.Hits:
-    """The pieces that each passage retrieves and quotes from. ``holders`` have the ``clues``."""
-    terms, size = benchmark.vocabulary.get_indexer(passages.data), len(benchmark.vocabulary)
-    pairs = distinct((expand(0, np.diff(passages.bounds))[0] * size + terms)[terms >= 0])
-    queries, pieces, scores = wand.retrieve(benchmark.index, *np.divmod(pairs, size), 1.0)
-    scores *= benchmark.thresholds[pieces]
-
-    # BM25 ignores the order of words, so many pieces reach their threshold with no clue shared.
-    bounds, size = benchmark.clues.bounds, len(benchmark.thresholds)
-    clue, at = expand(bounds[clues], bounds[clues + 1] - bounds[clues])
-    quoted = np.isin(queries * size + pieces, holders[clue] * size + benchmark.clues.pieces[at])
-    return wand.Hits(queries[quoted], pieces[quoted], scores[quoted])
+def _in_word_order(hits: wand.Hits, passages: Texts, clues: _Clues) -> wand.Hits:
+    """The ``hits`` whose passage holds a clue of their piece. BM25 ignores the order of words."""
+    hit, at = expand(clues.bounds[hits.entries], np.diff(clues.bounds)[hits.entries])
+    tags = scramble(np.arange(len(passages.bounds) - 1))
+    sought = pd.Index(clues.hashes[at] ^ tags[hits.queries][hit])
+    tag_of_word, quoted = np.repeat(tags, np.diff(passages.bounds)), np.zeros(len(hit), bool)
+    for length in clues.lengths:
+        places = window_starts(passages.bounds, length)
+        quoted |= sought.isin(hash_windows(passages.data, length)[places] ^ tag_of_word[places])
+    kept = distinct(hit[quoted])
+    return wand.Hits(*(column[kept] for column in hits))
 
 
 def _verify(

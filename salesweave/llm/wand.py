@@ -5,6 +5,7 @@ each block, and skips every block in which they stay under the threshold. In the
 its cursors leap from pivot to pivot, and only pivots are scored.
 """
 
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,8 @@ import numpy as np
 from salesweave.llm.arrays import changes, expand, offsets_of, slabs
 
 _K1, _B = 1.2, 0.75
-_BLOCK = 4
+# Under low thresholds, only the maxima of short blocks are tight enough to skip by.
+_BLOCK = 2
 _BOUNDS_AT_ONCE = 200_000
 _ROUNDING = 1e-9
 
@@ -123,31 +125,33 @@ def retrieve(index: Index, queries: np.ndarray, terms: np.ndarray, threshold: fl
         own = slice(query_bounds[slab.start], query_bounds[slab.stop])
         owner, runs = expand(index.runs_of_term[terms[own]], run_counts[own])
         lanes = ((queries[own] - slab.start) * blocks)[owner] + index.run_blocks[runs]
-        live = (np.bincount(lanes, index.run_maxima[runs]) >= threshold)[lanes]
-        for lane, entries, scores in _walk_blocks(index, lanes[live], runs[live], threshold):
-            found.append(Hits(slab.start + lane // blocks, entries, scores))
+        promising = np.bincount(lanes, index.run_maxima[runs]) >= threshold
+        names, live = np.flatnonzero(promising), np.flatnonzero(promising[lanes])
+        numbered = offsets_of(promising)[lanes[live]]
+        for lane, entries, scores in _walk_blocks(index, numbered, runs[live], threshold):
+            found.append(Hits(slab.start + names[lane] // blocks, entries, scores))
     return Hits(*map(np.concatenate, zip(*found)))
 
 
-def _walk_blocks(index: Index, lanes: np.ndarray, runs: np.ndarray, threshold: float):
+def _walk_blocks(index: Index, lane: np.ndarray, runs: np.ndarray, threshold: float):
     """Run WAND in each lane, which is one query in one block, with a cursor on each of its runs."""
-    names, lane = np.unique(lanes, return_inverse=True)
-    cursor = index.run_bounds[runs]
+    lanes, cursor = lane.max(initial=0) + 1, index.run_bounds[runs]
     while len(cursor):
-        place = index.entries[cursor] % _BLOCK
-        bounds = np.bincount(lane * _BLOCK + place, index.run_maxima[runs], len(names) * _BLOCK)
+        place = index.entries[cursor] - index.run_blocks[runs] * _BLOCK
+        bounds = np.bincount(place * lanes + lane, index.run_maxima[runs], _BLOCK * lanes)
         # The pivot is the first entry at which the cursors so far could reach the threshold.
-        pivots = (bounds.reshape(-1, _BLOCK).cumsum(axis=1) < threshold).sum(axis=1)
-        behind = place < pivots[lane]
-        lined_up = np.bincount(lane[behind], minlength=len(names)) == 0
-        scored = lined_up[lane] & (place == pivots[lane])
-
-        scores = np.bincount(lane[scored], index.impacts[cursor[scored]], len(names))
-        entries = np.zeros(len(names), np.int64)
-        entries[lane[scored]] = index.entries[cursor[scored]]
-        reached = scores >= threshold
-        yield names[reached], entries[reached], scores[reached]
+        pivot = sum(reach < threshold for reach in accumulate(bounds.reshape(_BLOCK, -1)))[lane]
+        behind = place < pivot
+        lined_up = np.bincount(lane, behind, lanes) == 0
+        scored = lined_up[lane] & (place == pivot)
+
+        at = np.flatnonzero(scored)
+        scores = np.bincount(lane[at], index.impacts[cursor[at]], lanes)
+        entries = np.zeros(lanes, np.int64)
+        entries[lane[at]] = index.entries[cursor[at]]
+        reached = np.flatnonzero(scores >= threshold)
+        yield reached, entries[reached], scores[reached]
 
         cursor = cursor + (behind | scored)
-        going_on = (cursor < index.run_bounds[runs + 1]) & (pivots[lane] < _BLOCK)
+        going_on = np.flatnonzero((cursor < index.run_bounds[runs + 1]) & (pivot < _BLOCK))
         cursor, runs, lane = cursor[going_on], runs[going_on], lane[going_on]

@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from salesweave.llm import wand
+from salesweave.llm import decontamination, wand
 from salesweave.llm.decontamination import as_questions_and_answers, drop_contaminated, find_leaks
 from salesweave.llm.queries import run_decontamination
 from salesweave.sources.tables import short_table
@@ -141,6 +142,28 @@ def test_short_and_scattered_quotes_leak_as_by_brute_force(spark, long_quote, in
     assert len(found) == len(expected) > 100 and found == expected
 
 
+def test_every_passage_is_a_query_and_only_hits_are_verified(monkeypatch):
+    question = prose("question", 20)
+    items = pa.table({"item_id": [1], "question": [question], "answer": [""]})
+    benchmark = decontamination._index_items(items, 13)
+    criteria = decontamination._Criteria(0.5, 13)
+    texts = pa.array([question, " ".join(reversed(question.split())), question.split()[0]])
+    retrieve, asked = wand.retrieve, set()
+
+    def noting(index, queries, terms, threshold):
+        asked.update(queries.tolist())
+        return retrieve(index, queries, terms, threshold)
+
+    def finding_nothing(index, queries, terms, threshold):
+        return retrieve(index, queries[:0], terms[:0], threshold)
+
+    for search, expected in ((noting, [1, 0, 0]), (finding_nothing, [0, 0, 0])):
+        monkeypatch.setattr(wand, "retrieve", search)
+        (leaks,) = decontamination._search(benchmark, criteria, texts)
+        assert leaks.value_lengths().to_pylist() == expected
+    assert asked == {0, 1, 2}
+
+
 def test_documents_are_not_shuffled_for_one_index(spark):
     docs = short_table(spark, ODD_ROWS, "doc_id long, text string")
     kept = drop_contaminated(docs, short_table(spark, [(1, prose(1, 9), "")], ITEM_SCHEMA))
