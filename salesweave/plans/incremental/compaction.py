@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 
 from salesweave.errors import require_positive
 from salesweave.functions.measures import total_revenue_inr
-from salesweave.plans.silver.stored import MONTHLY_SCHEMA, monthly_silver, replace_months
+from salesweave.plans.silver.stored import (
+    MONTHLY_SCHEMA,
+    concatenate_months,
+    monthly_silver,
+    replace_months,
+)
 from salesweave.sources import folders
 from salesweave.sources.lake import Lake
 from salesweave.sources.tables import short_table
 
+# Months below this share of a target file are shuffled together, which saves a job for each.
+_WORTH_A_JOB = 1 / 128
+
 
 def compact_silver(lake: Lake, target_bytes: int = 128 * 1024**2) -> DataFrame:
     """Make every month compact, and return its rows, revenue, files and bytes as read afterwards.
@@ -23,6 +31,9 @@ def compact_silver(lake: Lake, target_bytes: int = 128 * 1024**2) -> DataFrame:
     """
     require_positive("target_bytes", target_bytes)
     before = after = _file_sizes(lake)
+    if fragmented := _fragmented(before, target_bytes):
+        concatenate_months(lake, fragmented)
+        after = _file_sizes(lake)
     # Rows shrink when they are put together, which can leave a month with too many files again.
     tried = set()
     while wanted := _files_wanted(after, target_bytes).items() - tried:
@@ -53,6 +64,16 @@ def _files_wanted(months: dict[str, list[int]], target_bytes: int) -> dict[str,
     }
 
 
+def _fragmented(months: dict[str, list[int]], target_bytes: int) -> dict[str, int]:
+    """The files wanted for the months whose small files only have to be put end to end."""
+    sizeable = {
+        month: sizes
+        for month, sizes in months.items()
+        if max(sizes) <= target_bytes and sum(sizes) >= target_bytes * _WORTH_A_JOB
+    }
+    return _files_wanted(sizeable, target_bytes)
+
+
 def _rewrite(lake: Lake, files: dict[str, int]) -> None:
     """Give each wanted file a task of its own, so that a large month is written by many."""
     plan = list(zip(files, files.values(), accumulate(files.values(), initial=0)))

@@ -101,6 +101,12 @@ def replace_months(lake: Lake, rows: DataFrame, months: list[str]) -> None:
     _record(lake, _Version(_MONTHLY, changed.name, changed.turns))
 
 
+def concatenate_months(lake: Lake, files: dict[str, int]) -> None:
+    """Put the orders of some months into at most so many ``files`` each, all at once."""
+    changed = monthly_silver(lake).concatenated(files, MONTHLY_SCHEMA)
+    _record(lake, _Version(_MONTHLY, changed.name, changed.turns))
+
+
 def merged_silver(lake: Lake) -> KeyedTable:
     """The table ready for merges, in which a row is replaced only by one that precedes it."""
     current = _current(lake)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from salesweave.operators.concurrency import side_by_side
 from salesweave.sources.lake import Lake
 from salesweave.sources.tables import short_table
 
@@ -20,7 +21,7 @@ class MonthFolders(NamedTuple):
 
     def folder(self, month: str) -> str:
         """Where a month's rows lie."""
-        return self.lake.path(f"{self.name}/month={month}/turn={self.turns[month]}")
+        return self.lake.path(self._part(month))
 
     def read(self, schema: StructType) -> DataFrame:
         """All rows. A filter on ``month`` skips the other folders."""
@@ -39,3 +40,20 @@ class MonthFolders(NamedTuple):
         self.lake.write_partitions(self.name, rows.withColumn("turn", turn), ["month", "turn"])
         changed = {month: int(self.turns.get(month) == 0) for month in months}
         return self._replace(turns=self.turns | changed)
+
+    def concatenated(self, files: dict[str, int], schema: StructType) -> "MonthFolders":
+        """Like ``replaced``, with some months' own rows in at most so many ``files`` each.
+
+        Each month is a job of its own, so that no row is shuffled or sorted.
+        """
+        turned = self._replace(turns=self.turns | {month: 1 - self.turns[month] for month in files})
+
+        def copy(month: str) -> None:
+            rows = self._replace(turns={month: self.turns[month]}).read(schema).drop("month")
+            self.lake.write(turned._part(month), rows.coalesce(files[month]))
+
+        side_by_side(self.lake.spark, copy, files)
+        return turned
+
+    def _part(self, month: str) -> str:
+        return f"{self.name}/month={month}/turn={self.turns[month]}"
