@@ -4,8 +4,11 @@ import json
 import tracemalloc
 
 import pyarrow as pa
+import pytest
 
 from salesweave.sources import json_files
+from salesweave.streaming.file_ingest import run_stream_file_ingest
+from tests.support import LANDED, rows_of, write_tables
 
 
 def pulls(count: int) -> pa.Array:
@@ -25,3 +28,18 @@ def test_python_objects_do_not_pile_up_with_the_size_of_a_batch():
 
     peak_bytes(pulls(1))
     assert peak_bytes(pulls(1500)) < 1.5 * peak_bytes(pulls(150))
+
+
+@pytest.fixture
+def deliveries(tmp_path, monkeypatch) -> str:
+    """Sixty pulls, every third one cut off, which a task decodes in several parts."""
+    monkeypatch.setattr(json_files, "_BYTES_AT_ONCE", 64)
+    texts = (json.dumps([{"transactionId": f"B-{n}", "qtySold": 1}]) for n in range(60))
+    files = [(n, "pull.json", LANDED, text if n % 3 else text[:9]) for n, text in enumerate(texts)]
+    empty = [(0, "empty.csv", LANDED, None)]
+    return write_tables(tmp_path, company_a_files=empty, company_b_files=files)
+
+
+def test_streamed_files_keep_their_records_when_decoded_in_parts(spark, deliveries):
+    records = run_stream_file_ingest(spark, deliveries).select("file_id", "order_id")
+    assert sorted(rows_of(records)) == [(n, f"B-{n}") for n in range(60) if n % 3]
