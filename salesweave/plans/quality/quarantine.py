@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesweave.operators.joins import lookup_join
+from salesweave.operators.joins import selective_join
 from salesweave.plans.silver.clean import PRECEDENCE, RAW_FIELDS
 from salesweave.plans.silver.unify import conformed_rows
 from salesweave.sources.lake import Lake
@@ -25,7 +25,7 @@ def dropped_rows(conformed: DataFrame) -> DataFrame:
     """The dropped rows with all their raw fields, a ``reason``, and the origin of the kept row.
 
     A narrow first pass finds the few ids that lose a row, so that only their winners are joined
-    back to the wide rows.
+    back to the wide rows, and the wide rows of other ids are not shuffled.
     """
     is_usable = F.col("quantity").isNotNull()
     origin = F.struct(*PRECEDENCE, "source_company")
@@ -38,9 +38,7 @@ def dropped_rows(conformed: DataFrame) -> DataFrame:
     rows = conformed.select(
         "source_company", *PRECEDENCE, "landed_at", "order_id", *RAW_FIELDS, reason.alias("reason")
     )
-    dropped = lookup_join(rows, contested, ["order_id"], "inner").where(
-        ~origin.eqNullSafe(F.col("kept"))
-    )
+    dropped = selective_join(rows, contested, ["order_id"]).where(~origin.eqNullSafe(F.col("kept")))
     return dropped.select(
         *rows.drop("source_rank").columns,
         F.col("kept.source_company").alias("kept_company"),

@@ -1,15 +1,20 @@
 """The ways that large tables take give the same rows, and move or hold fewer of them."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from salesweave.operators import sieve
 from salesweave.operators.ranking import keep_first
 from salesweave.plans.incremental.compaction import compact_silver
+from salesweave.plans.quality.quarantine import run_quarantine_dropped_rows
 from salesweave.plans.silver.stored import read_silver, write_silver_by_month
 from tests import support
 from tests.support import assert_same_rows, plans_run, rows_of
 
+SIEVE = re.compile(r"Filter .*Subquery.*xxhash64")
+
 
 @pytest.mark.parametrize("words", [1, 2**20])
 def test_first_rows_are_the_same_in_place_however_full_the_sieve(spark, monkeypatch, words):
@@ -33,3 +38,10 @@ def test_small_files_are_compacted_without_a_shuffle_or_a_sort(spark, lake):
     assert (month.files_before, month.files_after) == (6, 1)
     assert plans and not any("Exchange" in plan or "Sort" in plan for plan in plans)
     assert_same_rows(rows_of(read_silver(lake)), rows_of(orders))
+
+
+def test_quarantine_sieves_wide_rows_when_it_cannot_broadcast(spark, odd_dir, as_if_large):
+    with plans_run(spark) as plans:
+        dropped = run_quarantine_dropped_rows(spark, odd_dir)
+    assert SIEVE.search(plans[-1])
+    support.assert_matches_sql(dropped, odd_dir, "quarantine_dropped_rows")
