@@ -6,6 +6,7 @@ import tracemalloc
 import pyarrow as pa
 import pytest
 
+from salesweave.plans.bronze.ingest import run_ingest_json_pulls
 from salesweave.sources import json_files
 from salesweave.streaming.file_ingest import run_stream_file_ingest
 from tests.support import LANDED, rows_of, write_tables
@@ -43,3 +44,8 @@ def deliveries(tmp_path, monkeypatch) -> str:
 def test_streamed_files_keep_their_records_when_decoded_in_parts(spark, deliveries):
     records = run_stream_file_ingest(spark, deliveries).select("file_id", "order_id")
     assert sorted(rows_of(records)) == [(n, f"B-{n}") for n in range(60) if n % 3]
+
+
+def test_stored_files_keep_their_records_when_decoded_in_parts(spark, deliveries):
+    records = run_ingest_json_pulls(spark, deliveries).select("file_id", "transactionid")
+    assert sorted(rows_of(records)) == [(n, f"B-{n}") for n in range(60) if n % 3]
