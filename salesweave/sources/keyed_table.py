@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesweave.errors import MissingInputError
+from salesweave.operators.joins import split_off_hot_keys
 from salesweave.operators.ranking import keep_first
 from salesweave.sources import folders
 from salesweave.sources.journal import Journal
+from salesweave.sources.scratch import staging_scope
 from salesweave.sources.warehouse import catalog_name, location_clause
 
 _KEY_RANGES = 64
@@ -96,20 +98,25 @@ class KeyedTable:
         marker = f"{self.folder}/merged/{batch}"
         if folders.exists(self.spark, marker):
             return
-        layout = self.create(rows)
+        layout, count = self.create(rows), rows.count()
         files, size = folders.measure(self.spark, self._rows_folder(layout))
         if max(files / self.files_per_bucket, size / self.bytes_per_bucket) > layout.buckets:
             layout = self.compact()
         elif not files and (buckets := self._first_buckets or _buckets_for(rows)) > layout.buckets:
             layout = self._record(layout._replace(buckets=buckets))
-        self.winners(rows, batch).write.insertInto(self._table_name(layout))
+        with staging_scope():
+            self.winners(rows, batch, count).write.insertInto(self._table_name(layout))
         folders.write_note(self.spark, marker)
 
-    def winners(self, rows: DataFrame, batch: str) -> DataFrame:
-        """What merging ``rows`` would append, as it would be stored. Nothing is written."""
+    def winners(self, rows: DataFrame, batch: str, count: int | None = None) -> DataFrame:
+        """What merging ``rows``, which number ``count``, would append. The table is not changed."""
         layout = self._layout()
         keyed = self._without_null_keys(rows)
-        stored, offered = self._stored_near(keyed, layout), self._best(keyed)
+        stored = self._stored_near(keyed, layout)
+        # Rows go straight to their bucket. Only hot keys are worth a sort and a shuffle before.
+        usual, hot = split_off_hot_keys(keyed, self._identity, count)
+        thinned = usual if hot is None else usual.unionByName(self._best(hot))
+        offered = self._best(thinned.repartition(layout.buckets, *self._identity))
         noted = F.struct(*stored.schema["replaced"].dataType.fieldNames())
         held = stored.select(*self._identity, "inserted_batch", noted.alias("replaced"))
 
@@ -123,8 +130,7 @@ class KeyedTable:
             "updated_batch": F.lit(batch),
         }
         return (
-            offered.repartition(layout.buckets, *self._identity)
-            .join(held.hint("merge"), self._identity, "left")
+            offered.join(held.hint("merge"), self._identity, "left")
             .withColumns({"_current": current, **batches})
             .where(wins)
             .select(*stored.columns)
@@ -204,7 +210,9 @@ class KeyedTable:
         columns = {}
         for key, flag in self._null_flags.items():
             columns[key] = F.coalesce(key, F.lit(0).cast(rows.schema[key].dataType))
-            columns[flag] = F.isnull(key)
+            # Spark would fold a plain test of a key that cannot be null, and take the flag out of
+            # the join. That join would no longer fit the buckets, and both sides would be shuffled.
+            columns[flag] = F.exists(F.array(key), lambda value: value.isNull())
         return rows.withColumns(columns)
 
     def _with_null_keys(self, rows: DataFrame) -> DataFrame:
@@ -252,11 +260,7 @@ class KeyedTable:
 
 
 def _buckets_for(rows: DataFrame) -> int:
-    """A bucket for each core or input split, up to the session's number of shuffle partitions.
-
-    At that number a batch is shuffled once. Below it a batch is shuffled twice, which costs a small
-    table less than a file for each partition would.
-    """
+    """A bucket for each core or input split, up to the session's number of shuffle partitions."""
     spark = rows.sparkSession
     useful = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
     return min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))

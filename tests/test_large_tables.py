@@ -10,6 +10,7 @@ from salesweave.operators.ranking import keep_first
 from salesweave.plans.incremental.compaction import compact_silver
 from salesweave.plans.quality.quarantine import run_quarantine_dropped_rows
 from salesweave.plans.silver.stored import read_silver, write_silver_by_month
+from salesweave.sources.keyed_table import KeyedTable
 from tests import support
 from tests.support import assert_same_rows, plans_run, rows_of
 
@@ -45,3 +46,20 @@ def test_quarantine_sieves_wide_rows_when_it_cannot_broadcast(spark, odd_dir, as
         dropped = run_quarantine_dropped_rows(spark, odd_dir)
     assert SIEVE.search(plans[-1])
     support.assert_matches_sql(dropped, odd_dir, "quarantine_dropped_rows")
+
+
+@pytest.mark.parametrize("key", ["id % 50", "coalesce(id % 50, 0)"])
+def test_a_batch_is_shuffled_once_whatever_the_number_of_buckets(spark, tmp_path, key):
+    table = KeyedTable(spark, str(tmp_path), ["key"], ["at"], buckets=3)
+    with plans_run(spark) as plans:
+        table.merge(spark.range(100).selectExpr(f"{key} AS key", "id AS at"), "first")
+    assert plans[-1].count("Exchange ") == 1
+    assert sorted(rows_of(table.read().select("key", "at"))) == [(n, n) for n in range(50)]
+
+
+def test_a_hot_key_is_cut_before_it_reaches_its_bucket(spark, tmp_path, as_if_large):
+    table = KeyedTable(spark, str(tmp_path), ["key"], ["at"], buckets=3)
+    with plans_run(spark) as plans:
+        table.merge(spark.range(500).selectExpr("if(id < 3, id, NULL) AS key", "id AS at"), "first")
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plans[-1])
+    assert set(rows_of(table.read().select("key", "at"))) == {(0, 0), (1, 1), (2, 2), (None, 3)}
