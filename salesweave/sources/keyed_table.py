@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from salesweave.errors import MissingInputError
 from salesweave.operators.joins import split_off_hot_keys
 from salesweave.operators.ranking import keep_first
+from salesweave.operators.sieve import may_be_among
 from salesweave.sources import folders
 from salesweave.sources.journal import Journal
-from salesweave.sources.scratch import staging_scope
+from salesweave.sources.scratch import stage, staging_scope
 from salesweave.sources.warehouse import catalog_name, location_clause
 
-_KEY_RANGES = 64
+# Every stored row is tested against these, in code that has to stay short enough to be compiled.
+_KEY_RANGES = 16
 
 
 class Layout(NamedTuple):
@@ -188,13 +190,19 @@ class KeyedTable:
         return self._record(new)
 
     def _stored_near(self, rows: DataFrame, layout: Layout) -> DataFrame:
-        """The stored rows within a few ranges of the first key that hold all keys of ``rows``."""
+        """The stored rows that may have a key of ``rows``.
+
+        A few ranges of the first key skip files and pages. Where a batch's keys are scattered they
+        skip little, so a sieve keeps the other keys' rows from being sorted for the join.
+        """
         stored, key = self._stored(rows.sparkSession, layout), F.col(self.keys[0])
         if folders.measure(self.spark, self._rows_folder(layout)).size <= self.skip_above_bytes:
             return stored
-        ranged = rows.select(key).distinct().repartitionByRange(_KEY_RANGES, key)
+        wanted = stage(rows.select(*self._identity))
+        ranged = wanted.select(key).distinct().repartitionByRange(_KEY_RANGES, key)
         ranges = ranged.groupBy(F.spark_partition_id()).agg(F.min(key), F.max(key)).collect()
-        return stored.where(reduce(or_, (key.between(a, b) for _, a, b in ranges), F.lit(False)))
+        in_range = reduce(or_, (key.between(a, b) for _, a, b in ranges), F.lit(False))
+        return stored.where(may_be_among(wanted, self._identity) & in_range)
 
     def _best(self, rows: DataFrame) -> DataFrame:
         direction = F.desc if self.highest_wins else F.asc

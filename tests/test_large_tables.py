@@ -63,3 +63,14 @@ def test_a_hot_key_is_cut_before_it_reaches_its_bucket(spark, tmp_path, as_if_la
         table.merge(spark.range(500).selectExpr("if(id < 3, id, NULL) AS key", "id AS at"), "first")
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plans[-1])
     assert set(rows_of(table.read().select("key", "at"))) == {(0, 0), (1, 1), (2, 2), (None, 3)}
+
+
+def test_a_scattered_batch_meets_few_stored_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], ["at"], skip_above_bytes=0)
+    table.merge(spark.range(20_000).withColumn("at", F.lit(1)), "first")
+    scattered = spark.range(0, 20_000, 20).withColumn("at", F.lit(0))
+    met = table._stored_near(table._without_null_keys(scattered), table._layout())
+    assert 1000 <= met.count() < 1200
+    table.merge(scattered, "second")
+    assert dict(table.read().groupBy("at").count().collect()) == {0: 1000, 1: 19_000}
+    assert dict(table.effect(["second"]).groupBy("sign").count().collect()) == {1: 1000, -1: 1000}
