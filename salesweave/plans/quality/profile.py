@@ -1,5 +1,10 @@
 """Profile the raw columns, to see how feeds differ before describing them."""
 
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,20 +13,31 @@ from salesweave.functions.text import strip
 from salesweave.operators.aggregates import union_all
 from salesweave.sources.tables import RawFeeds, read_feeds, short_table
 
+# The helper below travels with the tasks, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _COLUMN = ("source_company", "column_name")
+_COUNTS = "column_name string, value string, count long"
+_CELLS_PER_TASK = 2_000_000
 
 
 def profile_columns(spark: SparkSession, feeds: RawFeeds) -> DataFrame:
     """Counts, longest length and most frequent value of each source column, values untouched.
 
-    All columns are counted by value in one scan and one shuffle; every figure is exact.
+    All columns are counted by value in one scan and one shuffle; every figure is exact. Values are
+    counted a batch at a time before the shuffle, and the tasks after it grow in number with the
+    rows, so what one task holds does not grow with the feeds.
     """
-    cells = []
+    parts, cells = [], 0
     for feed, raw in feeds.items():
         feed.require_columns(raw)
-        company = F.lit(feed.company).alias("source_company")
-        cells.append(raw.unpivot(company, feed.raw_columns, "column_name", "value"))
-    counts = union_all(cells).groupBy(*_COLUMN, "value").count()
+        texts = raw.select(*(F.col(f"`{name}`").cast("string") for name in feed.raw_columns))
+        counted = texts.toDF(*feed.raw_columns).mapInArrow(_count_values, _COUNTS)
+        parts.append(counted.withColumn("source_company", F.lit(feed.company)))
+        cells += raw.count() * len(feed.raw_columns)
+    tasks = max(spark.sparkContext.defaultParallelism, cells // _CELLS_PER_TASK + 1)
+    dealt = union_all(parts).repartition(tasks, *_COLUMN, "value")
+    counts = dealt.groupBy(*_COLUMN, "value").agg(F.sum("count").alias("count"))
 
     # A count of nothing for each column keeps the columns of an empty feed in the result.
     every_column = [(feed.company, name, 0) for feed in feeds for name in feed.raw_columns]
@@ -42,6 +58,14 @@ def profile_columns(spark: SparkSession, feeds: RawFeeds) -> DataFrame:
     )
 
 
+def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for name, column in zip(batch.column_names, batch.columns):
+            values, counts = column.value_counts().flatten()
+            names = pa.repeat(name, len(values))
+            yield pa.record_batch({"column_name": names, "value": values, "count": counts})
+
+
 def run_feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of both companies' raw columns."""
     return profile_columns(spark, read_feeds(spark, data_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salesweave.operators import sieve
 from salesweave.operators.ranking import keep_first
 from salesweave.plans.incremental.compaction import compact_silver
+from salesweave.plans.quality import profile
 from salesweave.plans.quality.quarantine import run_quarantine_dropped_rows
 from salesweave.plans.silver.stored import read_silver, write_silver_by_month
 from salesweave.sources.keyed_table import KeyedTable
@@ -74,3 +75,15 @@ def test_a_scattered_batch_meets_few_stored_rows(spark, tmp_path):
     table.merge(scattered, "second")
     assert dict(table.read().groupBy("at").count().collect()) == {0: 1000, 1: 19_000}
     assert dict(table.effect(["second"]).groupBy("sign").count().collect()) == {1: 1000, -1: 1000}
+
+
+def test_more_values_are_profiled_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(profile, "_CELLS_PER_TASK", 100)
+    rows = [support.a_row(n, f"A-{n}" if n % 9 else None) for n in range(250)]
+    data_dir = support.write_tables(
+        tmp_path, company_a_sales=rows, company_b_sales=[support.b_row(1, "B-1")]
+    )
+    profiled = profile.run_feed_column_profile(spark, data_dir)
+    plan = profiled._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(.*value#\d+, 21\)", plan)
+    support.assert_matches_sql(profiled, data_dir, "feed_column_profile")
