@@ -36,7 +36,8 @@ def read_silver_export(lake: Lake) -> DataFrame:
             "*",
             F.col("_metadata.file_name").alias("file"),
             F.monotonically_increasing_id().alias("serial"),
-        )
+        ),
+        compression="zstd",
     )
     files = records.groupBy("file").agg(
         F.count("*").alias("size"), F.max("serial").alias("last_serial")

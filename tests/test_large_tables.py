@@ -10,7 +10,9 @@ from salesweave.operators.ranking import keep_first
 from salesweave.plans.incremental.compaction import compact_silver
 from salesweave.plans.quality import profile
 from salesweave.plans.quality.quarantine import run_quarantine_dropped_rows
+from salesweave.plans.silver.export import run_export_silver_csv
 from salesweave.plans.silver.stored import read_silver, write_silver_by_month
+from salesweave.plans.silver.unify import IN_PLACE_ROWS_SETTING
 from salesweave.sources.keyed_table import KeyedTable
 from tests import support
 from tests.support import assert_same_rows, plans_run, rows_of
@@ -87,3 +89,11 @@ def test_more_values_are_profiled_by_more_tasks(spark, tmp_path, monkeypatch):
     plan = profiled._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(.*value#\d+, 21\)", plan)
     support.assert_matches_sql(profiled, data_dir, "feed_column_profile")
+
+
+def test_an_export_shuffles_by_id_only_the_orders_that_may_repeat(spark, odd_dir):
+    with support.settings(spark, {IN_PLACE_ROWS_SETTING: "0"}), plans_run(spark) as plans:
+        exported = run_export_silver_csv(spark, odd_dir)
+    (deduplication,) = (plan for plan in plans if "WindowGroupLimit" in plan)
+    assert SIEVE.search(deduplication)
+    support.assert_matches_sql(exported, odd_dir, "export_silver_csv")
