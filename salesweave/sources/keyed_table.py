@@ -47,6 +47,8 @@ class KeyedTable:
         files_per_bucket: Each merge adds a file to a bucket. With more than this many, the next
             merge compacts the table first.
         bytes_per_bucket: So it does when the buckets have outgrown this size.
+        rows_per_bucket: The first batch gets a bucket for so many rows, which one task sorts. A
+            later one that would bring over twice as many has the table compacted into more buckets.
         skip_above_bytes: A smaller table is scanned whole, which is cheaper than finding ranges.
     """
 
@@ -62,6 +64,7 @@ class KeyedTable:
         buckets: int | None = None,
         files_per_bucket: int = 64,
         bytes_per_bucket: int = 1024**3,
+        rows_per_bucket: int = 500_000,
         skip_above_bytes: int = 64 * 1024**2,
     ) -> None:
         self.spark = spark
@@ -71,6 +74,7 @@ class KeyedTable:
         self.highest_wins = highest_wins
         self.files_per_bucket = files_per_bucket
         self.bytes_per_bucket = bytes_per_bucket
+        self.rows_per_bucket = rows_per_bucket
         self.skip_above_bytes = skip_above_bytes
         self._layouts = Journal(spark, f"{folder}/layouts")
         self._noted = [*precedence, *recall]
@@ -102,10 +106,14 @@ class KeyedTable:
             return
         layout, count = self.create(rows), rows.count()
         files, size = folders.measure(self.spark, self._rows_folder(layout))
-        if max(files / self.files_per_bucket, size / self.bytes_per_bucket) > layout.buckets:
-            layout = self.compact()
-        elif not files and (buckets := self._first_buckets or _buckets_for(rows)) > layout.buckets:
-            layout = self._record(layout._replace(buckets=buckets))
+        needed = math.ceil(count / self.rows_per_bucket)
+        filled = max(files / self.files_per_bucket, size / self.bytes_per_bucket, needed / 2)
+        if not files:
+            buckets = self._first_buckets or max(needed, _buckets_for(rows))
+            if buckets > layout.buckets:
+                layout = self._record(layout._replace(buckets=buckets))
+        elif filled > layout.buckets:
+            layout = self.compact(needed)
         with staging_scope():
             self.winners(rows, batch, count).write.insertInto(self._table_name(layout))
         folders.write_note(self.spark, marker)
@@ -172,7 +180,7 @@ class KeyedTable:
         """A number that grows with each compaction."""
         return self._layout().generation
 
-    def compact(self) -> Layout:
+    def compact(self, least_buckets: int = 1) -> Layout:
         """Keep only the current rows, in one file per bucket, and leave them room to double.
 
         Two folders take turns, so readers and a restarted job see the old one until the new one is
@@ -180,7 +188,7 @@ class KeyedTable:
         """
         old = self._layout()
         size = folders.measure(self.spark, self._rows_folder(old)).size
-        buckets = max(old.buckets, math.ceil(2 * size / self.bytes_per_bucket))
+        buckets = max(old.buckets, least_buckets, math.ceil(2 * size / self.bytes_per_bucket))
         new = Layout(old.generation + 1, buckets, old.columns)
 
         current = self._best(self._stored(self.spark, old))

@@ -1,7 +1,8 @@
 """Silver, monthly revenue and the product leaderboard, kept current as the feeds stream in.
 
 The row that comes first by precedence wins, not the first to arrive. So each batch is merged into
-a stored table, and the totals take back what a replaced row had added.
+a stored table, and the totals take back what a replaced row had added. A merge looks at a batch's
+keys before its rows, so the batch is staged, lest it be cleaned anew each time.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,6 +20,7 @@ from salesweave.plans.silver.stored import merged_silver, read_silver
 from salesweave.schema import RANKED_PRODUCT, UNDATED_MONTH
 from salesweave.sources.lake import Lake
 from salesweave.sources.running_table import RunningTable
+from salesweave.sources.scratch import stage
 from salesweave.sources.tables import RawFeeds
 from salesweave.streaming.runner import start_batches, stream_feeds
 
@@ -33,7 +35,7 @@ def start_unified_sales(feeds: RawFeeds, lake: Lake, every: str | None = None) -
     merged_silver(lake)
 
     def merge(rows: DataFrame, batch: str) -> None:
-        merged_silver(lake).merge(rows, batch)
+        merged_silver(lake).merge(stage(rows), batch)
 
     return start_batches(candidates(conform_all(feeds)), lake, "live/unified_sales", merge, every)
 

@@ -97,3 +97,12 @@ def test_an_export_shuffles_by_id_only_the_orders_that_may_repeat(spark, odd_dir
     (deduplication,) = (plan for plan in plans if "WindowGroupLimit" in plan)
     assert SIEVE.search(deduplication)
     support.assert_matches_sql(exported, odd_dir, "export_silver_csv")
+
+
+def test_buckets_grow_in_number_with_the_rows_of_a_batch(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], ["at"], rows_per_bucket=100)
+    for at, count in enumerate((1000, 2500)):
+        table.merge(spark.range(count).withColumn("at", F.lit(at)), f"batch-{at}")
+        sizes = table.read().groupBy(F.spark_partition_id()).count().collect()
+        assert len(sizes) == count // 100 and max(size for _, size in sizes) < 150
+    assert dict(table.read().groupBy("at").count().collect()) == {0: 1000, 1: 1500}
