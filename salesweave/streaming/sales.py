@@ -74,7 +74,7 @@ def _start_gold(
 
     def apply(rows: DataFrame, batch: str) -> None:
         """Finish only the months that changed. The others keep their few rows of results."""
-        totals.apply(rows, batch)
+        totals.apply(stage(rows), batch)
         changed = F.col("month").isin(totals.totals.last_months())
         fresh = finish(totals.read().where(changed)).withColumn("batch", F.lit(batch))
         results.add(fresh, batch, lambda both: both.where(~changed | (F.col("batch") == batch)))

@@ -14,6 +14,7 @@ from salesweave.plans.silver.export import run_export_silver_csv
 from salesweave.plans.silver.stored import read_silver, write_silver_by_month
 from salesweave.plans.silver.unify import IN_PLACE_ROWS_SETTING
 from salesweave.sources.keyed_table import KeyedTable
+from salesweave.streaming.sales import run_stream_top_products
 from tests import support
 from tests.support import assert_same_rows, plans_run, rows_of
 
@@ -106,3 +107,16 @@ def test_buckets_grow_in_number_with_the_rows_of_a_batch(spark, tmp_path):
         sizes = table.read().groupBy(F.spark_partition_id()).count().collect()
         assert len(sizes) == count // 100 and max(size for _, size in sizes) < 150
     assert dict(table.read().groupBy("at").count().collect()) == {0: 1000, 1: 1500}
+
+
+def test_the_leaderboard_sorts_a_batch_only_within_buckets(spark, tmp_path):
+    data_dir = support.write_tables(
+        tmp_path,
+        company_a_sales=[support.a_row(1, "A-1")],
+        company_b_sales=[support.b_row(1, "B-1")],
+    )
+    with plans_run(spark) as plans:
+        leaders = run_stream_top_products(spark, data_dir)
+    (merge,) = (plan for plan in plans if "WindowGroupLimit [order_id" in plan)
+    assert not re.search(r"Exchange .*\n.*WindowGroupLimit|ExistingRDD", merge)
+    support.assert_matches_sql(leaders, data_dir, "stream_top_products")
