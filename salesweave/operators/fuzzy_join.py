@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesweave.operators.aggregates import union_all
-from salesweave.operators.joins import lookup_join
+from salesweave.operators.joins import lookup_join, selective_join
 from salesweave.sources.scratch import stage
 
 MAX_EDITS = 2
@@ -61,7 +61,7 @@ def close_pairs(
         crowded = stage(crowded)
         candidates.append(_meet(probes, lookup_join(known, crowded, ["signature"], "anti"), keys))
         known = lookup_join(known, crowded, ["signature"], "semi")
-        probes = stage(lookup_join(probes, crowded, ["signature"], "semi").distinct())
+        probes = stage(selective_join(probes, crowded, ["signature"], "semi").distinct())
 
     distance = F.levenshtein("text", "match", MAX_EDITS)
     measured = union_all(candidates).select(*columns, distance.alias("distance"))
@@ -69,7 +69,7 @@ def close_pairs(
 
 
 def _meet(probes: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return lookup_join(probes.drop("rest"), known.drop("rest"), ["signature", *keys], "inner")
+    return selective_join(probes.drop("rest"), known.drop("rest"), ["signature", *keys])
 
 
 def _sign(texts: DataFrame, cuts: Sequence[tuple[int, int, int, int]]) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesweave.operators import sieve
+from salesweave.operators.fuzzy_join import close_pairs
 from salesweave.operators.ranking import keep_first
 from salesweave.plans.incremental.compaction import compact_silver
 from salesweave.plans.quality import profile
@@ -14,6 +15,7 @@ from salesweave.plans.silver.export import run_export_silver_csv
 from salesweave.plans.silver.stored import read_silver, write_silver_by_month
 from salesweave.plans.silver.unify import IN_PLACE_ROWS_SETTING
 from salesweave.sources.keyed_table import KeyedTable
+from salesweave.sources.tables import short_table
 from salesweave.streaming.sales import run_stream_top_products
 from tests import support
 from tests.support import assert_same_rows, plans_run, rows_of
@@ -120,3 +122,11 @@ def test_the_leaderboard_sorts_a_batch_only_within_buckets(spark, tmp_path):
     (merge,) = (plan for plan in plans if "WindowGroupLimit [order_id" in plan)
     assert not re.search(r"Exchange .*\n.*WindowGroupLimit|ExistingRDD", merge)
     support.assert_matches_sql(leaders, data_dir, "stream_top_products")
+
+
+def test_signatures_that_match_nothing_are_sieved_out(spark, as_if_large):
+    probes = short_table(spark, [(1, "gren tea"), (1, "mustard oil")], "shop int, text string")
+    known = short_table(spark, [(1, "green tea"), (2, "gren tea")], "shop int, match string")
+    pairs = close_pairs(probes, known, ["shop"])
+    assert SIEVE.search(pairs._jdf.queryExecution().executedPlan().toString())
+    assert rows_of(pairs) == [(1, "gren tea", "green tea", 1)]
