@@ -2,6 +2,7 @@
 
 import json
 import tracemalloc
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -49,3 +50,11 @@ def test_streamed_files_keep_their_records_when_decoded_in_parts(spark, deliveri
 def test_stored_files_keep_their_records_when_decoded_in_parts(spark, deliveries):
     records = run_ingest_json_pulls(spark, deliveries).select("file_id", "transactionid")
     assert sorted(rows_of(records)) == [(n, f"B-{n}") for n in range(60) if n % 3]
+
+
+def test_one_decoder_serves_a_whole_batch():
+    contents = pa.array(['[{"id": 1.50}]'] * 20 + ["\ufeff[]"])
+    with patch.object(json, "JSONDecoder", wraps=json.JSONDecoder) as made:
+        *sound, marked = json_files._parse_batch(contents, ["id"]).to_pylist()
+    assert made.call_count == 1
+    assert [file["records"] for file in sound] == [[["1.50"]]] * 20 and "BOM" in marked["rejection"]
