@@ -9,6 +9,7 @@ from salesweave.operators.aggregates import summarize, union_all
 from salesweave.operators.joins import lookup_join
 from salesweave.schema import FEED_FIELDS
 from salesweave.sources.feed_files import parse_files
+from salesweave.sources.json_files import small_file_batches
 from salesweave.sources.scratch import stage
 from salesweave.sources.tables import read_files
 
@@ -20,7 +21,9 @@ def audit_files(deliveries: dict[Feed, DataFrame]) -> DataFrame:
 
     Contents are compared by their SHA-256 digest, so no file's text is ever shuffled.
     """
-    files = stage(union_all([_describe(files, feed) for feed, files in deliveries.items()]))
+    described = union_all([_describe(files, feed) for feed, files in deliveries.items()])
+    with small_file_batches(described.sparkSession):
+        files = stage(described)
     repeated = summarize(
         files, _SAME_CONTENT, F.min("file_id").alias("original"), F.count("*").alias("copies")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salesweave.feeds import COMPANY_A, COMPANY_B, MERGED_FEEDS, Feed
 from salesweave.operators.concurrency import side_by_side
 from salesweave.sources.feed_files import explode_records, read_delivery_folder
+from salesweave.sources.json_files import small_file_batches
 from salesweave.sources.lake import Lake
 from salesweave.sources.tables import RawFeeds, read_files
 
@@ -30,7 +31,8 @@ def outcome() -> Column:
 def ingest_files(files: DataFrame, feed: Feed, lake: Lake, layer: str = "bronze") -> Ingested:
     """Parse delivered files, each of them once, into the feed's table in ``layer``."""
     parsed = explode_records(files, feed).select("*", outcome())
-    stored = lake.write(f"{layer}/{feed.name}", parsed, partition_by=[OUTCOME])
+    with small_file_batches(lake.spark):
+        stored = lake.write(f"{layer}/{feed.name}", parsed, partition_by=[OUTCOME])
     accepted = F.col(OUTCOME) == "accepted"
     return Ingested(
         stored.where(accepted).select("file_id", "record_no", *feed.raw_columns),

@@ -7,6 +7,7 @@ from unittest.mock import patch
 import pyarrow as pa
 import pytest
 
+from salesweave.plans.bronze.audit import run_raw_file_audit
 from salesweave.plans.bronze.ingest import run_ingest_json_pulls
 from salesweave.sources import json_files
 from salesweave.streaming.file_ingest import run_stream_file_ingest
@@ -58,3 +59,26 @@ def test_one_decoder_serves_a_whole_batch():
         *sound, marked = json_files._parse_batch(contents, ["id"]).to_pylist()
     assert made.call_count == 1
     assert [file["records"] for file in sound] == [[["1.50"]]] * 20 and "BOM" in marked["rejection"]
+
+
+@pytest.fixture
+def bulky_deliveries(tmp_path, monkeypatch) -> str:
+    """240 pulls of 200 KB, and a decoder that fails when it is handed over 1.5 MB at once."""
+    parse_batch = json_files._parse_batch
+
+    def parse_small_batch(contents, fields):
+        if contents.nbytes > 1_500_000:
+            raise MemoryError(f"a batch of {contents.nbytes} bytes")
+        return parse_batch(contents, fields)
+
+    monkeypatch.setattr(json_files, "_parse_batch", parse_small_batch)
+    text = json.dumps([{"transactionId": "B-1", "qtySold": 1}]).ljust(200_000)
+    files = [(n, "pull.json", LANDED, text) for n in range(240)]
+    empty = [(0, "empty.csv", LANDED, None)]
+    return write_tables(tmp_path, company_a_files=empty, company_b_files=files)
+
+
+def test_stored_files_reach_python_in_small_batches(spark, bulky_deliveries):
+    assert run_ingest_json_pulls(spark, bulky_deliveries).count() == 240
+    assert run_raw_file_audit(spark, bulky_deliveries).where("records = 1").count() == 240
+    assert not spark.sparkContext.getLocalProperty("spark.sql.execution.arrow.maxBytesPerBatch")
