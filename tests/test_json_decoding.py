@@ -82,3 +82,7 @@ def test_stored_files_reach_python_in_small_batches(spark, bulky_deliveries):
     assert run_ingest_json_pulls(spark, bulky_deliveries).count() == 240
     assert run_raw_file_audit(spark, bulky_deliveries).where("records = 1").count() == 240
     assert not spark.sparkContext.getLocalProperty("spark.sql.execution.arrow.maxBytesPerBatch")
+
+
+def test_streamed_files_reach_python_in_small_batches(spark, bulky_deliveries):
+    assert run_stream_file_ingest(spark, bulky_deliveries).count() == 240
