@@ -48,25 +48,16 @@ def group_rows(key: np.ndarray, *tie_breakers: np.ndarray) -> tuple[np.ndarray,
 
     ``tie_breakers`` should seldom part rows with one ``key``, for only those are sorted again.
     """
-    order, ordered = _sorted(key)
-    is_new, groups = changes(ordered), np.empty(len(key), np.int64)
-    groups[order] = np.cumsum(is_new.astype(np.int64)) - 1
-    repeats = np.flatnonzero(~is_new)
-    firsts, later, earlier = order[is_new], order[repeats], order[repeats - 1]
-    np.minimum.at(firsts, groups[later], later)
+    order, is_new = _in_order(key, *tie_breakers)
+    groups = np.empty(len(key), np.int64)
+    groups[order] = _run_numbers(is_new)
+    return order.compress(is_new), groups
 
-    is_mixed = np.zeros(len(firsts), bool)
-    for column in tie_breakers:
-        is_mixed[groups[later[column[later] != column[earlier]]]] = True
-    if not is_mixed.any():
-        return firsts, groups
-    rows = np.flatnonzero(is_mixed[groups])
-    heads, parts = group_rows(sort_key(column[rows] for column in (groups, *tie_breakers)))
-    sizes = np.bincount(groups[rows[heads]], minlength=len(firsts)).clip(min=1)
-    places = np.flatnonzero(np.repeat(is_mixed, sizes))
-    firsts, groups = np.repeat(firsts, sizes), offsets_of(sizes)[groups]
-    firsts[places], groups[rows] = rows[heads], places[parts]
-    return firsts, groups
+
+def first_rows(key: np.ndarray, *tie_breakers: np.ndarray) -> np.ndarray:
+    """The first rows of ``group_rows`` alone."""
+    order, is_new = _in_order(key, *tie_breakers)
+    return order.compress(is_new)
 
 
 def sort_key(columns: Iterable[np.ndarray], in_runs: bool = False) -> np.ndarray:
@@ -76,15 +67,20 @@ def sort_key(columns: Iterable[np.ndarray], in_runs: bool = False) -> np.ndarray
     """
 
     def ranks(values: np.ndarray) -> np.ndarray:
-        order, ordered = _sorted(values, in_runs)
-        ranked = np.empty(len(values), np.uint64)
-        ranked[order] = np.cumsum(changes(ordered).astype(np.uint64))
-        return ranked
+        if in_runs:
+            order = values.argsort(stable=True)
+            is_new = changes(values[order])
+        else:
+            order, is_new = _in_order(values)
+        ranked = np.empty(len(values), np.int64)
+        ranked[order] = _run_numbers(is_new)
+        return ranked.view(np.uint64)
 
     key, width = None, 0
     for column in columns:
-        shifted = column - column.min() if len(column) else column
-        values, more = shifted.astype(np.uint64), _bits(shifted)
+        values = column.astype(np.uint64)
+        values -= values.min() if len(values) else 0
+        more = _bits(values)
         if key is not None:
             if width + more > 64:
                 key, width = ranks(key), len(key).bit_length()
@@ -139,15 +135,42 @@ def as_matrix(lists: pa.ChunkedArray) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
 
 
-def _sorted(key: np.ndarray, in_runs: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the rows by ``key``, and the key in that order."""
-    index_bits = len(key).bit_length()
-    if in_runs or _bits(key) + index_bits > 63:
-        order = key.argsort(stable=in_runs)
-        return order, key[order]
-    # Sorting values is several times as fast as sorting their indexes.
-    tagged = np.sort(key.astype(np.int64) << index_bits | np.arange(len(key)))
-    return tagged & ((1 << index_bits) - 1), tagged >> index_bits
+def _in_order(key: np.ndarray, *tie_breakers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of the rows, and whether each row in it differs from the one before."""
+    # Sorting values is several times as fast as sorting their indexes. So the index goes into the
+    # value, and the key's lowest bits, if they have to make room for it, break ties instead.
+    tagged, index_bits = key.astype(np.uint64), len(key).bit_length()
+    if key.dtype.kind == "i":
+        tagged -= key.min(initial=0).astype(np.uint64)
+    if (surplus := _bits(tagged) + index_bits - 64) > 0:
+        tie_breakers = (tagged & ((1 << surplus) - 1), *tie_breakers)
+        tagged >>= surplus
+    tagged <<= index_bits
+    tagged |= np.arange(len(key), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & ((1 << index_bits) - 1)).view(np.int64)
+    tagged >>= index_bits
+    is_new = changes(tagged)
+    if not tie_breakers:
+        return order, is_new
+
+    repeats = np.flatnonzero(~is_new)
+    later, earlier, differs = order[repeats], order[repeats - 1], np.zeros(len(repeats), bool)
+    for column in tie_breakers:
+        differs |= column[later] != column[earlier]
+    if len(mixed := distinct(tagged[repeats[differs]])):
+        starts = np.searchsorted(tagged, mixed)
+        runs, places = expand(starts, np.searchsorted(tagged, mixed, "right") - starts)
+        rows = order[places]
+        finer, is_new[places] = _in_order(sort_key([runs, *(each[rows] for each in tie_breakers)]))
+        order[places] = rows[finer]
+    return order, is_new
+
+
+def _run_numbers(is_new: np.ndarray) -> np.ndarray:
+    numbers = is_new.astype(np.int64)
+    numbers[:1] = 0
+    return np.cumsum(numbers, out=numbers)
 
 
 def _bits(values: np.ndarray) -> int:

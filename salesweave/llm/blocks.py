@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesweave.llm.arrays import as_binary, group_rows, offsets_of
+from salesweave.llm.arrays import as_binary, first_rows, group_rows, offsets_of
 from salesweave.llm.corpus import WIDE_ROWS, freeing_shuffle_files, in_chunks, in_corpus_order
 from salesweave.llm.words import Texts, utf8_texts
 from salesweave.sources import folders
@@ -156,15 +156,19 @@ class Blocks(NamedTuple):
         fingerprints: Callable[[Block], list[np.ndarray]],
         expected: int,
         change: Callable[[Block, Standing], Block],
+        prepare: Callable[[Block], Block] = lambda block: block,
     ) -> "Blocks":
         """Revise each block by the standing of its fingerprints among about ``expected`` in all.
 
         Two columns of 64 bits are taken as proof. A single column is only a sieve: 32 of its bits
-        travel, so a few of its fingerprints pass for repeated that are not.
+        travel, so a few of its fingerprints pass for repeated that are not. ``prepare`` does the
+        work on a block that both ``fingerprints`` and ``change`` need.
         """
         buckets = expected // self.sizes.bucket_records + 1
-        answers = self.ask([partial(_ask_standing, fingerprints, buckets)], _answer_standing)
-        return self.revise(answers, partial(_learn_standing, fingerprints, change))
+        send = partial(_ask_standing, fingerprints, buckets)
+        learn = partial(_learn_standing, fingerprints, change)
+        answers = self.ask([lambda block: send(prepare(block))], _answer_standing)
+        return self.revise(answers, lambda block, told: learn(prepare(block), told))
 
     def edit(
         self, findings: "Blocks", apply: Callable[[Block], pa.RecordBatch], schema: str
@@ -285,7 +289,7 @@ def _fingerprint_type(columns: int) -> np.dtype:
 
 def _ask_standing(fingerprints: Callable, buckets: int, block: Block) -> pa.RecordBatch:
     columns = fingerprints(block)
-    firsts, _ = group_rows(*columns)
+    firsts = first_rows(*columns)
     records = np.rec.fromarrays([each[firsts] for each in columns], _fingerprint_type(len(columns)))
     addresses = ((columns[0][firsts] >> 32) * buckets >> 32).view(np.int64)
     cuts = np.searchsorted(addresses, np.arange(buckets + 1))

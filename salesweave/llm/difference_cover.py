@@ -10,17 +10,19 @@ This is DC3 (Kärkkäinen and Sanders, 2003), with every sort a sample sort acro
 
 Suffixes are ordered by a prefix of fixed ``depth``, which ends the recursion after a few levels
 however long the repeats are. Ranks cover a little less than the depth and the last symbols travel
-with them, so ties are exact and nothing is hashed.
+with them, so ties are exact and nothing is hashed. A prefix that runs past the end of its piece is
+part of no prefix that stays within one, so no level sorts it.
 """
 
 from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import combinations, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from salesweave.llm.arrays import group_rows, offsets_of, sort_key
+from salesweave.llm.arrays import changes, expand, first_rows, group_rows, offsets_of, sort_key
 from salesweave.llm.blocks import (
     Answers,
     Block,
@@ -30,13 +32,25 @@ from salesweave.llm.blocks import (
     as_packets,
     open_packets,
 )
-from salesweave.llm.words import window_starts
 
-# Gives a block's string at one level of the recursion.
-Symbols = Callable[[Block], np.ndarray]
-# Gives a block's records to sort, as columns: one table, or one for each position modulo 3.
 Columns = dict[str, np.ndarray]
-Tables = Callable[[Block], list[Columns]]
+
+
+class Table(NamedTuple):
+    """Records as columns, and whether the text that each stands for lies within one piece."""
+
+    columns: Columns
+    fits: np.ndarray
+
+    def take(self, rows: np.ndarray) -> Columns:
+        """The columns of some records."""
+        return {name: column[rows] for name, column in self.columns.items()}
+
+
+# Gives a block's string at one level of the recursion, or a number for each of its symbols.
+Symbols = Callable[[Block], np.ndarray]
+# Gives a block's records to sort: one table, or one for each position modulo 3.
+Tables = Callable[[Block], list[Table]]
 
 SHALLOWEST = 5
 _SAMPLES_PER_BUCKET = 24
@@ -59,15 +73,17 @@ def find_later_suffixes(
     The table of ``blocks`` is freed on the way.
     """
     # Three bytes are their own name, so the first level needs no sort to name its triples.
-    ranked = _rank_suffixes(blocks, _byte_triples, _sampled_depth(depth), height=0, free=0)
+    room = partial(_sampled_room, partial(_room, depth))
+    ranked = _rank_suffixes(blocks, _byte_triples, room, _sampled_depth(depth), height=0, free=0)
     tables = partial(_whole_suffixes, depth)
 
     def learn(block: Block, told: Answers) -> Block:
         later, answered = [], 0
         for residue, table in enumerate(tables(block)):
-            firsts, _ = _sort(table, residue)
+            columns = table.take(np.flatnonzero(table.fits))
+            firsts = first_rows(*_keys(columns, residue))
             earliest = firsts[told.data[answered : answered + len(firsts)].view(bool)]
-            later.append(np.delete(table["place"], earliest))
+            later.append(np.delete(columns["place"], earliest))
             answered += len(firsts)
         return change(block, np.sort(np.concatenate(later)).astype(np.int64))
 
@@ -81,18 +97,47 @@ def _sampled_depth(depth: int) -> int:
     return (depth - 2) // 3
 
 
-def _rank_suffixes(blocks: Blocks, string: Symbols, depth: int, height: int, free: int) -> Blocks:
+def _room(depth: int, block: Block) -> np.ndarray:
+    """The bytes from each place to the end of its piece, up to ``depth``; 0 in a shorter piece."""
+    ends, sizes = block.pieces.bounds[1:], np.diff(block.pieces.bounds)
+    left = np.arange(depth, 0, -1).astype(np.min_scalar_type(depth))
+    room = np.repeat((sizes >= depth) * left[0], sizes)
+    room[ends[sizes >= depth, None] - left] = left
+    return room
+
+
+def _sampled_room(room: Symbols, block: Block) -> np.ndarray:
+    """The ``room`` at the sampled positions, counted in triples."""
+    symbols = room(block)[:-2]
+    return np.concatenate([symbols[1::3], symbols[2::3]]) // 3
+
+
+def _rank_suffixes(
+    blocks: Blocks, string: Symbols, room: Symbols, depth: int, height: int, free: int
+) -> Blocks:
     """Rank the suffixes of ``string``, and leave the ranks at place ``height`` of each stack.
 
     The places from ``free`` up are not needed by ``string``, and hold the deeper levels meanwhile.
     """
+    sampled_room = partial(_sampled_room, room)
+
+    def prefixes(block: Block) -> list[Table]:
+        columns = _prefixes(string(block), depth)
+        return [Table(columns, room(block)[: len(columns["symbol0"])] >= depth)]
+
+    def triples(block: Block) -> list[Table]:
+        return [Table(_sampled_triples(string(block)), sampled_room(block) > 0)]
+
+    def suffixes(block: Block) -> list[Table]:
+        return _suffixes(string(block), room(block), block.stack[free], depth)
+
     if depth < SHALLOWEST:
-        return _name(blocks, lambda block: [_prefixes(string(block), depth)], height)
-    named = _name(blocks, lambda block: [_sampled_triples(string(block))], free)
+        return _name(blocks, prefixes, height)
+    named = _name(blocks, triples, free)
     ranked = _rank_suffixes(
-        named, lambda block: block.stack[free], _sampled_depth(depth), free, free + 1
+        named, lambda block: block.stack[free], sampled_room, _sampled_depth(depth), free, free + 1
     )
-    return _name(ranked, lambda block: _suffixes(string(block), block.stack[free], depth), height)
+    return _name(ranked, suffixes, height)
 
 
 def _prefixes(string: np.ndarray, depth: int) -> Columns:
@@ -106,11 +151,16 @@ def _sampled_triples(string: np.ndarray) -> Columns:
 
 
 def _byte_triples(block: Block) -> np.ndarray:
-    first, second, third = _sampled_triples(block.pieces.data.astype(np.uint32)).values()
-    return first << 16 | second << 8 | third
+    fours = _four_bytes(block.pieces.data)[:-2]
+    return np.concatenate([fours[1::3], fours[2::3]], dtype=np.uint32) >> 8
+
+
+def _four_bytes(data: np.ndarray) -> np.ndarray:
+    """The four bytes from each place as one number, with zeros after the end."""
+    return np.ndarray(len(data), ">u4", np.concatenate([data, np.zeros(4, np.uint8)]), strides=(1,))
 
 
-def _suffixes(string: np.ndarray, ranks: np.ndarray, depth: int) -> list[Columns]:
+def _suffixes(string: np.ndarray, room: np.ndarray, ranks: np.ndarray, depth: int) -> list[Table]:
     """For each residue, what it takes to compare its suffixes of at least ``depth`` symbols.
 
     That is the ``first`` and ``second`` symbol, the ranks of the ``near`` and the ``far`` sampled
@@ -126,20 +176,22 @@ def _suffixes(string: np.ndarray, ranks: np.ndarray, depth: int) -> list[Columns
         for name, step in zip(("near", "far"), sampled_steps):
             triple, sampled = divmod(residue + step, 3)
             table[name] = ranks[rank_starts[sampled] + triple :][:count]
-        tables.append(table)
+        tables.append(Table(table, room[residue::3][:count] >= depth))
     return tables
 
 
-def _whole_suffixes(depth: int, block: Block) -> list[Columns]:
-    """The suffixes of a block's bytes whose prefix lies within one piece, with their ``place``."""
-    data, bounds = block.pieces
-    fits, places = np.zeros(len(data), bool), np.arange(len(data), dtype=np.uint32)
-    fits[window_starts(bounds, depth)] = True
-    tables = []
-    for residue, table in enumerate(_suffixes(data, block.stack[0], depth)):
-        own = slice(residue, residue + 3 * len(table["first"]), 3)
-        columns, rows = {**table, "place": places[own]}, fits[own].copy()
-        tables.append({name: column[rows] for name, column in columns.items()})
+def _whole_suffixes(depth: int, block: Block) -> list[Table]:
+    """The suffixes of a block's bytes with their ``place``, and the last bytes as one number."""
+    data, tables = block.pieces.data, []
+    endings = _four_bytes(data)[depth - 4 :]
+    for residue, table in enumerate(_suffixes(data, _room(depth, block), block.stack[0], depth)):
+        columns = {name: table.columns[name] for name in ("near", "far", "first", "second")}
+        stop = residue + 3 * len(table.fits)
+        added = {
+            "symbols": endings[residue:stop:3].astype(np.uint32),
+            "place": np.arange(residue, stop, 3, dtype=np.uint32),
+        }
+        tables.append(Table(added | columns, table.fits))
     return tables
 
 
@@ -149,11 +201,11 @@ def _fields(names: Sequence[str], residue: int, other: int) -> list[str]:
     return [*leading, *(name for name in names if name.startswith("symbol"))]
 
 
-def _sort(table: Columns, residue: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order and group one residue's records. Where there is a rank, it settles nearly all."""
+def _keys(table: Columns, residue: int) -> list[np.ndarray]:
+    """What orders one residue's records. Where there is a rank, the first settles nearly all."""
     columns = [table[name] for name in _fields(list(table), residue, residue)]
     leading = len(_COMPARED[residue][residue]) if "near" in table else len(columns)
-    return group_rows(sort_key(columns[:leading]), *columns[leading:])
+    return [sort_key(columns[:leading]), *columns[leading:]]
 
 
 def _records(table: Columns, rows: np.ndarray) -> np.ndarray:
@@ -171,11 +223,13 @@ def _name(blocks: Blocks, tables: Tables, height: int) -> Blocks:
     def learn(block: Block, told: Answers) -> Block:
         climbed, lengths = offsets_of(told.data.view(np.uint32)), told.sizes // 4
         bases = before[told.buckets].astype(np.int64) - climbed[offsets_of(lengths)[:-1]]
-        ranks = climbed[1:] + np.repeat(bases, lengths)
-        sorted_tables = [_sort(table, residue) for residue, table in enumerate(tables(block))]
-        names = np.empty(sum(len(groups) for _, groups in sorted_tables), before.dtype)
-        for residue, (firsts, groups) in enumerate(sorted_tables):
-            names[residue :: len(sorted_tables)], ranks = ranks[groups], ranks[len(firsts) :]
+        ranks = (climbed[1:] + np.repeat(bases, lengths)).astype(before.dtype)
+        all_tables = tables(block)
+        names = np.zeros(sum(len(table.fits) for table in all_tables), before.dtype)
+        for residue, table in enumerate(all_tables):
+            rows = np.flatnonzero(table.fits)
+            firsts, groups = group_rows(*_keys(table.take(rows), residue))
+            names[residue :: len(all_tables)][rows], ranks = ranks[groups], ranks[len(firsts) :]
         return block._replace(stack=(*block.stack[:height], names))
 
     named = blocks.revise(answers, learn)
@@ -193,9 +247,10 @@ def _sample_sort(blocks: Blocks, tables: Tables, answer: Callable[..., pa.Table]
 
     def draw(block: Block) -> pa.RecordBatch:
         all_tables, chance = tables(block), np.random.default_rng(block.number)
-        count = len(next(iter(all_tables[0].values())))
+        columns, fits = all_tables[0]
+        count = np.count_nonzero(fits)
         rows = chance.integers(max(count, 1), size=chance.binomial(count, rate * len(all_tables)))
-        drawn = _records(all_tables[0], rows)
+        drawn = _records(columns, np.flatnonzero(fits)[rows])
         return pa.record_batch({"fields": [drawn.dtype.descr], "records": [drawn.tobytes()]})
 
     drawn = blocks.scan(draw, "fields array<array<string>>, records binary").toArrow()
@@ -218,13 +273,13 @@ def _send(
     """A block's packets for the buckets from ``first`` up to ``stop``."""
     packets = []
     for residue, table in enumerate(tables(block)):
-        own, theirs = _fields(list(table), residue, 0), _fields(list(table), 0, residue)
-        leading = table[own[0]]
+        fields = list(table.columns)
+        own, theirs = _fields(fields, residue, 0), _fields(fields, 0, residue)
+        leading = np.ascontiguousarray(table.columns[own[0]])
         limits = [0, *splitters[own[0]].tolist(), np.iinfo(leading.dtype).max]
-        in_wave = (leading >= limits[first]) & (leading <= limits[stop])
-        if len(rows := np.flatnonzero(in_wave)) < len(leading):
-            table = {name: column[rows] for name, column in table.items()}
-        records = _records(table, _sort(table, residue)[0])
+        in_wave = table.fits & (leading >= limits[first]) & (leading <= limits[stop])
+        columns = table.take(np.flatnonzero(in_wave))
+        records = _records(columns, first_rows(*_keys(columns, residue)))
         cuts = np.searchsorted(
             np.rec.fromarrays([records[name] for name in own]),
             np.rec.fromarrays([splitters[name] for name in theirs]),
@@ -237,25 +292,25 @@ def _send(
 def _merge(records: np.ndarray, kinds: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Name records by merging the residues and comparing each suffix with the one before it."""
     fields = records.dtype.names
+    if not kinds.any():
+        return group_rows(*_keys({name: records[name] for name in fields}, 0))[1]
     bounds = offsets_of(counts)[np.searchsorted(kinds, np.arange(kinds[-1] + 2))]
     lists, members = [], []
     for residue, (start, stop) in enumerate(pairwise(bounds)):
         own = records[start:stop]
-        firsts, groups = _sort({name: own[name] for name in fields}, residue)
+        firsts, groups = group_rows(*_keys({name: own[name] for name in fields}, residue))
         lists.append(own.take(firsts))
         members.append(groups)
 
     places = [np.arange(len(each)) for each in lists]
     ties_with_previous = [np.zeros(len(each), bool) for each in lists]
     for a, b in combinations(range(len(lists)), 2):
-        pairs = zip(_fields(fields, a, b), _fields(fields, b, a))
-        both = (np.concatenate([lists[a][left], lists[b][right]]) for left, right in pairs)
-        key = sort_key(both, in_runs=True)
-        left_keys, right_keys = np.split(key, [len(lists[a])])
-        places[a] += np.searchsorted(right_keys, left_keys, "left")
-        ahead = np.searchsorted(left_keys, right_keys, "right")
+        left = [lists[a][name] for name in _fields(fields, a, b)]
+        right = [lists[b][name] for name in _fields(fields, b, a)]
+        ahead, is_tie = _count_ahead(left, right, len(_COMPARED[a][b]))
+        places[a] += np.bincount(ahead, minlength=len(lists[a]) + 1).cumsum()[:-1]
         places[b] += ahead
-        ties_with_previous[b] |= (ahead > 0) & (key[ahead - 1] == right_keys)
+        ties_with_previous[b] |= is_tie
 
     is_new = np.empty(sum(map(len, lists)), bool)
     is_new[np.concatenate(places)] = ~np.concatenate(ties_with_previous)
@@ -263,6 +318,34 @@ def _merge(records: np.ndarray, kinds: np.ndarray, counts: np.ndarray) -> np.nda
     return np.concatenate([names[place][groups] for place, groups in zip(places, members)])
 
 
+def _count_ahead(
+    left: list[np.ndarray], right: list[np.ndarray], leading: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """How many ``left`` rows are no greater than each ``right`` one, and whether one equals it.
+
+    Both are the columns of different rows in ascending order. Only the rows that the ``leading``
+    columns leave in doubt are merged by all of them.
+    """
+    key = sort_key(map(np.concatenate, zip(left[:leading], right[:leading])), in_runs=True)
+    left_key, right_key = np.split(key, [len(left[0])])
+    ahead = np.searchsorted(left_key, right_key, "right")
+    is_tie = (ahead > 0) & (key[ahead - 1] == right_key)
+
+    tied = np.flatnonzero(is_tie)
+    partners, differs = ahead[tied] - 1, np.zeros(len(tied), bool)
+    for ours, theirs in zip(left[leading:], right[leading:]):
+        differs |= ours[partners] != theirs[tied]
+    if len(unsure := tied[differs]):
+        starts = np.searchsorted(left_key, right_key[unsure])
+        is_first = changes(starts)
+        _, rivals = expand(starts[is_first], (ahead[unsure] - starts)[is_first])
+        among_rivals, is_tie[unsure] = _count_ahead(
+            [column[rivals] for column in left], [column[unsure] for column in right], len(left)
+        )
+        ahead[unsure] = starts + among_rivals - np.searchsorted(rivals, starts)
+    return ahead, is_tie
+
+
 def _answer_names(dtype: np.dtype, packets: pa.Table) -> pa.Table:
     """Tell each record its name. Those of a packet ascend, so they go as steps, which are small."""
     packets = packets.sort_by("kind")

@@ -51,9 +51,10 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, sizes: Sizes = Siz
     size, reach = corpus.text_bytes(), length // 3
     originals = corpus.census(_digests, size // length, partial(_set_copies_aside, length))
     candidates = originals.census(
-        lambda block: [_minimizers(block.pieces.data, reach)[0]],
+        lambda block: [block.stack[0]],
         2 * size // reach,
         partial(_keep_possible_repeats, length, reach),
+        prepare=lambda block: block._replace(stack=_minimizers(block.pieces.data, reach)),
     )
     originals.table.release()
     findings = find_later_suffixes(candidates, length, partial(_mark, length))
@@ -94,7 +95,7 @@ def _minimizers(data: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
 def _keep_possible_repeats(length: int, reach: int, block: Block, standing: Standing) -> Block:
     """Keep the stretches in which every window's minimizer occurs twice, as it must in a repeat."""
     data, bounds = block.pieces
-    _, windows = _minimizers(data, reach)
+    _, windows = block.stack
     # One string is in at most ``reach`` windows, so a longer run holds its minimizer twice.
     possible, width = np.zeros(len(data), bool), 2 * reach - 1
     possible[: windows.sum()] = np.repeat(standing.is_repeated | (windows > reach), windows)
