@@ -20,6 +20,8 @@ from salesweave.sources.warehouse import catalog_name, location_clause
 
 # Every stored row is tested against these, in code that has to stay short enough to be compiled.
 _KEY_RANGES = 16
+# Ranges and a sieve take several shuffles of a batch's keys, which only a far larger table repays.
+_STORED_BYTES_WORTH_A_KEY = 4096
 
 
 class Layout(NamedTuple):
@@ -122,12 +124,23 @@ class KeyedTable:
         """What merging ``rows``, which number ``count``, would append. The table is not changed."""
         layout = self._layout()
         keyed = self._without_null_keys(rows)
-        stored = self._stored_near(keyed, layout)
+        files, size = folders.measure(self.spark, self._rows_folder(layout))
+        # Stored rows that are looked up in a bucket's share of the batch need no sieve and no sort.
+        is_large_share = self.skip_above_bytes < size <= (count or 0) * _STORED_BYTES_WORTH_A_KEY
+        if is_looked_up := is_large_share and self._fits_in_memory(count, layout):
+            stored = self._stored(rows.sparkSession, layout)
+        else:
+            stored = self._stored_near(keyed, layout)
         # Rows go straight to their bucket. Only hot keys are worth a sort and a shuffle before.
         usual, hot = split_off_hot_keys(keyed, self._identity, count)
         thinned = usual if hot is None else usual.unionByName(self._best(hot))
         offered = self._best(thinned.repartition(layout.buckets, *self._identity))
-        noted = F.struct(*stored.schema["replaced"].dataType.fieldNames())
+        note_type = stored.schema["replaced"].dataType
+        if not files:
+            history = dict.fromkeys(("inserted_batch", "updated_batch"), F.lit(batch))
+            inserted = offered.withColumns({**history, "replaced": F.lit(None).cast(note_type)})
+            return inserted.select(*stored.columns)
+        noted = F.struct(*note_type.fieldNames())
         held = stored.select(*self._identity, "inserted_batch", noted.alias("replaced"))
 
         # A key's current row is picked after the join, so only for the keys in the batch.
@@ -140,7 +153,8 @@ class KeyedTable:
             "updated_batch": F.lit(batch),
         }
         return (
-            offered.join(held.hint("merge"), self._identity, "left")
+            offered.hint("shuffle_hash" if is_looked_up else "merge")
+            .join(held, self._identity, "left")
             .withColumns({"_current": current, **batches})
             .where(wins)
             .select(*stored.columns)
@@ -148,8 +162,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows, with the batches that first stored the key and that brought the row."""
-        stored = self._stored(self.spark, self._layout())
-        return self._with_null_keys(self._best(stored).drop("replaced"))
+        return self._with_null_keys(self._current(self._layout()).drop("replaced"))
 
     def changes(self, batch: str) -> DataFrame:
         """The rows that ``batch`` stored. ``replaced`` notes the row before, if there was one.
@@ -197,6 +210,27 @@ class KeyedTable:
         current.write.insertInto(self._register(self.spark, new), overwrite=True)
         return self._record(new)
 
+    def _current(self, layout: Layout) -> DataFrame:
+        """The best stored row of each key.
+
+        Every other row is noted by the one that replaced it. So a large table is not sorted: each
+        bucket's rows are looked up in its notes, unless those are too many to hold.
+        """
+        stored = self._stored(self.spark, layout)
+        notes = stored.where(F.col("replaced").isNotNull()).select(
+            *self._identity, F.col("replaced").alias("_noted")
+        )
+        size = folders.measure(self.spark, self._rows_folder(layout)).size
+        if size <= self.skip_above_bytes or not self._fits_in_memory(notes.count(), layout):
+            return self._best(stored)
+        renamed = {name: f"_noted_{name}" for name in self._identity}
+        same_key = [F.col(name) == F.col(other) for name, other in renamed.items()]
+        lookup = notes.withColumnsRenamed(renamed).hint("shuffle_hash")
+        return stored.join(lookup, [*same_key, ~self._beats(F.col("_noted"))], "anti")
+
+    def _fits_in_memory(self, count: int, layout: Layout) -> bool:
+        return count <= self.rows_per_bucket * layout.buckets
+
     def _stored_near(self, rows: DataFrame, layout: Layout) -> DataFrame:
         """The stored rows that may have a key of ``rows``.
 

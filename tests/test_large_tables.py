@@ -130,3 +130,31 @@ def test_signatures_that_match_nothing_are_sieved_out(spark, as_if_large):
     pairs = close_pairs(probes, known, ["shop"])
     assert SIEVE.search(pairs._jdf.queryExecution().executedPlan().toString())
     assert rows_of(pairs) == [(1, "gren tea", "green tea", 1)]
+
+
+def test_a_large_table_is_merged_into_and_read_without_sorting_it(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], ["file", "at"], skip_above_bytes=0)
+    rows = spark.range(900).selectExpr(
+        "nullif(id % 301, 7) AS key", "nullif(id % 4, 2) AS file", "id AS at"
+    )
+    with plans_run(spark) as plans:
+        for number in range(3):
+            table.merge(rows.where(f"at div 300 = {number}"), f"batch-{number}")
+    assert "Join" not in plans[0]
+    for plan in (plans[-1], table.read()._jdf.queryExecution().executedPlan().toString()):
+        assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert plans[-1].count("Exchange ") == 1 and not re.search("Exchange|Sort ", plan)
+    expected = keep_first(rows, ["key"], ["file", "at"])
+    assert_same_rows(rows_of(table.read().select(*rows.columns)), rows_of(expected))
+
+
+@pytest.mark.parametrize("rows_per_bucket", [60, 1000])
+def test_rows_replaced_many_times_stay_replaced(spark, tmp_path, rows_per_bucket):
+    options = {"highest_wins": True, "buckets": 2, "rows_per_bucket": rows_per_bucket}
+    table = KeyedTable(spark, str(tmp_path), ["id"], ["at"], skip_above_bytes=0, **options)
+    for number, (count, at) in enumerate([(100, 1), (150, 2), (1, 4), (100, 3), (100, 1)]):
+        table.merge(spark.range(count).withColumn("at", F.lit(at)), f"batch-{number}")
+    expected = [(0, 4), *((n, 3 if n < 100 else 2) for n in range(1, 150))]
+    assert sorted(rows_of(table.read().select("id", "at"))) == expected
+    table.compact()
+    assert sorted(rows_of(table.read().select("id", "at"))) == expected
