@@ -6,7 +6,10 @@ bucket answers in the order in which it was asked, so positions never travel, an
 everywhere costs its bucket one record per block.
 """
 
+import gc
 import io
+import sys
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
@@ -27,9 +30,12 @@ from salesweave.sources.scratch import scratch_folder
 PACKET_SCHEMA = "bucket long, block long, kind long, records binary"
 ANSWER_SCHEMA = f"{PACKET_SCHEMA}, names long"
 _BLOCK_SCHEMA = (
-    "block long, size long, doc_ids array<long>, text binary, bounds array<long>, "
-    "origins array<long>, removed array<long>, stack array<binary>"
+    "block long, turn long, size long, doc_ids array<long>, text binary, bounds array<long>, "
+    "origins array<long>, removed array<long>, stack array<binary>, sample binary"
 )
+# A block's turn is the CRC-32 of its number. Revised blocks are stored in the order of their turns,
+# and a wave takes a range of turns, so Parquet's statistics spare it most blocks of the others.
+_TURNS = 2**32
 _NOWHERE_ELSE, _ONLY_LATER, _EARLIER = 0, 1, 2
 
 
@@ -49,6 +55,7 @@ class Block(NamedTuple):
 
     ``origins`` says where each piece starts in the whole block, and ``removed`` lists the starts
     and ends of the runs found so far, both in the operator's unit. ``stack`` holds working arrays.
+    ``sample`` holds a few records, which can be read without the rest of the block.
     """
 
     number: int
@@ -57,6 +64,7 @@ class Block(NamedTuple):
     removed: np.ndarray = np.zeros((0, 2), np.int64)
     stack: tuple[np.ndarray, ...] = ()
     doc_ids: list[int | None] | None = None
+    sample: np.ndarray | None = None
 
     def cut(self, starts: np.ndarray, ends: np.ndarray, origins: np.ndarray) -> "Block":
         """The block with only the bytes from ``starts`` to ``ends`` as its pieces."""
@@ -122,6 +130,18 @@ class Blocks(NamedTuple):
         """The size of all pieces."""
         return self.table.rows.agg(F.sum("size")).first()[0] or 0
 
+    def samples(self) -> list[np.ndarray]:
+        """The ``sample`` of each block that has one."""
+        saved = self.table.rows.select("sample").dropna().toArrow()["sample"]
+        return list(map(_loaded, saved.to_pylist()))
+
+    def draw(self, sample: Callable[[Block], np.ndarray]) -> list[np.ndarray]:
+        """A ``sample`` of each block, which takes a pass over them all."""
+        drawn = self.scan(
+            lambda block: pa.record_batch({"sample": [_saved(sample(block))]}), "sample binary"
+        )
+        return list(map(_loaded, drawn.toArrow()["sample"].to_pylist()))
+
     def scan(self, read: Callable[[Block], pa.RecordBatch], schema: str) -> DataFrame:
         """The rows that ``read`` makes of each block."""
         return self.table.rows.mapInArrow(
@@ -138,16 +158,17 @@ class Blocks(NamedTuple):
 
     def revise(self, answers: WorkTable, change: Callable[[Block, Answers], Block]) -> "Blocks":
         """A new table of what ``change`` makes of each block and its answers, which are freed."""
-        packets = F.sort_array(F.collect_list(F.struct("kind", "bucket", "records")))
-        mail = answers.rows.groupBy("block").agg(packets.alias("answers"))
-        joined = self.table.rows.join(mail.hint("merge"), "block", "left")
+        blocks = self.table.rows
+        mail = answers.rows.drop("names").withColumn("turn", F.crc32(F.col("block").cast("string")))
         count = 4 * (self.table.stored_bytes + answers.stored_bytes) // self.wave_bytes + 1
-        turn = F.pmod(F.xxhash64("block"), F.lit(count))
-        waves = (
-            joined.where(turn == wave).mapInArrow(partial(_revise, change), _BLOCK_SCHEMA)
-            for wave in range(count)
-        )
-        revised = WorkTable(joined.sparkSession, _BLOCK_SCHEMA, waves)
+
+        def wave(number: int) -> DataFrame:
+            first, stop = number * _TURNS // count, (number + 1) * _TURNS // count
+            is_due = F.col("turn").between(first, stop - 1)
+            due, told = (rows.where(is_due).groupBy("turn", "block") for rows in (blocks, mail))
+            return due.cogroup(told).applyInArrow(partial(_revise, change), _BLOCK_SCHEMA)
+
+        revised = WorkTable(blocks.sparkSession, _BLOCK_SCHEMA, map(wave, range(count)))
         answers.release()
         return self._replace(table=revised)
 
@@ -196,7 +217,8 @@ def as_packets(block: int, kind: int, records: np.ndarray, cuts: np.ndarray) ->
 
 def open_packets(packets: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The records of all packets, and how many each packet brought."""
-    data, bounds = utf8_texts(packets["records"].combine_chunks())
+    sent = packets["records"]
+    data, bounds = utf8_texts(sent.chunk(0) if sent.num_chunks == 1 else sent.combine_chunks())
     return data.view(dtype), np.diff(bounds) // dtype.itemsize
 
 
@@ -237,27 +259,47 @@ def _gather(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield _pack(Block(number, texts, texts.bounds[:-1], doc_ids=chunk["doc_id"].to_pylist()))
 
 
-def _pack(block: Block) -> pa.RecordBatch:
-    def saved(values: np.ndarray) -> bytes:
-        np.save(file := io.BytesIO(), values)
-        return file.getvalue()
+def _saved(values: np.ndarray) -> bytes:
+    np.save(file := io.BytesIO(), values)
+    return file.getvalue()
+
 
+def _loaded(saved: bytes) -> np.ndarray:
+    return np.load(io.BytesIO(saved))
+
+
+def _pack(block: Block, text: bytes | None = None) -> pa.RecordBatch:
+    """The row of a block. ``text`` is its compressed text, where that is at hand."""
     longs = pa.list_(pa.int64())
     return pa.record_batch(
         {
             "block": [block.number],
+            "turn": [zlib.crc32(b"%d" % block.number)],
             "size": [len(block.pieces.data)],
             "doc_ids": pa.array([block.doc_ids], longs),
-            "text": [zstandard.compress(block.pieces.data.tobytes(), 1)],
+            "text": [text or zstandard.compress(block.pieces.data.tobytes(), 1)],
             "bounds": pa.array([block.pieces.bounds], longs),
             "origins": pa.array([block.origins], longs),
             "removed": pa.array([block.removed.ravel()], longs),
-            "stack": pa.array([list(map(saved, block.stack))], pa.list_(pa.binary())),
+            "stack": pa.array([list(map(_saved, block.stack))], pa.list_(pa.binary())),
+            "sample": pa.array([None if block.sample is None else _saved(block.sample)], "binary"),
         }
     )
 
 
+def _freeze_loaded_modules() -> None:
+    """Keep the garbage collector from walking through NumPy, Arrow and pandas after every task.
+
+    A reused worker collects all garbage whenever a task ends, which can cost as much as a short
+    task does. Only a newly loaded module leads to a freeze, so later garbage is collected as ever.
+    """
+    if not set(map(id, sys.modules.values())).isdisjoint(map(id, gc.get_objects())):
+        gc.collect()
+        gc.freeze()
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    _freeze_loaded_modules()
     # Once it has freed so large a piece, glibc reuses memory instead of mapping it afresh.
     np.empty(31 * 1024**2, np.uint8)
     return (row for batch in batches for row in batch.to_struct_array())
@@ -270,17 +312,19 @@ def _unpack(row: pa.StructScalar) -> Block:
         Texts(data, row["bounds"].values.to_numpy()),
         row["origins"].values.to_numpy(),
         row["removed"].values.to_numpy().reshape(-1, 2),
-        tuple(np.load(io.BytesIO(saved)) for saved in row["stack"].as_py()),
+        tuple(map(_loaded, row["stack"].as_py())),
         row["doc_ids"].as_py(),
     )
 
 
-def _revise(change: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for row in _rows(batches):
-        packets = row["answers"].values or pa.array([], row["answers"].type.value_type)
-        data, bounds = utf8_texts(packets.field("records"))
-        answers = Answers(data, packets.field("bucket").to_numpy(), np.diff(bounds))
-        yield _pack(change(_unpack(row), answers))
+def _revise(change: Callable, stored: pa.Table, packets: pa.Table) -> pa.Table:
+    (row,) = _rows(stored.to_batches())
+    packets = packets.sort_by([("kind", "ascending"), ("bucket", "ascending")])
+    data, sizes = open_packets(packets, np.dtype(np.uint8))
+    block = _unpack(row)
+    changed = change(block, Answers(data, packets["bucket"].to_numpy(), sizes))
+    text = row["text"].as_py() if changed.pieces is block.pieces else None
+    return pa.table(_pack(changed, text))
 
 
 def _fingerprint_type(columns: int) -> np.dtype:

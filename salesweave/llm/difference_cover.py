@@ -42,9 +42,9 @@ class Table(NamedTuple):
     columns: Columns
     fits: np.ndarray
 
-    def take(self, rows: np.ndarray) -> Columns:
-        """The columns of some records."""
-        return {name: column[rows] for name, column in self.columns.items()}
+    def keys(self, residue: int, rows: np.ndarray) -> list[np.ndarray]:
+        """What orders some of the records, picked by number or by a mask."""
+        return _keys(self.columns, residue, rows)
 
 
 # Gives a block's string at one level of the recursion, or a number for each of its symbols.
@@ -52,8 +52,18 @@ Symbols = Callable[[Block], np.ndarray]
 # Gives a block's records to sort: one table, or one for each position modulo 3.
 Tables = Callable[[Block], list[Table]]
 
+
+class Sort(NamedTuple):
+    """One sort across the cluster: its records, and the place in each stack for their ranks."""
+
+    tables: Tables
+    height: int
+
+
 SHALLOWEST = 5
 _SAMPLES_PER_BUCKET = 24
+# Names travel as steps of two bytes. This step ends at no name, so a longer one goes in parts.
+_STRIDE = 2**16 - 1
 
 # The steps from a suffix of each residue to its two nearest sampled suffixes.
 _SAMPLED_STEPS = ((1, 2), (0, 1), (0, 2))
@@ -74,21 +84,25 @@ def find_later_suffixes(
     """
     # Three bytes are their own name, so the first level needs no sort to name its triples.
     room = partial(_sampled_room, partial(_room, depth))
-    ranked = _rank_suffixes(blocks, _byte_triples, room, _sampled_depth(depth), height=0, free=0)
+    sorts = _ranking_sorts(_byte_triples, room, _sampled_depth(depth), height=0, free=0)
     tables = partial(_whole_suffixes, depth)
+    samples = blocks.draw(partial(_draw, sorts[0].tables, _sampling_rate(blocks)))
+    for sort, following in zip(sorts, [*(each.tables for each in sorts[1:]), tables]):
+        blocks = _name(blocks, sort, samples, following)
+        samples = blocks.samples()
 
     def learn(block: Block, told: Answers) -> Block:
-        later, answered = [], 0
+        is_later, answered = np.zeros(len(block.pieces.data), bool), 0
         for residue, table in enumerate(tables(block)):
-            columns = table.take(np.flatnonzero(table.fits))
-            firsts = first_rows(*_keys(columns, residue))
+            firsts = first_rows(*table.keys(residue, table.fits))
             earliest = firsts[told.data[answered : answered + len(firsts)].view(bool)]
-            later.append(np.delete(columns["place"], earliest))
+            is_later[residue::3][: len(table.fits)] = table.fits
+            is_later[table.columns["place"][table.fits][earliest]] = False
             answered += len(firsts)
-        return change(block, np.sort(np.concatenate(later)).astype(np.int64))
+        return change(block, np.flatnonzero(is_later))
 
-    findings = ranked.revise(_sample_sort(ranked, tables, _answer_earliest), learn)
-    ranked.table.release()
+    findings = blocks.revise(_sample_sort(blocks, tables, samples, _answer_earliest), learn)
+    blocks.table.release()
     return findings
 
 
@@ -112,10 +126,10 @@ def _sampled_room(room: Symbols, block: Block) -> np.ndarray:
     return np.concatenate([symbols[1::3], symbols[2::3]]) // 3
 
 
-def _rank_suffixes(
-    blocks: Blocks, string: Symbols, room: Symbols, depth: int, height: int, free: int
-) -> Blocks:
-    """Rank the suffixes of ``string``, and leave the ranks at place ``height`` of each stack.
+def _ranking_sorts(
+    string: Symbols, room: Symbols, depth: int, height: int, free: int
+) -> list[Sort]:
+    """The sorts, in order, that leave the ranks of the suffixes of ``string`` at place ``height``.
 
     The places from ``free`` up are not needed by ``string``, and hold the deeper levels meanwhile.
     """
@@ -132,12 +146,11 @@ def _rank_suffixes(
         return _suffixes(string(block), room(block), block.stack[free], depth)
 
     if depth < SHALLOWEST:
-        return _name(blocks, prefixes, height)
-    named = _name(blocks, triples, free)
-    ranked = _rank_suffixes(
-        named, lambda block: block.stack[free], sampled_room, _sampled_depth(depth), free, free + 1
+        return [Sort(prefixes, height)]
+    deeper = _ranking_sorts(
+        lambda block: block.stack[free], sampled_room, _sampled_depth(depth), free, free + 1
     )
-    return _name(ranked, suffixes, height)
+    return [Sort(triples, free), *deeper, Sort(suffixes, height)]
 
 
 def _prefixes(string: np.ndarray, depth: int) -> Columns:
@@ -201,9 +214,9 @@ def _fields(names: Sequence[str], residue: int, other: int) -> list[str]:
     return [*leading, *(name for name in names if name.startswith("symbol"))]
 
 
-def _keys(table: Columns, residue: int) -> list[np.ndarray]:
+def _keys(table: Columns, residue: int, rows: np.ndarray | slice = slice(None)) -> list[np.ndarray]:
     """What orders one residue's records. Where there is a rank, the first settles nearly all."""
-    columns = [table[name] for name in _fields(list(table), residue, residue)]
+    columns = [table[name][rows] for name in _fields(list(table), residue, residue)]
     leading = len(_COMPARED[residue][residue]) if "near" in table else len(columns)
     return [sort_key(columns[:leading]), *columns[leading:]]
 
@@ -213,51 +226,56 @@ def _records(table: Columns, rows: np.ndarray) -> np.ndarray:
     return np.rec.fromarrays(columns, names=list(table)).view(np.ndarray)
 
 
-def _name(blocks: Blocks, tables: Tables, height: int) -> Blocks:
-    """Put the rank of each record among all different ones at place ``height`` of each stack."""
-    answers = _sample_sort(blocks, tables, _answer_names)
+def _name(blocks: Blocks, sort: Sort, samples: list[np.ndarray], following: Tables) -> Blocks:
+    """Put the rank of each record of ``sort`` among all different ones on its block's stack.
+
+    Each block also draws its sample for the ``following`` sort, which saves that a pass of its own.
+    """
+    (tables, height), rate = sort, _sampling_rate(blocks)
+    answers = _sample_sort(blocks, tables, samples, _answer_names)
     counts = dict(answers.rows.select("bucket", "names").distinct().collect())
     before = offsets_of([counts.get(bucket, 0) for bucket in range(max(counts, default=0) + 1)])
     before = before.astype(np.min_scalar_type(before[-1]))
 
     def learn(block: Block, told: Answers) -> Block:
-        climbed, lengths = offsets_of(told.data.view(np.uint32)), told.sizes // 4
-        bases = before[told.buckets].astype(np.int64) - climbed[offsets_of(lengths)[:-1]]
-        ranks = (climbed[1:] + np.repeat(bases, lengths)).astype(before.dtype)
-        all_tables = tables(block)
+        ranks, all_tables = _told_names(told, before), tables(block)
         names = np.zeros(sum(len(table.fits) for table in all_tables), before.dtype)
         for residue, table in enumerate(all_tables):
-            rows = np.flatnonzero(table.fits)
-            firsts, groups = group_rows(*_keys(table.take(rows), residue))
-            names[residue :: len(all_tables)][rows], ranks = ranks[groups], ranks[len(firsts) :]
-        return block._replace(stack=(*block.stack[:height], names))
+            firsts, groups = group_rows(*table.keys(residue, table.fits))
+            names[residue :: len(all_tables)][table.fits] = ranks[groups]
+            ranks = ranks[len(firsts) :]
+        ranked = block._replace(stack=(*block.stack[:height], names))
+        return ranked._replace(sample=_draw(following, rate, ranked))
 
     named = blocks.revise(answers, learn)
     blocks.table.release()
     return named
 
 
-def _sample_sort(blocks: Blocks, tables: Tables, answer: Callable[..., pa.Table]) -> WorkTable:
+def _sampling_rate(blocks: Blocks) -> float:
+    return min(_SAMPLES_PER_BUCKET / blocks.sizes.bucket_records, 1 / 3)
+
+
+def _draw(tables: Tables, rate: float, block: Block) -> np.ndarray:
+    """Random records of residue 0, whose suffixes can be compared with those of any residue."""
+    all_tables, chance = tables(block), np.random.default_rng(block.number)
+    columns, fits = all_tables[0]
+    count = np.count_nonzero(fits)
+    rows = chance.integers(max(count, 1), size=chance.binomial(count, rate * len(all_tables)))
+    return _records(columns, np.flatnonzero(fits)[rows])
+
+
+def _sample_sort(
+    blocks: Blocks, tables: Tables, samples: list[np.ndarray], answer: Callable[..., pa.Table]
+) -> WorkTable:
     """Send each block's different records to the bucket of their range, and store its answers.
 
-    Splitters are drawn from residue 0, whose suffixes can be compared with those of any residue.
-    The sample also gives the records' size in all, and so the number of waves.
+    The ``samples`` give the splitters, the records' size in all, and so the number of waves.
     """
-    rate = min(_SAMPLES_PER_BUCKET / blocks.sizes.bucket_records, 1 / 3)
-
-    def draw(block: Block) -> pa.RecordBatch:
-        all_tables, chance = tables(block), np.random.default_rng(block.number)
-        columns, fits = all_tables[0]
-        count = np.count_nonzero(fits)
-        rows = chance.integers(max(count, 1), size=chance.binomial(count, rate * len(all_tables)))
-        drawn = _records(columns, np.flatnonzero(fits)[rows])
-        return pa.record_batch({"fields": [drawn.dtype.descr], "records": [drawn.tobytes()]})
-
-    drawn = blocks.scan(draw, "fields array<array<string>>, records binary").toArrow()
-    if not len(drawn):
+    if not samples:
         return blocks.ask([], answer)
-    dtype = np.dtype(list(map(tuple, drawn["fields"][0].as_py())))
-    sample, _ = open_packets(drawn, dtype)
+    dtype, rate = samples[0].dtype, _sampling_rate(blocks)
+    sample = np.concatenate(samples, dtype=dtype)
     order = np.lexsort([sample[name] for name in reversed(_fields(dtype.names, 0, 0))])
     splitters = sample[order][_SAMPLES_PER_BUCKET::_SAMPLES_PER_BUCKET].copy()
 
@@ -278,8 +296,8 @@ def _send(
         leading = np.ascontiguousarray(table.columns[own[0]])
         limits = [0, *splitters[own[0]].tolist(), np.iinfo(leading.dtype).max]
         in_wave = table.fits & (leading >= limits[first]) & (leading <= limits[stop])
-        columns = table.take(np.flatnonzero(in_wave))
-        records = _records(columns, first_rows(*_keys(columns, residue)))
+        rows = np.flatnonzero(in_wave)
+        records = _records(table.columns, rows[first_rows(*table.keys(residue, rows))])
         cuts = np.searchsorted(
             np.rec.fromarrays([records[name] for name in own]),
             np.rec.fromarrays([splitters[name] for name in theirs]),
@@ -351,9 +369,23 @@ def _answer_names(dtype: np.dtype, packets: pa.Table) -> pa.Table:
     packets = packets.sort_by("kind")
     records, counts = open_packets(packets, dtype)
     names = _merge(records, packets["kind"].to_numpy(), counts)
-    steps, starts = np.diff(names, prepend=0), offsets_of(counts)[:-1]
-    steps[starts] = names[starts]
-    return as_answers(packets, steps.astype(np.uint32), counts, names.max() + 1)
+    bounds = offsets_of(counts)
+    steps = np.diff(names, prepend=0)
+    steps[bounds[:-1]] = names[bounds[:-1]]
+    long = np.flatnonzero(steps >= _STRIDE)
+    strides, steps[long] = np.divmod(steps[long], _STRIDE)
+    added = np.repeat(long, strides)
+    parts = np.insert(steps.astype(np.uint16), added, _STRIDE)
+    lengths = counts + np.diff(np.searchsorted(added, bounds))
+    return as_answers(packets, parts, lengths, names.max() + 1)
+
+
+def _told_names(told: Answers, before: np.ndarray) -> np.ndarray:
+    """The names that ``_answer_names`` gave, counted on from those ``before`` each bucket."""
+    parts, lengths = told.data.view(np.uint16), told.sizes // 2
+    climbed = offsets_of(parts)
+    bases = before[told.buckets].astype(np.int64) - climbed[offsets_of(lengths)[:-1]]
+    return (climbed[1:] + np.repeat(bases, lengths)).astype(before.dtype)[parts != _STRIDE]
 
 
 def _answer_earliest(dtype: np.dtype, packets: pa.Table) -> pa.Table:

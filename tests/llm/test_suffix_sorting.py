@@ -1,14 +1,16 @@
 """The steps of sorting suffixes equal Python's own order, and send no needless record."""
 
+import gc
 from bisect import bisect_right
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from salesweave.llm import difference_cover
 from salesweave.llm.arrays import group_rows
-from salesweave.llm.blocks import Blocks, Sizes
-from tests.llm.corpora import documents
+from salesweave.llm.blocks import Answers, Blocks, Sizes, as_packets, open_packets
+from tests.llm.corpora import documents, prose
 
 
 def test_prefixes_that_run_past_their_text_are_not_ranked(spark, monkeypatch):
@@ -26,6 +28,44 @@ def test_prefixes_that_run_past_their_text_are_not_ranked(spark, monkeypatch):
     assert ranked == [50 * 6, 50 * 7]
 
 
+def test_only_the_first_sort_takes_a_pass_to_draw_its_splitters(spark, monkeypatch):
+    scan, passes = Blocks.scan, []
+
+    def counted(*arguments):
+        passes.append(scan(*arguments))
+        return passes[-1]
+
+    monkeypatch.setattr(Blocks, "scan", counted)
+    blocks = Blocks.of(documents(spark, [(1, prose("text", 60))]), Sizes())
+    difference_cover.find_later_suffixes(blocks, 100, lambda block, _: block)
+    assert ["bucket" in rows.columns for rows in passes] == [False] + [True] * 6
+
+
+def test_workers_look_for_garbage_among_new_objects_but_not_in_loaded_modules(spark):
+    def searched(_):
+        new = []
+        watched = set(map(id, gc.get_objects()))
+        return pa.record_batch({"new": [id(new) in watched], "module": [id(np) in watched]})
+
+    blocks = Blocks.of(documents(spark, [(1, "text")]), Sizes())
+    assert blocks.scan(searched, "new boolean, module boolean").collect() == [(True, False)]
+
+
+def test_names_travel_in_two_bytes_and_arrive_whole_however_far_apart():
+    dtype = np.dtype([("symbol0", "u4")])
+    sent = [[65_535, 131_069, 196_605], range(200_000), [0, 131_070, 199_999], [199_999]]
+    packets = [
+        as_packets(block, 0, np.array(own, np.uint32).view(dtype), np.array([0, len(own)]))
+        for block, own in enumerate(sent)
+    ]
+    answers = difference_cover._answer_names(dtype, pa.Table.from_batches(packets))
+    data, sizes = open_packets(answers, np.dtype(np.uint8))
+    assert sizes[1] == 2 * 200_000
+    told = Answers(data, answers["bucket"].to_numpy(), sizes)
+    names = difference_cover._told_names(told, np.array([7], np.uint32))
+    assert names.tolist() == [7 + symbol for own in sent for symbol in own]
+
+
 @pytest.mark.parametrize("highest", [3, 2**64 - 1])
 def test_rows_are_grouped_in_order_even_if_only_their_last_bits_differ(highest):
     draw = np.random.default_rng(1)
