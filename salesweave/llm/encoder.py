@@ -1,5 +1,7 @@
 """Texts to token ids, with each different word tokenized only once where that is the same."""
 
+import json
+from collections.abc import Iterable
 from itertools import pairwise
 
 import numpy as np
@@ -8,6 +10,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from salesweave.llm.arrays import as_binary, offsets_of
+from salesweave.llm.plain_words import PlainWordTokenizer, is_plain, leaves_plain_words_alone
 from salesweave.llm.words import find_words, is_space, utf8_texts
 
 _REMEMBERED_WORDS = 1_000_000
@@ -32,6 +35,9 @@ class Encoder:
         self._end = np.array(end_id, self._type).tobytes()
         [self._separator] = self._tokenize([_SEPARATOR])
         self._words = self._ids = pa.array([], pa.binary())
+        self._plain, settings = None, json.loads(tokenizer_json)
+        if leaves_plain_words_alone(self._tokenizer, settings):
+            self._plain = PlainWordTokenizer(self._tokenizer, settings, self._type)
         [whole] = self._tokenize([_PROBE])
         self._by_word = self._encode_by_word(pa.array([_PROBE])) == [whole.tobytes()]
         # The model's own cache would be of no use, and outlives it by megabytes for each task.
@@ -47,18 +53,35 @@ class Encoder:
     def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
         words, text_bounds = _folded_words(texts)
         numbered = words.dictionary_encode()
-        if len(self._words) > _REMEMBERED_WORDS:
-            self._words, self._ids = self._words[:0], self._ids[:0]
-        places = np.array(pc.index_in(numbered.dictionary, self._words).fill_null(-1))
-        new = numbered.dictionary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        groups = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *map(self._tokenize_words, groups)])
-
+        places = self._remember(numbered.dictionary)
         ids, word_bounds = utf8_texts(self._ids.take(places).take(numbered.indices))
         return [ids[start:end].tobytes() for start, end in pairwise(word_bounds[text_bounds])]
 
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """Where each of these different words is remembered, once the new ones are added."""
+        if len(self._words) > _REMEMBERED_WORDS:
+            self._words, self._ids = self._words[:0], self._ids[:0]
+        # Each call builds a hash table of its second argument, so that is the side which is small.
+        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(found >= 0)
+        places = np.full(len(words), -1)
+        places[found[known]] = known
+
+        new = np.flatnonzero(places < 0)
+        if self._plain and len(at := new[is_plain(words.take(new))]):
+            plain = words.take(at)
+            places[at] = self._add(plain, [self._plain.tokenize(plain)])
+        rest = words.filter(places < 0)
+        groups = (rest[at : at + _WORDS_PER_CALL] for at in range(0, len(rest), _WORDS_PER_CALL))
+        places[places < 0] = self._add(rest, map(self._tokenize_words, groups))
+        return places
+
+    def _add(self, words: pa.Array, ids: Iterable[pa.Array]) -> np.ndarray:
+        places = len(self._words) + np.arange(len(words))
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = pa.concat_arrays([self._ids, *ids])
+        return places
+
     def _tokenize_words(self, group: pa.Array) -> pa.Array:
         """Words go in together, which saves calls, unless one of them holds the separator."""
         words = group.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
