@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesweave.operators.aggregates import union_all
 from salesweave.operators.concurrency import side_by_side
 from salesweave.plans.gold.build import build_gold
 from salesweave.plans.gold.tables import GOLD_TABLES, REGION_PERFORMANCE
@@ -18,6 +19,7 @@ from salesweave.sources.warehouse import Frozen, Warehouse
 logger = logging.getLogger(__name__)
 
 PUBLISHED_SILVER = "unified_sales"
+_OUTCOME_SCHEMA = "table_name string, status string, row_count bigint"
 
 # Each published table, with the table of the lake that it comes from.
 PUBLISHED_TABLES = {
@@ -32,7 +34,8 @@ def publish(
     """Replace the named tables as one release, and return each one's ``status`` and ``row_count``.
 
     A missing input is skipped with a warning, and its earlier table is withdrawn so that no report
-    shows stale figures beside fresh ones. Tables of other names are left alone.
+    shows stale figures beside fresh ones. Tables of other names are left alone. The release's rows
+    are counted only if the result is read.
     """
 
     def find(name: str) -> DataFrame | Frozen | None:
@@ -43,14 +46,17 @@ def publish(
         logger.warning("skipping %s: there is no table at %s", name, lake.path(inputs[name]))
         return None
 
-    def outcome(name: str) -> tuple[str, str, int | None]:
+    def outcome(name: str) -> DataFrame:
         if name in release.tables:
-            return name, "loaded", warehouse.table(name).count()
-        return name, "skipped", None
+            return warehouse.table(name).agg(
+                F.lit(name).alias("table_name"),
+                F.lit("loaded").alias("status"),
+                F.count("*").alias("row_count"),
+            )
+        return short_table(lake.spark, [(name, "skipped", None)], _OUTCOME_SCHEMA)
 
     release = warehouse.release(side_by_side(lake.spark, find, inputs))
-    outcomes = list(side_by_side(lake.spark, outcome, inputs).values())
-    return short_table(lake.spark, outcomes, "table_name string, status string, row_count bigint")
+    return union_all([short_table(lake.spark, [], _OUTCOME_SCHEMA), *map(outcome, inputs)])
 
 
 def lake_with_gold(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> Lake:

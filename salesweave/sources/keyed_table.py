@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesweave.errors import MissingInputError
-from salesweave.operators.joins import split_off_hot_keys
+from salesweave.operators.joins import count_with_largest_key, split_off_hot_keys
 from salesweave.operators.ranking import keep_first
 from salesweave.operators.sieve import may_be_among
 from salesweave.sources import folders
@@ -32,6 +32,13 @@ class Layout(NamedTuple):
     columns: str
 
 
+class Outlook(NamedTuple):
+    """What is known of a batch before it is merged: its rows, and the most that one key has."""
+
+    rows: int | None = None
+    largest_key: int | None = None
+
+
 class KeyedTable:
     """Upserts on a bucketed Parquet table, without rewriting or shuffling what is stored.
 
@@ -106,9 +113,9 @@ class KeyedTable:
         marker = f"{self.folder}/merged/{batch}"
         if folders.exists(self.spark, marker):
             return
-        layout, count = self.create(rows), rows.count()
+        layout, outlook = self.create(rows), Outlook(*count_with_largest_key(rows, self.keys))
         files, size = folders.measure(self.spark, self._rows_folder(layout))
-        needed = math.ceil(count / self.rows_per_bucket)
+        needed = math.ceil(outlook.rows / self.rows_per_bucket)
         filled = max(files / self.files_per_bucket, size / self.bytes_per_bucket, needed / 2)
         if not files:
             buckets = self._first_buckets or max(needed, _buckets_for(rows))
@@ -117,12 +124,12 @@ class KeyedTable:
         elif filled > layout.buckets:
             layout = self.compact(needed)
         with staging_scope():
-            self.winners(rows, batch, count).write.insertInto(self._table_name(layout))
+            self.winners(rows, batch, outlook).write.insertInto(self._table_name(layout))
         folders.write_note(self.spark, marker)
 
-    def winners(self, rows: DataFrame, batch: str, count: int | None = None) -> DataFrame:
-        """What merging ``rows``, which number ``count``, would append. The table is not changed."""
-        layout = self._layout()
+    def winners(self, rows: DataFrame, batch: str, outlook: Outlook = Outlook()) -> DataFrame:
+        """What merging ``rows`` would append. The table is not changed."""
+        layout, count = self._layout(), outlook.rows
         keyed = self._without_null_keys(rows)
         files, size = folders.measure(self.spark, self._rows_folder(layout))
         # Stored rows that are looked up in a bucket's share of the batch need no sieve and no sort.
@@ -132,7 +139,7 @@ class KeyedTable:
         else:
             stored = self._stored_near(keyed, layout)
         # Rows go straight to their bucket. Only hot keys are worth a sort and a shuffle before.
-        usual, hot = split_off_hot_keys(keyed, self._identity, count)
+        usual, hot = split_off_hot_keys(keyed, self._identity, outlook.largest_key)
         thinned = usual if hot is None else usual.unionByName(self._best(hot))
         offered = self._best(thinned.repartition(layout.buckets, *self._identity))
         note_type = stored.schema["replaced"].dataType
@@ -180,7 +187,7 @@ class KeyedTable:
         layout = self._layout()
         added = self._stored(self.spark, layout).where(F.col("updated_batch").isin(*batches))
         noted = F.struct(*(F.col("replaced")[name].alias(name) for name in self.precedence))
-        notes = added.where(F.col("replaced").isNotNull()).withColumn("_row", noted)
+        notes = added.where(self._has_replaced()).withColumn("_row", noted)
         earlier = self._stored_near(notes, layout).withColumn("_row", F.struct(*self.precedence))
         listed = notes.groupBy(*self._identity).agg(F.collect_list("_row").alias("_rows"))
         replaced = earlier.join(listed, self._identity).where("array_contains(_rows, _row)")
@@ -217,7 +224,7 @@ class KeyedTable:
         bucket's rows are looked up in its notes, unless those are too many to hold.
         """
         stored = self._stored(self.spark, layout)
-        notes = stored.where(F.col("replaced").isNotNull()).select(
+        notes = stored.where(self._has_replaced()).select(
             *self._identity, F.col("replaced").alias("_noted")
         )
         size = folders.measure(self.spark, self._rows_folder(layout)).size
@@ -228,6 +235,17 @@ class KeyedTable:
         lookup = notes.withColumnsRenamed(renamed).hint("shuffle_hash")
         return stored.join(lookup, [*same_key, ~self._beats(F.col("_noted"))], "anti")
 
+    def _has_replaced(self) -> Column:
+        """Whether a stored row took the place of another.
+
+        Parquet can skip files and pages by a note's fields, but not by the note as a whole. Nulls
+        sort lowest, so only where the highest wins can a replaced row have nothing but nulls.
+        """
+        note = F.col("replaced")
+        if self.highest_wins:
+            return note.isNotNull()
+        return reduce(or_, (note[name].isNotNull() for name in self.precedence))
+
     def _fits_in_memory(self, count: int, layout: Layout) -> bool:
         return count <= self.rows_per_bucket * layout.buckets
 

@@ -181,3 +181,16 @@ def plans_run(spark: SparkSession):
 
     with patch.object(frame, "write", property(noted)):
         yield plans
+
+
+@contextmanager
+def rows_read(spark: SparkSession):
+    """A list that, after the block, holds the rows read by each stage of it that read any."""
+    context, counts = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextStageId()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            if count := context.statusStore().lastStageAttempt(number).inputRecords():
+                counts.append(count)
