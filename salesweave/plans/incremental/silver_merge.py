incremental_silver_merge: find repeated ids once for all months

Symptom: Each monthly merge scanned all that earlier months had stored, so reads grew with the square of the number of months.
Evidence: On the tenfold tables, 4.5 million input rows in 20 batches took 71,834,002 rows read, 113 scans and 202 stages.
Fix: Work out once per load how large each batch is and which rows it has to beat; every batch is still merged and recorded in turn, but meets only those rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1993 -> 1433 s, shuffle 3.34 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 7.90 -> 4.17 GB, longest task 41 -> 26 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 10381 -> 6762 s, shuffle 26.44 -> 24.38 GB, spill 14.73 -> 14.73 GB, read 52.89 -> 26.07 GB, longest task 57 -> 49 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1880 -> 1553 s, shuffle 3.30 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 7.73 -> 3.99 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -30,19 +30,24 @@ def take_in_records(data_dir: str, lake: Lake, by_month: bool = False) -> KeyedT
     """Merge the loaded records that no earlier run has merged, and return the silver table.
 
     With ``by_month``, each calendar month of landing is a batch, oldest first. The new rows are
-    cleaned in one pass that also sets those batches apart.
+    cleaned in one pass that also sets those batches apart, and the rows that they have to beat are
+    sought for all of them together.
     """
     silver = merged_silver(lake)
     for load in new_loads(lake, beside_merged_silver(lake, "records"), data_dir, feed_tables()):
         conformed = conform_all(load.feeds)
         with staging_scope():
+            outlooks = {}
             if by_month:
                 dated = candidates(conformed, month_key("landed_at").alias("batch"))
                 batches = stage_apart(dated, "batch")
+                full_name = F.concat("batch", F.lit(f".{load.name}"))
+                outlooks = silver.look_ahead(batches.whole, full_name)
             else:
                 batches = {"records": candidates(conformed)}
             for name, rows in batches.items():
-                silver.merge(rows, f"{name}.{load.name}")
+                batch = f"{name}.{load.name}"
+                silver.merge(rows, batch, outlooks.get(batch))
     return silver
 
 

@@ -15,13 +15,15 @@ from salesweave.operators.ranking import keep_first
 from salesweave.operators.sieve import may_be_among
 from salesweave.sources import folders
 from salesweave.sources.journal import Journal
-from salesweave.sources.scratch import stage, staging_scope
+from salesweave.sources.scratch import stage, stage_apart, staging_scope
 from salesweave.sources.warehouse import catalog_name, location_clause
 
 # Every stored row is tested against these, in code that has to stay short enough to be compiled.
 _KEY_RANGES = 16
 # Ranges and a sieve take several shuffles of a batch's keys, which only a far larger table repays.
 _STORED_BYTES_WORTH_A_KEY = 4096
+# Looking ahead scans the stored keys twice, where each merge would scan them once.
+_BATCHES_WORTH_A_LOOK_AHEAD = 3
 
 
 class Layout(NamedTuple):
@@ -33,10 +35,14 @@ class Layout(NamedTuple):
 
 
 class Outlook(NamedTuple):
-    """What is known of a batch before it is merged: its rows, and the most that one key has."""
+    """What is known of a batch before it is merged: its rows, and the most that one key has.
+
+    ``held`` has a note of the current row for each key of the batch that is stored by its turn.
+    """
 
     rows: int | None = None
     largest_key: int | None = None
+    held: DataFrame | None = None
 
 
 class KeyedTable:
@@ -108,12 +114,43 @@ class KeyedTable:
         buckets = self._first_buckets or _buckets_for(like)
         return self._record(Layout(1, buckets, ", ".join(map(" ".join, columns))))
 
-    def merge(self, rows: DataFrame, batch: str) -> None:
-        """Insert the new keys of ``rows``, and replace the stored rows that they beat."""
+    def look_ahead(self, rows: DataFrame, batch: Column) -> dict[str, Outlook]:
+        """The outlook of each ``batch`` of ``rows``, if they are merged next, in order of name.
+
+        Left to itself, every merge scans all that the earlier ones have stored. Here the keys that
+        occur more than once are found for all batches together, and only those are followed from
+        batch to batch. ``rows`` is read three times, so stage it first. There are no outlooks for
+        very few batches, or with ``recall``, whose values depend on how a merge breaks ties.
+        """
+        named = rows.withColumns({"_batch": batch, "inserted_batch": batch})
+        due = self._without_null_keys(named.where(~F.col("_batch").isin(self.merged_batches())))
+        counts = dict(due.groupBy("_batch").count().collect())
+        if len(counts) < _BATCHES_WORTH_A_LOOK_AHEAD or self._noted != self.precedence:
+            return {}
+        columns = [*self._identity, *self.precedence, "_batch", "inserted_batch"]
+        offers = due.select(columns)
+        if layout := self._find_layout():
+            stored = self._stored_near(due, layout).withColumn("_batch", F.lit(None))
+            offers = offers.union(stored.select(columns))
+        repeats = stage_apart(self._repeats(offers), "_batch").whole
+        largest = dict(repeats.groupBy("_batch").max("_rows").collect())
+
+        def outlook(name: str) -> Outlook:
+            held = repeats.where(F.col("_batch") == name).drop("_batch", "_rows")
+            return Outlook(counts[name], largest.get(name, 1), held)
+
+        return {name: outlook(name) for name in counts}
+
+    def merge(self, rows: DataFrame, batch: str, outlook: Outlook | None = None) -> None:
+        """Insert the new keys of ``rows``, and replace the stored rows that they beat.
+
+        With its ``outlook`` from ``look_ahead``, a batch is read once and the table is not scanned.
+        """
         marker = f"{self.folder}/merged/{batch}"
         if folders.exists(self.spark, marker):
             return
-        layout, outlook = self.create(rows), Outlook(*count_with_largest_key(rows, self.keys))
+        layout = self.create(rows)
+        outlook = outlook or Outlook(*count_with_largest_key(rows, self.keys))
         files, size = folders.measure(self.spark, self._rows_folder(layout))
         needed = math.ceil(outlook.rows / self.rows_per_bucket)
         filled = max(files / self.files_per_bucket, size / self.bytes_per_bucket, needed / 2)
@@ -134,7 +171,9 @@ class KeyedTable:
         files, size = folders.measure(self.spark, self._rows_folder(layout))
         # Stored rows that are looked up in a bucket's share of the batch need no sieve and no sort.
         is_large_share = self.skip_above_bytes < size <= (count or 0) * _STORED_BYTES_WORTH_A_KEY
-        if is_looked_up := is_large_share and self._fits_in_memory(count, layout):
+        is_foreseen = outlook.held is not None
+        is_looked_up = not is_foreseen and is_large_share and self._fits_in_memory(count, layout)
+        if is_foreseen or is_looked_up:
             stored = self._stored(rows.sparkSession, layout)
         else:
             stored = self._stored_near(keyed, layout)
@@ -147,13 +186,14 @@ class KeyedTable:
             history = dict.fromkeys(("inserted_batch", "updated_batch"), F.lit(batch))
             inserted = offered.withColumns({**history, "replaced": F.lit(None).cast(note_type)})
             return inserted.select(*stored.columns)
-        noted = F.struct(*note_type.fieldNames())
-        held = stored.select(*self._identity, "inserted_batch", noted.alias("replaced"))
-
-        # A key's current row is picked after the join, so only for the keys in the batch.
-        best = F.max if self.highest_wins else F.min
-        current = best("replaced").over(Window.partitionBy(*self._identity))
         replaced = F.col("replaced")
+        if is_foreseen:
+            held, current = outlook.held, replaced
+        else:
+            noted = F.struct(*note_type.fieldNames())
+            held = stored.select(*self._identity, "inserted_batch", noted.alias("replaced"))
+            # A key's current row is picked after the join, so only for the keys in the batch.
+            current = self._best_note(replaced).over(Window.partitionBy(*self._identity))
         wins = replaced.isNull() | ((replaced == F.col("_current")) & self._beats(replaced))
         batches = {
             "inserted_batch": F.coalesce("inserted_batch", F.lit(batch)),
@@ -264,6 +304,35 @@ class KeyedTable:
         in_range = reduce(or_, (key.between(a, b) for _, a, b in ranges), F.lit(False))
         return stored.where(may_be_among(wanted, self._identity) & in_range)
 
+    def _repeats(self, offers: DataFrame) -> DataFrame:
+        """For each ``_batch`` that repeats a key: its ``_rows`` of it, and what is held by then.
+
+        Stored rows have no batch, and so come first. Of a key that occurs once, as a rule only a
+        hash is shuffled. A hot key is cut to one row per batch before it reaches the window.
+        """
+        hashed = offers.withColumn("_digest", F.xxhash64(*self.keys))
+        repeated = hashed.groupBy("_digest").count().where(F.col("count") > 1)
+        contested = hashed.where(may_be_among(stage(repeated.select("_digest")), ["_digest"]))
+        turns = contested.groupBy(*self._identity, "_batch").agg(
+            F.count("*").alias("_rows"),
+            F.min("inserted_batch").alias("inserted_batch"),
+            self._best_note(F.struct(*self.precedence)).alias("_note"),
+        )
+        in_order = Window.partitionBy(*self._identity).orderBy("_batch")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        met = turns.select(
+            *self._identity,
+            "_batch",
+            "_rows",
+            F.first("inserted_batch").over(earlier).alias("inserted_batch"),
+            self._best_note(F.col("_note")).over(earlier).alias("replaced"),
+        )
+        is_repeat = F.col("replaced").isNotNull() | (F.col("_rows") > 1)
+        return met.where(F.col("_batch").isNotNull() & is_repeat)
+
+    def _best_note(self, note: Column) -> Column:
+        return F.max(note) if self.highest_wins else F.min(note)
+
     def _best(self, rows: DataFrame) -> DataFrame:
         direction = F.desc if self.highest_wins else F.asc
         return keep_first(rows, self._identity, [direction(name) for name in self.precedence])

@@ -32,13 +32,22 @@ def stage(rows: DataFrame, **options: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def stage_apart(rows: DataFrame, column: str) -> dict[str, DataFrame]:
+class Parts(dict[str, DataFrame]):
+    """The parts of a staged table by name, and the ``whole`` table, which takes only one scan."""
+
+    def __init__(self, parts: dict[str, DataFrame], whole: DataFrame) -> None:
+        super().__init__(parts)
+        self.whole = whole
+
+
+def stage_apart(rows: DataFrame, column: str) -> Parts:
     """``stage`` with a table for each of the few plain values of ``column``, in ascending order."""
     spark, prefix = rows.sparkSession, f"{column}="
     folder = _write_temporary(rows, column)
     reader = spark.read.schema(rows.drop(column).schema)
     parts = [name for name in folders.list_names(spark, folder) if name.startswith(prefix)]
-    return {name.removeprefix(prefix): reader.parquet(f"{folder}/{name}") for name in parts}
+    tables = {name.removeprefix(prefix): reader.parquet(f"{folder}/{name}") for name in parts}
+    return Parts(tables, spark.read.schema(rows.schema).parquet(folder))
 
 
 @contextmanager

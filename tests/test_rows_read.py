@@ -1,15 +1,20 @@
 """Merging, publishing and exporting read their rows no more often than they have to."""
 
+import re
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from salesweave.operators.ranking import keep_first
+from salesweave.plans.incremental.silver_merge import run_incremental_silver_merge
 from salesweave.plans.reports.publish import publish
 from salesweave.sources.keyed_table import KeyedTable
 from salesweave.sources.scratch import stage
 from salesweave.sources.tables import short_table
 from salesweave.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, rows_of, rows_read
+from tests import support
+from tests.support import assert_same_rows, plans_run, rows_of, rows_read
 
 
 def test_a_large_batch_without_a_hot_key_is_read_twice(spark, tmp_path):
@@ -53,3 +58,59 @@ def test_a_release_is_counted_only_on_demand_and_as_it_was_published(spark, lake
     assert rows_of(publish(lake, warehouse, inputs))[1] == ("numbers", "loaded", 0)
     assert rows_of(first) == [("absent", "skipped", None), ("numbers", "loaded", 10)]
     assert rows_of(publish(lake, warehouse, {})) == []
+
+
+def test_monthly_merges_do_not_scan_what_earlier_months_stored(spark, tmp_path):
+    months = [datetime(2023, month, 1) for month in (1, 2, 3)]
+    offers = [(5, "A-1", 0), (1, "A-1", 1), (3, "A-1", 2), (4, None, 1), (2, None, 2), (6, "X", 2)]
+    data_dir = support.write_tables(
+        tmp_path,
+        company_a_sales=[support.a_row(no, key, landed=months[turn]) for no, key, turn in offers],
+        company_b_sales=[support.b_row(1, "X", landed=months[0])],
+    )
+    with plans_run(spark) as plans:
+        merged = run_incremental_silver_merge(spark, data_dir)
+    merges = [plan for plan in plans if "WindowGroupLimit" in plan]
+    assert len(merges) == 3 and not any("spark_catalog" in plan for plan in merges)
+    support.assert_matches_sql(merged, data_dir, "incremental_silver_merge")
+
+
+@pytest.mark.parametrize("highest_wins", [False, True])
+def test_looking_ahead_stores_what_plain_merges_would(spark, tmp_path, highest_wins):
+    table = KeyedTable(spark, str(tmp_path), ["key"], ["at"], highest_wins=highest_wins, buckets=2)
+    batches = {
+        "a": [("half", 1), ("rest", 1), (None, 5), ("0", 5), ("twice", 5), ("twice", 5)],
+        "b": [("old", 4), (None, None), (None, 7), ("twice", 5), ("", 1)],
+        "c": [("old", 6), ("old", 3), (None, 6), ("0", None), ("half", 0), ("rest", 2)],
+        "z": [("old", 5), ("alone", 1)],
+    }
+    listed = [(name, *row) for name, rows in batches.items() for row in rows]
+    offers = short_table(spark, listed, "batch string, key string, at int")
+    parts = {name: offers.where(F.col("batch") == name).drop("batch") for name in batches}
+    table.merge(parts["z"], "z")
+    # As a merge leaves it that stops after its first row.
+    half = table.winners(parts["a"].where("key = 'half'"), "a")
+    half.write.insertInto(table._table_name(table._layout()))
+
+    outlooks = table.look_ahead(offers, F.col("batch"))
+    assert {name: outlook.rows for name, outlook in outlooks.items()} == {"a": 6, "b": 5, "c": 6}
+    for name in "abc":
+        foreseen = table.winners(parts[name], name, outlooks[name])
+        assert_same_rows(rows_of(foreseen), rows_of(table.winners(parts[name], name)))
+        table.merge(parts[name], name, outlooks[name])
+    assert table.look_ahead(offers, F.col("batch")) == {}
+    assert table.look_ahead(offers.limit(0), F.col("batch")) == {}
+
+
+def test_a_hot_key_is_cut_before_its_bucket_when_looking_ahead(spark, tmp_path, as_if_large):
+    table = KeyedTable(spark, str(tmp_path), ["key"], ["at"], buckets=3)
+    rows = spark.range(300).selectExpr("if(id < 200, id, 7) AS key", "-id AS at")
+    batch = F.expr("string(-at div 100)")
+    outlooks = table.look_ahead(rows, batch)
+    assert [outlooks[name].largest_key for name in "012"] == [1, 1, 100]
+    with plans_run(spark) as plans:
+        for name in "012":
+            table.merge(rows.where(batch == name), name, outlooks[name])
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plans[-1])
+    stored = rows_of(table.read())
+    assert len(stored) == 200 and (7, -299, "0", "2") in stored
