@@ -9,12 +9,16 @@ from salesweave.operators.ranking import nulls_last
 from salesweave.plans.silver.stored import read_silver
 from salesweave.plans.silver.unify import lake_with_silver
 from salesweave.schema import SILVER_COLUMNS, SILVER_SCHEMA
+from salesweave.sources import folders
 from salesweave.sources.csv_export import read_csv, write_csv
 from salesweave.sources.lake import Lake
 from salesweave.sources.scratch import stage
 
 SILVER_EXPORT = "export/unified_sales"
 
+# Room for a file's offset and a name of 255 bytes.
+_BYTES_PER_OFFSET = 300
+
 
 def chronological() -> list[Column]:
     """Oldest order first and undated ones last; the id decides within a day."""
@@ -31,8 +35,9 @@ def read_silver_export(lake: Lake) -> DataFrame:
 
     The position is counted from the files, not sorted anew, so it shows what other tools will see.
     """
+    folder = lake.path(SILVER_EXPORT)
     records = stage(
-        read_csv(lake.spark, lake.path(SILVER_EXPORT), SILVER_SCHEMA).select(
+        read_csv(lake.spark, folder, SILVER_SCHEMA).select(
             "*",
             F.col("_metadata.file_name").alias("file"),
             F.monotonically_increasing_id().alias("serial"),
@@ -45,7 +50,8 @@ def read_silver_export(lake: Lake) -> DataFrame:
     ends = with_running_sums(files, ["file"], {"last_position": F.col("size")})
     offsets = ends.select("file", (F.col("last_position") - F.col("last_serial")).alias("offset"))
     position = (F.col("serial") + F.col("offset")).alias("position")
-    return lookup_join(records, stage(offsets), ["file"]).select(position, *SILVER_COLUMNS)
+    size = folders.measure(lake.spark, folder).files * _BYTES_PER_OFFSET
+    return lookup_join(records, offsets, ["file"], size=size).select(position, *SILVER_COLUMNS)
 
 
 def run_export_silver_csv(

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from salesweave.operators.ranking import keep_first
 from salesweave.plans.incremental.silver_merge import run_incremental_silver_merge
 from salesweave.plans.reports.publish import publish
+from salesweave.plans.silver.export import chronological, export_silver, read_silver_export
+from salesweave.plans.silver.stored import write_silver
 from salesweave.sources.keyed_table import KeyedTable
 from salesweave.sources.scratch import stage
 from salesweave.sources.tables import short_table
@@ -114,3 +116,16 @@ def test_a_hot_key_is_cut_before_its_bucket_when_looking_ahead(spark, tmp_path,
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plans[-1])
     stored = rows_of(table.read())
     assert len(stored) == 200 and (7, -299, "0", "2") in stored
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_an_export_is_numbered_without_storing_its_offsets(spark, lake, copies):
+    odd = [{"order_id": None}, {"order_id": "A-1"}, {"order_date": None}, {"product_name": None}]
+    orders = write_silver(lake, support.silver(spark, odd * copies))
+    with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        export_silver(lake)
+    with plans_run(spark) as plans:
+        numbered = rows_of(read_silver_export(lake))
+    assert not any("AS offset" in plan for plan in plans)
+    in_order = enumerate(rows_of(orders.orderBy(*chronological())), start=1)
+    assert_same_rows(numbered, [(position, *row) for position, row in in_order])
